@@ -1,9 +1,19 @@
-"""The few file system calls Spark has no Python API for. They work on any Hadoop-compatible URI."""
+"""The few file system calls Spark has no Python API for. They work on any Hadoop-compatible URI.
+
+Nothing here, or elsewhere in the library, deletes a file that the running application did not write itself.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -66,15 +76,39 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a free path to write to, whose content takes the place of `folder` when the block ends.
+
+    Earlier content stays readable while the new is written, and for good if the block fails. Afterwards it is
+    kept under `_replaced` beside the folder, so that a bad delivery or a mistyped path can be undone.
+    """
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        yield folder
+        return
+    parent = system.makeQualified(location).getParent().toString()
+    label = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming = f"{parent}/_incoming/{label}"
+    yield incoming
+    _move(spark, folder, f"{parent}/{REPLACED_FOLDER}/{label}")
+    _move(spark, incoming, folder)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not (system.mkdirs(system.makeQualified(destination).getParent()) and system.rename(origin, destination)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 class OwnFolder:
-    """A folder that did not exist until this object made it, and that it may therefore remove again."""
+    """A path that was free when this run claimed it, so that what the run writes there is its own to remove."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
             raise FileExistsError(path)
-        self._system.mkdirs(self._location)
 
     def remove(self) -> None:
         """Remove the folder and what was written to it."""

@@ -8,8 +8,7 @@ The module imports nothing from the library, because it is sent to the executors
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from functools import lru_cache
+from collections.abc import Collection
 
 import pyarrow as pa
 
@@ -28,7 +27,9 @@ ENDINGS = {
 }
 LONGEST_SUFFIX = 7
 
-CACHED_STEMS = 2**18
+# A task remembers stems from one batch to the next.
+MAX_KNOWN_STEMS = 2**18
+_known_stems: dict[str, str] = {}
 
 
 def _shape(word: str) -> str:
@@ -93,10 +94,12 @@ def stem(word: str) -> str:
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
-def stem_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Stem Arrow batches of token lists. Python sees each distinct token of a batch, not each occurrence."""
-    cached_stem = lru_cache(CACHED_STEMS)(stem)
-    for lists in batches:
-        tokens = lists.values.dictionary_encode()
-        stems = pa.array(map(cached_stem, tokens.dictionary.to_pylist()), tokens.dictionary.type)
-        yield pa.ListArray.from_arrays(lists.offsets, stems.take(tokens.indices))
+def stem_lists(lists: pa.Array) -> pa.Array:
+    """Stem an Arrow batch of token lists. Python sees each distinct token of the batch, not each occurrence."""
+    tokens = lists.values.dictionary_encode()
+    distinct = tokens.dictionary.to_pylist()
+    if len(_known_stems) > MAX_KNOWN_STEMS:
+        _known_stems.clear()
+    _known_stems.update({token: stem(token) for token in distinct if token not in _known_stems})
+    stems = pa.array([_known_stems[token] for token in distinct], tokens.dictionary.type)
+    return pa.ListArray.from_arrays(lists.offsets, stems.take(tokens.indices))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from reviewloom.jobs.checks import LoadError, require_no_chunks
 from reviewloom.jobs.warehouse import Warehouse
 from reviewloom.operators.upsert import latest_per_key
-from reviewloom.plans.documents import accepted, audit_chunks, rejected
+from reviewloom.plans.documents import accepted, audit_chunks, check_bulk_lines, rejected
 from reviewloom.schemas import DOCUMENTS
 from reviewloom.scratch import as_table, checkpoint
-from reviewloom.sources.bulk import pair_lines, parse_pairs
 from reviewloom.sources.store import concurrently
 
 _POSITION = ["file_name", "line_number"]
@@ -23,7 +22,7 @@ def _require_sound(audit: DataFrame) -> None:
 
 def check_chunks(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Examine every chunk without loading it. In strict mode, fail unless all of them are 'ok'."""
-    audit = audit_chunks(lines, parse_pairs(pair_lines(lines)))
+    audit = audit_chunks(lines, check_bulk_lines(lines))
     if strict:
         audit = checkpoint(audit)
         _require_sound(audit)
@@ -42,7 +41,7 @@ def load_collection(
     """
     # The JSON is parsed once, and its text is kept only where it is needed as evidence.
     evidence = {line: F.when(F.col("reason").isNotNull(), F.col(line)) for line in ("action", "body")}
-    pairs = as_table(parse_pairs(pair_lines(lines)).withColumns(evidence))
+    pairs = as_table(check_bulk_lines(lines).withColumns(evidence))
     rejects = rejected(pairs).select(*_POSITION, "reason", *evidence)
     audit = concurrently(
         warehouse.spark,

@@ -13,6 +13,7 @@ from reviewloom.jobs import export, load, reports, staging
 from reviewloom.jobs.warehouse import Warehouse, rebuild_tables
 from reviewloom.plans.staging import CATALOGUE_FILES, REVIEW_SHARDS
 from reviewloom.schemas import LONG, TEXT, schema_of
+from reviewloom.scratch import short_lived_tables
 from reviewloom.session import literal_table
 from reviewloom.sources.inputs import read_table, table_path
 from reviewloom.sources.lines import read_lines
@@ -59,9 +60,7 @@ def full_refresh(
         return rebuild_tables(staging.staged_reviews(warehouse), staging.staged_products(warehouse), warehouse)
 
     def report_statistics() -> Counts:
-        tables = warehouse.reviews.read(), warehouse.products.read(), warehouse.ingredients.read()
-        results = reports.statistics_report(*tables, warehouse.statistics_results)
-        reports.heatmap_report(results["segment_profile"], warehouse.heatmap_results)
+        reports.report_on_tables(warehouse)
         return {}
 
     def export_documents() -> Counts:
@@ -124,12 +123,13 @@ class _Progress:
         self._save()
 
     def once(self, name: str, step: Callable[[], Counts]) -> Counts:
-        """Run a step unless it has finished before. Steps overwrite their output, so a cut one can run again."""
+        """Run a step unless it has finished before. Steps replace their output, so a cut one can run again."""
         if name in self.finished:
             log.info("Skipping finished step %s", name)
         else:
             log.info("Running step %s", name)
-            self.finished[name] = step()
+            with short_lived_tables():
+                self.finished[name] = step()
             self._save()
         return self.finished[name]
 

@@ -7,6 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from reviewloom.jobs.warehouse import Warehouse
 from reviewloom.operators.matrix import long_form
 from reviewloom.plans import analysis, cohorts, facets, ingredients, language, profile, quality, search, segments
 from reviewloom.plans.products import top_products
@@ -90,6 +91,13 @@ def heatmap_report(segment_profile: DataFrame, results_folder: str) -> dict[str,
     return {"heatmap_cells": cells, "heatmap_legend": results.save("heatmap_legend", segments.heatmap_legend(cells))}
 
 
+def report_on_tables(warehouse: Warehouse) -> None:
+    """Store the statistics and the heatmap of a warehouse's cleaned tables in its results folders."""
+    tables = warehouse.reviews.read(), warehouse.products.read(), warehouse.ingredients.read()
+    results = statistics_report(*tables, warehouse.statistics_results)
+    heatmap_report(results["segment_profile"], warehouse.heatmap_results)
+
+
 def as_one_table(results: Mapping[str, DataFrame]) -> DataFrame:
     """The results of the statistics or search report with one row per cell."""
     return reduce(DataFrame.union, (long_form(df, name, RESULT_KEYS.get(name, [])) for name, df in results.items()))

@@ -27,7 +27,9 @@ def upsert_documents(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     before = warehouse.collection.read()
     warehouse.collection.merge(updates, compact=True)
-    return _with_outcome(before, warehouse.collection.read(), measure(updates.select("review_id").distinct()))
+    after, ever_updated = warehouse.collection.read(), F.col("update_seq").isNotNull()
+    judged = _with_outcome(before, after.where(ever_updated), measure(updates.select("review_id").distinct()))
+    return judged.union(after.where(~ever_updated).withColumn("outcome", F.lit("kept")))
 
 
 def upsert_catalogue(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:

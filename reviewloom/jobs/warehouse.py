@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom import schemas
+from reviewloom import files, schemas
 from reviewloom.functions.parsing import blank_to_null
 from reviewloom.plans.cleaning import clean_products, clean_reviews, ingredient_terms
 from reviewloom.sources.store import Store, Table, concurrently
@@ -34,6 +34,12 @@ class Warehouse(Store):
         self.exported = self.table("exported_documents", schemas.EXPORTED_DOCUMENTS)
         self.collection = self.keyed_table("review_docs", schemas.STORED_DOCUMENTS, ["review_id"], ["update_seq"])
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse at `root`, which must be there: a mistyped path would otherwise read as empty tables."""
+        files.require_folder(spark, root)
+        return cls(spark, root)
+
     @property
     def core_tables(self) -> list[Table]:
         """The two staging tables and the three cleaned ones."""
@@ -46,32 +52,28 @@ class Warehouse(Store):
 
 
 def rebuild_tables(raw_reviews: DataFrame, raw_products: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Rebuild the staging, cleaned and ingredient tables, each from the one before. Returns the rows of each."""
-
-    def rebuild_chain(source: DataFrame, steps) -> dict[str, int]:
-        written = {}
-        for table, derive in steps:
-            written[table.name] = table.overwrite(derive(source))
-            source = table.read()
-        return written
-
-    def unchanged(df: DataFrame) -> DataFrame:
-        return df
-
-    review_steps = [(warehouse.raw_reviews, unchanged), (warehouse.reviews, clean_reviews)]
-    product_steps = [
-        (warehouse.raw_products, unchanged),
-        (warehouse.products, clean_products),
-        (warehouse.ingredients, ingredient_terms),
-    ]
-    chains = concurrently(
+    """Rebuild the staging tables from these rows, and the cleaned tables from them. Returns each table's rows."""
+    staged = concurrently(
+        warehouse.spark,
+        {
+            warehouse.raw_reviews.name: lambda: warehouse.raw_reviews.overwrite(raw_reviews),
+            warehouse.raw_products.name: lambda: warehouse.raw_products.overwrite(raw_products),
+        },
+    )
+    return staged | rebuild_cleaned_tables(warehouse)
+
+
+def rebuild_cleaned_tables(warehouse: Warehouse) -> dict[str, int]:
+    """Rebuild the review, product and ingredient tables from the staging tables. Returns each table's rows."""
+    reviews, products, ingredients = warehouse.reviews, warehouse.products, warehouse.ingredients
+    cleaned = concurrently(
         warehouse.spark,
         {
-            "reviews": lambda: rebuild_chain(raw_reviews, review_steps),
-            "products": lambda: rebuild_chain(raw_products, product_steps),
+            reviews.name: lambda: reviews.overwrite(clean_reviews(warehouse.raw_reviews.read())),
+            products.name: lambda: products.overwrite(clean_products(warehouse.raw_products.read())),
         },
     )
-    return chains["reviews"] | chains["products"]
+    return cleaned | {ingredients.name: ingredients.overwrite(ingredient_terms(products.read()))}
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom import files
 from reviewloom.functions.text import tokenize
 from reviewloom.schemas import DOUBLE, schema_of
-from reviewloom.scratch import checkpoint_with
+from reviewloom.scratch import checkpoint
 from reviewloom.session import literal_table
 from reviewloom.sources.store import Store
 
@@ -77,23 +78,30 @@ class WordingModel(ABC):
     def train(self, docs: DataFrame) -> DataFrame:
         """Fit and store the model, its predictions for all of `docs` and its quality. Returns the predictions."""
         spark = docs.sparkSession
-        examples = with_wording(docs.where(~_is_held_out())).select("wording", self._label()).dropna(subset="label")
+        worded = with_wording(docs).select("review_id", self.target, "wording")
+        is_example = ~_is_held_out() & self.label().isNotNull()
         priors = literal_table(spark, [(label,) for label in self.prior_labels], schema_of(label=DOUBLE))
-        examples = examples.union(priors.select(F.array(F.lit(_ALWAYS)), "label").coalesce(1))
-        examples, seen = checkpoint_with(examples, rows=F.count("*"))
+        priors = priors.coalesce(1).withColumn("wording", F.array(F.lit(_ALWAYS)))
+        example_count = docs.where(is_example).count() + len(self.prior_labels)
 
-        features = CountVectorizer(
+        vectorizer = CountVectorizer(
             inputCol="wording",
             outputCol="features",
             binary=True,
-            minDF=min(MIN_FEATURE_DOCUMENTS, seen["rows"]),
+            minDF=min(MIN_FEATURE_DOCUMENTS, example_count),
             vocabSize=MAX_FEATURES,
-        )
+        ).fit(worded.where(is_example).select("wording").union(priors.select("wording")))
+        vectors = checkpoint(vectorizer.transform(worded).drop("wording"))
+        examples = vectors.where(is_example).select(self._label(), "features")
         # The penalty fades as the evidence grows. It is not standardised, so rare words are trusted least.
-        learner = self.estimator(regParam=0.5 / math.sqrt(seen["rows"]), standardization=False, maxIter=MAX_ITERATIONS)
-        Pipeline(stages=[features, learner]).fit(examples).write().overwrite().save(self._model_path())
-
-        predicted = self.store.save(self._entry("predictions"), self.score(docs))
+        learner = self.estimator(regParam=0.5 / math.sqrt(example_count), standardization=False, maxIter=MAX_ITERATIONS)
+        fitted = learner.fit(examples.union(vectorizer.transform(priors).drop("wording")))
+        with files.replacing(spark, self._model_path()) as target:
+            PipelineModel([vectorizer, fitted]).save(target)
+
+        # A model fresh from training holds the session, which cannot always be sent to executors; a loaded one does not.
+        stored = PipelineModel.load(self._model_path()).stages[-1]
+        predicted = self.store.save(self._entry("predictions"), self._results(stored.transform(vectors)))
         labelled = predicted.select("*", self._label()).dropna(subset="label")
         quality = self.quality(labelled.where("is_held_out"), labelled.where("NOT is_held_out"))
         log.info("Held-out quality of %s: %s", self.name, self.store.save(self._entry("quality"), quality).first())
@@ -101,9 +109,8 @@ class WordingModel(ABC):
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The stored model's predictions for any documents."""
-        texts = docs.select("review_id", self.target, "review_text", "review_title")
-        scored = PipelineModel.load(self._model_path()).transform(with_wording(texts))
-        return scored.select("review_id", _is_held_out().alias("is_held_out"), self.target, *self.predictions())
+        worded = with_wording(docs).select("review_id", self.target, "wording")
+        return self._results(PipelineModel.load(self._model_path()).transform(worded))
 
     def stored_quality(self) -> DataFrame:
         """The held-out quality that the last training found."""
@@ -115,6 +122,9 @@ class WordingModel(ABC):
     def _label(self) -> Column:
         return self.label().cast("double").alias("label")
 
+    def _results(self, scored: DataFrame) -> DataFrame:
+        return scored.select("review_id", _is_held_out().alias("is_held_out"), self.target, *self.predictions())
+
     def _model_path(self) -> str:
         return self.store.path(self._entry("model"))
 

@@ -15,10 +15,11 @@ from reviewloom.scratch import checkpoint
 def rarest_first(baskets: DataFrame, min_count: int = 1) -> DataFrame:
     """Order each basket's items by the number of baskets holding them, and drop those held by too few."""
     others = [name for name in baskets.columns if name != "items"]
-    held = baskets.select(*others, F.explode("items").alias("item"))
-    counts = held.groupBy("item").count().where(F.col("count") >= min_count)
+    item = F.explode("items").alias("item")
+    counts = baskets.select(item).groupBy("item").count().where(F.col("count") >= min_count)
+    held = fan_out(baskets, "id").select(*others, item)
     ordered = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    return fan_out(lookup_join(held, counts, ["item"]), "id").groupBy(*others).agg(ordered.alias("items"))
+    return lookup_join(held, counts, ["item"]).groupBy(*others).agg(ordered.alias("items"))
 
 
 def pick_item(baskets: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom.operators.layout import fan_out, shuffle_partitions
@@ -50,6 +50,11 @@ def measure(df: DataFrame) -> Measured:
     return Measured(frame, size["rows"], size["bytes"] or 0)
 
 
+def key_hash(like: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key columns. It takes them with the types they have in `like`, as it would differ by type."""
+    return F.xxhash64(*(F.col(name).cast(like.schema[name].dataType) for name in key))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Measured,
@@ -76,7 +81,7 @@ def salted_join(
     Adaptive execution splits skewed partitions only when both sides come straight from a shuffle, which a side
     that was just aggregated on the key does not. Finding the hot keys costs one pass over the key columns.
     """
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key = key_hash(rows, on)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_partitions(rows)))
     hot = measure(
         rows.groupBy(key.alias("_key"))

@@ -21,6 +21,14 @@ def sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
 
+def join_summaries(rows: DataFrame, summaries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Join rows to the one-row summaries of their blocks, in the shuffle that a window over blocks needs anyway.
+
+    The hint matters: Spark's estimate of the summaries is far too high, and it may broadcast the rows instead.
+    """
+    return rows.join(summaries.hint("shuffle_hash"), list(block))
+
+
 def running_offset(df: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
     """Add `name`: the sum of the integer `weight` over all rows that come earlier in `order`.
 
@@ -52,13 +60,15 @@ def surrogate_key(
     """Add `name`, numbering the rows from 1 by the columns `by`, then by the integer `position`, nulls first.
 
     Neighbouring positions form blocks. Block sizes come from a pass over the sort columns alone, so the full
-    rows are shuffled once and never stored, and since blocks depend only on values a retried task sees the same
-    rows. If repeated or null positions crowd a block, `number_rows` does the work instead.
+    rows are shuffled once and never stored. Blocks and ties depend only on values, so a retried task gives the
+    same numbers. If repeated or null positions crowd a block, `number_rows` does the work instead.
     """
-    rows = df.withColumn("_block", F.struct(*by, F.shiftright(position, BLOCK_BITS).alias("_positions")))
+    rows = df.withColumn("_position", position)
+    rows = rows.withColumn("_block", F.struct(*by, F.shiftright("_position", BLOCK_BITS).alias("_positions")))
     blocks, seen = checkpoint_with(rows.groupBy("_block").count(), largest=F.max("count"))
     if (seen["largest"] or 0) > max_block_rows:
         return number_rows(df, [*by, position], name)
     starts = running_offset(blocks, ["_block"], F.col("count"), "_start").drop("count")
-    number = F.col("_start") + F.row_number().over(Window.partitionBy("_block").orderBy(position))
-    return rows.repartition("_block").join(starts, "_block").select(*df.columns, number.alias(name))
+    in_block = Window.partitionBy("_block").orderBy("_position", F.xxhash64("*"))
+    number = F.col("_start") + F.row_number().over(in_block)
+    return join_summaries(rows, starts, ["_block"]).select(*df.columns, number.alias(name))

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import measure
+from reviewloom.operators.joins import key_hash
+
+# The bitmap has at most 2 ** 20 words, however many keys change. Ten million changed keys flag one row in seven.
+BITMAP_BITS = 2**26
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[Column | str]) -> DataFrame:
@@ -23,17 +26,16 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[Column |
 def upsert(
     current: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[Column | str]
 ) -> DataFrame:
-    """Merge `changes` into `current`, whose keys are unique and not null. The greatest version of a key wins.
+    """Merge `changes` into `current`, whose keys are unique. The greatest version of a key wins.
 
-    Repeated, late and reordered changes therefore do no harm. When the changed keys fit a broadcast, the rows
-    that no change touches pass through without being shuffled.
+    Repeated, late and reordered changes therefore do no harm. A broadcast bitmap of the changed keys' hashes lets
+    the rows that no change can touch pass through unshuffled. A row that is flagged by chance only takes the
+    longer way.
     """
     changes = changes.selectExpr(*current.columns)
-    touched = measure(changes.select(*key).distinct())
-    if not touched.fits_broadcast:
-        return latest_per_key(current.union(changes), key, version)
-    contested, untouched = (
-        current.join(F.broadcast(touched.frame), list(key), how).selectExpr(*current.columns)
-        for how in ("semi", "anti")
-    )
+    bit = F.pmod(key_hash(current, key), BITMAP_BITS)
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = F.broadcast(changes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask")))
+    flagged = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) != 0)
+    contested, untouched = (current.join(bitmap, flagged, how) for how in ("semi", "anti"))
     return untouched.union(latest_per_key(contested.union(changes), key, version))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.parsing import sanitize_text
@@ -17,15 +17,11 @@ REVIEW_SHARDS = "reviews_*_masked.csv"
 CATALOGUE_FILES = "product_info*.csv"
 
 
-def _staged_value(value: Column) -> Column:
-    return F.get(F.array_remove(F.array(sanitize_text(value)), ""), 0)
-
-
 def stage_reviews(
     lines: DataFrame, pattern: str = REVIEW_SHARDS, headers: Mapping[str, str] = REVIEW_HEADERS
 ) -> DataFrame:
     """One staging row per record of the review shards in a line table, with its file and record number."""
-    records = read_records(lines.where(name_matches(pattern)), headers, _staged_value)
+    records = read_records(lines.where(name_matches(pattern)), headers, sanitize_text)
     provenance = ["file_name AS source_file", "CAST(record_number AS STRING) AS source_row_number"]
     return records.selectExpr(*provenance, *RAW_REVIEWS.names[2:])
 
@@ -35,7 +31,7 @@ def stage_products(
 ) -> DataFrame:
     """One staging row per catalogue record in a line table, optionally after `file_name` and `record_number`."""
     provenance = ["file_name", "record_number"] if with_provenance else []
-    return read_records(lines, headers, _staged_value).selectExpr(*provenance, *RAW_PRODUCTS.names)
+    return read_records(lines, headers, sanitize_text).selectExpr(*provenance, *RAW_PRODUCTS.names)
 
 
 def audit_csv_files(lines: DataFrame, headers: Mapping[str, str], pattern: str = "*") -> DataFrame:

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,8 @@ from reviewloom import files
 
 _RUN_FOLDER = f"reviewloom-{uuid.uuid4().hex}"
 
+_short_lived: ContextVar[list[files.OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one, and gets a temporary folder."""
@@ -54,5 +59,20 @@ def as_table(df: DataFrame) -> DataFrame:
     """Compute `df` now into Parquet. Suits large results whose readers each need only some rows or columns."""
     spark = df.sparkSession
     path = new_folder(spark)
+    if (short_lived := _short_lived.get()) is not None:
+        short_lived.append(files.OwnFolder(spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that `as_table` makes within the block when it ends, not only when the application does."""
+    made: list[files.OwnFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()

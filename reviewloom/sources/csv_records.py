@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import lookup_join
-from reviewloom.operators.numbering import sum_before
+from reviewloom.operators.numbering import join_summaries, sum_before
 from reviewloom.scratch import as_table
 from reviewloom.sources.lines import BLOCK, BLOCK_LINES, blocks_of_file, lines_of_block, with_blocks
 
@@ -24,7 +24,6 @@ from reviewloom.sources.lines import BLOCK, BLOCK_LINES, blocks_of_file, lines_o
 _OPENED = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 _FIELD_AFTER_COMMA = rf',((?:{_OPENED})?+[^,]*+)'
-_QUOTING = r'\A"|"("?)'
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -40,19 +39,18 @@ def read_records(
 ) -> DataFrame:
     """The data records of a line table: `file_name`, `record_number` from 1, and a text column per header.
 
-    `headers` maps header names to column names. Fields that a file or a short record lacks are null, other
-    fields are ignored, and `clean` is applied to every value.
+    `headers` maps header names to column names. Other fields are ignored. Every value passes through `clean`, and
+    is null if it is then empty or if its file or record lacks the field.
     """
     records = split_records(lines, block_lines)
     places = F.transform(F.lit(list(headers)), lambda name: F.array_position("header", name).cast("int") - 1)
     bindings = read_headers(records).select("file_name", places.alias("places"))
-    values = F.transform(F.transform("places", lambda place: F.get("fields", place)), clean)
+    values = F.transform("places", lambda place: clean(F.get("fields", place)))
+    columns = [f"nullif(values[{i}], '') AS `{name}`" for i, name in enumerate(headers.values())]
     return (
         lookup_join(records.where(F.col("record_number") > 0), bindings, ["file_name"])
         .select("file_name", "record_number", values.alias("values"))
-        .selectExpr(
-            "file_name", "record_number", *(f"values[{i}] AS `{name}`" for i, name in enumerate(headers.values()))
-        )
+        .selectExpr("file_name", "record_number", *columns)
     )
 
 
@@ -75,7 +73,8 @@ def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
 def _number_records(lines: DataFrame, block_lines: int) -> DataFrame:
@@ -97,7 +96,7 @@ def _number_records(lines: DataFrame, block_lines: int) -> DataFrame:
     ends_record = ~ends_inside & ~F.col("is_empty")
     begins_inside = F.coalesce(F.lag(ends_inside).over(lines_of_block()), "block_inside")
     return (
-        lines.join(_block_starts(lines), BLOCK)
+        join_summaries(lines, _block_starts(lines), BLOCK)
         .withColumns(
             {
                 "record_number": F.col("records_before") + sum_before(ends_record.cast("int"), lines_of_block()),

@@ -1,7 +1,4 @@
-"""Where jobs keep their output: named Parquet tables and folders of text files under one root.
-
-A job writes only to entries that it names itself below the root, never to the root.
-"""
+"""Where jobs keep their output: named Parquet tables and folders of text files under one root."""
 
 from __future__ import annotations
 
@@ -9,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,7 +29,8 @@ PARTS_BEFORE_COMPACTION = 16
 def write_counted(df: DataFrame, path: str, file_format: str = "parquet", **options: object) -> int:
     """Write `df` as the content of `path`. Logs and returns the number of rows, counted as they are written."""
     observation = Observation()
-    df.observe(observation, F.expr("count(1) AS written")).write.save(path, file_format, "overwrite", **options)
+    with files.replacing(df.sparkSession, path) as target:
+        df.observe(observation, F.expr("count(1) AS written")).write.save(target, file_format, **options)
     written = observation.get["written"]
     log.info("Wrote %d rows to %s", written, path)
     return written
@@ -47,7 +46,10 @@ def content_tag(df: DataFrame) -> str:
 def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions side by side, so that the small stages of one overlap the others."""
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for name, task in tasks.items()
+        }
         return {name: future.result() for name, future in running.items()}
 
 
