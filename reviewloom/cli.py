@@ -130,9 +130,17 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], list[str]
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewloom", description="Product review analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, else all local cores)")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows of the result to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -155,7 +163,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reviewloom").setLevel(logging.INFO)
     try:
-        result = args.job(build_session(args.master), args)
+        result = args.job(build_session(args.master, dict(args.conf)), args)
     except (FileNotFoundError, LoadError) as error:
         print(error, file=sys.stderr)
         return 1

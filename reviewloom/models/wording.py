@@ -99,7 +99,7 @@ class WordingModel(ABC):
         with files.replacing(spark, self._model_path()) as target:
             PipelineModel([vectorizer, fitted]).save(target)
 
-        # A model fresh from training holds the session, which cannot always be sent to executors; a loaded one does not.
+        # Loaded again, because a model fresh from training holds the session and cannot always be sent to executors.
         stored = PipelineModel.load(self._model_path()).stages[-1]
         predicted = self.store.save(self._entry("predictions"), self._results(stored.transform(vectors)))
         labelled = predicted.select("*", self._label()).dropna(subset="label")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.ranking import top_k
+from reviewloom.operators.ranking import groups_of, top_k
 
 
 def stack_metrics(df: DataFrame, label: str, metrics: Mapping[str, Sequence[Column]]) -> DataFrame:
@@ -57,7 +57,7 @@ def terms_facet(
     )
     # Each group's total, whose value is null, travels with the leaders. That saves a second pass to find it.
     leaders = top_k(counts, [value.isNotNull(), *(order or [count.desc(), value])], size + 1, by)
-    others = F.sum(F.when(value.isNull(), count).otherwise(-count)).over(Window.partitionBy(*by))
+    others = F.sum(F.when(value.isNull(), count).otherwise(-count)).over(groups_of(by))
     return leaders.withColumns({"rank": F.col("rank") - 1, "sum_other_doc_count": others}).where(
         value.isNotNull()
     )

@@ -38,12 +38,15 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
     members = ["item_1"]
-    partial = pick_item(checkpoint(rarest_first(baskets.select("id", "items"), min_count).drop("id")), "item_1")
+    ordered = rarest_first(baskets.select("id", "items"), min_count)
+    distinct = ordered.groupBy("items").agg(F.count("*").alias("copies"))
+    partial = pick_item(checkpoint(fan_out(distinct, "items")), "item_1")
     levels = []
     for size in range(2, max_size + 1):
         members = [*members, f"item_{size}"]
         partial = pick_item(partial, members[-1])
-        frequent = measure(partial.groupBy(*members).count().where(F.col("count") >= min_count))
+        counts = partial.groupBy(*members).agg(F.sum("copies").alias("count"))
+        frequent = measure(counts.where(F.col("count") >= min_count))
         levels.append(frequent.frame.select(F.sort_array(F.array(*members)).alias("itemset"), "count"))
         if size == max_size or not frequent.row_count:
             break

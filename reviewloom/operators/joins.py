@@ -65,7 +65,7 @@ def lookup_join(
     """Join many skewed rows to a table that describes their keys. `how` is inner, left, semi or anti.
 
     The lookup is measured first. If it fits the broadcast limit, `rows` is not shuffled at all; otherwise the
-    join is salted.
+    join is salted, which reads `rows` twice.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.fits_broadcast:
@@ -102,4 +102,5 @@ def salted_join(
     copied = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     left = with_salts(rows).select(*rows.columns, dealt.alias("_salt"))
     right = with_salts(lookup).select(*lookup.columns, copied.alias("_salt"))
-    return fan_out(left, *on, "_salt").join(right, [*on, "_salt"], how).drop("_salt")
+    # Without the hint Spark may broadcast the salted side, which would put a hot key back into one task.
+    return fan_out(left, *on, "_salt").join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -29,29 +29,37 @@ def join_summaries(rows: DataFrame, summaries: DataFrame, block: Sequence[str])
     return rows.join(summaries.hint("shuffle_hash"), list(block))
 
 
-def running_offset(df: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
-    """Add `name`: the sum of the integer `weight` over all rows that come earlier in `order`.
+def _sorted_ranges(df: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
+    """Sort the rows into ranges, and add their `_range`, `_place` in it from 0, and the weight `_before` it.
 
-    The rows are cut into ranges, and each range adds the totals of those before it to its own running sum.
-    Spark draws the range limits from a sample, so a checkpoint pins them before the totals are taken.
+    Spark draws the limits of the ranges from a sample, so a checkpoint pins them before their totals are taken.
     """
-    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id() % 2**33
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})
     ranges, seen = checkpoint_with(ranges, last=F.max("_range"))
-    offset = sum_before(weight, Window.partitionBy("_range").orderBy(*order))
-    if seen["last"]:
-        numbers, totals = zip(*sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
-        starts = zip(numbers, accumulate(totals, initial=0))
-        one_row_per_range = literal_table(df.sparkSession, starts, schema_of(_range=INT, _start=LONG))
-        ranges = ranges.join(F.broadcast(one_row_per_range), "_range")
-        offset += F.col("_start")
-    return ranges.select(*df.columns, offset.alias(name))
+    if not seen["last"]:
+        return ranges.withColumn("_before", F.lit(0))
+    numbers, totals = zip(*sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
+    starts = zip(numbers, accumulate(totals, initial=0))
+    one_row_per_range = literal_table(df.sparkSession, starts, schema_of(_range=INT, _before=LONG))
+    return ranges.join(F.broadcast(one_row_per_range), "_range")
+
+
+def running_offset(df: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
+    """Add `name`: the sum of the integer `weight` over all rows that come earlier in `order`."""
+    in_range = sum_before(weight, Window.partitionBy("_range").orderBy("_place"))
+    return _sorted_ranges(df, order, weight).select(*df.columns, (F.col("_before") + in_range).alias(name))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add `name`, numbering the rows from 1 in `order`. Even a huge run of tied rows is split among tasks."""
-    untied = df.withColumn("_tie", F.xxhash64(*df.columns, F.spark_partition_id()))
-    numbered = running_offset(untied, [*order, "_tie"], F.lit(1), name)
-    return numbered.select(*df.columns, (F.col(name) + 1).alias(name))
+    # Copies are told apart by a counter. Sorting first makes a retried task count them the same way.
+    hashed = df.withColumn("_hash", F.xxhash64("*")).sortWithinPartitions("_hash")
+    untied = hashed.withColumn("_copy", F.monotonically_increasing_id())
+    ranges = _sorted_ranges(untied, [*order, "_hash", "_copy"], F.lit(1))
+    return ranges.selectExpr(*df.columns, f"_before + _place + 1 AS {name}")
 
 
 def surrogate_key(

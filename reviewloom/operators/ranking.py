@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewloom.operators.numbering import running_offset
+from reviewloom.operators.numbering import number_rows
+
+
+def groups_of(by: Sequence[str]) -> WindowSpec:
+    """A window per group. Without `by` it spans the table, which must have been cut to a few rows already."""
+    # A key that all rows share keeps Spark from warning, needlessly here, of moving all data to one partition.
+    return Window.partitionBy(*by) if by else Window.partitionBy(F.spark_partition_id() >= 0)
 
 
 def rank_all(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Every row with its `rank` from 1, however many rows there are."""
-    return running_offset(df, order, F.lit(1), "rank").withColumn("rank", (F.col("rank") + 1).cast("int"))
+    return number_rows(df, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Every row with its `rank` from 1 in its group. For aggregated rows, of which no group has many."""
-    return df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return df.withColumn("rank", F.row_number().over(groups_of(by).orderBy(*order)))
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Equal sets are compared once. The items of each set are ordered rarest first, and two similar sets must then
 share two items near the front of both lists (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
-Each such couple of rare items is a signature, and only sets with a common signature are compared.
+Each such couple of rare items is a signature, and only sets with a common signature are compared. Items are
+compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from reviewloom.scratch import checkpoint
 # A signature held by more sets than this is crowded: its comparisons are split among tasks, or avoided.
 CROWD_SIZE = 200
 
+# Couples grow with the square of a set's size, so sets longer than this meet under single items instead.
+LONG_SIZE = 128
+
 
 def similar_pairs(sets: DataFrame, threshold: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Every pair of rows whose `items` have a Jaccard similarity of at least `threshold`.
@@ -70,44 +74,68 @@ class _SetJoin:
             raise ValueError("The threshold must be above 0.5 and at most 1")
         self.threshold = Fraction(threshold).limit_denominator(1000)
         self.crowd_size = crowd_size
-        keyed = checkpoint(sets.withColumn("set_id", fingerprint("scope", F.sort_array("items"))))
+        hashed = sets.withColumn("items", F.sort_array(F.transform("items", lambda item: F.xxhash64(item))))
+        keyed = checkpoint(hashed.withColumn("set_id", fingerprint("scope", "items")))
         self.members = keyed.select("id", "set_id")
-        distinct = keyed.groupBy(F.col("set_id").alias("id"), "scope", F.sort_array("items").alias("items")).agg(
+        distinct = keyed.groupBy(F.col("set_id").alias("id"), "scope", "items").agg(
             F.min("id").alias("leader"), F.count("*").alias("copies")
         )
         self.distinct = measure(rarest_first(distinct))
         self.signatures = self._signatures()
 
     def _signatures(self) -> DataFrame:
-        """Each set's signatures. Those marked `leading` suffice when the other set is at least as large."""
-
-        def front(overlap: Fraction) -> Column:
-            return F.col("size") - F.ceil(F.col("size") * overlap.numerator / overlap.denominator) + 2
+        """Each set's signatures, with the nearest other item `before` each.
 
-        fronts = self.distinct.frame.select("id", "scope", "items", F.size("items").alias("size"))
-        fronts = fronts.withColumn("items", F.slice("items", 1, front(self.threshold).cast("int")))
-        couples = pick_item(pick_item(fronts.withColumn("length", F.size("items")), "first"), "second")
-        leading = F.col("length") - F.size("items") <= front(2 * self.threshold / (1 + self.threshold))
-        return couples.select(
-            "id", "size", F.xxhash64("scope", "first", "second").alias("signature"), leading.alias("leading")
+        Those marked `leading` suffice when the other set is at least as large.
+        """
+        size, first, last = F.col("size"), F.col("first"), F.col("last")
+
+        def slack(overlap: Fraction) -> Column:
+            """How many of a set's items another set may lack."""
+            return size - F.ceil(size * overlap.numerator / overlap.denominator).cast("int")
+
+        # `first` and `last` are the places of a signature's items. A signature of one item has -1 as its `first`.
+        is_long = size > LONG_SIZE
+        meets_short_sets = self._reaches(F.lit(LONG_SIZE), size)
+        firsts = F.sequence(F.lit(-1), F.when(meets_short_sets, last - 1).otherwise(-1))
+        is_single = first == -1
+        skipped = last - F.when(is_single, 0).otherwise(1)
+        return (
+            self.distinct.frame.select("id", "scope", "items", F.size("items").alias("size"))
+            .withColumn("last", F.explode(F.sequence(F.lit(0), F.least(slack(self.threshold) + 1, size - 1))))
+            .withColumn("first", F.explode(firsts))
+            .where((is_long | ~is_single) & (skipped <= slack(self.threshold)))
+            .select(
+                "id",
+                size,
+                F.xxhash64("scope", F.get("items", first), F.get("items", last)).alias("signature"),
+                F.get("items", F.when(first < last - 1, last - 1).otherwise(first - 1)).alias("before"),
+                ((is_single == is_long) & (skipped <= slack(2 / (1 + 1 / self.threshold)))).alias("leading"),
+            )
         )
 
     def candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
         """Pairs of sets, one from each table of signatures, that share a signature and are close in size."""
-        smaller = smaller.where("leading").selectExpr("signature", "id AS set_a", "size AS size_a")
-        larger = larger.selectExpr("signature", "id AS set_b", "size AS size_b")
-        size_a, size_b = F.col("size_a"), F.col("size_b")
-        in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-        pairs = salted_join(larger, smaller, ["signature"], "inner", self.crowd_size)
-        return pairs.where(in_order & self._reaches(size_a, size_b)).select("set_a", "set_b")
+        smaller = smaller.where("leading").selectExpr("signature", "id AS set_a", "size AS size_a", "before AS also")
+        larger = larger.selectExpr("signature", "id AS set_b", "size AS size_b", "before")
+        return (
+            salted_join(larger, smaller, ["signature"], "inner", self.crowd_size)
+            # Sets that also share the item before this signature meet under an earlier one.
+            .where("NOT coalesce(before = also, false)")
+            .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
+            .where(self._reaches(F.col("size_a"), F.col("size_b")))
+            .select("set_a", "set_b")
+        )
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar, each once, with their `shared_count` and `similarity`."""
         pairs = candidates.distinct()
+        if not self.distinct.fits_broadcast:
+            pairs = checkpoint(pairs)
         for side in "ab":
-            items = self.distinct.select(f"id AS set_{side}", f"items AS items_{side}")
-            pairs = lookup_join(pairs, items, [f"set_{side}"])
-        sizes = pairs.select(
+            sets = self.distinct.select(f"id AS set_{side}", f"scope AS scope_{side}", f"items AS items_{side}")
+            pairs = lookup_join(pairs, sets, [f"set_{side}"])
+        sizes = pairs.where("scope_a = scope_b").select(
             "set_a",
             "set_b",
             F.size(F.array_intersect("items_a", "items_b")).alias("shared_count"),

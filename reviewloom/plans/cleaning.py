@@ -27,6 +27,9 @@ _STAGED_AS = {"product_rating": "rating_raw", "product_review_count": "reviews_r
 # What encloses the entries of an ingredient list: square brackets, apostrophes and double quotes.
 LIST_PUNCTUATION = r"""[\[\]'"]"""
 
+# An entry of a list in which every entry has its own single or double quotes.
+QUOTED_ENTRY = r"""(['"])(.*?)\1"""
+
 
 def staged_name(name: str) -> str:
     """The staged column that a cleaned column comes from."""
@@ -78,9 +81,7 @@ def in_category(category: str = SKINCARE) -> Column:
     return F.col("primary_category") == category
 
 
-def ingredient_terms(
-    products: DataFrame, category: str = SKINCARE, punctuation: str = LIST_PUNCTUATION
-) -> DataFrame:
+def ingredient_terms(products: DataFrame, category: str = SKINCARE, punctuation: str = LIST_PUNCTUATION) -> DataFrame:
     """One row per mention of an ingredient in a category's products, without list punctuation and in lower case.
 
     Lists are split at every comma, so '1,2-Diol' gives '1' and '2-diol'. Repeats are kept.
@@ -93,3 +94,9 @@ def ingredient_terms(
         .where(F.trim("piece") != "")
         .select(*described, F.lower(F.trim("piece")).alias("ingredient"))
     )
+
+
+def highlight_tags(products: DataFrame) -> DataFrame:
+    """Each `product_id` once with each `highlight` that the shop advertises it with. A tag may hold commas."""
+    quoted = F.regexp_extract_all("highlights", F.lit(QUOTED_ENTRY), 2)
+    return products.select("product_id", F.explode(quoted).alias("highlight")).distinct()

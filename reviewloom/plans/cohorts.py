@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewloom.operators.facets import field_stats, stack_metrics, terms_facet
 from reviewloom.plans.analysis import ANALYZERS, terms_of
 from reviewloom.plans.ingredients import MIN_INGREDIENT_REVIEWS, contents
+from reviewloom.plans.sums import outcomes, review_sums
 from reviewloom.scratch import checkpoint
 
 # The skin concerns that are followed, each with the words that signal it.
@@ -21,6 +22,9 @@ SKIN_CONCERNS = {
 
 COHORT_FIELD = "review_text"
 
+# An English negation and the rest of its clause.
+NEGATED_CLAUSE = r"(?:(?:^|[^\pL])(?:no|not|never|without|zero)|n['’]t) [^.,;:!?…]*"
+
 
 def cohort_terms(spark: SparkSession, cohorts: Mapping[str, str], field: str = COHORT_FIELD) -> dict[str, list[str]]:
     """The terms of each cohort's query, analysed as the field is."""
@@ -74,6 +78,30 @@ def cohort_top_categories(docs: DataFrame, cohorts: Mapping[str, str] = SKIN_CON
     return terms_facet(members, "secondary_category", size, by=["cohort"])
 
 
+def cohort_negations(docs: DataFrame, cohorts: Mapping[str, str] = SKIN_CONCERNS) -> DataFrame:
+    """Split each cohort into the members that report the concern and those that only deny it, with their ratings.
+
+    A mention is denied if it follows a negation in its clause, as in 'no stinging or redness'. Plain matching
+    counts such praise as a complaint, which flatters the cohort's ratings.
+    """
+    text = F.col(COHORT_FIELD)
+    affirmed = ANALYZERS[COHORT_FIELD].terms(F.regexp_replace(F.lower(text), NEGATED_CLAUSE, " "))
+    verdicts = [
+        F.struct(
+            F.lit(name).alias("cohort"),
+            (_shared_terms(F.col("all"), wanted) > 0).alias("is_member"),
+            (_shared_terms(F.col("affirmed"), wanted) == 0).alias("is_denied"),
+        )
+        for name, wanted in cohort_terms(docs.sparkSession, cohorts).items()
+    ]
+    members = (
+        docs.withColumns({"all": terms_of(docs, COHORT_FIELD), "affirmed": affirmed})
+        .select("rating", "is_recommended", F.inline(F.array(*verdicts)))
+        .where("is_member")
+    )
+    return review_sums(members, "cohort", "is_denied").select("cohort", "is_denied", *outcomes())
+
+
 def ingredient_cohort_rates(
     docs: DataFrame,
     terms: DataFrame,

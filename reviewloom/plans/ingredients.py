@@ -16,7 +16,7 @@ from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.operators.layout import fan_out
 from reviewloom.operators.ranking import top_k
 from reviewloom.operators.similarity import similar_pairs, similarity_clusters
-from reviewloom.plans.segments import skin_type_sums
+from reviewloom.plans.segments import outcomes_by_skin_type
 from reviewloom.plans.sums import add_sums, mean_rating, outcomes, recommendation_rate, review_sums, sums_by
 from reviewloom.scratch import checkpoint
 
@@ -49,7 +49,8 @@ def ingredient_outcomes(
     Every mention counts its product's reviews. Pass `contents(terms)` to count them once per product.
     """
     products = F.count("*").alias("reviewed_product_count")
-    figures = sums_by(review_sums(reviews, "product_id"), terms, ["ingredient"], products).select(
+    sums = review_sums(reviews, "product_id", also=["high_count", "low_count"])
+    figures = sums_by(sums, terms, ["ingredient"], products).select(
         "ingredient",
         "reviewed_product_count",
         "review_count",
@@ -65,12 +66,7 @@ def ingredient_outcomes_by_skin_type(
     terms: DataFrame, reviews: DataFrame, min_reviews: int = MIN_INGREDIENT_REVIEWS
 ) -> DataFrame:
     """How products with each ingredient fare for each skin type, beside that skin type's overall mean rating."""
-    keys = ["ingredient", "skin_type"]
-    sums = checkpoint(skin_type_sums(reviews))
-    figures = add_sums(sums.join(contents(terms), "product_id"), keys, F.count("*").alias("product_count"))
-    figures = figures.where(F.col("review_count") >= min_reviews).select(*keys, "product_count", *outcomes())
-    overall = add_sums(sums, ["skin_type"]).select("skin_type", mean_rating("skin_type_mean_rating"))
-    return lookup_join(figures, overall, ["skin_type"]).select(*figures.columns, "skin_type_mean_rating")
+    return outcomes_by_skin_type(contents(terms), "ingredient", reviews, min_reviews)
 
 
 def ingredient_pair_outcomes(

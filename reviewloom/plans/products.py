@@ -45,7 +45,7 @@ def product_scorecard(reviews: DataFrame, products: DataFrame, terms: DataFrame)
     """Every catalogue row with the shop's own figures, those of its reviews, and its number of ingredients."""
     shop = ["product_id", "product_name", "brand_name", "product_rating", "product_review_count"]
     ingredients = terms.groupBy("product_id").agg(F.count_distinct("ingredient").alias("ingredient_count"))
-    figures = review_sums(reviews, "product_id").select(
+    figures = review_sums(reviews, "product_id", also=["contradictory_count"]).select(
         "product_id", *outcomes(), reliability(), F.col("contradictory_count").alias("contradictory_reviews")
     )
     cards = salted_join(products.select(*shop), figures.join(ingredients, "product_id", "full"), ["product_id"], "left")
@@ -85,7 +85,8 @@ def category_rollup(docs: DataFrame) -> DataFrame:
 def monthly_rating_trend(docs: DataFrame) -> DataFrame:
     """Each product's figures per month with documents, and its running figures up to that month's end."""
     dated = docs.dropna(subset=["product_id", "submission_time"])
-    months = review_sums(dated.withColumn("month_start", F.trunc("submission_time", "month")), "product_id", "month_start")
+    dated = dated.withColumn("month_start", F.trunc("submission_time", "month"))
+    months = review_sums(dated, "product_id", "month_start")
     # One row per month, so even the most reviewed product makes a small window.
     so_far = Window.partitionBy("product_id").orderBy("month_start")
     running_count = F.sum("review_count").over(so_far)

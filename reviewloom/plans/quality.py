@@ -117,9 +117,7 @@ def _losses(raw: DataFrame, table_name: str, cleaned: StructType) -> DataFrame:
     # Few combinations of fates occur, so counting those first leaves the wide aggregate only a handful of rows.
     combinations = numbers.groupBy(*map(fate, kinds)).count()
     counts = {
-        name: [
-            F.expr(f"coalesce(sum(IF({name} = {place}, count, 0)), 0)").alias(label) for place, label in enumerate(FATES)
-        ]
+        name: [F.expr(f"coalesce(sum(IF({name} = {i}, count, 0)), 0) AS {label}") for i, label in enumerate(FATES)]
         for name in kinds
     }
     return stack_metrics(combinations, "column_name", counts).select(F.lit(table_name).alias("table_name"), "*")

@@ -13,7 +13,7 @@ from reviewloom.functions.scores import best_first, inverse_document_frequency,
 from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.operators.ranking import top_k
 from reviewloom.plans.analysis import ANALYZERS, SEARCH_FIELDS, field_terms, terms_of
-from reviewloom.plans.sums import mean_rating, recommendation_rate
+from reviewloom.plans.sums import add_sums, mean_rating, recommendation_rate, review_sums
 from reviewloom.plans.text_index import FIELD_TERM, TextIndex, count_terms, index_documents
 from reviewloom.scratch import checkpoint
 
@@ -109,24 +109,12 @@ class SavedSearches:
     def stats(self, docs: DataFrame) -> DataFrame:
         """Every request as a cohort: the number, ratings and leading category of all its hits."""
         hits = self.matches(docs, ["review_id", "rating", "is_recommended", "secondary_category"]).distinct()
-        sums = {
-            "doc_count": F.count("*"),
-            "rating_sum": F.sum("rating"),
-            "rating_count": F.count("rating"),
-            "recommended_sum": F.sum("is_recommended"),
-            "recommended_count": F.count("is_recommended"),
-        }
-        standing = F.struct((-F.col("doc_count")).alias("minus_count"), "secondary_category")
+        standing = F.struct((-F.col("review_count")).alias("minus_count"), "secondary_category")
         leader = F.min(F.when(F.col("secondary_category").isNotNull(), standing)).alias("leader")
-        totals = (
-            hits.groupBy("request_id", "secondary_category")
-            .agg(*(total.alias(name) for name, total in sums.items()))
-            .groupBy("request_id")
-            .agg(leader, *(F.sum(name).alias(name) for name in sums))
-        )
+        totals = add_sums(review_sums(hits, "request_id", "secondary_category"), ["request_id"], leader)
         return self.requests.join(totals, "request_id", "left").select(
             "request_id",
-            F.coalesce("doc_count", F.lit(0)).alias("doc_count"),
+            F.coalesce("review_count", F.lit(0)).alias("doc_count"),
             mean_rating("avg_rating"),
             recommendation_rate(),
             F.col("leader.secondary_category").alias("top_category"),

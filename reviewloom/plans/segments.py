@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.scores import best_first, percent_label
 from reviewloom.operators import matrix
+from reviewloom.operators.joins import lookup_join
 from reviewloom.operators.ranking import rank_within, top_k
-from reviewloom.plans.sums import outcomes, reliability, review_sums, sums_by
+from reviewloom.plans.sums import add_sums, mean_rating, outcomes, reliability, review_sums, sums_by
 from reviewloom.scratch import checkpoint
 
 SEGMENT = ["skin_type", "secondary_category"]
@@ -26,7 +27,7 @@ CATEGORY_ORDER = (
 
 def skin_type_sums(reviews: DataFrame) -> DataFrame:
     """Review sums per product and skin type: all that the segment figures need to know of the reviews."""
-    return review_sums(reviews, "product_id", "skin_type")
+    return review_sums(reviews, "product_id", "skin_type", also=["feedback_sum", "positive_feedback_sum"])
 
 
 def segment_figures(sums: DataFrame, products: DataFrame, min_reviews: int = MIN_SEGMENT_REVIEWS) -> DataFrame:
@@ -47,11 +48,26 @@ def top_products_by_segment(
 ) -> DataFrame:
     """The `k` most reliable products of each segment, among those with enough reviews from that skin type."""
     keys = [*SEGMENT, "product_id"]
-    scored = sums_by(skin_type_sums(reviews), products, keys).select(*keys, *outcomes(), reliability())
-    eligible = scored.where(F.col("review_count") >= min_reviews)
+    sums = sums_by(review_sums(reviews, "product_id", "skin_type"), products, keys)
+    eligible = sums.where(F.col("review_count") >= min_reviews).select(*keys, *outcomes(), reliability())
     return top_k(eligible, [best_first("reliability_score"), "product_id"], k, SEGMENT)
 
 
+def outcomes_by_skin_type(
+    traits: DataFrame, trait: str, reviews: DataFrame, min_reviews: int = MIN_SEGMENT_REVIEWS
+) -> DataFrame:
+    """How the products with each value of a trait fare for each skin type, beside that type's overall rating.
+
+    `traits` has each `product_id` once with each of its values in the column `trait`.
+    """
+    keys = [trait, "skin_type"]
+    sums = checkpoint(review_sums(reviews, "product_id", "skin_type"))
+    figures = add_sums(sums.join(traits, "product_id"), keys, F.count("*").alias("product_count"))
+    figures = figures.where(F.col("review_count") >= min_reviews).select(*keys, "product_count", *outcomes())
+    overall = add_sums(sums, ["skin_type"]).select("skin_type", mean_rating("skin_type_mean_rating"))
+    return lookup_join(figures, overall, ["skin_type"]).select(*figures.columns, "skin_type_mean_rating")
+
+
 def rate_matrix(profile: DataFrame, skin_types: Sequence[str] = SKIN_TYPES) -> DataFrame:
     """The recommendation rates of a segment profile with a row per category and a column per skin type."""
     names = {skin_type: f"rate_{skin_type}" for skin_type in skin_types}

@@ -31,15 +31,19 @@ SUMS = {
     ),
 }
 
+# The sums that `outcomes` needs.
+OUTCOME_SUMS = ("review_count", "rating_sum", "rating_count", "recommended_sum", "recommended_count")
 
-def review_sums(reviews: DataFrame, *keys: str) -> DataFrame:
-    """All the sums, per key. Spark computes only those that a later step uses."""
-    return reviews.groupBy(*keys).agg(*(F.expr(f"{total} AS {name}") for name, total in SUMS.items()))
+
+def review_sums(reviews: DataFrame, *keys: str, also: Sequence[str] = ()) -> DataFrame:
+    """Per key, the sums that `outcomes` needs and `also` any others."""
+    return reviews.groupBy(*keys).agg(*(F.expr(f"{SUMS[name]} AS {name}") for name in (*OUTCOME_SUMS, *also)))
 
 
 def add_sums(sums: DataFrame, keys: Sequence[str], *extra: Column, times: str = "1") -> DataFrame:
     """Add sums up to coarser keys, each row counting as often as the column `times` says."""
-    return sums.groupBy(*keys).agg(*(F.expr(f"sum({name} * {times}) AS {name}") for name in SUMS), *extra)
+    totals = [F.expr(f"sum({name} * {times}) AS {name}") for name in SUMS if name in sums.columns]
+    return sums.groupBy(*keys).agg(*totals, *extra)
 
 
 def listings(products: DataFrame, *columns: str) -> DataFrame:

@@ -29,7 +29,9 @@ from reviewloom.queries import (
     updates,
 )
 
-_MODULES = (tables, statistics, quality, ingredients, interchange, updates, facets, text, search, reports, streams, models)
+_MODULES = (
+    tables, statistics, quality, ingredients, interchange, updates, facets, text, search, reports, streams, models,
+)
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:

@@ -14,7 +14,8 @@ from reviewloom.sources.inputs import read_table
 
 def real_date_sql(text: str) -> str:
     """SQL for a real date written exactly as yyyy-MM-dd."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001' THEN TRY_CAST({text} AS DATE) END"
+    shaped = rf"regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d')"
+    return f"CASE WHEN {shaped} AND {text} > '0001' THEN TRY_CAST({text} AS DATE) END"
 
 
 def duplicate_review_count(spark: SparkSession, data_dir: str) -> DataFrame:

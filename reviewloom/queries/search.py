@@ -8,6 +8,7 @@ from reviewloom.jobs.indexing import StoredIndex
 from reviewloom.plans import cohorts, search
 from reviewloom.queries.common import open_warehouse, read_documents, read_mentions, read_texts
 from reviewloom.queries.facets import RATING_FIGURES_SQL, facet_sql
+from reviewloom.queries.statistics import OUTCOMES_SQL
 from reviewloom.queries.tables import CLEANED_TABLES_SQL
 from reviewloom.queries.text import COLLECTION_TERMS_SQL, TEXT_INDEX_SQL, terms_sql
 from reviewloom.queries.updates import UPDATED_DOCUMENTS_SQL
@@ -54,6 +55,27 @@ COHORT_TOP_CATEGORIES_SQL = facet_sql(
 )
 
 
+def cohort_negations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the members of each cohort that report the concern from those that deny it, as in 'no irritation'."""
+    return cohorts.cohort_negations(read_texts(spark, data_dir))
+
+
+_AFFIRMED_TEXTS_SQL = f"""
+SELECT review_id, 'review_text' AS search_field,
+    regexp_replace(lower(review_text), $${cohorts.NEGATED_CLAUSE}$$, ' ', 'g') AS text
+FROM review_docs
+"""
+COHORT_NEGATIONS_SQL = f"""
+WITH affirmed AS (
+    SELECT DISTINCT cohort, review_id, true AS is_affirmed
+    FROM ({terms_sql(_AFFIRMED_TEXTS_SQL)}) JOIN ({COHORT_TERMS_SQL}) USING (term)
+)
+SELECT cohort, is_affirmed IS NULL AS is_denied, {OUTCOMES_SQL}
+FROM (SELECT cohort, review_id FROM ({COHORT_MEMBERS_SQL})) LEFT JOIN affirmed USING (cohort, review_id)
+JOIN review_docs USING (review_id) GROUP BY ALL
+"""
+
+
 def ingredient_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often reviews of products with each ingredient mention acne, dryness or sensitivity."""
     return cohorts.ingredient_cohort_rates(read_texts(spark, data_dir), read_mentions(spark, data_dir))

@@ -147,6 +147,22 @@ FROM scored WHERE review_count >= 20 QUALIFY rank <= 5
 """
 
 
+def highlight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the shop's claims, such as 'For Dry Skin', against how each skin type rates the products."""
+    tags = cleaning.highlight_tags(read_products(spark, data_dir))
+    return segments.outcomes_by_skin_type(tags, "highlight", read_reviews(spark, data_dir))
+
+
+HIGHLIGHT_OUTCOMES_SQL = f"""{CLEANED_TABLES_SQL}, tags AS (
+    SELECT DISTINCT product_id, unnest(regexp_extract_all(highlights, '''.*?''|".*?"'))[2:-2] AS highlight FROM products
+)
+SELECT highlight, skin_type, count(DISTINCT product_id) AS product_count, {OUTCOMES_SQL},
+    any_value(overall) AS skin_type_mean_rating
+FROM tags JOIN (SELECT *, avg(rating) OVER (PARTITION BY skin_type) AS overall FROM reviews) USING (product_id)
+GROUP BY 1, 2 HAVING review_count >= 100
+"""
+
+
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every catalogue row its review figures and ingredient count beside the shop's own figures."""
     tables = read_reviews(spark, data_dir), read_products(spark, data_dir), read_mentions(spark, data_dir)

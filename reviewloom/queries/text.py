@@ -148,7 +148,8 @@ def refresh_text_index(spark: SparkSession, data_dir: str, root: str | None = No
         index.build(read_texts(spark, data_dir), ["review_text"])
     before = index.frequencies.read()
     index.refresh(read_table(spark, data_dir, "doc_updates"))
-    return frequency_changes(before, index.frequencies.read()).where("search_field = 'review_text'").drop("search_field")
+    changes = frequency_changes(before, index.frequencies.read())
+    return changes.where("search_field = 'review_text'").drop("search_field")
 
 
 INDEX_CHANGES_SQL = f"""{COLLECTION_TERMS_SQL}, updated AS ({UPDATED_DOCUMENTS_SQL})

@@ -6,6 +6,7 @@ parsers work on blocks of consecutive lines, so that one huge file is still shar
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -13,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewloom import files
-from reviewloom.operators.joins import lookup_join
+from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.operators.numbering import sum_before
 from reviewloom.scratch import as_table
 
+log = logging.getLogger(__name__)
+
 BLOCK_LINES = 4096
 BLOCK = ["file_name", "block"]
 
@@ -48,11 +51,13 @@ def read_lines(
     folder_prefix = rf"\A[^/]*(?://[^/]*)?/(?:[^/]*/){{{files.depth(spark, folder)}}}"
     name = F.url_decode(F.replace(F.regexp_replace("path", folder_prefix, ""), F.lit("+"), F.lit("%2B")))
     earlier = sum_before(F.col("lines"), Window.partitionBy("path").orderBy("split"))
-    splits = (
+    splits = measure(
         scanned.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .select("path", "split", name.alias("file_name"), (earlier + 1 - F.col("first_place")).alias("shift"))
     )
+    if not splits.row_count:
+        log.warning("No lines in any file that matches %s in %s", pattern, folder)
     numbered = lookup_join(scanned, splits, ["path", "split"])
     return numbered.selectExpr("file_name", "place + shift AS line_number", "line_text")
 

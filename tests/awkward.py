@@ -21,7 +21,9 @@ WORDS = (
     "skin's skin’s pH 5.5 crème légère 日本語 😀 the and no not lovely sticky greasy serum a_b don't... x.y. !!"
 ).split()
 BOILERPLATE = "I received this lovely serum free for testing and sharing my honest opinion"
-NUMBERS = [None, "", "  ", " 5 ", "+4", "4.9", "-1.5", "-0.0", "1e1", "1e12", "1e999", ".5", "5.", "NaN", "4,0", "1d", "٤"]
+NUMBERS = [
+    None, "", "  ", " 5 ", "+4", "4.9", "-1.5", "-0.0", "1e1", "1e12", "1e999", ".5", "5.", "NaN", "4,0", "1d", "٤",
+]
 DATES = [None, " ", "2020-02-29", "2021-02-29", "2021-2-3", "2021/02/03", "\\N", "2019-11-03 08:15:00"]
 SKIN_TYPES = ["dry", " Dry ", "OILY", "oily", "normal", "normal", "combination", "combination", None, "UNKNOWN", "Très"]
 CATEGORIES = ["Masks", "Masks", "Value & Gift Sets", "Value & Gift Sets", "Sunscreen", None, "masks"]
@@ -75,6 +77,7 @@ class _Maker:
             "rating_raw": self.pick(NUMBERS),
             "ingredients_raw": self.mostly(listed, [None, "[]", "Water", " , "]),
             "price_usd_raw": self.mostly(self.pick(["25", "24.99", "60"]), [*NUMBERS, "$28.00"], 0.3),
+            "highlights_raw": self.pick([None, "[]", """['Dewy, Light', "Men's", 'Dewy, Light']""", "['Vegan']"]),
             "primary_category_raw": self.mostly("Skincare", ["skincare", None, "Makeup"]),
             "secondary_category_raw": "Masks" if product_id == "P0" else self.pick(CATEGORIES),
         }
@@ -128,7 +131,8 @@ class _Maker:
         if self.random.random() < 0.4:
             body[self.pick(list(body))] = self.pick(["4", 4, 4.0, True, [], {}, "", 2**31, 2**63, "2021-02-29", None])
         body = self.mostly(body, [{}, {"extra": {"review_text": 1}, "rating": 3}, [body], None])
-        action = self.mostly({"index": {"_id": review_id}}, [{"index": {"_id": "7"}}, {"index": {"_id": 1.5}}, {}], 0.08)
+        broken = [{"index": {"_id": "7"}}, {"index": {"_id": 1.5}}, {}]
+        action = self.mostly({"index": {"_id": review_id}}, broken, 0.08)
         text = json.dumps(body, default=str, ensure_ascii=self.pick([True, False]))
         return [json.dumps(action), self.mostly(text, [text[:-9], text + text, ""], 0.08)]
 
@@ -156,7 +160,7 @@ def awkward_tables():
         }
         for number in range(80)
     ]
-    shards = {"reviews_1_masked.csv": 70, "reviews__masked.csv": 40, "reviews_3_masked.csv": 0, "Reviews_4_masked.csv": 5}
+    shards = {"reviews_1_masked.csv": 70, "reviews__masked.csv": 40, "reviews_3_masked.csv": 0, "Reviews_masked.csv": 5}
     chunks = {f"chunk_{name}": [line for _ in range(40) for line in make.bulk_pair()] for name in ("aa", "ab", "B")}
     tables = {
         "raw_reviews": reviews + reviews[:30] + reviews[:1] * 20,

@@ -40,5 +40,6 @@ def test_step_by_step_from_files_to_a_search(spark, warehouse, tmp_path, capsys)
     assert main(["search", warehouse.root, "stinging"]) == 0
     shown = capsys.readouterr().out
     assert "Night Cream" in shown and "It stings" in shown and "Lovely" not in shown
-    assert main(["sql", warehouse.root, "SELECT avg(rating) FROM cleaned_reviews JOIN product_info USING (product_id)"]) == 0
+    statement = "SELECT avg(rating) FROM cleaned_reviews JOIN product_info USING (product_id)"
+    assert main(["sql", warehouse.root, statement]) == 0
     assert "3.5" in capsys.readouterr().out

@@ -15,7 +15,9 @@ from reviewloom.functions.text import keyword_value
 from tests.helpers import table
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
-JUNK = dict.fromkeys([None, "", " ", "n/a", "NaN", "inf", "4,0", "1d", "0x1p3", "1_0", "٤", "4\n", "\t4", ".", "1e", "1e999"])
+JUNK = dict.fromkeys(
+    [None, "", " ", "n/a", "NaN", "inf", "4,0", "1d", "0x1p3", "1_0", "٤", "4\n", "\t4", ".", "1e", "1e999"]
+)
 
 CASES = {
     parsing.blank_to_null: {" a  b ": "a  b", "  ": None, "": None, None: None, "\t": "\t", NO_BREAK: NO_BREAK},

@@ -47,7 +47,7 @@ def test_rebuilding_twice_doubles_nothing(spark, warehouse):
         written = rebuild_tables(table(spark, RAW_REVIEWS, reviews), table(spark, RAW_PRODUCTS, products), warehouse)
         assert list(written.values()) == [stored.read().count() for stored in warehouse.core_tables] == [3, 2, 3, 1, 4]
     assert_rows(warehouse.reviews.read().select("review_id", "product_id"), [(1, "P2"), (2, "P10"), (3, "P1")])
-    assert rows(warehouse.ingredients.read().select("ingredient")) == [("1",), ("2-hexanediol",), ("water",), ("water",)]
+    assert [row[-1] for row in rows(warehouse.ingredients.read())] == ["1", "2-hexanediol", "water", "water"]
 
 
 def test_only_the_export_folder_flattens_text(spark, warehouse):

@@ -56,7 +56,7 @@ def test_ingredient_effects_are_the_exact_minimum(spark, ratings):
     design = [[True, *(name in formula for name in "abcde")] for formula, _ in used]
     intercept, *slopes = ridge(design, [stars for _, stars in used], [0] + [10] * 5)
     fitted = dict(zip("abcde", slopes)) | {"water": 0.0, "z": 0.0}
-    expected = [(name, sum(name in formula for formula, _ in used), effect, intercept) for name, effect in fitted.items()]
+    expected = [(name, sum(name in held for held, _ in used), effect, intercept) for name, effect in fitted.items()]
     assert_rows(effects.ingredient_effects(mentions, table(spark, RATINGS, ratings)), expected)
     assert effects.ingredient_effects(mentions, table(spark, RATINGS, [])).count() == 0
 
@@ -128,7 +128,8 @@ def test_held_out_labels_never_reach_the_model(spark, warehouse):
     def predictions(held_out_stars):
         stars = [held_out_stars if i % 5 == 0 else 1 + 4 * (i % 2) for i in range(60)]
         docs = [document(i, rating=rating, review_text=["not good", "good"][i % 2]) for i, rating in enumerate(stars)]
-        return wording.RatingModel(warehouse).train(table(spark, DOCUMENTS, docs)).select("review_id", "predicted_rating")
+        predicted = wording.RatingModel(warehouse).train(table(spark, DOCUMENTS, docs))
+        return predicted.select("review_id", "predicted_rating")
 
     expected = rows(predictions(1))
     assert_rows(predictions(5), expected)
@@ -147,7 +148,8 @@ def test_topics_separate_planted_themes(spark):
     ]
     topics = review_topics(table(spark, DOCUMENTS, [*docs, document(-1)]), k=10, terms_per_topic=3).collect()
     assert sum(topic.doc_count for topic in topics) == 500
-    pure = [topic for topic in topics if {term[1] for term in topic.leading_terms.split()} == {f"{(topic.mean_rating or 0) - 1:g}"}]
+    # A theme's reviews all have the rating that is one more than the digit in its words.
+    pure = [topic for topic in topics if {int(t[1]) + 1 for t in topic.leading_terms.split()} == {topic.mean_rating}]
     assert sum(topic.doc_count for topic in pure) >= 300
 
 

@@ -72,7 +72,7 @@ def test_surrogate_key_is_dense_and_ordered(spark, as_if_large, max_block_rows):
 
 
 def test_numbering_splits_a_run_of_copies(spark, as_if_large):
-    copies = spark.range(0, 4000, 1, 16).select(F.lit("same").alias("value"))
+    copies = spark.range(0, 4000, 1, 1).select(F.lit("same").alias("value"))
     numbered = number_rows(copies, ["value"], "id")
     assert sorted(row.id for row in numbered.collect()) == list(range(1, 4001))
     assert largest_task_share(numbered.where("id > 0")) < 0.5
@@ -122,7 +122,9 @@ def test_interpolated_median(spark, as_if_large, values, median):
 
 def test_exact_medians(spark, as_if_large):
     chance = random.Random(3)
-    groups = {size: [chance.randrange(-50, 2**31) // chance.choice([1, 2**28]) for _ in range(size)] for size in range(1, 30)}
+    groups = {
+        size: [chance.randrange(-50, 2**31) // chance.choice([1, 2**28]) for _ in range(size)] for size in range(1, 30)
+    }
     records = [(group, value) for group, values in groups.items() for value in [*values, None]] + [(0, None)]
     expected = [(group, float(statistics.median(values))) for group, values in groups.items()]
     assert_rows(exact_medians(table(spark, "group int, x int", records), "x", "group"), expected)
@@ -132,7 +134,8 @@ def test_heatmap_cells_and_legend(spark):
     rates = [("Value & Gift Sets", skin, rate) for skin, rate in zip("abcd", [0.5, 0.8125, 1.0, 0.75])]
     rates += [("Sunscreen", skin, 0.5) for skin in "abce"] + [("Masks", skin, 0.1) for skin in "abc"]
     rates += [("Masks", "d", None)] + [(None, skin, 0.0) for skin in "abcf"]
-    cells = heatmap_cells(table(spark, "secondary_category string, skin_type string, recommendation_rate double", rates))
+    schema = "secondary_category string, skin_type string, recommendation_rate double"
+    cells = heatmap_cells(table(spark, schema, rates))
     by_cell = {row[:2]: row[2:] for row in rows(cells)}
 
     assert Counter(category for category, _ in by_cell) == {"Value & Gift Sets": 6, "Sunscreen": 6}

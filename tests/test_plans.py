@@ -43,7 +43,13 @@ def test_review_ids_need_one_shuffle_of_the_texts_and_no_single_partition(spark,
 
 @pytest.mark.parametrize(
     "analyse",
-    [analysis.analyze_text, analysis.collection_stats, analysis.frequent_terms, cohorts.cohort_stats, cohorts.cohort_top_categories],
+    [
+        analysis.analyze_text,
+        analysis.collection_stats,
+        analysis.frequent_terms,
+        cohorts.cohort_stats,
+        cohorts.cohort_top_categories,
+    ],
 )
 def test_texts_are_analysed_once(docs, analyse):
     text = plan(analyse(docs))
@@ -56,7 +62,8 @@ def test_terms_postings_and_cohorts_need_no_shuffle(docs):
 
 
 def test_stacked_figures_and_facets_scan_once(spark, data_dir, docs):
-    for df in (quality.missingness(read_reviews(spark, data_dir)), facets.rating_buckets(docs), facets.brand_facet(docs)):
+    reviews = read_reviews(spark, data_dir)
+    for df in (quality.missingness(reviews), facets.rating_buckets(docs), facets.brand_facet(docs)):
         assert plan(df).count("FileScan") == 1
 
 

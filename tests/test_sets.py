@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from reviewloom.operators import similarity
 from reviewloom.operators.components import connected_components
 from reviewloom.operators.itemsets import frequent_itemsets
 from reviewloom.operators.similarity import CROWD_SIZE, similar_pairs, similarity_clusters
@@ -43,13 +44,22 @@ def least_reachable(edges):
     return [(node, min(group)) for node, group in groups.items() if node != min(group)]
 
 
-@pytest.mark.parametrize(("threshold", "crowd_size"), [(0.8, CROWD_SIZE), (0.8, 3), (0.55, CROWD_SIZE), (1, CROWD_SIZE)])
+@pytest.mark.parametrize(
+    ("threshold", "crowd_size"), [(0.8, CROWD_SIZE), (0.8, 3), (0.55, CROWD_SIZE), (1, CROWD_SIZE)]
+)
 def test_similar_pairs_are_exact(spark, threshold, crowd_size):
     sets = near_copies(200, seed=1)
     df = table(spark, BASKETS, enumerate(map(list, sets)))
     assert_rows(similar_pairs(df, threshold, crowd_size), all_similar(sets, threshold))
 
 
+@pytest.mark.parametrize("long_size", [0, 9, 20])
+def test_long_sets_meet_each_other_and_short_ones(spark, monkeypatch, long_size):
+    monkeypatch.setattr(similarity, "LONG_SIZE", long_size)
+    sets = near_copies(200, seed=3)
+    assert_rows(similar_pairs(table(spark, BASKETS, enumerate(map(list, sets))), 0.8), all_similar(sets, 0.8))
+
+
 def test_a_threshold_that_signatures_cannot_serve_is_refused(spark):
     with pytest.raises(ValueError, match="above 0.5"):
         similar_pairs(table(spark, BASKETS, []), 0.5)
@@ -67,7 +77,8 @@ def test_clusters_miss_no_link(spark, crowd_size):
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = random.Random(4).sample(range(100), 100)
-    edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 800)), (1000, 1000), (1002, 1001), (1001, 1002)]
+    edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 800))]
+    edges += [(1000, 1000), (1002, 1001), (1001, 1002)]
     assert_rows(connected_components(table(spark, "a int, b int", edges)), least_reachable(edges))
 
 

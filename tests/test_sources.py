@@ -45,7 +45,8 @@ def test_a_missing_folder_is_not_an_empty_delivery(spark, tmp_path):
 @pytest.mark.parametrize("block_lines", [1, 3, 4096])
 def test_csv_records_equal_those_of_pythons_parser(spark, as_if_large, block_lines):
     chance = random.Random(block_lines)
-    fields = ["", "plain", " a ", '4" x 2"', '5"', "\\", '""', '""""', '"a,b"', '"\n"', '"a\r\n\n""b"",\n,"', '"\n\n\n\nz"']
+    fields = ["", "plain", " a ", '4" x 2"', '5"', "\\"]
+    fields += ['""', '""""', '"a,b"', '"\n"', '"a\r\n\n""b"",\n,"', '"\n\n\n\nz"']
     files, expected = {}, []
     for number in range(12):
         ending = chance.choice(["\n", "\r\n"])
@@ -76,8 +77,9 @@ def test_a_quote_that_never_closes_stops_the_job(spark):
 
 def test_staging_sanitises_values_and_skips_other_files(spark):
     shard = [f"{BYTE_ORDER_MARK},review_text,rating\r", '0," a\r', 'b\t\N{NO-BREAK SPACE}", \r']
-    lines = line_table(spark, dict.fromkeys(["reviews_1_masked.csv", "reviews_1_draft.csv", "reviewsX1_masked.csv"], shard))
-    staged = stage_reviews(lines).select("source_file", "source_row_number", "loaded_index", "review_text_raw", "rating_raw")
+    names = ["reviews_1_masked.csv", "reviews_1_draft.csv", "reviewsX1_masked.csv", "Reviews_1_masked.csv"]
+    staged = stage_reviews(line_table(spark, dict.fromkeys(names, shard)))
+    staged = staged.select("source_file", "source_row_number", "loaded_index", "review_text_raw", "rating_raw")
     assert_rows(staged, [("reviews_1_masked.csv", "1", "0", "a  b", None)])
 
 
@@ -96,7 +98,8 @@ def test_export_lines_get_the_first_reason_that_applies(spark):
     def line(**values):
         return "\t".join(values.get(name, NULL_MARKER) for name in DOCUMENTS.names)
 
-    lines = [line(review_id=" 7.9", review_title=" t "), line(rating="x"), line(rating="4"), line(rating="x") + "\t", ""]
+    lines = [line(review_id=" 7.9", review_title=" t "), line(rating="x"), line(rating="4")]
+    lines += [line(rating="x") + "\t", ""]
     decoded = decode_export_lines(line_table(spark, {"part": lines, "_tmp": lines})).orderBy("line_number").collect()
     assert [row.reason for row in decoded] == [None, "bad_number", "missing_id", "field_count", "field_count"]
     first = decoded[0]
@@ -138,9 +141,10 @@ def test_pairs_are_checked_against_the_schema(spark):
         '{"price_usd": "NaN"}': "bad_field: price_usd",
         '{"brand_name": 5, "skin_type": ["dry"]}': "bad_field: brand_name, skin_type",
         '{"submission_time": "2023-2-3"}': "bad_field: submission_time",
-        **dict.fromkeys(['{"rating": 4', '{"price_usd": NaN}', "{'rating': 4}", "{}{}", "{}}", "[{}]", "null", ""], "bad_body"),
     }
+    unreadable = ['{"rating": 4', '{"price_usd": NaN}', "{'rating': 4}", "{}{}", "{}}", "[{}]", "null", ""]
     cases = [(action, body, reason) for body, reason in bodies.items()]
+    cases += [(action, body, "bad_body") for body in unreadable]
     cases += [(broken, "{}", "bad_action") for broken in ['{"index": {"_id": "7"}}', '{"index": {}}', action[:-1], "7"]]
     checked = check_bulk_lines(line_table(spark, {"chunk": [line for case in cases for line in case[:2]]}))
     assert_rows(checked.select("action", "body", "reason"), cases)

@@ -66,7 +66,8 @@ def test_three_deliveries_with_a_stop(spark, warehouse, tmp_path, monkeypatch, q
     if query is streams.stream_export_load:
         quarantined = rows(documents.rejected_lines(warehouse).read().select("file_name", "line_number", "reason"))
         assert len(quarantined) == len(set(quarantined))
-        assert {reason.split(":")[0] for _, _, reason in quarantined} == {"field_count", "bad_number", "missing_id", "bad_field"}
+        reasons = {reason.split(":")[0] for _, _, reason in quarantined}
+        assert reasons == {"field_count", "bad_number", "missing_id", "bad_field"}
 
 
 def test_shards_are_staged_once_as_they_land(spark, warehouse, tmp_path, monkeypatch):

@@ -79,17 +79,25 @@ def test_a_very_long_text_is_analysed_to_its_end(spark):
     assert_rows(cohorts.cohort_members(docs, ["review_id"]), [("sensitive_reviews", 1, 1)])
 
 
-@pytest.mark.parametrize(("query", "matched"), [("irritated", [1]), ("the", []), ("irr", []), ("oil irritation", [1, 3])])
+@pytest.mark.parametrize(("query", "matched"), [("irritated", [1]), ("the", []), ("irr", []), ("oil irritant", [1, 3])])
 def test_match_filter(spark, query, matched):
     docs = documents(spark, "No irritation", None, "oils")
     assert [row[0] for row in rows(cohorts.match_filter(docs, query))] == matched
 
 
+def test_a_negation_reaches_to_the_end_of_its_clause(spark):
+    denied = ["No stinging or redness.", "Didn’t irritate", "Lovely (zero irritation)"]
+    reported = ["Not gentle, irritating", "No redness at first. Then redness!", "Casino redness", "Nothing but redness"]
+    split = cohorts.cohort_negations(documents(spark, *denied, *reported, "No scent", None))
+    assert [row[:3] for row in rows(split)] == [("sensitive_reviews", False, 4), ("sensitive_reviews", True, 3)]
+
+
 def test_bm25_scores(spark):
     docs = documents(spark, "skin red", "skin skin oil gel", "oil gel mask", None, "the")
     hits = rows(search.best_matches(docs, "skin"))
     assert hits == [(1, 2, pytest.approx(0.544215, abs=1e-6)), (2, 1, pytest.approx(0.590862, abs=1e-6))]
-    assert_rows(search.best_matches(docs, "skin skins"), [(review_id, rank, 2 * score) for review_id, rank, score in hits])
+    doubled = [(review_id, rank, 2 * score) for review_id, rank, score in hits]
+    assert_rows(search.best_matches(docs, "skin skins"), doubled)
     assert rows(search.ranked_search(docs, "the")) == []
 
 
