@@ -78,12 +78,20 @@ def full_refresh(
         reports.search_report(warehouse.collection.read(), warehouse.search_results)
         return {}
 
-    run = [reviews.file_tag(), catalogue.file_tag()]
-    progress = _Progress(spark, warehouse.path("refresh_progress.json"), run)
-    checks = f"expecting {expected_count}, strict {strict}"
-    counts = {}
-    for step in (stage, clean, report_statistics, export_documents, serialise, load_collection, report_searches):
-        counts |= progress.once(f"load_collection ({checks})" if step is load_collection else step.__name__, step)
+    steps = {
+        "stage": stage,
+        "clean": clean,
+        "statistics": report_statistics,
+        "export": export_documents,
+        "bulk": serialise,
+        # A load that passed other checks has not passed these.
+        f"load (expected count {expected_count}, strict {strict})": load_collection,
+        "searches": report_searches,
+    }
+    progress = _Progress(spark, warehouse.path("refresh_progress.json"), [reviews.file_tag(), catalogue.file_tag()])
+    counts: Counts = {}
+    for name, step in steps.items():
+        counts |= progress.once(name, step)
     rows = [(name, counts[name]) for name in REPORTED_STAGES]
     report = literal_table(spark, rows, schema_of(stage=TEXT, row_count=LONG))
     return warehouse.save("checks/stage_counts", report.coalesce(1))

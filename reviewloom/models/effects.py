@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import lookup_join
+from reviewloom.operators.layout import evaluate_once
 from reviewloom.plans.ingredients import contents, top_ingredients
 from reviewloom.schemas import DOUBLE, LONG, TEXT, schema_of
 from reviewloom.scratch import checkpoint, checkpoint_with
@@ -28,7 +29,7 @@ _INGREDIENT_EFFECTS = schema_of(ingredient=TEXT, review_count=LONG, effect=DOUBL
 
 
 def _rating_sums(reviews: DataFrame, *keys: str) -> DataFrame:
-    rated = reviews.where(F.col("rating").between(1, 5))
+    rated = evaluate_once(reviews.select(*keys, "rating")).where(F.col("rating").between(1, 5))
     return rated.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
 

@@ -1,17 +1,24 @@
-"""The themes of the reviews, by latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""The themes of the reviews, by latent Dirichlet allocation (Blei, Ng and Jordan, 2003).
+
+Every pass of variational inference reads all reviews. Each task shares its term occurrences out among the themes
+with NumPy, and Spark adds those shares up per term. MLlib's LDA works through one review at a time, which makes a
+full pass several times dearer on texts this short.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.operators.significance import document_frequencies
 from reviewloom.plans.analysis import terms_of
 from reviewloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
-from reviewloom.scratch import checkpoint_with
+from reviewloom.scratch import as_table
 from reviewloom.session import literal_table
 
 TOPICS = schema_of(topic_id=INT, leading_terms=TEXT, doc_count=LONG, mean_rating=DOUBLE, recommendation_rate=DOUBLE)
@@ -21,51 +28,97 @@ MIN_TERM_DOCUMENTS = 5
 MAX_TERM_SHARE = 0.25
 MAX_TERMS = 2**15
 
+# How often a review's own mix of themes is refined within one pass.
+REFINEMENTS = 10
+
+# The Dirichlet prior on that mix. Below 1, it favours reviews with few themes.
+MIX_PRIOR = 0.25
+
 
 def review_topics(
     docs: DataFrame, k: int = 12, terms_per_topic: int = 10, passes: int = 12, seed: int = 7
 ) -> DataFrame:
     """`k` themes, each with its leading terms and the number and ratings of the reviews it dominates.
 
-    Every review with a term is learnt from and given to one theme. Texts too few to share terms give no themes.
+    Every review that holds a term of the vocabulary is given to one theme. Without such terms there are no themes.
     """
-    analysed = docs.select("rating", "is_recommended", terms_of(docs, "review_text").alias("terms"))
-    analysed, seen = checkpoint_with(analysed, rows=F.count_if(F.size("terms") > 0))
-    analysed = analysed.where(F.size("terms") > 0)
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        minDF=MIN_TERM_DOCUMENTS,
-        maxDF=max(MIN_TERM_DOCUMENTS, MAX_TERM_SHARE * seen["rows"]),
-        vocabSize=MAX_TERMS,
-    ).fit(analysed)
-    vocabulary = vectorizer.vocabulary
+    spark = docs.sparkSession
+    analysed = as_table(docs.select("rating", "is_recommended", terms_of(docs, "review_text").alias("terms")))
+    vocabulary = _vocabulary(analysed)
     if not vocabulary:
-        return literal_table(docs.sparkSession, [], TOPICS)
-
-    counts = vectorizer.transform(analysed)
-    model = LDA(
-        k=k,
-        maxIter=passes,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        learningDecay=0.1,
-        optimizeDocConcentration=False,
-    ).fit(counts)
-    leading = _leading_terms(model.topicsMatrix().toArray(), vocabulary, terms_per_topic)
-    names = literal_table(docs.sparkSession, enumerate(leading, start=1), TOPICS[:2])
-
-    weights = model.transform(counts).withColumn("weights", vector_to_array(F.col("topicDistribution")))
-    strongest = F.array_position("weights", F.array_max("weights")).cast("int").alias("topic_id")
-    one_row_per_topic = weights.groupBy(strongest).agg(
+        return literal_table(spark, [], TOPICS)
+
+    weights = np.random.default_rng(seed).gamma(10.0, size=(len(vocabulary), k))
+    for _ in range(passes):
+        weights = _reweigh(analysed, vocabulary, weights)
+
+    share_out = _sharer(vocabulary, weights)
+
+    @F.arrow_udf(INT)
+    def strongest(terms: pa.Array) -> pa.Array:
+        topics = np.zeros(len(terms), np.int32)
+        _, _, reviews, mixes = share_out(terms)
+        topics[reviews] = mixes.argmax(axis=1) + 1
+        return pa.array(topics)
+
+    one_row_per_topic = analysed.groupBy(strongest("terms").alias("topic_id")).agg(
         F.count("*").alias("doc_count"),
         F.avg("rating").alias("mean_rating"),
         F.avg("is_recommended").alias("recommendation_rate"),
     )
+    names = literal_table(spark, enumerate(_leading_terms(weights, vocabulary, terms_per_topic), start=1), TOPICS[:2])
     return names.join(F.broadcast(one_row_per_topic), "topic_id", "left").fillna({"doc_count": 0})
 
 
+def _vocabulary(analysed: DataFrame) -> list[str]:
+    most = F.greatest(analysed.agg(F.count("*") * MAX_TERM_SHARE).scalar(), F.lit(MIN_TERM_DOCUMENTS))
+    usable = document_frequencies(analysed, "docs").where(F.col("docs").between(MIN_TERM_DOCUMENTS, most))
+    return [row.term for row in usable.orderBy(F.desc("docs"), "term").head(MAX_TERMS)]
+
+
+def _sharer(vocabulary: list[str], weights: np.ndarray) -> Callable[[pa.ListArray], tuple[np.ndarray, ...]]:
+    """A function for executors that shares the term occurrences of a batch of reviews out among the themes.
+
+    It returns each occurrence's term and shares, and each review that has occurrences with its mix of themes.
+    """
+    known = pa.array(vocabulary)
+    chances = (weights / weights.sum(axis=0) + 1e-12).astype(np.float32)
+
+    def share_out(terms: pa.ListArray) -> tuple[np.ndarray, ...]:
+        found = pc.index_in(terms.flatten(), known)
+        term_ids = found.drop_null().to_numpy()
+        owners = pc.list_parent_indices(terms).filter(found.is_valid()).to_numpy()
+        reviews, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
+        likelihoods = chances[term_ids]
+        mixes = np.ones((len(reviews), chances.shape[1]), np.float32)
+        for _ in range(REFINEMENTS):
+            shares = likelihoods * np.repeat(mixes, lengths, axis=0)
+            shares /= np.einsum("ij->i", shares)[:, None]
+            counts = np.add.reduceat(shares, starts) + MIX_PRIOR
+            # A close and cheap stand-in for exp(digamma(counts)).
+            mixes = (counts + 0.56) * np.exp(-1 / counts)
+        return term_ids, shares, reviews, mixes
+
+    return share_out
+
+
+def _reweigh(analysed: DataFrame, vocabulary: list[str], weights: np.ndarray) -> np.ndarray:
+    """One pass: the expected occurrences of each term in each theme, under the current weights."""
+    share_out, (size, k) = _sharer(vocabulary, weights), weights.shape
+    schema = schema_of(term_id=LONG, **{f"topic_{number}": DOUBLE for number in range(k)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((k, size))
+        for batch in batches:
+            term_ids, shares, _, _ = share_out(batch["terms"])
+            totals += [np.bincount(term_ids, share, size) for share in shares.T]
+        (seen,) = totals.any(axis=0).nonzero()
+        yield pa.record_batch([seen, *totals[:, seen]], schema.names)
+
+    summed = analysed.select("terms").mapInArrow(count, schema).groupBy("term_id").sum(*schema.names[1:])
+    return np.column_stack(summed.toArrow().sort_by("term_id").columns[1:])
+
+
 def _leading_terms(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
     """Name each column of a term by topic matrix by terms that are both frequent in it and peculiar to it."""
     relevance = weights * weights / weights.sum(axis=1, keepdims=True)

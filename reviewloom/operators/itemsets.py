@@ -11,6 +11,8 @@ from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.operators.layout import fan_out
 from reviewloom.scratch import checkpoint
 
+PICKS_PER_SHARE = 64
+
 
 def rarest_first(baskets: DataFrame, min_count: int = 1) -> DataFrame:
     """Order each basket's items by the number of baskets holding them, and drop those held by too few."""
@@ -22,12 +24,20 @@ def rarest_first(baskets: DataFrame, min_count: int = 1) -> DataFrame:
     return lookup_join(held, counts, ["item"]).groupBy(*others).agg(ordered.alias("items"))
 
 
-def pick_item(baskets: DataFrame, name: str) -> DataFrame:
-    """One row per item, in the column `name`, with `items` reduced to those that come after it."""
-    picked = baskets.select("*", F.posexplode("items").alias("_place", name))
+def pick_item(baskets: DataFrame, name: str, among: int | None = None) -> DataFrame:
+    """One row per item, or per one of the first `among`, in the column `name`. `items` keeps those after it."""
+    picks = F.col("items") if among is None else F.slice("items", 1, among)
+    picked = baskets.select("*", F.posexplode(picks).alias("_place", name))
     return picked.withColumn("items", F.slice("items", F.col("_place") + 2, F.size("items"))).drop("_place")
 
 
+def pick_first_item(baskets: DataFrame, name: str) -> DataFrame:
+    """Like `pick_item`, and spreads the rows over all tasks. A very long basket is dealt out to several."""
+    shares = baskets.withColumn("_from", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(PICKS_PER_SHARE))))
+    shares = shares.withColumn("items", F.slice("items", F.col("_from"), F.size("items"))).drop("_from")
+    return pick_item(checkpoint(fan_out(shares, *shares.columns)), name, among=PICKS_PER_SHARE)
+
+
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Every sorted `itemset` of 2 to `max_size` items that at least `min_count` baskets hold, with that `count`.
 
@@ -40,7 +50,7 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
     members = ["item_1"]
     ordered = rarest_first(baskets.select("id", "items"), min_count)
     distinct = ordered.groupBy("items").agg(F.count("*").alias("copies"))
-    partial = pick_item(checkpoint(fan_out(distinct, "items")), "item_1")
+    partial = pick_first_item(distinct, "item_1")
     levels = []
     for size in range(2, max_size + 1):
         members = [*members, f"item_{size}"]

@@ -13,8 +13,8 @@ from reviewloom.operators.numbering import running_offset
 
 def _histogram(df: DataFrame, field: str, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null `value` with its `count` and the number of values `below` it, earlier groups included."""
-    values = df.where(F.col(field).isNotNull()).groupBy(*by, F.col(field).cast("double").alias("value")).count()
-    return running_offset(values, [*by, "value"], F.col("count"), "below")
+    values = df.groupBy(*by, F.col(field).cast("double").alias("value")).agg(F.count(field).alias("count"))
+    return running_offset(values.where(F.col("count") > 0), [*by, "value"], F.col("count"), "below")
 
 
 def interpolated_quantile(df: DataFrame, field: str, share: float = 0.5) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.predicates import fingerprint
 from reviewloom.operators.components import connected_components
-from reviewloom.operators.itemsets import pick_item, rarest_first
+from reviewloom.operators.itemsets import rarest_first
 from reviewloom.operators.joins import lookup_join, measure, salted_join
 from reviewloom.operators.layout import evaluate_once
 from reviewloom.scratch import checkpoint

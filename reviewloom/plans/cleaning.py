@@ -7,7 +7,6 @@ measure both.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from reviewloom.functions.parsing import blank_to_null, lenient_int, lenient_num
 from reviewloom.functions.predicates import is_present
 from reviewloom.operators.numbering import surrogate_key
 from reviewloom.schemas import INGREDIENT_TERMS, PRODUCTS, REVIEWS, TEXT
+from reviewloom.session import built_once
 
 SKINCARE = "Skincare"
 PROVENANCE = ("source_file", "source_row_number")
@@ -36,7 +36,7 @@ def staged_name(name: str) -> str:
     return _STAGED_AS.get(name, f"{name}_raw")
 
 
-@cache
+@built_once
 def cleaned_column(name: str, kind: DataType) -> Column:
     """The named column, read from its staged text."""
     raw = F.col(staged_name(name))

@@ -11,9 +11,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.itemsets import frequent_itemsets, pick_item
+from reviewloom.operators.itemsets import frequent_itemsets, pick_first_item, pick_item
 from reviewloom.operators.joins import lookup_join, measure
-from reviewloom.operators.layout import fan_out
 from reviewloom.operators.ranking import top_k
 from reviewloom.operators.similarity import similar_pairs, similarity_clusters
 from reviewloom.plans.segments import outcomes_by_skin_type
@@ -85,8 +84,8 @@ def ingredient_pair_outcomes(
     held = contents(terms)
     common = add_sums(held.join(sums, "product_id"), ["ingredient"], product_count).where(enough)
     baskets = formulas(lookup_join(held, common.select("ingredient"), ["ingredient"], "semi"))
-    reviewed = fan_out(baskets.withColumnRenamed("id", "product_id"), "product_id").join(sums, "product_id")
-    pairs = pick_item(pick_item(reviewed, pair[0]), pair[1])
+    reviewed = baskets.withColumnRenamed("id", "product_id").join(sums, "product_id")
+    pairs = pick_item(pick_first_item(reviewed, pair[0]), pair[1])
     return add_sums(pairs, pair, product_count).where(enough).select(*pair, "product_count", *outcomes())
 
 

@@ -54,9 +54,10 @@ def product_scorecard(reviews: DataFrame, products: DataFrame, terms: DataFrame)
 
 def price_popularity(reviews: DataFrame, products: DataFrame, band_width: float = 25.0) -> DataFrame:
     """Per category and price band: the listings, their median likes, and the number and mean of their reviews."""
-    price = F.col("price_usd")
+    rest = F.col("price_usd") % band_width
+    band = F.col("price_usd") - rest - F.when(rest < 0, band_width).otherwise(0)
     # As one struct, a null category or band is a key like any other in the joins below.
-    group = F.struct("secondary_category", (price - F.pmod(price, band_width)).alias("price_band"))
+    group = F.struct("secondary_category", band.alias("price_band"))
     banded = products.select("product_id", "loves_count", group.alias("group"))
     listed = listings(banded, "group").join(review_sums(reviews, "product_id"), "product_id", "left")
     totals = add_sums(listed, ["group"], F.sum("listings").alias("product_rows"), times="listings")

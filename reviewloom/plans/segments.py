@@ -15,6 +15,7 @@ from reviewloom.plans.sums import add_sums, mean_rating, outcomes, reliability,
 from reviewloom.scratch import checkpoint
 
 SEGMENT = ["skin_type", "secondary_category"]
+FEEDBACK_SUMS = ("feedback_sum", "positive_feedback_sum")
 MIN_SEGMENT_REVIEWS = 100
 SKIN_TYPES = ("combination", "dry", "normal", "oily", "unknown")
 
@@ -25,21 +26,20 @@ CATEGORY_ORDER = (
 )
 
 
-def skin_type_sums(reviews: DataFrame) -> DataFrame:
-    """Review sums per product and skin type: all that the segment figures need to know of the reviews."""
-    return review_sums(reviews, "product_id", "skin_type", also=["feedback_sum", "positive_feedback_sum"])
+def segment_sums(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """The review sums of each segment. Those of separate batches of reviews can be added up."""
+    return sums_by(review_sums(reviews, "product_id", "skin_type", also=FEEDBACK_SUMS), products, SEGMENT)
 
 
-def segment_figures(sums: DataFrame, products: DataFrame, min_reviews: int = MIN_SEGMENT_REVIEWS) -> DataFrame:
+def segment_figures(sums: DataFrame, min_reviews: int = MIN_SEGMENT_REVIEWS) -> DataFrame:
     """Rating, recommendation rate and share of positive reader votes for each segment with enough reviews."""
     feedback_ratio = F.try_divide("positive_feedback_sum", "feedback_sum").alias("positive_feedback_ratio")
-    segments = sums_by(sums, products, SEGMENT).where(F.col("review_count") >= min_reviews)
-    return segments.select(*SEGMENT, *outcomes(), feedback_ratio)
+    return sums.where(F.col("review_count") >= min_reviews).select(*SEGMENT, *outcomes(), feedback_ratio)
 
 
 def segment_profile(reviews: DataFrame, products: DataFrame, min_reviews: int = MIN_SEGMENT_REVIEWS) -> DataFrame:
     """The segment figures, with each skin type's categories ranked by mean rating."""
-    figures = segment_figures(skin_type_sums(reviews), products, min_reviews)
+    figures = segment_figures(segment_sums(reviews, products), min_reviews)
     return rank_within(figures, ["skin_type"], [F.desc_nulls_last("mean_rating"), "secondary_category"])
 
 

@@ -1,14 +1,19 @@
-"""A Spark session with the settings that suit this library, and small tables of constants."""
+"""A Spark session with the settings that suit this library, and the constants that live in it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import lru_cache, wraps
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 # No result depends on these: every function also works on a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +24,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Both save on compiling generated code, of which a report or one batch of a stream has a lot.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -28,6 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the Columns that a function builds. They are slow to build, and good for as long as Spark runs."""
+    remembered = lru_cache(256)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows held in the plan itself, where Spark knows their size and needs no Python worker for them."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -141,7 +141,8 @@ class Table:
         if any(commit.tag == tag for commit in earlier):
             return 0
         self.schema = self.schema or df.schema
-        commit = _Commit(f"{len(earlier):09d}", kind, uuid.uuid4().hex[:8], tag)
+        number = int(earlier[-1].number) + 1 if earlier else 0
+        commit = _Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], tag)
         folder = self._own_folders[commit] = files.OwnFolder(self.spark, self._folder(commit))
         written = write_counted(df, folder.path)
         files.write_note(self.spark, f"{folder.path}.done")

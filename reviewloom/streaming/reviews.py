@@ -10,9 +10,9 @@ from reviewloom import files
 from reviewloom.jobs.warehouse import Warehouse
 from reviewloom.plans.cleaning import PROVENANCE, has_product_id, typed_reviews
 from reviewloom.plans.products import LEADERBOARD_SIZE, MIN_PRODUCT_REVIEWS, leaderboard
-from reviewloom.plans.segments import MIN_SEGMENT_REVIEWS, segment_figures, skin_type_sums
+from reviewloom.plans.segments import FEEDBACK_SUMS, MIN_SEGMENT_REVIEWS, SEGMENT, segment_figures, segment_sums
 from reviewloom.plans.staging import REVIEW_SHARDS, stage_reviews
-from reviewloom.plans.sums import review_sums
+from reviewloom.plans.sums import OUTCOME_SUMS, add_sums, review_sums
 from reviewloom.schemas import DOUBLE, INT, LONG, REVIEW_DETAILS, TEXT, schema_of
 from reviewloom.sources.inputs import ANY_FILE_AGE
 from reviewloom.sources.lines import read_lines
@@ -93,14 +93,16 @@ def keep_segment_profile(
     every: str | None = None,
     min_reviews: int = MIN_SEGMENT_REVIEWS,
 ) -> StreamingQuery:
-    """Replace the stored segment profile after each batch. The state is one row of sums per product and skin type."""
+    """Update the stored segment profile after each batch. All it remembers is one row of sums per segment."""
+    counters = dict.fromkeys([*OUTCOME_SUMS, *FEEDBACK_SUMS], LONG)
+    sums = store.table("live/segment_sums", schema_of(**dict.fromkeys(SEGMENT, TEXT), **counters))
     profile = segment_profile(store)
 
-    def publish(sums: DataFrame, tag: str) -> None:
-        profile.publish(segment_figures(sums, products, min_reviews), tag)
+    def update(batch: DataFrame, tag: str) -> None:
+        sums.publish(add_sums(segment_sums(batch, products).unionByName(sums.read()), SEGMENT), tag)
+        profile.publish(segment_figures(sums.read(), min_reviews), tag)
 
-    sums = skin_type_sums(typed_reviews(raw_reviews))
-    return start_stream(sums, store, "segment_profile", publish, every, "complete")
+    return start_stream(typed_reviews(raw_reviews), store, "segment_profile", update, every)
 
 
 def keep_top_products(

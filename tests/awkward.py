@@ -68,6 +68,7 @@ class _Maker:
         base = self.pick([0, 0, 3, 20])
         names = [f"Oil {number}" for number in range(base, base + 10) if self.random.random() < 0.92]
         listed = f"['Water, {', '.join(names)}', \"1,2-Diol, WATER, Cat's Claw., \"]"
+        price = self.pick(["25", "24.99", "60"])
         return {
             "product_id_raw": product_id,
             "product_name_raw": self.mostly("Cream", [None, 'A "4" x 2"" pad, soft']),
@@ -76,7 +77,7 @@ class _Maker:
             "loves_count_raw": self.mostly(str(self.random.randrange(6)), NUMBERS),
             "rating_raw": self.pick(NUMBERS),
             "ingredients_raw": self.mostly(listed, [None, "[]", "Water", " , "]),
-            "price_usd_raw": self.mostly(self.pick(["25", "24.99", "60"]), [*NUMBERS, "$28.00"], 0.3),
+            "price_usd_raw": self.mostly(price, [*NUMBERS, "$28.00", *["-1e-20"] * 4], 0.3),
             "highlights_raw": self.pick([None, "[]", """['Dewy, Light', "Men's", 'Dewy, Light']""", "['Vegan']"]),
             "primary_category_raw": self.mostly("Skincare", ["skincare", None, "Makeup"]),
             "secondary_category_raw": "Masks" if product_id == "P0" else self.pick(CATEGORIES),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from reviewloom.cli import main
 from reviewloom.queries import catalogue
 
@@ -11,6 +13,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalogue())
 
 
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in catalogue() if f"| `{name}`" not in listed] == []
+
+
 def test_run_saves_the_whole_result(spark, data_dir, tmp_path):
     assert main(["--save", str(tmp_path / "out"), "run", "brand_facet", data_dir]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15

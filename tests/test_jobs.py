@@ -182,7 +182,7 @@ def test_full_refresh_resumes_and_notices_a_new_delivery(spark, warehouse, tmp_p
         "rejected": 1,
         "loaded": 2,
     }
-    assert run() == (expected, ["load_collection", "report_searches"])
+    assert run() == (expected, ["load", "searches"])
     assert run() == (expected, [])
     assert_rows(warehouse.table("results/search/rating_stats").read(), [(2, 4, 5, 4.5, 9)])
     assert_rows(warehouse.table("results/statistics/top_ingredients").read(), [("oil", 1, 1), ("water", 1, 2)])

@@ -8,10 +8,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewloom.operators import similarity
 from reviewloom.operators.components import connected_components
-from reviewloom.operators.itemsets import frequent_itemsets
+from reviewloom.operators.itemsets import frequent_itemsets, pick_first_item, pick_item
 from reviewloom.operators.similarity import CROWD_SIZE, similar_pairs, similarity_clusters
 from tests.helpers import assert_rows, table
 
@@ -82,6 +83,13 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     assert_rows(connected_components(table(spark, "a int, b int", edges)), least_reachable(edges))
 
 
+def test_the_pairs_of_a_very_long_basket_are_shared_among_tasks(spark):
+    items = [f"i{number:03d}" for number in range(321)]
+    pairs = pick_item(pick_first_item(table(spark, BASKETS, [(1, items), (2, ["alone"])]), "a"), "b").select("a", "b")
+    assert_rows(pairs, combinations(items, 2))
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_frequent_itemsets(spark):
     sets = [items for items in near_copies(150, seed=5) if len(items) < 16]
     counts = Counter(subset for items in sets for size in (2, 3, 4) for subset in combinations(sorted(items), size))

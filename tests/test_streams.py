@@ -19,7 +19,7 @@ from tests.test_queries import STATEMENTS
 # Each stream with the table that arrives, and the table after whose change the second batch is stopped.
 STOPS = [
     (streams.stream_clean_reviews, "raw_reviews", "cleaned_records"),
-    (streams.stream_segment_profile, "raw_reviews", "segment_profile"),
+    (streams.stream_segment_profile, "raw_reviews", "segment_sums"),
     (streams.stream_top_products, "raw_reviews", "top_products"),
     (streams.stream_export_load, "export_lines", "streamed_export_lines"),
     (streams.stream_document_upsert, "doc_updates", "review_docs"),
