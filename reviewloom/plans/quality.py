@@ -23,6 +23,7 @@ from reviewloom.plans.sums import HIGH_RATING, LOW_RATING, listings
 from reviewloom.schemas import DOUBLE, PRODUCTS, REVIEWS, TEXT
 from reviewloom.sources.delimited import NULL_MARKER
 
+# The fields that a review may leave out.
 OPTIONAL_FIELDS = (
     "helpfulness", "review_title", "hair_color", "eye_color", "is_recommended", "skin_tone", "skin_type",
 )

@@ -17,6 +17,7 @@ from reviewloom.plans.sums import add_sums, mean_rating, recommendation_rate, re
 from reviewloom.plans.text_index import FIELD_TERM, TextIndex, count_terms, index_documents
 from reviewloom.scratch import checkpoint
 
+# The standing search of the report: its words, its number of hits, and the fields shown for each hit.
 DEFAULT_QUERY = "sensitive skin irritation"
 DEFAULT_SIZE = 10
 SHOWN_FIELDS = ("product_name", "brand_name", "rating", "skin_type", "review_title", "review_text")

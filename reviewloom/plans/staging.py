@@ -13,6 +13,7 @@ from reviewloom.schemas import PRODUCT_HEADERS, RAW_PRODUCTS, RAW_REVIEWS, REVIE
 from reviewloom.sources.csv_records import read_headers, read_records, split_records
 from reviewloom.sources.lines import name_matches
 
+# The names of delivered files.
 REVIEW_SHARDS = "reviews_*_masked.csv"
 CATALOGUE_FILES = "product_info*.csv"
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import lookup_join
+from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.plans.analysis import SEARCH_FIELDS, field_terms
 from reviewloom.schemas import INT, LONG, TEXT, schema_of
 from reviewloom.scratch import as_table
@@ -39,10 +39,18 @@ class TextIndex:
         wanted = F.col("term").isin(*vocabulary)
         return TextIndex(self.postings.where(wanted), self.lengths, self.frequencies.where(wanted))
 
-    def entries(self) -> DataFrame:
-        """Each posting with its term's document frequency."""
+    def entries(self, common_terms: int = 50_000) -> DataFrame:
+        """Each posting with its term's document frequency.
+
+        The commonest terms have nearly all postings, so they are looked up apart and only the rest are shuffled.
+        """
         postings = self.postings.select(*FIELD_TERM, "review_id", "term_freq", "doc_length")
-        return lookup_join(postings, self.frequencies.select(*FIELD_TERM, "doc_freq"), FIELD_TERM)
+        frequencies = self.frequencies.select(*FIELD_TERM, "doc_freq")
+        common = measure(frequencies.orderBy(F.desc("doc_freq")).limit(common_terms))
+        found = lookup_join(postings, common, FIELD_TERM)
+        if common.row_count < common_terms:
+            return found
+        return found.union(lookup_join(postings, common, FIELD_TERM, "anti").join(frequencies, FIELD_TERM))
 
 
 def version_of(docs: DataFrame) -> Column:

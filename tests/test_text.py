@@ -13,6 +13,7 @@ from reviewloom.functions import porter
 from reviewloom.functions.text import ENGLISH, PLAIN, tokenize
 from reviewloom.operators.passages import mask_repeats
 from reviewloom.plans import analysis, cohorts, language, search
+from reviewloom.plans.text_index import index_documents
 from reviewloom.queries.text import terms_sql
 from reviewloom.schemas import DOCUMENTS, SEARCH_REQUESTS
 from tests.helpers import assert_rows, document, rows, table
@@ -92,6 +93,13 @@ def test_a_negation_reaches_to_the_end_of_its_clause(spark):
     assert [row[:3] for row in rows(split)] == [("sensitive_reviews", False, 4), ("sensitive_reviews", True, 3)]
 
 
+@pytest.mark.parametrize("common_terms", [1, 100])
+def test_index_entries(spark, common_terms):
+    index = index_documents(documents(spark, "oil oils gel", "the oil", None), ["review_text"])
+    expected = [("oil", 1, 2, 3, 2), ("oil", 2, 1, 1, 2), ("gel", 1, 1, 3, 1)]
+    assert_rows(index.entries(common_terms).drop("search_field"), expected)
+
+
 def test_bm25_scores(spark):
     docs = documents(spark, "skin red", "skin skin oil gel", "oil gel mask", None, "the")
     hits = rows(search.best_matches(docs, "skin"))
