@@ -59,7 +59,10 @@ def lenient_double(text: Column) -> Column:
 
 def lenient_int(text: Column) -> Column:
     """A numeral truncated toward zero, so '4.0' and '4.9' both give 4; null beyond 32 bits."""
-    return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double").try_cast("int"))
+    # Nearly all ratings, flags and votes look like '4' or '1.0'. The cast judges those rightly, and much faster.
+    size = F.octet_length(text)
+    is_short = (size == 1) | ((size == 3) & text.endswith(".0") & (text > " "))
+    return F.when(is_short | text.rlike(DECIMAL_NUMERAL), text.try_cast("double").try_cast("int"))
 
 
 def lenient_long(text: Column) -> Column:

@@ -17,6 +17,8 @@ def in_range(value: Column, low: Column | int | None = None, high: Column | int
     return (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
 
 
-def fingerprint(*columns: Column | str) -> Column:
-    """The SHA-256 digest of some values, to group on in their place so that long texts are not shuffled."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash of some columns, to group on in their place so that long texts are not shuffled."""
+    # The hash function skips nulls, so it is also told where they are.
+    values = ", ".join([*columns, *(f"{name} IS NULL" for name in columns)])
+    return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")

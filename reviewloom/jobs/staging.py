@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.jobs.warehouse import Warehouse
+from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.plans.staging import stage_products, stage_reviews
 from reviewloom.schemas import RAW_PRODUCTS, RAW_REVIEWS
 from reviewloom.sources.delimited import read_delimited, write_delimited
-from reviewloom.sources.store import content_tag
+from reviewloom.sources.store import content_digest, content_tag
 
 
 def stage_review_files(lines: DataFrame, warehouse: Warehouse) -> int:
@@ -35,12 +36,18 @@ def staged_products(warehouse: Warehouse) -> DataFrame:
 def append_staged_reviews(warehouse: Warehouse) -> DataFrame:
     """Add the review staging files to the staging table, and report each source file's rows before and after.
 
-    A delivery is known by its content and not by its file names, which get reused. So running the same load
-    again adds nothing, while new records under an old name are added.
+    A shard is known by its name together with its content, since names get reused. So one that was appended
+    before adds nothing, even as part of a larger delivery, while new records under an old name are added.
     """
     delivery = staged_reviews(warehouse)
     before = warehouse.raw_reviews.read().groupBy("source_file").agg(F.count("*").alias("rows_before"))
-    warehouse.raw_reviews.append(delivery, content_tag(delivery))
+    shards = delivery.groupBy("source_file").agg(content_digest())
+    new_shards = measure(shards.join(warehouse.appended_shards.read(), shards.columns, "anti"))
+    if new_shards.row_count:
+        # If the job stops between the two, it finds the same new shards again, and so the same tag.
+        tag = content_tag(new_shards.frame)
+        warehouse.raw_reviews.append(lookup_join(delivery, new_shards, ["source_file"], "semi"), tag)
+        warehouse.appended_shards.append(new_shards.frame, tag)
     after = warehouse.raw_reviews.read().groupBy("source_file").agg(
         F.count("*").alias("rows_after"), F.count_if(F.col("product_id_raw").isNull()).alias("null_product_rows")
     )

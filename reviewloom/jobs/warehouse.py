@@ -27,6 +27,8 @@ class Warehouse(Store):
         self.heatmap_results = self.path("results/heatmap")
 
         self.raw_reviews = self.table("raw_reviews_staging", schemas.RAW_REVIEWS)
+        # Kept inside the staging table's folder, so that rebuilding that table also forgets what was appended to it.
+        self.appended_shards = self.table("raw_reviews_staging/_appended_shards", schemas.APPENDED_SHARDS)
         self.raw_products = self.table("raw_product_info_staging", schemas.RAW_PRODUCTS)
         self.reviews = self.table("cleaned_reviews", schemas.REVIEWS)
         self.products = self.table("product_info", schemas.PRODUCTS)

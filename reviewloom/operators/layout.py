@@ -12,7 +12,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def fan_out(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread rows that are about to multiply. Left alone, Spark would size tasks by the rows before they do."""
+    """Spread rows that are about to multiply or be parsed. Left alone, Spark would size tasks by their bytes."""
     return df.repartition(shuffle_partitions(df), *keys)
 
 

@@ -39,15 +39,15 @@ COPIED_DETAILS = {
 }
 
 
-def _by_value(field: StructField) -> Column:
-    """The column with -0.0 turned into 0.0, so that equal numbers also print alike."""
+def _as_text(field: StructField) -> Column:
+    """The column as text that is equal for equal values. Adding zero turns -0.0 into 0.0."""
     value = F.col(field.name)
-    return (value + 0.0).alias(field.name) if field.dataType == DOUBLE else value
+    return (value + 0.0 if field.dataType == DOUBLE else value).cast("string").alias(field.name)
 
 
 def _content() -> Column:
     """A key that is equal for reviews that differ in nothing but their id."""
-    return fingerprint(*map(_by_value, REVIEWS.fields[1:])).alias("content")
+    return fingerprint(*REVIEWS.names[1:]).alias("content")
 
 
 def _rows_where(condition: Column) -> Column:
@@ -160,7 +160,7 @@ def rating_reconciliation(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def catalogue_mismatches(raw_reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The products whose reviews carry a name, brand or price that none of their catalogue rows has."""
     fields = [PRODUCTS[name] for name in COPIED_DETAILS]
-    as_text = [_by_value(field).cast("string").alias(field.name) for field in fields]
+    as_text = [_as_text(field) for field in fields]
 
     def one_row_per_detail(df: DataFrame) -> DataFrame:
         variants = df.groupBy("product_id", *COPIED_DETAILS).count().select("product_id", "count", *as_text)

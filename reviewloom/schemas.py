@@ -55,6 +55,8 @@ LINES = schema_of(file_name=TEXT, line_number=LONG, line_text=TEXT)
 RAW_REVIEWS = schema_of(source_file=TEXT, source_row_number=TEXT, **dict.fromkeys(REVIEW_HEADERS.values(), TEXT))
 RAW_PRODUCTS = schema_of(**dict.fromkeys(PRODUCT_HEADERS.values(), TEXT))
 
+APPENDED_SHARDS = schema_of(source_file=TEXT, digest=TEXT)
+
 FEEDBACK_COUNTERS = ("total_feedback_count", "total_neg_feedback_count", "total_pos_feedback_count")
 
 # What a review says by itself.

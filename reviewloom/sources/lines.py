@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewloom import files
 from reviewloom.operators.joins import lookup_join, measure
+from reviewloom.operators.layout import fan_out
 from reviewloom.operators.numbering import sum_before
 from reviewloom.scratch import as_table
 
@@ -68,8 +69,13 @@ def name_matches(pattern: str) -> Column:
 
 
 def with_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Add `block`, which is the same for up to `block_lines` consecutive lines of a file."""
-    return lines.selectExpr("*", f"(line_number - 1) DIV {block_lines:d} AS block")
+    """Add `block`, which is the same for up to `block_lines` consecutive lines of a file, and spread the blocks.
+
+    Parsing costs far more than the compressed size of the lines suggests, by which Spark would size the tasks.
+    """
+    blocks = lines.selectExpr("*", f"(line_number - 1) DIV {block_lines:d} AS block")
+    # Spark would add this filter to one side of a join with the summaries. With it on both, they share the shuffle.
+    return fan_out(blocks.where("file_name IS NOT NULL AND block IS NOT NULL"), *BLOCK)
 
 
 def lines_of_block() -> WindowSpec:

@@ -36,11 +36,15 @@ def write_counted(df: DataFrame, path: str, file_format: str = "parquet", **opti
     return written
 
 
+def content_digest() -> Column:
+    """An aggregate that names a set of rows whatever their order: their number and the sum of their hashes."""
+    total = "sum(CAST(xxhash64(CAST(struct(*) AS STRING)) AS DECIMAL(38, 0)))"
+    return F.expr(f"concat_ws('x', count(1), {total}) AS digest")
+
+
 def content_tag(df: DataFrame) -> str:
-    """A name for the rows of `df` that does not depend on their order, to recognise a batch seen before."""
-    digest = "sum(CAST(xxhash64(CAST(struct(*) AS STRING)) AS DECIMAL(38, 0)))"
-    rows, total = df.selectExpr("count(1)", digest).first()
-    return f"{rows}x{int(total or 0) % 2**64:016x}"
+    """The digest of all rows of `df`, to recognise a batch seen before."""
+    return df.agg(content_digest()).first().digest
 
 
 def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:

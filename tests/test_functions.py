@@ -12,7 +12,7 @@ from reviewloom.functions import parsing
 from reviewloom.functions.predicates import fingerprint, in_range
 from reviewloom.functions.scores import percent_label
 from reviewloom.functions.text import keyword_value
-from tests.helpers import table
+from tests.helpers import rows, table
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
 JUNK = dict.fromkeys(
@@ -53,6 +53,12 @@ def test_values(spark, configure, function, ansi):
     assert evaluate(spark, function, CASES[function]) == CASES[function]
 
 
+def test_short_integers_follow_the_same_rule_as_long_ones(spark):
+    texts = table(spark, "value string", [(chr(code) + tail,) for code in range(256) for tail in ("", ".0")])
+    value = F.col("value")
+    assert rows(texts.where(~parsing.lenient_int(value).eqNullSafe(parsing.lenient_long(value)))) == []
+
+
 def test_white_space_is_what_python_strips():
     assert parsing.WHITE_SPACE == "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
 

@@ -15,6 +15,7 @@ from reviewloom.jobs.refresh import full_refresh
 from reviewloom.jobs.warehouse import rebuild_tables
 from reviewloom.plans.text_index import index_documents
 from reviewloom.schemas import DOCUMENT_UPDATES, DOCUMENTS, PRODUCTS, RAW_PRODUCTS, RAW_REVIEWS, REVIEWS
+from reviewloom.sources.delimited import write_delimited
 from reviewloom.sources.lines import read_lines
 from tests.helpers import assert_rows, document, line_table, rows, table, written_files, written_lines
 
@@ -38,6 +39,21 @@ def test_a_delivery_is_appended_once_whatever_its_name(spark, warehouse):
         assert_rows(staging.append_staged_reviews(warehouse), [(name, *expected, 2)])
 
 
+def test_a_stopped_or_grown_delivery_adds_only_what_is_missing(spark, warehouse, monkeypatch):
+    def deliver(*numbers):
+        shards = [{"source_file": f"reviews_{number}_masked.csv", "source_row_number": "1"} for number in numbers]
+        write_delimited(table(spark, RAW_REVIEWS, shards), warehouse.review_staging_files)
+        return [(row[2], row[3]) for row in rows(staging.append_staged_reviews(warehouse))]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.appended_shards, "append", stop)
+        deliver(1)
+    assert deliver(1) == [(0, 1)]
+    assert deliver(1, 2) == [(0, 1), (1, 1)]
+    warehouse.raw_reviews.overwrite(table(spark, RAW_REVIEWS, []))
+    assert deliver(2) == [(1, 1)]
+
+
 def test_rebuilding_twice_doubles_nothing(spark, warehouse):
     positions = [("reviews_250_masked.csv", "1"), ("reviews_1000_masked.csv", "10"), ("reviews_1000_masked.csv", "2")]
     reviews = [{"source_file": name, "source_row_number": row, "product_id_raw": f"P{row}"} for name, row in positions]

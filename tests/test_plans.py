@@ -71,6 +71,12 @@ def test_top_k_per_group_is_pruned_before_the_shuffle(docs):
     assert re.search(r"WindowGroupLimit.*Partial", plan(cohorts.cohort_top_categories(docs)))
 
 
+def test_bulk_lines_are_scanned_and_shuffled_once(spark, data_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    text = plan(documents.check_bulk_lines(read_table(spark, data_dir, "bulk_lines")))
+    assert text.count("FileScan") == 1 and "ReusedExchange" in text
+
+
 def test_export_lines_are_split_once(spark, data_dir):
     usable = documents.accepted(documents.decode_export_lines(read_table(spark, data_dir, "export_lines")))
     assert plan(usable).count("split(") == 1
