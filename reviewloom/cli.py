@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.jobs import export, load, refresh, reports, staging, updates
 from reviewloom.jobs.checks import LoadError
+from reviewloom.jobs.indexing import StoredIndex
 from reviewloom.jobs.warehouse import Warehouse, describe_tables, rebuild_cleaned_tables
 from reviewloom.plans.analysis import SEARCH_FIELDS
 from reviewloom.plans.documents import delivered_products
-from reviewloom.plans.search import DEFAULT_SIZE, ranked_search
+from reviewloom.plans.search import DEFAULT_SIZE, SavedSearches, ranked_search
 from reviewloom.plans.staging import CATALOGUE_FILES, REVIEW_SHARDS
 from reviewloom.queries import catalogue
+from reviewloom.schemas import DOCUMENT_UPDATES, SEARCH_REQUESTS
 from reviewloom.session import build_session
 from reviewloom.sources.lines import read_lines
 from reviewloom.streaming.reviews import keep_staging
@@ -28,6 +30,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "root folder of the tables and results"},
     "name": {"choices": list(catalogue()), "metavar": "name", "help": "a name shown by 'list'"},
     "data": {"help": "folder of Parquet input tables"},
+    "table": {"help": "a Parquet file or folder"},
     "query": {"help": "the words to search for"},
     "statement": {"help": "a Spark SQL query"},
     "--warehouse": {"help": "where a query that stores something keeps it (default: a scratch folder)"},
@@ -101,6 +104,30 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return ranked_search(docs, args.query, args.field, args.size).orderBy("rank")
 
 
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Build the text index of the collection."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    StoredIndex(warehouse).build(warehouse.collection.read())
+
+
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a Parquet table of document updates into the collection, and into its text index if there is one."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    changes = spark.read.schema(DOCUMENT_UPDATES).parquet(args.table)
+    merged = updates.upsert_documents(changes, warehouse)
+    if (index := StoredIndex(warehouse)).exists():
+        index.refresh(changes)
+    return merged.groupBy("outcome").count()
+
+
+def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer a Parquet table of saved searches from the text index."""
+    index = StoredIndex(Warehouse.existing(spark, args.warehouse))
+    if not index.exists():
+        raise FileNotFoundError(f"{args.warehouse} has no text index; build one with 'index'")
+    return SavedSearches(spark.read.schema(SEARCH_REQUESTS).parquet(args.table)).search_index(index.read())
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL query over the tables of the warehouse."""
     Warehouse.existing(spark, args.warehouse).register_views()
@@ -125,6 +152,9 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], list[str]
     _load: ["folder", "warehouse", "--expected-count", "--strict"],
     _report: ["warehouse"],
     _search: ["warehouse", "query", "--field", "--size"],
+    _index: ["warehouse"],
+    _update: ["table", "warehouse"],
+    _answer: ["table", "warehouse"],
     _sql: ["warehouse", "statement"],
     _run: ["name", "data", "--warehouse"],
 }

@@ -6,6 +6,8 @@ from pathlib import Path
 
 from reviewloom.cli import main
 from reviewloom.queries import catalogue
+from reviewloom.schemas import DOCUMENT_UPDATES, DOCUMENTS, SEARCH_REQUESTS
+from tests.helpers import assert_rows, document, table, write_parquet
 
 
 def test_list_describes_every_query(capsys):
@@ -50,3 +52,16 @@ def test_step_by_step_from_files_to_a_search(spark, warehouse, tmp_path, capsys)
     statement = "SELECT avg(rating) FROM cleaned_reviews JOIN product_info USING (product_id)"
     assert main(["sql", warehouse.root, statement]) == 0
     assert "3.5" in capsys.readouterr().out
+
+
+def test_saved_searches_see_an_update(spark, warehouse, tmp_path, capsys):
+    changes, requests, answers = (str(tmp_path / name) for name in ("changes.parquet", "requests.parquet", "answers"))
+    write_parquet(changes, DOCUMENT_UPDATES, [document(1, update_seq=1), document(2, update_seq=2, review_text="oils")])
+    write_parquet(requests, SEARCH_REQUESTS, [{"request_id": 7, "search_field": "review_text", "query_text": "oil"}])
+    warehouse.collection.overwrite(table(spark, DOCUMENTS, [document(1, review_text="oil")]))
+    assert main(["answer", requests, warehouse.root]) == 1
+    assert "no text index" in capsys.readouterr().err
+
+    for command in (["index"], ["update", changes], ["--save", answers, "answer", requests]):
+        assert main([*command, warehouse.root]) == 0
+    assert_rows(spark.read.parquet(answers).drop("score"), [(7, 2, 1)])
