@@ -8,9 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewloom.schemas import INT, LONG, schema_of
-from reviewloom.session import literal_table
 from reviewloom.scratch import checkpoint_with
+from reviewloom.session import literal_array
 
 BLOCK_BITS = 12
 MAX_BLOCK_ROWS = 2**16
@@ -41,10 +40,9 @@ def _sorted_ranges(df: DataFrame, order: Sequence[Column | str], weight: Column)
     ranges, seen = checkpoint_with(ranges, last=F.max("_range"))
     if not seen["last"]:
         return ranges.withColumn("_before", F.lit(0))
-    numbers, totals = zip(*sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
-    starts = zip(numbers, accumulate(totals, initial=0))
-    one_row_per_range = literal_table(df.sparkSession, starts, schema_of(_range=INT, _before=LONG))
-    return ranges.join(F.broadcast(one_row_per_range), "_range")
+    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(seen["last"])), initial=0)
+    return ranges.withColumn("_before", F.get(literal_array(starts, "long"), "_range"))
 
 
 def running_offset(df: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -55,13 +55,13 @@ def checkpoint_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dic
     return checkpoint(observed), observation.get
 
 
-def as_table(df: DataFrame) -> DataFrame:
+def as_table(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `df` now into Parquet. Suits large results whose readers each need only some rows or columns."""
     spark = df.sparkSession
     path = new_folder(spark)
     if (short_lived := _short_lived.get()) is not None:
         short_lived.append(files.OwnFolder(spark, path))
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import lru_cache, wraps
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,3 +48,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     """A few rows held in the plan itself, where Spark knows their size and needs no Python worker for them."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array of numbers or strings. Unlike `lit`, it builds no expression per element."""
+    return F.parse_json(F.lit(json.dumps(list(values)))).cast(f"array<{element_type}>")
