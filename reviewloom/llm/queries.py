@@ -20,7 +20,7 @@ from reviewloom.llm import (
     toxicity,
 )
 from reviewloom.llm.piece_model import PieceModel
-from reviewloom.llm.tables import words
+from reviewloom.llm.tables import WORD, words
 from reviewloom.sources.inputs import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -63,6 +63,22 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeats(read(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
 
 
+_WORDS_SQL = f"SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words FROM documents"
+
+KEPT_WORDS_SQL = f"""
+WITH texts AS ({_WORDS_SQL}),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS seen FROM windows),
+marked AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -109,6 +125,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "rejected_by")
 
 
+TEXT_COUNTS_SQL = f"""
+WITH texts AS ({_WORDS_SQL}),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8),
+twice AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
+repeats AS (SELECT doc_id, count(DISTINCT place + step) AS covered FROM twice, range(8) AS steps(step) GROUP BY doc_id),
+lined AS (SELECT *, [line FOR line IN split(body, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines FROM texts)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(covered, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM lined LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the least id that links of at most three bits lead to."""
     groups = simhash.near_duplicates(read(spark, data_dir))
