@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.scores import best_first
@@ -52,10 +52,11 @@ def suggest_cohort_terms(
     window: int = 2,
     min_occurrences: int = 5,
 ) -> DataFrame:
-    """For each cohort, the `size` terms closest in meaning to one of its query's terms that the query lacks.
+    """For each cohort, the `size` terms that are closest in meaning to its query and not to the others'.
 
+    No cohort's query terms are suggested, and no term for two cohorts, since taking them would merge the cohorts.
     Returns `cohort`, `term`, the `word` most often written for it, the query's `nearest_term`, their cosine
-    `similarity`, the term's `occurrences`, and `rank`.
+    `similarity`, its `margin` over that with any other cohort, the term's `occurrences`, and `rank` by margin.
     """
     spark = docs.sparkSession
     words = docs.select(ENGLISH.words(F.col(COHORT_FIELD)).alias("words"))
@@ -74,14 +75,18 @@ def suggest_cohort_terms(
     asked = sorted({(cohort, term) for cohort, terms in cohort_terms(spark, cohorts).items() for term in terms})
     queries = F.broadcast(literal_table(spark, asked, schema_of(cohort=TEXT, term=TEXT)))
     seeds = vectors.join(queries, "term").selectExpr("cohort", "term AS seed", "context", "weight AS seed_weight")
+    nearest_first = Window.partitionBy("term").orderBy(F.desc("similarity"))
     closest = (
         lookup_join(vectors, seeds, ["context"])
         .groupBy("cohort", "term", "seed")
         .agg(F.sum(F.col("weight") * F.col("seed_weight")).alias("cosine"))
         .groupBy("cohort", "term")
         .agg(F.max_by("seed", F.struct("cosine", "seed")).alias("nearest_term"), F.max("cosine").alias("similarity"))
-        .join(queries, ["cohort", "term"], "anti")
+        .join(queries, "term", "anti")
+        .withColumn("margin", F.col("similarity") - F.lead("similarity", 1, 0.0).over(nearest_first))
+        .withColumn("is_nearest", F.row_number().over(nearest_first) == 1)
+        .where("is_nearest AND margin > 0")
         .join(vocabulary, "term")
-        .select("cohort", "term", "word", "nearest_term", "similarity", "occurrences")
+        .select("cohort", "term", "word", "nearest_term", "similarity", "margin", "occurrences")
     )
-    return top_k(closest, [best_first("similarity"), "term"], size, ["cohort"])
+    return top_k(closest, [best_first("margin"), "term"], size, ["cohort"])

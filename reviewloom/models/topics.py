@@ -3,123 +3,154 @@
 Every pass of variational inference reads all reviews. Each task shares its term occurrences out among the themes
 with NumPy, and Spark adds those shares up per term. MLlib's LDA works through one review at a time, which makes a
 full pass several times dearer on texts this short.
+
+Terms are hashed to a fixed number of slots. So every term of every review counts, no vocabulary is gathered, and the
+model has the same bound on its size for any collection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.significance import document_frequencies
+from reviewloom.operators.ranking import top_k
 from reviewloom.plans.analysis import terms_of
-from reviewloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+from reviewloom.schemas import DOUBLE, INT, LONG, schema_of
 from reviewloom.scratch import as_table
-from reviewloom.session import literal_table
 
-TOPICS = schema_of(topic_id=INT, leading_terms=TEXT, doc_count=LONG, mean_rating=DOUBLE, recommendation_rate=DOUBLE)
+log = logging.getLogger(__name__)
+
+# The `topic_id` of the reviews that have no term at all.
+NO_TOPIC = 0
 
-# A theme is made of terms that are neither very rare nor all over the collection.
-MIN_TERM_DOCUMENTS = 5
-MAX_TERM_SHARE = 0.25
-MAX_TERMS = 2**15
+SLOTS = 2**18
 
-# How often a review's own mix of themes is refined within one pass.
-REFINEMENTS = 10
+# A term in more than this share of the reviews counts for less, and one in all of them for next to nothing.
+COMMON_SHARE = 0.1
 
-# The Dirichlet prior on that mix. Below 1, it favours reviews with few themes.
+# The Dirichlet prior on a review's mix of themes. Below 1, it favours reviews with few themes.
 MIX_PRIOR = 0.25
 
+# A review's mix is refined until no theme's part in it moves by more than this.
+MIX_TOLERANCE = 0.01
+
+
+@dataclass(frozen=True)
+class _Themes:
+    """Each slot's `rows` entry, and by row the `weights` of its occurrences and the `counts` that each theme has."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    counts: np.ndarray
+
+    def share_out(self, slots: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Share the term occurrences of some reviews out among the themes.
+
+        Returns each occurrence's row and shares, each review's occurrences by theme, and the log likelihood.
+        """
+        rows, lengths = self.rows[slots.flatten().to_numpy()], slots.value_lengths().to_numpy()
+        chances = self.counts[rows] / (self.counts.sum(axis=0) + 1e-12) + 1e-12
+        weights, owners = self.weights[rows], np.repeat(np.arange(len(slots)), lengths)
+        shares, totals = np.empty_like(chances), np.zeros((len(slots), chances.shape[1]), np.float32)
+        moving = lengths > 0
+        while moving.any():
+            at, sizes, pull = np.flatnonzero(moving[owners]), lengths[moving], totals[moving] + MIX_PRIOR
+            # A close and cheap stand-in for exp(digamma(pull)).
+            part = chances[at] * np.repeat((pull + 0.56) * np.exp(-1 / pull), sizes, axis=0)
+            part *= (weights[at] / np.einsum("ij->i", part))[:, None]
+            shares[at], totals[moving] = part, np.add.reduceat(part, np.cumsum(sizes) - sizes)
+            moving[moving] = np.abs(totals[moving] + MIX_PRIOR - pull).max(axis=1) > MIX_TOLERANCE * sizes
+        mixes = (totals + MIX_PRIOR) / (totals + MIX_PRIOR).sum(axis=1, keepdims=True)
+        return rows, shares, totals, weights @ np.log(np.einsum("ij,ij->i", chances, mixes[owners]), dtype=float)
+
+
+def _slot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), SLOTS).cast("int")
+
 
 def review_topics(
-    docs: DataFrame, k: int = 12, terms_per_topic: int = 10, passes: int = 12, seed: int = 7
+    docs: DataFrame, k: int = 12, terms_per_topic: int = 10, tolerance: float = 0.005, seed: int = 7
 ) -> DataFrame:
     """`k` themes, each with its leading terms and the number and ratings of the reviews it dominates.
 
-    Every review that holds a term of the vocabulary is given to one theme. Without such terms there are no themes.
+    Every review is counted once. Those without any term have a row of their own, with `topic_id` 0. Learning ends
+    when a pass gains less than `tolerance` in log likelihood per occurrence, and less than the pass before.
     """
     spark = docs.sparkSession
-    analysed = as_table(docs.select("rating", "is_recommended", terms_of(docs, "review_text").alias("terms")))
-    vocabulary = _vocabulary(analysed)
-    if not vocabulary:
-        return literal_table(spark, [], TOPICS)
-
-    weights = np.random.default_rng(seed).gamma(10.0, size=(len(vocabulary), k))
-    for _ in range(passes):
-        weights = _reweigh(analysed, vocabulary, weights)
-
-    share_out = _sharer(vocabulary, weights)
+    analysed = docs.select("rating", "is_recommended", terms_of(docs, "review_text").alias("terms"))
+    analysed = as_table(analysed.withColumn("slots", F.transform("terms", _slot)))
+    themes = _learn(analysed.select("slots"), k, tolerance, seed)
 
     @F.arrow_udf(INT)
-    def strongest(terms: pa.Array) -> pa.Array:
-        topics = np.zeros(len(terms), np.int32)
-        _, _, reviews, mixes = share_out(terms)
-        topics[reviews] = mixes.argmax(axis=1) + 1
-        return pa.array(topics)
+    def strongest(slots: pa.Array) -> pa.Array:
+        _, _, totals, _ = themes.value.share_out(slots)
+        return pa.array(np.where(slots.value_lengths(), totals.argmax(axis=1) + 1, NO_TOPIC), pa.int32())
 
-    one_row_per_topic = analysed.groupBy(strongest("terms").alias("topic_id")).agg(
+    figures = analysed.groupBy(strongest("slots").alias("topic_id")).agg(
         F.count("*").alias("doc_count"),
         F.avg("rating").alias("mean_rating"),
         F.avg("is_recommended").alias("recommendation_rate"),
     )
-    names = literal_table(spark, enumerate(_leading_terms(weights, vocabulary, terms_per_topic), start=1), TOPICS[:2])
-    return names.join(F.broadcast(one_row_per_topic), "topic_id", "left").fillna({"doc_count": 0})
+    return _leading_terms(analysed, themes, terms_per_topic).join(figures, "topic_id", "full").fillna({"doc_count": 0})
 
 
-def _vocabulary(analysed: DataFrame) -> list[str]:
-    most = F.greatest(analysed.agg(F.count("*") * MAX_TERM_SHARE).scalar(), F.lit(MIN_TERM_DOCUMENTS))
-    usable = document_frequencies(analysed, "docs").where(F.col("docs").between(MIN_TERM_DOCUMENTS, most))
-    return [row.term for row in usable.orderBy(F.desc("docs"), "term").head(MAX_TERMS)]
+def _learn(reviews: DataFrame, k: int, tolerance: float, seed: int) -> Broadcast[_Themes]:
+    held = reviews.select(F.explode(F.array_distinct("slots")).alias("slot")).groupBy("slot").count()
+    slots, holders = (column.to_numpy() for column in held.toArrow().sort_by("slot").columns)
+    rows = np.zeros(SLOTS, np.int32)
+    rows[slots] = np.arange(len(slots))
+    weights = np.minimum(np.log(holders / (reviews.count() + 1)) / math.log(COMMON_SHARE), 1) ** 2
+    counts = np.random.default_rng(seed).gamma(1.0, size=(len(slots), k))
+    themes = _Themes(rows, weights.astype(np.float32), counts.astype(np.float32))
 
+    share, fits = reviews.sparkSession.sparkContext.broadcast, []
+    while len(slots) and (len(fits) < 4 or fits[-1] - fits[-2] > max(min(tolerance, fits[-2] - fits[-3]), 0)):
+        shared = share(themes)
+        counts, fit = _recount(reviews, shared, k)
+        shared.destroy()
+        themes, fits = replace(themes, counts=counts), [*fits, fit]
+    log.info("Themes settled after %d passes", len(fits))
+    return share(themes)
 
-def _sharer(vocabulary: list[str], weights: np.ndarray) -> Callable[[pa.ListArray], tuple[np.ndarray, ...]]:
-    """A function for executors that shares the term occurrences of a batch of reviews out among the themes.
 
-    It returns each occurrence's term and shares, and each review that has occurrences with its mix of themes.
-    """
-    known = pa.array(vocabulary)
-    chances = (weights / weights.sum(axis=0) + 1e-12).astype(np.float32)
-
-    def share_out(terms: pa.ListArray) -> tuple[np.ndarray, ...]:
-        found = pc.index_in(terms.flatten(), known)
-        term_ids = found.drop_null().to_numpy()
-        owners = pc.list_parent_indices(terms).filter(found.is_valid()).to_numpy()
-        reviews, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
-        likelihoods = chances[term_ids]
-        mixes = np.ones((len(reviews), chances.shape[1]), np.float32)
-        for _ in range(REFINEMENTS):
-            shares = likelihoods * np.repeat(mixes, lengths, axis=0)
-            shares /= np.einsum("ij->i", shares)[:, None]
-            counts = np.add.reduceat(shares, starts) + MIX_PRIOR
-            # A close and cheap stand-in for exp(digamma(counts)).
-            mixes = (counts + 0.56) * np.exp(-1 / counts)
-        return term_ids, shares, reviews, mixes
-
-    return share_out
-
-
-def _reweigh(analysed: DataFrame, vocabulary: list[str], weights: np.ndarray) -> np.ndarray:
-    """One pass: the expected occurrences of each term in each theme, under the current weights."""
-    share_out, (size, k) = _sharer(vocabulary, weights), weights.shape
-    schema = schema_of(term_id=LONG, **{f"topic_{number}": DOUBLE for number in range(k)})
+def _recount(reviews: DataFrame, themes: Broadcast[_Themes], k: int) -> tuple[np.ndarray, float]:
+    """One pass: each row's expected occurrences in each theme, and the log likelihood per occurrence."""
+    schema = schema_of(row=LONG, fit=DOUBLE, **{f"topic_{number}": DOUBLE for number in range(k)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((k, size))
+        totals, fit = np.zeros(themes.value.counts.shape[::-1]), 0.0
         for batch in batches:
-            term_ids, shares, _, _ = share_out(batch["terms"])
-            totals += [np.bincount(term_ids, share, size) for share in shares.T]
+            rows, shares, _, likelihood = themes.value.share_out(batch["slots"])
+            totals += [np.bincount(rows, share, totals.shape[1]) for share in shares.T]
+            fit += likelihood
         (seen,) = totals.any(axis=0).nonzero()
-        yield pa.record_batch([seen, *totals[:, seen]], schema.names)
+        yield pa.record_batch([seen, fit * (np.arange(len(seen)) == 0), *totals[:, seen]], schema.names)
+
+    summed = reviews.mapInArrow(count, schema).groupBy("row").sum(*schema.names[1:]).toArrow().sort_by("row")
+    counts = np.column_stack(summed.columns[2:])
+    return counts.astype(np.float32), summed[1].to_numpy().sum() / counts.sum()
+
 
-    summed = analysed.select("terms").mapInArrow(count, schema).groupBy("term_id").sum(*schema.names[1:])
-    return np.column_stack(summed.toArrow().sort_by("term_id").columns[1:])
+def _leading_terms(analysed: DataFrame, themes: Broadcast[_Themes], size: int) -> DataFrame:
+    """Name each theme by the terms that are both frequent in it and peculiar to it."""
 
+    @F.arrow_udf("array<float>")
+    def peculiarity(slots: pa.Array) -> pa.Array:
+        rows = themes.value.rows[slots.to_numpy()]
+        counts = themes.value.counts[rows]
+        shares = counts / (counts.sum(axis=1, keepdims=True) + 1e-12)
+        return pa.array(list(shares**2 * themes.value.weights[rows, None]), pa.list_(pa.float32()))
 
-def _leading_terms(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
-    """Name each column of a term by topic matrix by terms that are both frequent in it and peculiar to it."""
-    relevance = weights * weights / weights.sum(axis=1, keepdims=True)
-    return [" ".join(vocabulary[i] for i in np.argsort(-topic, kind="stable")[:count]) for topic in relevance.T]
+    terms = analysed.select(F.explode("terms").alias("term")).groupBy("term").count()
+    rated = terms.select("term", "count", F.posexplode_outer(peculiarity(_slot(F.col("term")))))
+    best = top_k(rated, [F.desc(F.col("count") * F.col("col")), "term"], size, ["pos"])
+    names = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], " ")
+    return best.groupBy((F.col("pos") + 1).alias("topic_id")).agg(names.alias("leading_terms"))

@@ -1,7 +1,7 @@
 """Linear models that learn from a review's wording whether it recommends, its stars, and its author's skin type.
 
 The features are the words and word pairs of the text and the words of the title. Stop words stay, because 'not'
-and 'no' carry much of the meaning.
+and 'no' carry much of the meaning. Features are hashed, so every one counts and no vocabulary is gathered.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from abc import ABC, abstractmethod
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -29,9 +29,13 @@ from reviewloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 HELD_OUT_ONE_IN = 5
-MIN_FEATURE_DOCUMENTS = 5
-MAX_FEATURES = 2**18
-MAX_ITERATIONS = 15
+MAX_EXAMPLES = 5_000_000
+TOLERANCE = 1e-4
+
+# Features are hashed to this many coefficients per example, within these bounds.
+_SLOTS_PER_EXAMPLE, _MIN_SLOTS, _MAX_SLOTS = 4, 2**14, 2**20
+_EXAMPLES_PER_TASK = 20_000
+_UNLIMITED = 2**31 - 1
 
 SKIN_TYPE_LABELS = ("combination", "dry", "normal", "oily")
 
@@ -75,27 +79,30 @@ class WordingModel(ABC):
     def quality(self, held_out: DataFrame, training: DataFrame) -> DataFrame:
         """One row of quality figures. Both tables hold the result columns and the `label`."""
 
-    def train(self, docs: DataFrame) -> DataFrame:
-        """Fit and store the model, its predictions for all of `docs` and its quality. Returns the predictions."""
+    def train(self, docs: DataFrame, max_examples: int = MAX_EXAMPLES, tolerance: float = TOLERANCE) -> DataFrame:
+        """Fit and store the model, its predictions for all of `docs` and its quality. Returns the predictions.
+
+        The model learns from at most `max_examples` labelled documents, picked by a hash of their id. The fit runs
+        until its loss improves by less than the share `tolerance`.
+        """
         spark = docs.sparkSession
-        worded = with_wording(docs).select("review_id", self.target, "wording")
-        is_example = ~_is_held_out() & self.label().isNotNull()
+        is_example, example_count = _bounded(docs, ~_is_held_out() & self.label().isNotNull(), max_examples)
+        example_count += len(self.prior_labels)
         priors = literal_table(spark, [(label,) for label in self.prior_labels], schema_of(label=DOUBLE))
         priors = priors.coalesce(1).withColumn("wording", F.array(F.lit(_ALWAYS)))
-        example_count = docs.where(is_example).count() + len(self.prior_labels)
-
-        vectorizer = CountVectorizer(
-            inputCol="wording",
-            outputCol="features",
-            binary=True,
-            minDF=min(MIN_FEATURE_DOCUMENTS, example_count),
-            vocabSize=MAX_FEATURES,
-        ).fit(worded.where(is_example).select("wording").union(priors.select("wording")))
+
+        slots = min(max(1 << (_SLOTS_PER_EXAMPLE * example_count).bit_length() - 1, _MIN_SLOTS), _MAX_SLOTS)
+        vectorizer = HashingTF(inputCol="wording", outputCol="features", binary=True, numFeatures=slots)
+        worded = with_wording(docs).select("review_id", self.target, "wording")
         vectors = checkpoint(vectorizer.transform(worded).drop("wording"))
         examples = vectors.where(is_example).select(self._label(), "features")
+        examples = examples.union(vectorizer.transform(priors).drop("wording"))
         # The penalty fades as the evidence grows. It is not standardised, so rare words are trusted least.
-        learner = self.estimator(regParam=0.5 / math.sqrt(example_count), standardization=False, maxIter=MAX_ITERATIONS)
-        fitted = learner.fit(examples.union(vectorizer.transform(priors).drop("wording")))
+        penalty = 0.5 / math.sqrt(example_count)
+        learner = self.estimator(regParam=penalty, standardization=False, tol=tolerance, maxIter=_UNLIMITED)
+        # Every task sends a whole gradient in every iteration, so there should be no more than the examples need.
+        fitted = learner.fit(examples.coalesce(example_count // _EXAMPLES_PER_TASK + 1))
+        log.info("Fitted %s to %d examples in %d iterations", self.name, example_count, fitted.summary.totalIterations)
         with files.replacing(spark, self._model_path()) as target:
             PipelineModel([vectorizer, fitted]).save(target)
 
@@ -133,6 +140,15 @@ def _is_held_out() -> Column:
     return F.col("review_id") % HELD_OUT_ONE_IN == 0
 
 
+def _bounded(docs: DataFrame, wanted: Column, most: int) -> tuple[Column, int]:
+    """A condition that at most `most` of the `wanted` documents meet, all of them if it can, and how many do."""
+    draw = F.shiftrightunsigned(F.xxhash64("review_id"), 11) / 2.0**53
+    share = 1.0
+    while (count := docs.where(wanted & (draw < share)).count()) > most:
+        share *= 0.98 * most / count
+    return wanted & (draw < share), count
+
+
 class RecommendationModel(WordingModel):
     """The probability that a review recommends its product, which fills in missing flags."""
 

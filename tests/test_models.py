@@ -12,6 +12,7 @@ from reviewloom.models import effects, wording
 from reviewloom.models.meanings import suggest_cohort_terms
 from reviewloom.models.topics import review_topics
 from reviewloom.plans import profile
+from reviewloom.plans.cohorts import SKIN_CONCERNS, cohort_terms
 from reviewloom.queries import models
 from reviewloom.queries.common import read_documents
 from reviewloom.schemas import DOCUMENTS
@@ -140,21 +141,47 @@ def test_a_model_without_examples_still_predicts(spark, warehouse):
     assert [row.confidence for row in predicted.collect()] == pytest.approx([0.25, 0.25])
 
 
-def test_topics_separate_planted_themes(spark):
+@pytest.mark.parametrize(("themes", "k"), [(3, 3), (3, 12), (5, 10)])
+def test_topics_separate_planted_themes(spark, themes, k):
     chance = random.Random(3)
-    docs = [
-        document(i, rating=1 + i % 5, review_text=" ".join(f"t{i % 5}w{chance.randrange(8)}" for _ in range(12)))
-        for i in range(500)
-    ]
-    topics = review_topics(table(spark, DOCUMENTS, [*docs, document(-1)]), k=10, terms_per_topic=3).collect()
-    assert sum(topic.doc_count for topic in topics) == 500
+
+    def text(theme):
+        return " ".join(["skin cream", *(f"t{theme}w{chance.randrange(8)}" for _ in range(12))])
+
+    docs = [document(i, rating=1 + i % themes, review_text=text(i % themes)) for i in range(600)]
+    topics = review_topics(table(spark, DOCUMENTS, [*docs, document(-1)]).coalesce(1), k, terms_per_topic=3).collect()
+    assert sorted(topics)[0][:3] == (0, None, 1) and sum(topic.doc_count for topic in topics) == 601
     # A theme's reviews all have the rating that is one more than the digit in its words.
-    pure = [topic for topic in topics if {int(t[1]) + 1 for t in topic.leading_terms.split()} == {topic.mean_rating}]
-    assert sum(topic.doc_count for topic in pure) >= 300
+    named = [topic for topic in topics if topic.doc_count and topic.topic_id]
+    pure = [topic for topic in named if topic.leading_terms.startswith(f"t{topic.mean_rating - 1:g}w")]
+    assert sum(topic.doc_count for topic in pure) == 600
+
+
+def test_topics_account_for_every_review_of_a_large_vocabulary(spark):
+    docs = spark.range(200_000).selectExpr("1 AS rating", "1 AS is_recommended", "'w' || id % 40000 AS review_text")
+    assert sum(topic.doc_count for topic in review_topics(docs, k=3).collect() if topic.topic_id) == 200_000
+
+
+def test_topics_of_next_to_nothing(spark):
+    topics = review_topics(table(spark, DOCUMENTS, [document(1, review_text="alone"), document(2)]), k=1)
+    assert [row[:3] for row in rows(topics)] == [(0, None, 1), (1, "alon", 1)]
+    assert review_topics(table(spark, DOCUMENTS, [])).count() == 0
+
+
+def test_a_word_of_one_review_counts_and_the_examples_can_be_bounded(spark, warehouse, caplog):
+    caplog.set_level("INFO", "reviewloom")
+    docs = table(spark, DOCUMENTS, [document(i, rating=1 + 4 * (i % 2), review_text=f"word{i}") for i in range(100)])
+    learned = wording.RatingModel(warehouse).train(docs).where("NOT is_held_out").collect()
+    assert all((row.predicted_rating > 3) == (row.rating > 3) for row in learned)
+    wording.RatingModel(warehouse).train(docs, max_examples=30)
+    assert 15 <= [record.args[1] for record in caplog.records if record.msg.startswith("Fitted")][-1] <= 30 + 2
 
 
-def test_texts_without_shared_terms_have_no_topics(spark):
-    assert review_topics(table(spark, DOCUMENTS, [document(1, review_text="alone"), document(2)])).count() == 0
+def test_a_held_out_query_word_comes_back_for_its_own_cohort_only(spark, data_dir):
+    cohorts = SKIN_CONCERNS | {"acne_reviews": "acne blemish"}
+    found = suggest_cohort_terms(read_documents(spark, data_dir), cohorts).collect()
+    assert [row.cohort for row in found if row.term == "breakout"] == ["acne_reviews"]
+    assert not {row.term for row in found} & set(sum(cohort_terms(spark, cohorts).values(), []))
 
 
 def test_suggestions_are_words_used_like_the_query(spark):
@@ -163,4 +190,4 @@ def test_suggestions_are_words_used_like_the_query(spark):
     texts += ["lovely scent lingers", "pump broke again", None]
     docs = table(spark, DOCUMENTS, [document(i, review_text=text) for i, text in enumerate(texts * 5)])
     found = suggest_cohort_terms(docs, {"spots": "acne", "unheard": "zzz"}, size=1)
-    assert rows(found.drop("similarity")) == [("spots", "pimpl", "pimples", "acn", 45, 1)]
+    assert rows(found.drop("similarity", "margin")) == [("spots", "pimpl", "pimples", "acn", 45, 1)]
