@@ -11,20 +11,31 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewloom.jobs import export, load, refresh, reports, staging, updates
-from reviewloom.jobs.checks import LoadError
+from reviewloom.jobs import deliveries, export, load, refresh, reports, staging, updates
+from reviewloom.jobs.checks import LoadError, StaleIndexError
 from reviewloom.jobs.indexing import StoredIndex
 from reviewloom.jobs.warehouse import Warehouse, describe_tables, rebuild_cleaned_tables
 from reviewloom.plans.analysis import SEARCH_FIELDS
 from reviewloom.plans.documents import delivered_products
+from reviewloom.plans.quality import delivery_drift
 from reviewloom.plans.search import DEFAULT_SIZE, SavedSearches, ranked_search
-from reviewloom.plans.staging import CATALOGUE_FILES, REVIEW_SHARDS
+from reviewloom.plans.staging import stage_reviews
 from reviewloom.queries import catalogue
-from reviewloom.schemas import DOCUMENT_UPDATES, SEARCH_REQUESTS
-from reviewloom.session import build_session
-from reviewloom.sources.lines import read_lines
+from reviewloom.schemas import DOCUMENT_UPDATES, SEARCH_REQUESTS, TEXT, schema_of
+from reviewloom.session import build_session, literal_table
+from reviewloom.sources.deliveries import CATALOGUE_FILES, REVIEW_SHARDS
+from reviewloom.sources.lines import read_all_lines, read_lines
 from reviewloom.streaming.reviews import keep_staging
 
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+_HEADER = {"type": _setting, "action": "append", "default": [], "metavar": "DELIVERED=EXPECTED"}
 _ARGUMENTS = {
     "folder": {"help": "folder of input files"},
     "warehouse": {"help": "root folder of the tables and results"},
@@ -33,6 +44,9 @@ _ARGUMENTS = {
     "table": {"help": "a Parquet file or folder"},
     "query": {"help": "the words to search for"},
     "statement": {"help": "a Spark SQL query"},
+    "database": {"help": "the name of a database in Spark's catalogue"},
+    "--review-header": {**_HEADER, "help": "another name that review shards have for a column; may be repeated"},
+    "--product-header": {**_HEADER, "help": "another name that catalogue files have for a column; may be repeated"},
     "--warehouse": {"help": "where a query that stores something keeps it (default: a scratch folder)"},
     "--expected-count": {"type": int, "help": "documents that the collection should hold (default: those offered)"},
     "--strict": {"action": "store_true", "help": "fail on a broken chunk, a rejected document or a count mismatch"},
@@ -44,19 +58,35 @@ _ARGUMENTS = {
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run every stage, from a folder of CSV files to reports and a loaded collection."""
-    return refresh.full_refresh(spark, args.folder, args.warehouse, args.expected_count, args.strict)
+    renames = dict(args.review_header), dict(args.product_header)
+    return refresh.full_refresh(spark, args.folder, args.warehouse, args.expected_count, args.strict, *renames)
+
+
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare each review shard of a folder with the stored reviews, the most unusual first. Stores nothing."""
+    stored = Warehouse.existing(spark, args.warehouse).reviews.read()
+    staged = stage_reviews(read_lines(spark, args.folder, REVIEW_SHARDS), dict(args.review_header))
+    return delivery_drift(staged, stored).orderBy("distance", ascending=False)
+
+
+def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold a folder of CSV files into the cleaned tables, and export the documents that change."""
+    renames = dict(args.review_header), dict(args.product_header)
+    changed = deliveries.apply_delivery(args.folder, Warehouse.existing(spark, args.warehouse), *renames)
+    return changed.groupBy("outcome").count()
 
 
 def _append(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a folder of review shards to the staging table."""
     warehouse = Warehouse(spark, args.warehouse)
-    staging.stage_review_files(read_lines(spark, args.folder, REVIEW_SHARDS), warehouse)
+    staging.stage_review_files(read_lines(spark, args.folder, REVIEW_SHARDS), warehouse, dict(args.review_header))
     return staging.append_staged_reviews(warehouse)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Add review shards to the staging table as they land in a folder."""
-    keep_staging(args.folder, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    keep_staging(args.folder, warehouse, args.every, renames=dict(args.review_header)).awaitTermination()
 
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -69,7 +99,8 @@ def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
 def _catalogue(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a folder of catalogue files into the product table and the stored documents."""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    delivery = delivered_products(read_lines(spark, args.folder, CATALOGUE_FILES))
+    lines = read_lines(spark, args.folder, CATALOGUE_FILES)
+    delivery = delivered_products(lines, dict(args.product_header), staging.kept_in(warehouse.broken_product_files))
     updates.refresh_document_products(delivery, warehouse)
     return updates.upsert_catalogue(delivery, warehouse).groupBy("outcome").count()
 
@@ -89,7 +120,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _bulk(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of exported documents into bulk JSON files."""
-    export.export_to_bulk(read_lines(spark, args.folder), Warehouse(spark, args.warehouse))
+    export.export_to_bulk(read_all_lines(spark, args.folder), Warehouse(spark, args.warehouse))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,27 +138,42 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the text index of the collection."""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    StoredIndex(warehouse).build(warehouse.collection.read())
+    StoredIndex(warehouse).build(warehouse.collection.read(), stamp=warehouse.collection.stamp())
 
 
 def _update(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a Parquet table of document updates into the collection, and into its text index if there is one."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     changes = spark.read.schema(DOCUMENT_UPDATES).parquet(args.table)
+    collection, index = warehouse.collection, StoredIndex(warehouse)
+    was_current = index.describes(collection)
     merged = updates.upsert_documents(changes, warehouse)
-    if (index := StoredIndex(warehouse)).exists():
-        index.refresh(changes)
+    if was_current:
+        index.refresh(changes, collection.stamp())
+    elif index.exists():
+        index.build(collection.read(), index.fields(), collection.stamp())
     return merged.groupBy("outcome").count()
 
 
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a Parquet table of saved searches from the text index."""
-    index = StoredIndex(Warehouse.existing(spark, args.warehouse))
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    index = StoredIndex(warehouse)
     if not index.exists():
         raise FileNotFoundError(f"{args.warehouse} has no text index; build one with 'index'")
+    if not index.describes(warehouse.collection):
+        raise StaleIndexError("The collection has changed since it was indexed; rebuild the index with 'index'")
     return SavedSearches(spark.read.schema(SEARCH_REQUESTS).parquet(args.table)).search_index(index.read())
 
 
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Register the tables in a named database, and keep each current in one plain Parquet folder."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    warehouse.publish_as(args.database)
+    folders = [(name, table.plain_folder()) for table, name in warehouse.published_names.items()]
+    return literal_table(spark, folders, schema_of(table_name=TEXT, location=TEXT))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL query over the tables of the warehouse."""
     Warehouse.existing(spark, args.warehouse).register_views()
@@ -142,11 +188,13 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], list[str]] = {
-    _refresh: ["folder", "warehouse", "--expected-count", "--strict"],
-    _append: ["folder", "warehouse"],
-    _watch: ["folder", "warehouse", "--every"],
+    _refresh: ["folder", "warehouse", "--expected-count", "--strict", "--review-header", "--product-header"],
+    _drift: ["folder", "warehouse", "--review-header"],
+    _deliver: ["folder", "warehouse", "--review-header", "--product-header"],
+    _append: ["folder", "warehouse", "--review-header"],
+    _watch: ["folder", "warehouse", "--every", "--review-header"],
     _clean: ["warehouse"],
-    _catalogue: ["folder", "warehouse"],
+    _catalogue: ["folder", "warehouse", "--product-header"],
     _export: ["warehouse"],
     _bulk: ["folder", "warehouse"],
     _load: ["folder", "warehouse", "--expected-count", "--strict"],
@@ -155,18 +203,12 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], list[str]
     _index: ["warehouse"],
     _update: ["table", "warehouse"],
     _answer: ["table", "warehouse"],
+    _publish: ["warehouse", "database"],
     _sql: ["warehouse", "statement"],
     _run: ["name", "data", "--warehouse"],
 }
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
-    return key, value
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewloom", description="Product review analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, else all local cores)")
@@ -184,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if an input is missing or a load check fails."""
+    """Run a command. The exit status is 1 if an input is missing, a load check fails or the index is stale."""
     args = _parser().parse_args(argv)
     if args.job is None:
         for name, query in catalogue().items():
@@ -194,11 +236,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("reviewloom").setLevel(logging.INFO)
     try:
         result = args.job(build_session(args.master, dict(args.conf)), args)
-    except (FileNotFoundError, LoadError) as error:
+    except (FileNotFoundError, LoadError, StaleIndexError) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:
-        result.show(args.show, truncate=80)
+        result.show(args.show, truncate=0 if args.job is _publish else 80)
     return 0

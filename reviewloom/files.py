@@ -5,6 +5,8 @@ Nothing here, or elsewhere in the library, deletes a file that the running appli
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +14,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 REPLACED_FOLDER = "_replaced"
 
 
@@ -36,6 +40,7 @@ def holds_parquet(spark: SparkSession, folder: str) -> bool:
 
 def require_folder(spark: SparkSession, folder: str) -> None:
     """Fail if an input folder is missing, which must not be taken for an empty delivery."""
+    finish_replacing(spark, folder)
     if not exists(spark, folder):
         raise FileNotFoundError(f"Input folder not found: {folder}")
 
@@ -54,6 +59,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names that start with a dot among a folder's files, apart from the file system's own checksums."""
+    system, location = _locate(spark, f"{escape_glob(folder)}/.?*")
+    return [status.getPath().getName() for status in system.globStatus(location) or [] if status.isFile()]
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a free path."""
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
+def report_leftover(spark: SparkSession, path: str) -> None:
+    """Log that a folder is no longer read, and how much space expiring it would free."""
+    system, location = _locate(spark, path)
+    log.warning("Left behind and no longer read: %s (%d bytes)", path, system.getContentSummary(location).getLength())
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
     system, location = _locate(spark, path)
@@ -81,21 +109,38 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Give a free path to write to, whose content takes the place of `folder` when the block ends.
 
     Earlier content stays readable while the new is written, and for good if the block fails. Afterwards it is
-    kept under `_replaced` beside the folder, so that a bad delivery or a mistyped path can be undone.
+    kept under `_replaced` beside the folder, so that a bad delivery or a mistyped path can be undone. One note
+    decides the switch: after a stop that leaves the folder missing, `finish_replacing` completes it.
     """
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
+    finish_replacing(spark, folder)
+    if not exists(spark, folder):
         yield folder
         return
-    parent = system.makeQualified(location).getParent().toString()
-    label = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    incoming = f"{parent}/_incoming/{label}"
-    yield incoming
-    _move(spark, folder, f"{parent}/{REPLACED_FOLDER}/{label}")
-    _move(spark, incoming, folder)
+    parent, name = _parent_and_name(spark, folder)
+    label = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield f"{parent}/_incoming/{label}"
+    write_note(spark, f"{parent}/_incoming/{name}.next", label)
+    move(spark, folder, f"{parent}/{REPLACED_FOLDER}/{label}")
+    finish_replacing(spark, folder)
+    report_leftover(spark, f"{parent}/{REPLACED_FOLDER}/{label}")
+
+
+def finish_replacing(spark: SparkSession, folder: str) -> None:
+    """If a folder is missing because its replacement is half done, put the new content in its place."""
+    if not exists(spark, folder):
+        parent, name = _parent_and_name(spark, folder)
+        label = read_note(spark, f"{parent}/_incoming/{name}.next")
+        if label and exists(spark, f"{parent}/_incoming/{label}"):
+            move(spark, f"{parent}/_incoming/{label}", folder)
+
+
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString(), location.getName()
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a free path."""
     (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
     if not (system.mkdirs(system.makeQualified(destination).getParent()) and system.rename(origin, destination)):
         raise OSError(f"Could not move {source} to {target}")

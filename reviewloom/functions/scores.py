@@ -18,6 +18,13 @@ def reliability_score(mean_rating: Column, review_count: Column) -> Column:
     return mean_rating * F.log10(review_count + 1)
 
 
+def wilson_lower_bound(successes: Column, trials: Column, z: float = 1.96) -> Column:
+    """The lower end of Wilson's (1927) confidence interval for a share; null without trials."""
+    n = F.nullif(trials.cast("double"), F.lit(0.0))
+    p = successes / n
+    return (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+
+
 def inverse_document_frequency(doc_freq: Column, doc_count: Column) -> Column:
     """The BM25 weight of a term held by `doc_freq` of `doc_count` documents; always positive."""
     return F.log1p((doc_count - doc_freq + 0.5) / (doc_freq + 0.5))

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-MAX_NAMED_CHUNKS = 100
+from reviewloom.sources.store import Store
+
+FAULTY_CHUNKS = "checks/faulty_chunks"
+
+_NAMES_IN_MESSAGE = 1000
 
 
 class LoadError(RuntimeError):
     """Bulk files, or the collection loaded from them, failed a check."""
 
 
-def require_no_chunks(faulty: DataFrame, name: str, fault: str) -> None:
-    """Fail if there are faulty chunks, giving their number and the first of their names."""
-    named = [str(row[name]) for row in faulty.select(name).orderBy(name).head(MAX_NAMED_CHUNKS)]
-    if named:
-        count = faulty.count()
-        raise LoadError(f"{count} chunk(s) {fault}: {', '.join(named)}{', ...' if count > len(named) else ''}")
+class StaleIndexError(RuntimeError):
+    """The collection has changed since its text index was last built or refreshed."""
+
+
+def require_no_chunks(faulty: DataFrame, name: str, fault: str, store: Store) -> None:
+    """Fail if there are faulty chunks. All of them are stored; the message says where, and quotes their names."""
+    if not faulty.isEmpty():
+        listed = store.save(FAULTY_CHUNKS, faulty)
+        count = listed.count()
+        names = [str(row[name]) for row in listed.select(name).orderBy(name).head(_NAMES_IN_MESSAGE)]
+        quoted = ", ".join(names + ["..."] * (count > len(names)))
+        raise LoadError(f"{count} chunk(s) {fault}, all listed in {store.path(FAULTY_CHUNKS)}: {quoted}")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom import files
 from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.operators.upsert import latest_per_key
 from reviewloom.plans.analysis import SEARCH_FIELDS
@@ -23,9 +22,11 @@ from reviewloom.plans.text_index import (
 from reviewloom.schemas import LONG, schema_of
 from reviewloom.scratch import checkpoint
 from reviewloom.session import literal_table
-from reviewloom.sources.store import Store, concurrently, content_tag
+from reviewloom.sources.journal import Journal
+from reviewloom.sources.store import Store, Table, concurrently
 
 VERSIONS = schema_of(review_id=LONG, version=LONG)
+UNSTAMPED = "unknown"
 
 
 def _by_term(postings: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def _by_term(postings: DataFrame) -> DataFrame:
 
 
 class StoredIndex:
-    """A text index kept in a store.
+    """A text index kept in a store. Its four tables change together or not at all.
 
     A refresh writes only what changed: it appends the rows of the new document versions and lists the replaced
     versions as retired, which hides their rows. Once that list outgrows a broadcast, the tables are compacted.
@@ -42,37 +43,39 @@ class StoredIndex:
 
     def __init__(self, store: Store) -> None:
         self.spark = store.spark
-        self._fields_note = store.path("text_index/fields.txt")
-        self.postings = store.table("text_index/postings", POSTINGS)
-        self.lengths = store.table("text_index/lengths", LENGTHS)
-        self.frequencies = store.table("text_index/frequencies", FREQUENCIES)
-        self.retired = store.table("text_index/retired", VERSIONS)
+        self.journal = Journal(store.spark, store.path("text_index/_journal"))
+        self.postings = store.table("text_index/postings", POSTINGS, self.journal)
+        self.lengths = store.table("text_index/lengths", LENGTHS, self.journal)
+        self.frequencies = store.table("text_index/frequencies", FREQUENCIES, self.journal)
+        self.retired = store.table("text_index/retired", VERSIONS, self.journal)
 
     def exists(self) -> bool:
         """Whether a build has been completed."""
-        return bool(files.read_note(self.spark, self._fields_note))
+        return self.postings.exists()
 
     def fields(self) -> list[str]:
         """The fields that the index covers."""
-        note = files.read_note(self.spark, self._fields_note)
-        if not note:
-            raise FileNotFoundError(f"No complete text index: {self._fields_note} is missing or empty")
-        return note.split()
+        if not self.exists():
+            raise FileNotFoundError(f"No text index at {self.journal.folder}")
+        return self.journal.current().notes["fields"].split()
 
-    def build(self, docs: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> None:
-        """Index the documents, in place of any earlier index."""
+    def describes(self, collection: Table) -> bool:
+        """Whether the last build or refresh was given the stamp that the collection has now."""
+        return self.journal.current().notes.get("stamp") == collection.stamp()
+
+    def build(self, docs: DataFrame, fields: Sequence[str] = SEARCH_FIELDS, stamp: str = UNSTAMPED) -> None:
+        """Index the documents, in place of any earlier index. `stamp` is that of the table they come from."""
         index = index_documents(docs, fields)
-        files.write_note(self.spark, self._fields_note, "")
-        concurrently(
-            self.spark,
-            {
-                "postings": lambda: self.postings.overwrite(_by_term(index.postings)),
-                "lengths": lambda: self.lengths.overwrite(index.lengths),
-                "frequencies": lambda: self.frequencies.overwrite(index.frequencies),
-                "retired": lambda: self.retired.overwrite(literal_table(self.spark, [], VERSIONS)),
-            },
-        )
-        files.write_note(self.spark, self._fields_note, " ".join(fields))
+        with self.journal.change(afresh=True) as marker:
+            marker.notes.update(fields=" ".join(fields), stamp=stamp)
+            concurrently(
+                self.spark,
+                {
+                    "postings": lambda: self.postings.overwrite(_by_term(index.postings)),
+                    "lengths": lambda: self.lengths.overwrite(index.lengths),
+                    "frequencies": lambda: self.frequencies.overwrite(index.frequencies),
+                },
+            )
 
     def read(self) -> TextIndex:
         """The index of the current version of every document."""
@@ -83,16 +86,15 @@ class StoredIndex:
             )
         return TextIndex(postings, lengths, self.frequencies.read())
 
-    def refresh(self, updates: DataFrame) -> None:
+    def refresh(self, updates: DataFrame, stamp: str = UNSTAMPED) -> None:
         """Index each updated document's highest `update_seq`, unless that or a later version is indexed already.
 
-        A refresh that stopped part of the way must be run again with the same updates, and then finishes the job.
+        A refresh that stops changes nothing. `stamp` is that of the collection once it holds these updates.
         """
         fields = self.fields()
         needed = updates.select("review_id", "update_seq", "rating", *fields)
         latest = checkpoint(latest_per_key(needed, ["review_id"], ["update_seq"]))
         offered = measure(latest.select("review_id", "update_seq"))
-        tag = content_tag(offered.frame)
 
         current = self.read()
         held = checkpoint(lookup_join(current.lengths.select(*VERSIONS.names), offered, ["review_id"]).distinct())
@@ -103,19 +105,21 @@ class StoredIndex:
 
         changes = added.frequencies.union(removed.selectExpr(*FIELD_TERM, "-doc_freq", "-total_freq"))
         totals = current.frequencies.union(changes).groupBy(*FIELD_TERM).sum().toDF(*FREQUENCIES.names)
-        # In this order, each step can still be worked out from the tables that a stop would leave behind.
-        self.frequencies.publish(totals.where(F.col("doc_freq") > 0), tag)
-        self.postings.append(_by_term(added.postings), tag)
-        self.lengths.append(added.lengths, tag)
-        if self.retired.append(retiring.frame, tag) and not measure(self.retired.read()).fits_broadcast:
-            self.compact()
+        with self.journal.change() as marker:
+            marker.notes["stamp"] = stamp
+            self.frequencies.publish(totals.where(F.col("doc_freq") > 0))
+            self.postings.append(_by_term(added.postings))
+            self.lengths.append(added.lengths)
+            if self.retired.append(retiring.frame) and not measure(self.retired.read()).fits_broadcast:
+                self.compact()
 
     def compact(self) -> None:
         """Rewrite the postings and lengths without the rows of retired versions."""
         index = self.read()
-        self.postings.publish(_by_term(index.postings))
-        self.lengths.publish(index.lengths)
-        self.retired.publish(literal_table(self.spark, [], VERSIONS))
+        with self.journal.change():
+            self.postings.publish(_by_term(index.postings))
+            self.lengths.publish(index.lengths)
+            self.retired.publish(literal_table(self.spark, [], VERSIONS))
 
 
 def frequency_changes(before: DataFrame, after: DataFrame) -> DataFrame:

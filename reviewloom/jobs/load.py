@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from reviewloom.jobs.checks import LoadError, require_no_chunks
 from reviewloom.jobs.warehouse import Warehouse
-from reviewloom.operators.upsert import latest_per_key
+from reviewloom.operators.upsert import drop_superseded
 from reviewloom.plans.documents import accepted, audit_chunks, check_bulk_lines, rejected
 from reviewloom.schemas import DOCUMENTS
-from reviewloom.scratch import as_table, checkpoint
-from reviewloom.sources.store import concurrently
+from reviewloom.scratch import as_table
+from reviewloom.sources.store import Store, concurrently
 
 _POSITION = ["file_name", "line_number"]
 
+_AUDIT = "checks/bulk_chunks"
 
-def _require_sound(audit: DataFrame) -> None:
-    require_no_chunks(audit.where(F.col("status") != "ok"), "file_name", "are broken or hold rejected pairs")
 
+def _require_sound(audit: DataFrame, store: Store) -> None:
+    require_no_chunks(audit.where(F.col("status") != "ok"), "file_name", "are broken or hold rejected pairs", store)
 
-def check_chunks(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Examine every chunk without loading it. In strict mode, fail unless all of them are 'ok'."""
-    audit = audit_chunks(lines, check_bulk_lines(lines))
+
+def check_chunks(lines: DataFrame, store: Store, strict: bool = False) -> DataFrame:
+    """Examine every chunk without loading it, and store the audit. In strict mode, fail unless all are 'ok'."""
+    audit = store.save(_AUDIT, audit_chunks(lines, check_bulk_lines(lines)))
     if strict:
-        audit = checkpoint(audit)
-        _require_sound(audit)
+        _require_sound(audit, store)
     return audit
 
 
@@ -46,15 +47,15 @@ def load_collection(
     audit = concurrently(
         warehouse.spark,
         {
-            "audit": lambda: warehouse.save("checks/bulk_chunks", audit_chunks(lines, pairs)),
+            "audit": lambda: warehouse.save(_AUDIT, audit_chunks(lines, pairs)),
             "rejects": lambda: warehouse.save("quarantine/bulk_pairs", rejects),
         },
     )["audit"]
     if strict:
-        _require_sound(audit)
+        _require_sound(audit, warehouse)
 
     versions = accepted(pairs).selectExpr(*_POSITION, *DOCUMENTS.names)
-    warehouse.collection.overwrite(latest_per_key(versions, ["review_id"], _POSITION).drop(*_POSITION))
+    warehouse.collection.overwrite(drop_superseded(versions, ["review_id"], _POSITION).drop(*_POSITION))
 
     outcome = warehouse.save("checks/load_counts", _reconcile(audit, warehouse.collection.read(), expected_count))
     if strict:

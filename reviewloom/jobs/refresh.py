@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom import files
 from reviewloom.jobs import export, load, reports, staging
 from reviewloom.jobs.warehouse import Warehouse, rebuild_tables
-from reviewloom.plans.staging import CATALOGUE_FILES, REVIEW_SHARDS
+from reviewloom.plans.staging import Renames
 from reviewloom.schemas import LONG, TEXT, schema_of
 from reviewloom.scratch import short_lived_tables
 from reviewloom.session import literal_table
-from reviewloom.sources.inputs import read_table, table_path
+from reviewloom.sources.deliveries import open_delivery
 from reviewloom.sources.lines import read_lines
-from reviewloom.sources.store import concurrently, content_tag
+from reviewloom.sources.store import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -35,24 +35,25 @@ def full_refresh(
     output_root: str,
     expected_count: int | None = None,
     strict: bool = False,
+    review_renames: Renames = None,
+    product_renames: Renames = None,
 ) -> DataFrame:
     """Rebuild the warehouse at `output_root` from a delivery, and return the rows written by each stage.
 
     `input_folder` holds the review shards and catalogue files, or their line tables `review_csv_lines` and
     `product_csv_lines`. A run that stopped resumes at the step it was in, as long as the input files are the
-    same. `expected_count` and `strict` are passed to the load, which comes before any search.
+    same. `expected_count` and `strict` are passed to the load, which comes before any search. The renames map
+    delivered header names to the expected ones.
     """
-    files.require_folder(spark, input_folder)
+    reviews, catalogue = open_delivery(spark, input_folder)
     warehouse = Warehouse(spark, output_root)
-    reviews = _Delivery(spark, input_folder, "review_csv_lines", REVIEW_SHARDS)
-    catalogue = _Delivery(spark, input_folder, "product_csv_lines", CATALOGUE_FILES)
 
     def stage() -> Counts:
         return concurrently(
             spark,
             {
-                "staged_reviews": lambda: staging.stage_review_files(reviews.lines(), warehouse),
-                "staged_products": lambda: staging.stage_product_files(catalogue.lines(), warehouse),
+                "staged_reviews": lambda: staging.stage_review_files(reviews.lines(), warehouse, review_renames),
+                "staged_products": lambda: staging.stage_product_files(catalogue.lines(), warehouse, product_renames),
             },
         )
 
@@ -88,7 +89,8 @@ def full_refresh(
         f"load (expected count {expected_count}, strict {strict})": load_collection,
         "searches": report_searches,
     }
-    progress = _Progress(spark, warehouse.path("refresh_progress.json"), [reviews.file_tag(), catalogue.file_tag()])
+    run = [reviews.file_tag(), catalogue.file_tag(), dict(review_renames or {}), dict(product_renames or {})]
+    progress = _Progress(spark, warehouse.path("refresh_progress.json"), run)
     counts: Counts = {}
     for name, step in steps.items():
         counts |= progress.once(name, step)
@@ -97,29 +99,10 @@ def full_refresh(
     return warehouse.save("checks/stage_counts", report.coalesce(1))
 
 
-class _Delivery:
-    """One kind of delivered file, either in the input folder itself or archived there as a line table."""
-
-    def __init__(self, spark: SparkSession, folder: str, table: str, pattern: str) -> None:
-        self.spark, self.folder, self.table, self.pattern = spark, folder, table, pattern
-        self.is_archived = files.exists(spark, table_path(folder, table))
-
-    def lines(self) -> DataFrame:
-        """The line table of the files."""
-        if self.is_archived:
-            return read_table(self.spark, self.folder, self.table)
-        return read_lines(self.spark, self.folder, self.pattern)
-
-    def file_tag(self) -> str:
-        """Changes when a file is added, removed or rewritten. No file is opened for it."""
-        path, pattern = (table_path(self.folder, self.table), "*") if self.is_archived else (self.folder, self.pattern)
-        return content_tag(self.spark.read.load(path, "binaryFile", pathGlobFilter=pattern).drop("content"))
-
-
 class _Progress:
     """The steps that a run has finished and their counts, kept in a small file beside the output."""
 
-    def __init__(self, spark: SparkSession, path: str, run: list[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, run: list) -> None:
         self.spark, self.path, self.run = spark, path, run
         try:
             saved = json.loads(files.read_note(spark, path) or "{}")

@@ -6,21 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.jobs.warehouse import Warehouse
-from reviewloom.operators.joins import lookup_join, measure
-from reviewloom.plans.staging import stage_products, stage_reviews
+from reviewloom.operators.joins import Measured, lookup_join, measure
+from reviewloom.plans.staging import Quarantine, Renames, stage_products, stage_reviews
 from reviewloom.schemas import RAW_PRODUCTS, RAW_REVIEWS
 from reviewloom.sources.delimited import read_delimited, write_delimited
-from reviewloom.sources.store import content_digest, content_tag
+from reviewloom.sources.store import Table, content_digest, content_tag
 
 
-def stage_review_files(lines: DataFrame, warehouse: Warehouse) -> int:
+def kept_in(table: Table) -> Quarantine:
+    """A quarantine that adds the lines of unreadable files to a table, once if the job is run again."""
+    return lambda lines: table.append(lines, content_tag(lines))
+
+
+def stage_review_files(lines: DataFrame, warehouse: Warehouse, renames: Renames = None) -> int:
     """Replace the review staging files with the records of a delivery. Returns the rows written."""
-    return write_delimited(stage_reviews(lines), warehouse.review_staging_files)
+    staged = stage_reviews(lines, renames, kept_in(warehouse.broken_review_files))
+    return write_delimited(staged, warehouse.review_staging_files)
 
 
-def stage_product_files(lines: DataFrame, warehouse: Warehouse) -> int:
+def stage_product_files(lines: DataFrame, warehouse: Warehouse, renames: Renames = None) -> int:
     """Replace the catalogue staging files with the records of a delivery. Returns the rows written."""
-    return write_delimited(stage_products(lines), warehouse.product_staging_files)
+    staged = stage_products(lines, renames, kept_in(warehouse.broken_product_files))
+    return write_delimited(staged, warehouse.product_staging_files)
+
+
+def unknown_shards(staged: DataFrame, known: Table) -> Measured:
+    """The name and content digest of each shard among some staged reviews that the table `known` does not list."""
+    shards = staged.groupBy("source_file").agg(content_digest())
+    return measure(shards.join(known.read(), shards.columns, "anti"))
 
 
 def staged_reviews(warehouse: Warehouse) -> DataFrame:
@@ -41,13 +54,11 @@ def append_staged_reviews(warehouse: Warehouse) -> DataFrame:
     """
     delivery = staged_reviews(warehouse)
     before = warehouse.raw_reviews.read().groupBy("source_file").agg(F.count("*").alias("rows_before"))
-    shards = delivery.groupBy("source_file").agg(content_digest())
-    new_shards = measure(shards.join(warehouse.appended_shards.read(), shards.columns, "anti"))
+    new_shards = unknown_shards(delivery, warehouse.appended_shards)
     if new_shards.row_count:
-        # If the job stops between the two, it finds the same new shards again, and so the same tag.
-        tag = content_tag(new_shards.frame)
-        warehouse.raw_reviews.append(lookup_join(delivery, new_shards, ["source_file"], "semi"), tag)
-        warehouse.appended_shards.append(new_shards.frame, tag)
+        with warehouse.staged.change():
+            warehouse.raw_reviews.append(lookup_join(delivery, new_shards, ["source_file"], "semi"))
+            warehouse.appended_shards.append(new_shards.frame)
     after = warehouse.raw_reviews.read().groupBy("source_file").agg(
         F.count("*").alias("rows_after"), F.count_if(F.col("product_id_raw").isNull()).alias("null_product_rows")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.jobs.warehouse import Warehouse
 from reviewloom.operators.joins import Measured, lookup_join, measure
+from reviewloom.plans.cleaning import ingredient_terms
 from reviewloom.plans.documents import with_new_details
 from reviewloom.schemas import PRODUCT_DETAILS
 
@@ -32,16 +33,22 @@ def upsert_documents(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     return judged.union(after.where(~ever_updated).withColumn("outcome", F.lit("kept")))
 
 
-def upsert_catalogue(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
+def merge_products(delivered: Measured, warehouse: Warehouse) -> None:
     """Put each delivered product, of which there is one per id, in the place of all stored rows with that id.
 
-    Returns the merged product table with each row's `outcome`.
+    The ingredient table follows in the same step.
     """
-    before = warehouse.products.read()
-    delivered = measure(delivery)
-    ids = delivered.select("product_id")
-    warehouse.products.publish(lookup_join(before, ids, ["product_id"], "anti").unionByName(delivered.frame))
-    return _with_outcome(before, warehouse.products.read(), ids)
+    kept = lookup_join(warehouse.products.read(), delivered.select("product_id"), ["product_id"], "anti")
+    with warehouse.cleaned.change():
+        warehouse.products.publish(kept.unionByName(delivered.frame))
+        warehouse.ingredients.publish(ingredient_terms(warehouse.products.read()))
+
+
+def upsert_catalogue(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge delivered products, one per id. Returns the merged product table with each row's `outcome`."""
+    before, delivered = warehouse.products.read(), measure(delivery)
+    merge_products(delivered, warehouse)
+    return _with_outcome(before, warehouse.products.read(), delivered.select("product_id"))
 
 
 def refresh_document_products(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from reviewloom import files, schemas
 from reviewloom.functions.parsing import blank_to_null
 from reviewloom.plans.cleaning import clean_products, clean_reviews, ingredient_terms
+from reviewloom.sources.database import create_database, register_table
+from reviewloom.sources.journal import Journal
 from reviewloom.sources.store import Store, Table, concurrently
 
+# What the export table and the collection are called in a published database.
+PUBLISHED_EXPORT = "skincare_reviews_es_export"
+PUBLISHED_COLLECTION = "skincare_reviews"
+
 
 class Warehouse(Store):
     """A store that knows where each job of the library keeps its tables and files."""
@@ -25,17 +31,28 @@ class Warehouse(Store):
         self.statistics_results = self.path("results/statistics")
         self.search_results = self.path("results/search")
         self.heatmap_results = self.path("results/heatmap")
-
-        self.raw_reviews = self.table("raw_reviews_staging", schemas.RAW_REVIEWS)
-        # Kept inside the staging table's folder, so that rebuilding that table also forgets what was appended to it.
-        self.appended_shards = self.table("raw_reviews_staging/_appended_shards", schemas.APPENDED_SHARDS)
-        self.raw_products = self.table("raw_product_info_staging", schemas.RAW_PRODUCTS)
-        self.reviews = self.table("cleaned_reviews", schemas.REVIEWS)
-        self.products = self.table("product_info", schemas.PRODUCTS)
-        self.ingredients = self.table("ingredient_terms", schemas.INGREDIENT_TERMS)
+        self.delivery_exports = self.path("export/deliveries")
+
+        # Rows and the list of the shards they came from change together, and so do the three cleaned tables.
+        self.staged, self.cleaned = (Journal(spark, self.path(f"_journals/{name}")) for name in ("staged", "cleaned"))
+        self.raw_reviews = self.table("raw_reviews_staging", schemas.RAW_REVIEWS, self.staged)
+        self.appended_shards = self.table("checks/appended_shards", schemas.APPENDED_SHARDS, self.staged)
+        self.raw_products = self.table("raw_product_info_staging", schemas.RAW_PRODUCTS, self.staged)
+        self.reviews = self.table("cleaned_reviews", schemas.REVIEWS, self.cleaned)
+        self.applied_shards = self.table("checks/applied_shards", schemas.APPENDED_SHARDS, self.cleaned)
+        self.products = self.table("product_info", schemas.PRODUCTS, self.cleaned)
+        self.ingredients = self.table("ingredient_terms", schemas.INGREDIENT_TERMS, self.cleaned)
+        self.broken_review_files = self.table("quarantine/review_files", schemas.LINES)
+        self.broken_product_files = self.table("quarantine/product_files", schemas.LINES)
         self.exported = self.table("exported_documents", schemas.EXPORTED_DOCUMENTS)
         self.collection = self.keyed_table("review_docs", schemas.STORED_DOCUMENTS, ["review_id"], ["update_seq"])
 
+        self.published_names = {table: table.name for table in self.core_tables}
+        self.published_names |= {self.exported: PUBLISHED_EXPORT, self.collection: PUBLISHED_COLLECTION}
+        self._database_note = self.path("database.txt")
+        for table in self.published_names:
+            table.on_change = self._register
+
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Warehouse:
         """The warehouse at `root`, which must be there: a mistyped path would otherwise read as empty tables."""
@@ -52,30 +69,50 @@ class Warehouse(Store):
         for table in [*self.core_tables, self.exported, self.collection]:
             table.read().createOrReplaceTempView(table.name)
 
+    def publish_as(self, database: str) -> None:
+        """Register the tables in a database of the session's catalogue, and keep them current from now on.
+
+        Each is an external table on one plain Parquet folder. Nothing is copied or computed, so a later session whose
+        catalogue does not outlive it calls this again.
+        """
+        create_database(self.spark, database, self.path("database"))
+        files.write_note(self.spark, self._database_note, database)
+        for table in self.published_names:
+            table.start_with(table.read())
+            self._register(table)
+
+    def _register(self, table: Table) -> None:
+        if database := files.read_note(self.spark, self._database_note):
+            create_database(self.spark, database, self.path("database"))
+            shown = schemas.DOCUMENTS if table is self.collection else table.schema
+            register_table(self.spark, database, self.published_names[table], shown, table.plain_folder())
+
 
 def rebuild_tables(raw_reviews: DataFrame, raw_products: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Rebuild the staging tables from these rows, and the cleaned tables from them. Returns each table's rows."""
-    staged = concurrently(
-        warehouse.spark,
-        {
-            warehouse.raw_reviews.name: lambda: warehouse.raw_reviews.overwrite(raw_reviews),
-            warehouse.raw_products.name: lambda: warehouse.raw_products.overwrite(raw_products),
-        },
-    )
+    with warehouse.staged.change(afresh=True):
+        staged = concurrently(
+            warehouse.spark,
+            {
+                warehouse.raw_reviews.name: lambda: warehouse.raw_reviews.overwrite(raw_reviews),
+                warehouse.raw_products.name: lambda: warehouse.raw_products.overwrite(raw_products),
+            },
+        )
     return staged | rebuild_cleaned_tables(warehouse)
 
 
 def rebuild_cleaned_tables(warehouse: Warehouse) -> dict[str, int]:
     """Rebuild the review, product and ingredient tables from the staging tables. Returns each table's rows."""
     reviews, products, ingredients = warehouse.reviews, warehouse.products, warehouse.ingredients
-    cleaned = concurrently(
-        warehouse.spark,
-        {
-            reviews.name: lambda: reviews.overwrite(clean_reviews(warehouse.raw_reviews.read())),
-            products.name: lambda: products.overwrite(clean_products(warehouse.raw_products.read())),
-        },
-    )
-    return cleaned | {ingredients.name: ingredients.overwrite(ingredient_terms(products.read()))}
+    with warehouse.cleaned.change(afresh=True):
+        cleaned = concurrently(
+            warehouse.spark,
+            {
+                reviews.name: lambda: reviews.overwrite(clean_reviews(warehouse.raw_reviews.read())),
+                products.name: lambda: products.overwrite(clean_products(warehouse.raw_products.read())),
+            },
+        )
+        return cleaned | {ingredients.name: ingredients.overwrite(ingredient_terms(products.read()))}
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

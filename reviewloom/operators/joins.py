@@ -42,6 +42,10 @@ class Measured:
         """Some of the columns, possibly renamed with AS. The measured size remains an upper bound."""
         return replace(self, frame=self.frame.selectExpr(*columns))
 
+    def where(self, condition: Column) -> Measured:
+        """Some of the rows. The measured size remains an upper bound."""
+        return replace(self, frame=self.frame.where(condition))
+
 
 def measure(df: DataFrame) -> Measured:
     """Checkpoint `df` and take its size in the same pass."""
@@ -73,6 +77,25 @@ def lookup_join(
     return salted_join(rows, lookup.frame, on, how, rows_per_salt)
 
 
+def popular_first_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` for wide rows, most of which belong to a small part of the keys.
+
+    If the lookup is too large to broadcast, as many of the most used keys as fit are broadcast all the same, and
+    only the rows of the other keys are shuffled.
+    """
+    whole = measure(lookup)
+    room = whole.row_count * broadcast_limit(rows.sparkSession) // max(2 * whole.byte_count, 1)
+    if whole.fits_broadcast or room < 1:
+        return lookup_join(rows, whole, on)
+    most_used = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(room)
+    popular = measure(whole.frame.join(most_used, list(on), "semi"))
+    if not popular.fits_broadcast:
+        return lookup_join(rows, whole, on)
+    # No key of the tail has more rows than each popular one, so none needs salt.
+    tail = lookup_join(rows, popular.select(*on), on, "anti").join(whole.frame.hint("shuffle_hash"), list(on))
+    return lookup_join(rows, popular, on).unionByName(tail)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

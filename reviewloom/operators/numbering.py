@@ -14,6 +14,9 @@ from reviewloom.session import literal_array
 BLOCK_BITS = 12
 MAX_BLOCK_ROWS = 2**16
 
+# Up to this many bounds of batches, 32 MB, are sent to every task.
+MAX_SHARED_BOUNDS = 2**22
+
 
 def sum_before(value: Column, window: WindowSpec) -> Column:
     """The sum of `value` over the earlier rows of an ordered window; 0 in the first row."""
@@ -78,3 +81,24 @@ def surrogate_key(
     in_block = Window.partitionBy("_block").orderBy("_position", F.xxhash64("*"))
     number = F.col("_start") + F.row_number().over(in_block)
     return join_summaries(rows, starts, ["_block"]).select(*df.columns, number.alias(name))
+
+
+def last_not_above(ascending: Column, value: Column, length: int) -> Column:
+    """By binary search, the position from 0 of the last element that is not above `value`; 0 if all are."""
+    steps = literal_array((1 << bit for bit in reversed(range(length.bit_length()))), "int")
+    return F.aggregate(steps, F.lit(0), lambda i, by: F.when(F.get(ascending, i + by) <= value, i + by).otherwise(i))
+
+
+def number_batches(df: DataFrame, key: str, size: int, name: str, max_bounds: int = MAX_SHARED_BOUNDS) -> DataFrame:
+    """Add `name`, numbering from 1 the batches of `size` rows that follow each other by a unique integer `key`.
+
+    The first key of each batch is found from the keys alone, so the rows are not shuffled. Only with more than
+    `max_bounds` batches are they numbered one by one, which gives the same result.
+    """
+    places = surrogate_key(df.select(key), [], F.col(key), name)
+    firsts, seen = checkpoint_with(places.where((F.col(name) - 1) % size == 0), batches=F.count(key))
+    if seen["batches"] > max_bounds:
+        numbered = surrogate_key(df, [], F.col(key), name)
+        return numbered.withColumn(name, F.expr(f"({name} - 1) DIV {size:d} + 1"))
+    bounds = literal_array(sorted(firsts.select(key).toArrow()[key].to_pylist()), "long")
+    return df.withColumn(name, last_not_above(bounds, F.col(key), seen["batches"]).cast("long") + 1)

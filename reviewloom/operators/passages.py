@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 RUN_LENGTH = 6
 
+_POSITIONS = 2**31
+
 
 def _positions(count: Column) -> Column:
     """The numbers from 0 to `count` - 1."""
@@ -18,22 +20,26 @@ def _positions(count: Column) -> Column:
 def mask_repeats(docs: DataFrame, doc_id: str, by: Sequence[str] = (), run_length: int = RUN_LENGTH) -> DataFrame:
     """Add `kept`: the array `terms` without those that lie in a run seen before.
 
-    A run of `run_length` terms is a repeat if an equal run starts earlier, by document id and then position,
+    A run of `run_length` terms is a repeat if an equal run starts earlier, by integer document id and then position,
     within the same group `by`. `docs` is read twice, so store it first if it is costly to compute.
 
     Only first occurrences are looked for, since every other run is a repeat. That takes an aggregate, which
-    shrinks boilerplate to one row per task, and then a join on the document. Nothing is joined on the run.
+    shrinks boilerplate to one row per task, and then a join on the document. Nothing is joined on the run,
+    and runs travel as 128-bit hashes, not as text.
     """
     terms = F.col("terms")
     starts = _positions(F.size(terms) - run_length + 1)
-    run = F.concat_ws(" ", *(F.get(terms, F.col("start") + step) for step in range(run_length)))
+    run = [F.get(terms, F.col("start") + step) for step in range(run_length)]
+    # One fixed-width number orders occurrences by id and then position, so that Spark can aggregate by hashing.
+    occurrence = F.expr(f"CAST({doc_id} AS DECIMAL(20, 0)) * {_POSITIONS} + start")
     first_starts = (
         docs.select(doc_id, *by, terms, F.explode(starts).alias("start"))
-        .select(doc_id, *by, "start", run.alias("run"))
-        .groupBy("run", *by)
-        .agg(F.min(F.struct(doc_id, "start")).alias("first"))
-        .groupBy(f"first.{doc_id}", *by)
-        .agg(F.collect_list("first.start").alias("_first_starts"))
+        .withColumns({"run_high": F.xxhash64(*run), "run_low": F.xxhash64(F.lit(1), *run)})
+        .groupBy("run_high", "run_low", *by)
+        .agg(F.min(occurrence).alias("first"))
+        .withColumn("start", F.pmod("first", _POSITIONS).cast("int"))
+        .groupBy(F.expr(f"(first - start) DIV {_POSITIONS}").alias(doc_id), *by)
+        .agg(F.collect_list("start").alias("_first_starts"))
     )
     repeats = F.coalesce(F.array_except(starts, "_first_starts"), starts)
     covered = F.flatten(F.transform(repeats, lambda start: F.sequence(start, start + run_length - 1)))

@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewloom.operators.joins import lookup_join
 from reviewloom.operators.numbering import number_rows
 
 
-def groups_of(by: Sequence[str]) -> WindowSpec:
-    """A window per group. Without `by` it spans the table, which must have been cut to a few rows already."""
-    # A key that all rows share keeps Spark from warning, needlessly here, of moving all data to one partition.
-    return Window.partitionBy(*by) if by else Window.partitionBy(F.spark_partition_id() >= 0)
-
-
 def rank_all(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Every row with its `rank` from 1, however many rows there are."""
     return number_rows(df, order, "rank").withColumn("rank", F.col("rank").cast("int"))
@@ -23,7 +18,19 @@ def rank_all(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Every row with its `rank` from 1 in its group. For aggregated rows, of which no group has many."""
-    return df.withColumn("rank", F.row_number().over(groups_of(by).orderBy(*order)))
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+
+
+def rank_large_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Like `rank_within`, for non-null keys whose groups may be too large for one task."""
+    numbered = number_rows(df, [*by, *order], "rank")
+    ranked = lookup_join(numbered, numbered.groupBy(*by).agg(F.min("rank").alias("_first")), by)
+    return ranked.select(*df.columns, (F.col("rank") - F.col("_first") + 1).cast("int").alias("rank"))
+
+
+def pruning_limit(df: DataFrame) -> int:
+    """The greatest `k` for which Spark cuts each task's rows to the best `k` per group before a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -33,8 +40,7 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str
     """
     if not by:
         return rank_within(df.orderBy(*order).limit(k), by, order)
-    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Spark prunes before the shuffle only up to that threshold.
+    if k > pruning_limit(df):
         local = rank_within(df.withColumn("_task", F.spark_partition_id()), [*by, "_task"], order)
         df = local.where(F.col("rank") <= k).select(*df.columns)
     return rank_within(df, by, order).where(F.col("rank") <= k)

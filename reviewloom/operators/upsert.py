@@ -23,19 +23,29 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[Column |
     return winners.selectExpr(*(name if name in key else f"_row.{name}" for name in df.columns))
 
 
+def _split_by_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `keys` and those that cannot, by a broadcast bitmap of the keys' hashes."""
+    bit = F.pmod(key_hash(df, key), BITMAP_BITS)
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask")))
+    flagged = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) != 0)
+    return df.join(bitmap, flagged, "semi"), df.join(bitmap, flagged, "anti")
+
+
+def drop_superseded(stored: DataFrame, key: Sequence[str], version: Sequence[Column | str]) -> DataFrame:
+    """`latest_per_key` for a stored table of wide rows whose keys are mostly unique. Those rows pass unshuffled."""
+    contested, alone = _split_by_keys(stored, stored.groupBy(*key).count().where(F.col("count") > 1), key)
+    return alone.union(latest_per_key(contested, key, version))
+
+
 def upsert(
     current: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[Column | str]
 ) -> DataFrame:
     """Merge `changes` into `current`, whose keys are unique. The greatest version of a key wins.
 
-    Repeated, late and reordered changes therefore do no harm. A broadcast bitmap of the changed keys' hashes lets
-    the rows that no change can touch pass through unshuffled. A row that is flagged by chance only takes the
-    longer way.
+    Repeated, late and reordered changes therefore do no harm. The rows that no change can touch pass through
+    unshuffled. A row that is flagged by chance only takes the longer way.
     """
     changes = changes.selectExpr(*current.columns)
-    bit = F.pmod(key_hash(current, key), BITMAP_BITS)
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-    bitmap = F.broadcast(changes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask")))
-    flagged = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) != 0)
-    contested, untouched = (current.join(bitmap, flagged, how) for how in ("semi", "anti"))
+    contested, untouched = _split_by_keys(current, changes, key)
     return untouched.union(latest_per_key(contested.union(changes), key, version))

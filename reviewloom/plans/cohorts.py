@@ -22,8 +22,17 @@ SKIN_CONCERNS = {
 
 COHORT_FIELD = "review_text"
 
-# An English negation and the rest of its clause.
-NEGATED_CLAUSE = r"(?:(?:^|[^\pL])(?:no|not|never|without|zero)|n['’]t) [^.,;:!?…]*"
+_NOT_A_LETTER = r"(?:^|[^\pL])"
+_NEXT_WORD = r" +[^ .,;:!?…]+"
+
+# Rewrites that leave only what a lower-case English text affirms, in order. They take out negations that stress and do
+# not deny, end clauses at conjunctions, remove the word at "non-" or "-free", and up to five words after a negation.
+DENIAL_REWRITES = (
+    (rf"{_NOT_A_LETTER}(?:not (?:only|just)|never(?:{_NEXT_WORD}){{0,3}} (?:such|so|this much|worse)) ", " "),
+    (rf"{_NOT_A_LETTER}(?:and|but|because|since|so that|although|though|however|yet|until|except|just|only) ", ", "),
+    (rf"{_NOT_A_LETTER}non[- ]\pL+|\pL+-free|{_NOT_A_LETTER}free (?:of|from){_NEXT_WORD}", " "),
+    (rf"(?:{_NOT_A_LETTER}(?:no|not|never|neither|without|zero)|n['’]t)(?:{_NEXT_WORD}){{1,5}}", " "),
+)
 
 
 def cohort_terms(spark: SparkSession, cohorts: Mapping[str, str], field: str = COHORT_FIELD) -> dict[str, list[str]]:
@@ -81,11 +90,14 @@ def cohort_top_categories(docs: DataFrame, cohorts: Mapping[str, str] = SKIN_CON
 def cohort_negations(docs: DataFrame, cohorts: Mapping[str, str] = SKIN_CONCERNS) -> DataFrame:
     """Split each cohort into the members that report the concern and those that only deny it, with their ratings.
 
-    A mention is denied if it follows a negation in its clause, as in 'no stinging or redness'. Plain matching
-    counts such praise as a complaint, which flatters the cohort's ratings.
+    A mention is denied if it closely follows a negation in its clause, as in 'no stinging or redness', or is part of
+    'non-irritating' or 'irritation-free'. Plain matching counts such praise as a complaint, which flatters the
+    cohort's ratings.
     """
-    text = F.col(COHORT_FIELD)
-    affirmed = ANALYZERS[COHORT_FIELD].terms(F.regexp_replace(F.lower(text), NEGATED_CLAUSE, " "))
+    text = F.lower(COHORT_FIELD)
+    for pattern, replacement in DENIAL_REWRITES:
+        text = F.regexp_replace(text, pattern, replacement)
+    affirmed = ANALYZERS[COHORT_FIELD].terms(text)
     verdicts = [
         F.struct(
             F.lit(name).alias("cohort"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.scores import best_first, reliability_score
-from reviewloom.operators.joins import salted_join
+from reviewloom.functions.scores import RANKING_DECIMALS, best_first, reliability_score, wilson_lower_bound
+from reviewloom.operators.joins import lookup_join, salted_join
 from reviewloom.operators.quantiles import exact_medians
 from reviewloom.operators.ranking import top_k
 from reviewloom.plans.sums import (
+    HIGH_RATING,
+    LOW_RATING,
     add_sums,
     listings,
     mean_rating,
@@ -25,11 +27,9 @@ MIN_PRODUCT_REVIEWS = 50
 LEADERBOARD_SIZE = 25
 
 
-def leaderboard(
-    product_sums: DataFrame, products: DataFrame, min_reviews: int = MIN_PRODUCT_REVIEWS, k: int = LEADERBOARD_SIZE
-) -> DataFrame:
-    """The `k` products with the best reliability score, from review sums per product."""
-    scored = sums_by(product_sums, products, PRODUCT).select(*PRODUCT, *outcomes(), reliability())
+def leaderboard(sums: DataFrame, min_reviews: int = MIN_PRODUCT_REVIEWS, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The `k` products with the best reliability score, from the review sums of each catalogued product."""
+    scored = sums.select(*PRODUCT, *outcomes(), reliability())
     best = top_k(scored.where(F.col("review_count") >= min_reviews), [best_first("reliability_score"), *PRODUCT], k)
     return best.select("rank", *scored.columns)
 
@@ -38,7 +38,26 @@ def top_products(
     reviews: DataFrame, products: DataFrame, min_reviews: int = MIN_PRODUCT_REVIEWS, k: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The `k` best products by mean rating times log10(reviews + 1), so that a few raves cannot top the list."""
-    return leaderboard(review_sums(reviews, "product_id"), products, min_reviews, k)
+    return leaderboard(sums_by(review_sums(reviews, "product_id"), products, PRODUCT), min_reviews, k)
+
+
+def helpful_reviews(docs: DataFrame) -> DataFrame:
+    """Per product, the 'favourable' and the 'critical' review that readers' votes most surely show to be helpful.
+
+    A review competes if it has a text and at least one positive vote, but no more of them than votes. Ties go to the
+    lowest id. The winners are found from the numbers alone, and only then are their texts fetched.
+    """
+    votes, positive = F.col("total_feedback_count"), F.col("total_pos_feedback_count")
+    side = F.when(F.col("rating") >= HIGH_RATING, "favourable").when(F.col("rating") <= LOW_RATING, "critical")
+    competing = docs.where(positive.between(1, votes) & side.isNotNull()).dropna(subset=["product_id", "review_text"])
+    competing = competing.withColumns({"side": side, "score": wilson_lower_bound(positive, votes)})
+    winners = competing.groupBy("product_id", "side").agg(
+        F.min_by("review_id", F.struct(-F.round("score", RANKING_DECIMALS), "review_id")).alias("review_id"),
+        F.count("*").alias("candidate_count"),
+    )
+    shown = ["review_id", "score", "rating", votes, positive, "review_title", "review_text"]
+    found = lookup_join(competing, winners.select("review_id", "candidate_count"), ["review_id"])
+    return found.select("product_id", "side", "candidate_count", *shown)
 
 
 def product_scorecard(reviews: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:

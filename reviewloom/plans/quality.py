@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from reviewloom.functions.parsing import UNKNOWN, lenient_double, strict_date
 from reviewloom.functions.predicates import fingerprint, is_present
 from reviewloom.operators.facets import stack_metrics
+from reviewloom.operators.joins import lookup_join
 from reviewloom.plans.cleaning import (
     PROVENANCE,
     clean_fields,
@@ -21,6 +22,7 @@ from reviewloom.plans.cleaning import (
 )
 from reviewloom.plans.sums import HIGH_RATING, LOW_RATING, listings
 from reviewloom.schemas import DOUBLE, PRODUCTS, REVIEWS, TEXT
+from reviewloom.scratch import checkpoint, checkpoint_with
 from reviewloom.sources.delimited import NULL_MARKER
 
 # The fields that a review may leave out.
@@ -28,6 +30,9 @@ OPTIONAL_FIELDS = (
     "helpfulness", "review_title", "hair_color", "eye_color", "is_recommended", "skin_tone", "skin_type",
 )
 
+# The fields with few values, whose distribution a delivery should share with the stored reviews.
+DRIFT_FIELDS = ("rating", "is_recommended", "skin_type", "skin_tone", "eye_color", "hair_color")
+
 # What can become of a staged number, in order of precedence.
 FATES = ("dropped_rows", "missing_values", "unreadable_values", "truncated_values", "intact_values")
 
@@ -185,3 +190,39 @@ def catalogue_mismatches(raw_reviews: DataFrame, products: DataFrame) -> DataFra
         .where(F.greatest(*COPIED_DETAILS.values()) > 0)
         .join(products.select("product_id").distinct(), "product_id")
     )
+
+
+def delivery_drift(staged: DataFrame, stored: DataFrame, fields: Sequence[str] = DRIFT_FIELDS) -> DataFrame:
+    """Per delivered file and field, how its reviews differ once cleaned from the `stored` ones.
+
+    `missing_rate` beside `stored_missing_rate` shows an emptied field, `unseen_count` the reviews with a value that no
+    stored one has, and `distance` the total variation between the two distributions, from 0 to 1. Null is a value like
+    any other. Without stored reviews their rate and the distance are null.
+    """
+
+    def value_counts(reviews: DataFrame, *by: str) -> DataFrame:
+        values = [F.struct(F.lit(name).alias("field"), F.col(name).cast("string").alias("text")) for name in fields]
+        combinations = reviews.groupBy(*by, *fields).count().withColumn("value", F.explode(F.array(*values)))
+        return combinations.groupBy(*by, "value").agg(F.sum("count").alias("reviews"))
+
+    usual, seen = checkpoint_with(value_counts(stored), values=F.sum("reviews"))
+    stored_count = F.lit((seen["values"] or 0) // len(fields))
+    is_missing = F.expr(f"value.text IS NULL OR (value.field = 'skin_type' AND value.text = '{UNKNOWN}')")
+    missing = F.sum(F.when(is_missing, F.col("reviews")).otherwise(0))
+    field_name = F.col("value.field").alias("field_name")
+    one_row_per_field = usual.groupBy(field_name).agg((missing / F.sum("reviews")).alias("stored_missing_rate"))
+
+    counts = checkpoint(value_counts(typed_reviews(staged, ["source_file"]), "source_file"))
+    sizes = counts.groupBy("source_file").agg(F.expr(f"sum(reviews) DIV {len(fields)} AS review_count"))
+    counts = lookup_join(lookup_join(counts, usual.toDF("value", "stored"), ["value"], "left"), sizes, ["source_file"])
+    # The stored values that a file lacks need no rows: together they hold what the others leave of the whole.
+    known = F.coalesce("stored", F.lit(0))
+    gaps = F.sum(F.abs(F.col("reviews") / F.col("review_count") - F.try_divide(known, stored_count)))
+    drift = counts.groupBy("source_file", field_name, "review_count").agg(
+        (missing / F.col("review_count")).alias("missing_rate"),
+        F.sum(F.when(known == 0, F.col("reviews")).otherwise(0)).alias("unseen_count"),
+        ((gaps + F.try_divide(stored_count - F.sum(known), stored_count)) / 2).alias("distance"),
+    )
+    return drift.join(F.broadcast(one_row_per_field), "field_name", "left").select(
+        "source_file", "field_name", "review_count", "missing_rate", "stored_missing_rate", "unseen_count", "distance"
+    )

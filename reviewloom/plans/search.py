@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.predicates import in_range
 from reviewloom.functions.scores import best_first, inverse_document_frequency, saturated_frequency
 from reviewloom.operators.joins import lookup_join, measure
-from reviewloom.operators.ranking import top_k
+from reviewloom.operators.ranking import pruning_limit, rank_large_groups, top_k
 from reviewloom.plans.analysis import ANALYZERS, SEARCH_FIELDS, field_terms, terms_of
 from reviewloom.plans.sums import add_sums, mean_rating, recommendation_rate, review_sums
 from reviewloom.plans.text_index import FIELD_TERM, TextIndex, count_terms, index_documents
@@ -140,12 +140,21 @@ class SavedSearches:
             .withColumn("weight", F.col("repeats") * inverse_document_frequency(F.col("doc_freq"), F.col("doc_count")))
         )
         occurrences = saturated_frequency(F.col("term_freq"), F.col("doc_length"), F.col("mean_length"))
-        scores = (
-            lookup_join(index.postings, weights, FIELD_TERM)
-            .where(_within_rating_bounds())
-            .groupBy("request_id", "result_size", "review_id")
-            .agg(F.sum(F.col("weight") * occurrences).alias("score"))
-        )
-        (largest_size,) = self.terms.frame.agg(F.greatest(F.max("result_size"), F.lit(1))).first()
-        ranked = top_k(scores, [best_first("score"), "review_id"], largest_size, ["request_id"])
-        return ranked.where(F.col("rank") <= F.col("result_size")).select("request_id", "review_id", "rank", "score")
+        weights = measure(weights)
+
+        def scores(asked: Column) -> DataFrame:
+            return (
+                lookup_join(index.postings, weights.where(asked), FIELD_TERM)
+                .where(_within_rating_bounds())
+                .groupBy("request_id", "result_size", "review_id")
+                .agg(F.sum(F.col("weight") * occurrences).alias("score"))
+            )
+
+        # Requests for very many hits are ranked apart, by a parallel sort, so that all others are still pruned early.
+        size, order = F.col("result_size"), [best_first("score"), "review_id"]
+        is_huge = size > pruning_limit(index.postings)
+        largest, any_huge = weights.frame.agg(F.max(F.when(~is_huge, size)), F.bool_or(is_huge)).first()
+        ranked = top_k(scores(~is_huge), order, largest or 1, ["request_id"])
+        if any_huge:
+            ranked = ranked.unionByName(rank_large_groups(scores(is_huge), ["request_id"], order))
+        return ranked.where(F.col("rank") <= size).select("request_id", "review_id", "rank", "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,33 +11,41 @@ from reviewloom.functions.parsing import sanitize_text
 from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.schemas import PRODUCT_HEADERS, RAW_PRODUCTS, RAW_REVIEWS, REVIEW_HEADERS
 from reviewloom.sources.csv_records import read_headers, read_records, split_records
+from reviewloom.sources.deliveries import REVIEW_SHARDS
 from reviewloom.sources.lines import name_matches
 
-# The names of delivered files.
-REVIEW_SHARDS = "reviews_*_masked.csv"
-CATALOGUE_FILES = "product_info*.csv"
+Renames = Mapping[str, str] | None
+Quarantine = Callable[[DataFrame], object] | None
 
 
 def stage_reviews(
-    lines: DataFrame, pattern: str = REVIEW_SHARDS, headers: Mapping[str, str] = REVIEW_HEADERS
+    lines: DataFrame, renames: Renames = None, quarantine: Quarantine = None, pattern: str = REVIEW_SHARDS
 ) -> DataFrame:
-    """One staging row per record of the review shards in a line table, with its file and record number."""
-    records = read_records(lines.where(name_matches(pattern)), headers, sanitize_text)
+    """One staging row per record of the review shards in a line table, with its file and record number.
+
+    `renames` maps delivered header names to the expected ones. `quarantine` gets the lines of unreadable files.
+    """
+    shards = lines.where(name_matches(pattern))
+    records = read_records(shards, REVIEW_HEADERS, sanitize_text, renames=renames, quarantine=quarantine)
     provenance = ["file_name AS source_file", "CAST(record_number AS STRING) AS source_row_number"]
     return records.selectExpr(*provenance, *RAW_REVIEWS.names[2:])
 
 
 def stage_products(
-    lines: DataFrame, headers: Mapping[str, str] = PRODUCT_HEADERS, with_provenance: bool = False
+    lines: DataFrame, renames: Renames = None, quarantine: Quarantine = None, with_provenance: bool = False
 ) -> DataFrame:
     """One staging row per catalogue record in a line table, optionally after `file_name` and `record_number`."""
     provenance = ["file_name", "record_number"] if with_provenance else []
-    return read_records(lines, headers, sanitize_text).selectExpr(*provenance, *RAW_PRODUCTS.names)
+    records = read_records(lines, PRODUCT_HEADERS, sanitize_text, renames=renames, quarantine=quarantine)
+    return records.selectExpr(*provenance, *RAW_PRODUCTS.names)
 
 
 def audit_csv_files(lines: DataFrame, headers: Mapping[str, str], pattern: str = "*") -> DataFrame:
-    """Per file, what staging forgives in silence: absent and unknown columns, and records of the wrong length."""
-    records = split_records(lines)
+    """Per file, what staging forgives in silence: absent and unknown columns, and records of the wrong length.
+
+    A file of blank lines, or one with an unclosed quote, has no records and lacks every column.
+    """
+    records, broken_lines = split_records(lines)
     file_headers = measure(read_headers(records))
     surplus = F.size("fields") - F.col("width")
     shapes = (
@@ -50,13 +58,18 @@ def audit_csv_files(lines: DataFrame, headers: Mapping[str, str], pattern: str =
             F.count_if(F.col("surplus") > 0).alias("long_records"),
         )
     )
-    expected = F.lit(list(headers))
-    return shapes.join(file_headers.frame, "file_name").select(
+    broken = broken_lines.groupBy("file_name").agg(F.lit(True).alias("has_unclosed_quote"))
+    described = lines.select("file_name").distinct()
+    for facts in (shapes, file_headers.frame, broken):
+        described = described.join(facts, "file_name", "left")
+    expected, header = F.lit(list(headers)), F.coalesce("header", F.array())
+    return described.fillna(0).fillna(False).select(
         "file_name",
-        name_matches(pattern).alias("is_staged"),
+        (name_matches(pattern) & ~F.col("has_unclosed_quote")).alias("is_staged"),
         "record_count",
         "short_records",
         "long_records",
-        F.to_json(F.array_except(expected, "header")).alias("absent_columns"),
-        F.to_json(F.array_except("header", expected)).alias("unknown_columns"),
+        F.to_json(F.array_except(expected, header)).alias("absent_columns"),
+        F.to_json(F.array_except(header, expected)).alias("unknown_columns"),
+        "has_unclosed_quote",
     )

@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.plans import quality
 from reviewloom.plans.cleaning import staged_name
+from reviewloom.plans.staging import stage_reviews
 from reviewloom.queries.common import read_products, read_reviews
-from reviewloom.queries.tables import CLEANED_TABLES_SQL, NUMBERED_REVIEWS_SQL, integer_sql, number_sql, trimmed_sql
+from reviewloom.queries.tables import (
+    CLEANED_TABLES_SQL,
+    DELIVERED_RECORDS_SQL,
+    NUMBERED_REVIEWS_SQL,
+    REVIEW_RECORDS_SQL,
+    integer_sql,
+    number_sql,
+    trimmed_sql,
+)
 from reviewloom.schemas import DOUBLE, INT, PRODUCTS, REVIEWS
 from reviewloom.sources.inputs import read_table
 
@@ -146,3 +155,36 @@ SELECT product_id, count(*) AS review_count,
 FROM raw_reviews JOIN listed ON trim(product_id_raw, ' ') = product_id
 GROUP BY 1 HAVING name_mismatches + brand_mismatches + price_mismatches > 0
 """
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each delivered review file with the stored reviews: emptied fields, new values and shifted shares."""
+    staged = stage_reviews(read_table(spark, data_dir, "review_csv_lines"))
+    return quality.delivery_drift(staged, read_reviews(spark, data_dir))
+
+
+def _value_shares_sql(reviews: str, by: str) -> str:
+    values = ", ".join(f"{name}::VARCHAR" for name in quality.DRIFT_FIELDS)
+    return f"""
+SELECT {by}, value, value IS NULL OR (field_name = 'skin_type' AND value = 'unknown') AS missing, count(*) AS reviews,
+    count(*) / sum(count(*)) OVER (PARTITION BY {by}) AS share
+FROM (SELECT *, unnest({list(quality.DRIFT_FIELDS)}) AS field_name, unnest([{values}]) AS value FROM ({reviews}))
+GROUP BY {by}, value
+"""
+
+
+DELIVERY_DRIFT_SQL = f"""
+WITH delivered AS ({_value_shares_sql(DELIVERED_RECORDS_SQL, "source_file, field_name")}),
+stored AS ({_value_shares_sql(REVIEW_RECORDS_SQL, "field_name")}),
+sides AS (
+    SELECT source_file, field_name, value, missing, sum(reviews) AS reviews, sum(ours) AS ours, sum(theirs) AS theirs
+    FROM (SELECT * EXCLUDE (share), share AS ours, 0 AS theirs FROM delivered UNION ALL BY NAME
+        SELECT * EXCLUDE (share, reviews), 0 AS reviews, 0 AS ours, share AS theirs
+        FROM stored JOIN (SELECT DISTINCT source_file, field_name FROM delivered) USING (field_name))
+    GROUP BY ALL)
+SELECT source_file, field_name, sum(reviews)::BIGINT AS review_count, sum(ours * missing::INT) AS missing_rate,
+    CASE WHEN sum(theirs) > 0 THEN sum(theirs * missing::INT) END AS stored_missing_rate,
+    sum(reviews * (theirs = 0)::INT)::BIGINT AS unseen_count,
+    CASE WHEN sum(theirs) > 0 THEN sum(abs(ours - theirs)) / 2 END AS distance
+FROM sides GROUP BY ALL
+"""

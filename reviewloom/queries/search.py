@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.jobs.indexing import StoredIndex
@@ -60,11 +62,12 @@ def cohort_negations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_negations(read_texts(spark, data_dir))
 
 
-_AFFIRMED_TEXTS_SQL = f"""
-SELECT review_id, 'review_text' AS search_field,
-    regexp_replace(lower(review_text), $${cohorts.NEGATED_CLAUSE}$$, ' ', 'g') AS text
-FROM review_docs
-"""
+_AFFIRMED_TEXT_SQL = reduce(
+    lambda text, rewrite: f"regexp_replace({text}, $${rewrite[0]}$$, '{rewrite[1]}', 'g')",
+    cohorts.DENIAL_REWRITES,
+    "lower(review_text)",
+)
+_AFFIRMED_TEXTS_SQL = f"SELECT review_id, 'review_text' AS search_field, {_AFFIRMED_TEXT_SQL} AS text FROM review_docs"
 COHORT_NEGATIONS_SQL = f"""
 WITH affirmed AS (
     SELECT DISTINCT cohort, review_id, true AS is_affirmed

@@ -225,3 +225,21 @@ FROM (SELECT *, date_trunc('month', submission_time)::DATE AS month_start FROM r
 WHERE product_id IS NOT NULL AND month_start IS NOT NULL
 WINDOW this_month AS (PARTITION BY product_id, month_start), so_far AS (PARTITION BY product_id ORDER BY month_start)
 """
+
+
+def helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick each product's most helpful favourable and critical review, allowing for how few votes a review has."""
+    return products.helpful_reviews(read_documents(spark, data_dir))
+
+
+HELPFUL_REVIEWS_SQL = """
+SELECT product_id, side, count(*) OVER (PARTITION BY product_id, side) AS candidate_count, review_id,
+    (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n) AS score,
+    rating, total_feedback_count, total_pos_feedback_count, review_title, review_text
+FROM (
+    SELECT *, CASE WHEN rating >= 4 THEN 'favourable' WHEN rating <= 2 THEN 'critical' END AS side,
+        total_feedback_count::DOUBLE AS n, total_pos_feedback_count / n AS p, 1.96::DOUBLE AS z
+    FROM review_docs WHERE total_pos_feedback_count BETWEEN 1 AND total_feedback_count)
+WHERE side IS NOT NULL AND product_id IS NOT NULL AND review_text IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_id, side ORDER BY round(score, 6) DESC, review_id) = 1
+"""

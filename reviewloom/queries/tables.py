@@ -92,14 +92,26 @@ def review_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_csv_files(read_table(spark, data_dir, "review_csv_lines"), REVIEW_HEADERS, REVIEW_SHARDS)
 
 
-REVIEW_FILE_AUDIT_SQL = f"""
-SELECT file_name, file_name GLOB 'reviews_*_masked.csv' AS is_staged, max(record_number) AS record_count,
+_SOUND_FIELD = r"""(?:"(?:[^"]|"")*"\r?|(?:"(?:[^"\n]|"")*")?[^",\n][^,\n]*)?[,\n]"""
+REVIEW_FILE_AUDIT_SQL = rf"""
+WITH delivered AS (
+    SELECT file_name, {list(REVIEW_HEADERS)} AS expected, NOT regexp_full_match(
+        regexp_replace(string_agg(line_text || chr(10), '' ORDER BY line_number), '^\x{{FEFF}}', ''),
+        '(?:{_SOUND_FIELD})*') AS has_unclosed_quote
+    FROM review_csv_lines GROUP BY 1
+), described AS (
+    SELECT delivered.*, record_number, fields, coalesce(header, []) AS header
+    FROM delivered LEFT JOIN ({_csv_records_sql("review_csv_lines")}) parsed
+        ON parsed.file_name = delivered.file_name AND NOT has_unclosed_quote
+)
+SELECT file_name, file_name GLOB 'reviews_*_masked.csv' AND NOT has_unclosed_quote AS is_staged,
+    coalesce(max(record_number), 0) AS record_count,
     count(*) FILTER (len(fields) < len(header)) AS short_records,
     count(*) FILTER (len(fields) > len(header)) AS long_records,
     to_json(list_filter(expected, lambda name: NOT list_contains(header, name)))::VARCHAR AS absent_columns,
-    to_json(list_filter(header, lambda name: NOT list_contains(expected, name)))::VARCHAR AS unknown_columns
-FROM (SELECT *, {list(REVIEW_HEADERS)} AS expected FROM ({_csv_records_sql("review_csv_lines")}))
-GROUP BY file_name, header, expected
+    to_json(list_filter(header, lambda name: NOT list_contains(expected, name)))::VARCHAR AS unknown_columns,
+    has_unclosed_quote
+FROM described GROUP BY file_name, header, expected, has_unclosed_quote
 """
 
 
@@ -150,6 +162,10 @@ FROM ({REVIEW_RECORDS_SQL})
 """
 CLEAN_REVIEWS_SQL = f"SELECT * EXCLUDE (source_file, source_row_number) FROM ({NUMBERED_REVIEWS_SQL})"
 
+_FROM_DELIVERY_SQL = f"WITH raw_reviews AS ({STAGED_REVIEWS_SQL})"
+DELIVERED_RECORDS_SQL = f"{_FROM_DELIVERY_SQL} {REVIEW_RECORDS_SQL}"
+DELIVERED_REVIEWS_SQL = f"{_FROM_DELIVERY_SQL} {CLEAN_REVIEWS_SQL}"
+
 
 def clean_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the typed product table."""

@@ -6,29 +6,43 @@ of a folder by the positions of the first one's header, and it cannot number rec
 Whether a line ends inside quotes depends on whether it began inside them. So each line, and then each block of
 lines, is summed up by its outcome for both cases. Chaining the block summaries of a file tells every block how
 it really begins and how many records came before it.
+
+A quote that is never closed would glue the records after it together. It shows as a file that ends inside quotes, or
+as a field of several lines that some later quote closes in the middle of a field. Such a file is set aside whole,
+whatever its size, and the other files are read.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import lookup_join
 from reviewloom.operators.numbering import join_summaries, sum_before
+from reviewloom.schemas import LINES
 from reviewloom.scratch import as_table
 from reviewloom.sources.lines import BLOCK, BLOCK_LINES, blocks_of_file, lines_of_block, with_blocks
 
+log = logging.getLogger(__name__)
+
 # A quote opens a field only at the field's start. Elsewhere, as in 4" x 2", it is an ordinary character.
 _OPENED = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 _FIELD_AFTER_COMMA = rf',((?:{_OPENED})?+[^,]*+)'
+_CLOSES_WITHIN_FIELD = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A record that outlasts this many blocks, a million lines by default, stems from a quote that never closes.
-MAX_RECORD_BLOCKS = 256
+
+class ParsedFiles(NamedTuple):
+    """The `records` of the sound files, and the `broken_lines` of those with an unclosed quote."""
+
+    records: DataFrame
+    broken_lines: DataFrame
 
 
 def read_records(
@@ -36,14 +50,25 @@ def read_records(
     headers: Mapping[str, str],
     clean: Callable[[Column], Column] = lambda value: value,
     block_lines: int = BLOCK_LINES,
+    renames: Mapping[str, str] | None = None,
+    quarantine: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """The data records of a line table: `file_name`, `record_number` from 1, and a text column per header.
 
-    `headers` maps header names to column names. Other fields are ignored. Every value passes through `clean`, and
-    is null if it is then empty or if its file or record lacks the field.
+    `headers` maps header names to column names, and `renames` other names that files may use to those. Other fields
+    are ignored. Every value passes through `clean`, and is null if it is then empty or if its file or record lacks the
+    field. Files with an unclosed quote give no records: they are logged, and their lines are handed to `quarantine`.
     """
-    records = split_records(lines, block_lines)
-    places = F.transform(F.lit(list(headers)), lambda name: F.array_position("header", name).cast("int") - 1)
+    records, broken_lines = split_records(lines, block_lines)
+    if example := broken_lines.select("file_name").first():
+        log.warning("Files with an unclosed quote are set aside, among them %s", example.file_name)
+        if quarantine:
+            quarantine(broken_lines)
+    header = F.col("header")
+    if renames:
+        expected = F.map_from_arrays(F.lit(list(renames)), F.lit(list(renames.values())))
+        header = F.transform(header, lambda name: F.coalesce(F.try_element_at(expected, name), name))
+    places = F.transform(F.lit(list(headers)), lambda name: F.array_position(header, name).cast("int") - 1)
     bindings = read_headers(records).select("file_name", places.alias("places"))
     values = F.transform("places", lambda place: clean(F.get("fields", place)))
     columns = [f"nullif(values[{i}], '') AS `{name}`" for i, name in enumerate(headers.values())]
@@ -59,9 +84,10 @@ def read_headers(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_number") == 0).select("file_name", F.col("fields").alias("header"))
 
 
-def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Every record of a line table: `file_name`, `record_number` (0 for the header) and its unquoted `fields`."""
-    numbered = as_table(_number_records(lines, block_lines))
+def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> ParsedFiles:
+    """Parse a line table. A record has `file_name`, `record_number` (0 for the header) and its unquoted `fields`."""
+    stored = as_table(_number_records(lines, block_lines))
+    numbered = stored.where("NOT is_broken")
     whole = numbered.where("is_whole").select("file_name", "record_number", "line_text")
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "line_text")))["line_text"]
     joined = numbered.where("NOT is_whole").groupBy("file_name", "record_number").agg(F.array_join(pieces, "\n"))
@@ -69,7 +95,8 @@ def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     text = F.col("line_text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return whole.union(joined).select("file_name", "record_number", F.transform(quoted, _unquote).alias("fields"))
+    records = whole.union(joined).select("file_name", "record_number", F.transform(quoted, _unquote).alias("fields"))
+    return ParsedFiles(records, stored.where("is_broken").select(*LINES.names))
 
 
 def _unquote(field: Column) -> Column:
@@ -78,7 +105,10 @@ def _unquote(field: Column) -> Column:
 
 
 def _number_records(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Give each line its `record_number`, say if it `is_whole` record, and drop empty lines outside quotes."""
+    """Give each line its `record_number`, and say if it `is_whole` record and if its file `is_broken`.
+
+    Sound files lose their empty lines outside quotes.
+    """
     text = F.col("line_text")
     has_mark = (F.col("line_number") == 1) & text.startswith(BYTE_ORDER_MARK)
     has_quote = text.contains('"')
@@ -103,8 +133,8 @@ def _number_records(lines: DataFrame, block_lines: int) -> DataFrame:
                 "is_whole": ends_record & ~begins_inside,
             }
         )
-        .where(ends_inside | ends_record)
-        .select("file_name", "record_number", "is_whole", "line_number", "line_text")
+        .where(ends_inside | ends_record | F.col("is_broken"))
+        .select("file_name", "record_number", "is_whole", "is_broken", "line_number", "line_text")
     )
 
 
@@ -128,18 +158,25 @@ def _chain_outcomes(steps: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block, whether it begins inside quotes and how many records ended before it."""
+    """For each block, whether it begins inside quotes, how many records ended before it, and if its file is broken."""
     cases = ("if_outside", "if_inside")
+    misplaced = F.col("line_text").rlike(_CLOSES_WITHIN_FIELD)
+    lines = lines.withColumns(
+        {f"stray_{case}": F.lag(case, 1, case == "if_inside").over(lines_of_block()) & misplaced for case in cases}
+    )
     blocks = lines.groupBy(*BLOCK).agg(
         *(F.max_by(case, "line_number").alias(case) for case in cases),
         *(F.count_if(~F.col(case) & ~F.col("is_empty")).alias(f"records_{case}") for case in cases),
+        *(F.bool_or(f"stray_{case}").alias(f"stray_{case}") for case in cases),
     )
     blocks = _chain_outcomes(blocks, blocks_of_file())
     blocks = blocks.withColumn("block_inside", F.lag("if_outside", 1, False).over(blocks_of_file()))
     records = F.when(F.col("block_inside"), F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
-    blocks = blocks.withColumn("records_before", sum_before(records, blocks_of_file()))
-
-    before = F.col("records_before")
-    runaway = F.col("block_inside") & (before == F.lag(before, MAX_RECORD_BLOCKS).over(blocks_of_file()))
-    complaint = F.raise_error(F.concat(F.lit("A quoted field never closes in "), "file_name"))
-    return blocks.select(*BLOCK, "block_inside", F.when(runaway, complaint).otherwise(before).alias("records_before"))
+    stray = F.when(F.col("block_inside"), F.col("stray_if_inside")).otherwise(F.col("stray_if_outside"))
+    whole_file = blocks_of_file().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return blocks.select(
+        *BLOCK,
+        "block_inside",
+        sum_before(records, blocks_of_file()).alias("records_before"),
+        (F.bool_or(stray).over(whole_file) | F.last("if_outside").over(whole_file)).alias("is_broken"),
+    )

@@ -17,7 +17,7 @@ from reviewloom import files
 from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.operators.layout import fan_out
 from reviewloom.operators.numbering import sum_before
-from reviewloom.scratch import as_table
+from reviewloom.scratch import as_table, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def read_lines(
     Large files are read in splits; a line's number is its place in its split plus the lines of earlier splits.
     """
     files.require_folder(spark, folder)
-    sources = folder if paths is None else [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    sources = folder if paths is None else list(map(files.escape_glob, paths))
     # Stored, because two scans of the same files need not split them alike.
     scanned = as_table(
         scan_text(spark, sources, pattern).selectExpr(
@@ -63,6 +63,20 @@ def read_lines(
     return numbered.selectExpr("file_name", "place + shift AS line_number", "line_text")
 
 
+def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_lines`, but also with the files whose name starts with a dot.
+
+    No Spark source opens those, so such strays are first copied to the shared folder under a visible name.
+    """
+    lines = read_lines(spark, folder)
+    if not (hidden := files.hidden_files(spark, folder)):
+        return lines
+    copies = new_folder(spark)
+    for name in hidden:
+        files.copy_file(spark, f"{folder}/{name}", f"{copies}/x{name}")
+    return lines.union(read_lines(spark, copies).withColumn("file_name", F.substr("file_name", F.lit(2))))
+
+
 def name_matches(pattern: str) -> Column:
     """Whether `file_name` matches a case-sensitive pattern in which '*' stands for any text."""
     return F.col("file_name").like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import NamedTuple, TypeVar
+from datetime import UTC, datetime
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from reviewloom import files
 from reviewloom.operators.upsert import latest_per_key, upsert
 from reviewloom.session import literal_table
+from reviewloom.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +28,9 @@ T = TypeVar("T")
 CONCURRENT_WRITES = 8
 PARTS_BEFORE_COMPACTION = 16
 
+# By table and name, the folders that this application wrote. No others are ever removed.
+_own_folders: defaultdict[str, dict[str, files.OwnFolder]] = defaultdict(dict)
+
 
 def write_counted(df: DataFrame, path: str, file_format: str = "parquet", **options: object) -> int:
     """Write `df` as the content of `path`. Logs and returns the number of rows, counted as they are written."""
@@ -57,55 +63,47 @@ def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> d
         return {name: future.result() for name, future in running.items()}
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    attempt: str
-    tag: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
-
-
 class Table:
     """A Parquet table with one writer at a time.
 
-    `overwrite` leaves a plain Parquet folder. `append` and `publish` change the table without touching a file
-    that a reader may be using: each writes a new folder under `_commits`, which counts once its marker exists.
-    A change carries a tag and is made once per tag, so a job that is run again or resumed repeats nothing.
-    After such changes the table must be read through `read`.
+    Every change writes a new folder under `_versions`, which counts once a marker of the table's journal names it. So
+    a reader sees all of a change or none, and a job that stops leaves the table as it was. Tables that share a journal
+    can change together. A change with a tag is made once, so a batch that is handed over again repeats nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, journal: Journal | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self.schema = schema
-        self._own_folders: dict[_Commit, files.OwnFolder] = {}
+        self.journal = journal or Journal(spark, f"{path}/_journal")
+        self.on_change: Callable[[Table], None] = lambda table: None
 
     def read(self) -> DataFrame:
         """The current rows. A table that has a schema but was never written is empty."""
-        base, parts = self._live_paths()
-        return self._scan(base + parts)
+        return self._scan(self._folders())
 
     def overwrite(self, df: DataFrame) -> int:
-        """Rebuild the table from scratch, in place of its earlier files and commits. Returns the rows written."""
-        self.schema = self.schema or df.schema
-        self._own_folders.clear()
-        return write_counted(df, self.path)
+        """Rebuild the table from scratch, and log the files of earlier runs that stay. Returns the rows written."""
+        with self.journal.change() as marker:
+            marker.tags.clear()
+            written = self.publish(df)
+            self.journal.afterwards(self._drop_history)
+        return written
 
-    def append(self, df: DataFrame, tag: str) -> int:
+    def append(self, df: DataFrame, tag: str | None = None) -> int:
         """Add rows, all or none. Returns the rows written, which is 0 if the tag was used before."""
-        return self._commit(df, "part", tag)
+        return self._commit(df, tag, lambda old, new: self._compacted(old | new))
 
     def publish(self, df: DataFrame, tag: str | None = None) -> int:
-        """Replace all rows in one step. `df` may read this table, which stays as it is if the job stops."""
-        return self._commit(df, "full", tag or uuid.uuid4().hex)
+        """Replace all rows in one step. `df` may read this table, whose last version stays readable."""
+        return self._commit(df, tag, lambda old, new: new)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return files.holds_parquet(self.spark, self.path) or bool(self._commits())
+        return bool(self._folders())
 
     def start_with(self, df: DataFrame) -> None:
         """Give the table its first rows, unless it exists already."""
@@ -113,51 +111,77 @@ class Table:
             self.publish(df)
 
     def has(self, tag: str) -> bool:
-        """Whether the change with this tag has been made."""
-        return any(commit.tag == tag for commit in self._commits())
-
-    def _commits(self) -> list[_Commit]:
-        markers = [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".done")]
-        return [_Commit(*name.removesuffix(".done").split("-", 3)) for name in markers]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/_commits/{commit.name}"
-
-    def _live_paths(self) -> tuple[list[str], list[str]]:
-        """The folder of the last full version, if there is one, and the folders appended since."""
-        base, parts = [self.path] if files.holds_parquet(self.spark, self.path) else [], []
-        for commit in self._commits():
-            if commit.kind == "full":
-                base, parts = [self._folder(commit)], []
-            else:
-                parts.append(self._folder(commit))
-        return base, parts
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+        """Whether one of the last changes had this tag."""
+        return tag in self.journal.current().tags
+
+    def stamp(self) -> str:
+        """A name for the current rows, which every change replaces."""
+        return "+".join(self._folders())
+
+    def plain_folder(self) -> str:
+        """One folder in which any Parquet reader finds the current rows. Appended files move there unread."""
+        first, *later = folders = self._folders()
+        for folder in map(self._path, later):
+            for name in files.list_names(self.spark, folder):
+                if name.endswith(".parquet"):
+                    files.move(self.spark, f"{folder}/{name}", f"{self._path(first)}/{name}")
+        if later:
+            with self.journal.change() as marker:
+                marker.folders[self.name] = {first: sum(folders.values())}
+        return self._path(first)
+
+    def _folders(self) -> dict[str, int]:
+        return self.journal.current().folders.get(self.name, {})
+
+    def _path(self, folder: str = "") -> str:
+        return f"{self.path}/_versions/{folder}"
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = list(map(self._path, folders))
         if self.schema is None:
+            files.require_folder(self.spark, self.path)
             return self.spark.read.parquet(*(paths or [self.path]))
         if not paths:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, df: DataFrame, kind: str, tag: str) -> int:
-        earlier = self._commits()
-        if any(commit.tag == tag for commit in earlier):
+    def _write(self, df: DataFrame) -> dict[str, int]:
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        folder = _own_folders[self.path][name] = files.OwnFolder(self.spark, self._path(name))
+        return {name: write_counted(df, folder.path)}
+
+    def _commit(self, df: DataFrame, tag: str | None, combine: Callable[[dict, dict], dict]) -> int:
+        if tag is not None and self.has(tag):
             return 0
         self.schema = self.schema or df.schema
-        number = int(earlier[-1].number) + 1 if earlier else 0
-        commit = _Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], tag)
-        folder = self._own_folders[commit] = files.OwnFolder(self.spark, self._folder(commit))
-        written = write_counted(df, folder.path)
-        files.write_note(self.spark, f"{folder.path}.done")
-        if kind == "full":
-            self._release(before=max((old.number for old in earlier if old.kind == "full"), default=""))
-        return written
-
-    def _release(self, before: str) -> None:
-        """Keep a long-running stream from piling up versions. Only folders that this object made are removed."""
-        for commit in [commit for commit in self._own_folders if commit.number < before]:
-            self._own_folders.pop(commit).remove()
+        with self.journal.change() as marker:
+            old, new = self._folders(), self._write(df)
+            marker.folders[self.name] = combine(old, new)
+            marker.tags += [] if tag is None else [tag]
+            self.journal.afterwards(lambda: self.on_change(self))
+            self.journal.afterwards(lambda: self._release(spared=old))
+        return sum(new.values())
+
+    def _compacted(self, folders: dict[str, int]) -> dict[str, int]:
+        """Keep the folders few by merging the newest with those of like size, so that a row is rewritten seldom."""
+        if len(folders) <= PARTS_BEFORE_COMPACTION:
+            return folders
+        names, rows = list(folders), list(folders.values())
+        start = len(names) - 2
+        while start and rows[start - 1] <= 2 * sum(rows[start:]):
+            start -= 1
+        return dict(zip(names[:start], rows)) | self._write(self._scan(names[start:]))
+
+    def _release(self, spared: Collection[str] = ()) -> None:
+        """Keep a long run from piling up versions."""
+        own = _own_folders[self.path]
+        for name in own.keys() - self._folders().keys() - set(spared):
+            own.pop(name).remove()
+
+    def _drop_history(self) -> None:
+        self._release()
+        for name in sorted(set(files.list_names(self.spark, self._path())) - self._folders().keys()):
+            files.report_leftover(self.spark, self._path(name))
 
 
 class KeyedTable(Table):
@@ -183,18 +207,25 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The winning row of each key."""
-        base, parts = self._live_paths()
-        current = self._scan(base)
-        return upsert(current, self._scan(parts), self.key, self.version) if parts else current
+        folders = list(self._folders())
+        current = self._scan(folders[:1])
+        return upsert(current, self._scan(folders[1:]), self.key, self.version) if folders[1:] else current
 
     def merge(self, changes: DataFrame, tag: str | None = None, compact: bool = False) -> None:
         """Apply a batch of changes. With `compact`, the whole table is rewritten now."""
-        base, parts = self._live_paths()
+        folders = list(self._folders())
         changes = changes.selectExpr(*self.schema.names)
-        if compact or len(parts) >= self.parts_before_compaction:
-            self.publish(upsert(self._scan(base), self._scan(parts).union(changes), self.key, self.version), tag)
+        if compact or len(folders) > self.parts_before_compaction:
+            changes = self._scan(folders[1:]).union(changes)
+            self.publish(upsert(self._scan(folders[:1]), changes, self.key, self.version), tag)
         else:
-            self.append(latest_per_key(changes, self.key, self.version), tag or uuid.uuid4().hex)
+            self._commit(latest_per_key(changes, self.key, self.version), tag, lambda old, new: old | new)
+
+    def plain_folder(self) -> str:
+        """One folder in which any Parquet reader finds the current rows. Pending batches are resolved first."""
+        if len(self._folders()) > 1:
+            self.publish(self.read())
+        return super().plain_folder()
 
 
 class Store:
@@ -210,9 +241,9 @@ class Store:
             raise ValueError(f"Not the name of an entry below the root: {name!r}")
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
-        """The named table. Giving its schema spares Spark a look at the files."""
-        return Table(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: StructType | None = None, journal: Journal | None = None) -> Table:
+        """The named table. Without a schema it also reads a result that `save` wrote."""
+        return Table(self.spark, self.path(name), schema, journal)
 
     def keyed_table(
         self, name: str, schema: StructType, key: Sequence[str], version: Sequence[Column | str]
@@ -221,7 +252,6 @@ class Store:
         return KeyedTable(self.spark, self.path(name), schema, key, version)
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Overwrite the named table and return its rows as read back."""
-        table = self.table(name)
-        table.overwrite(df)
-        return table.read()
+        """Replace the named result, a plain Parquet folder, and return its rows as read back."""
+        write_counted(df, self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewloom import files
+from reviewloom.jobs.staging import kept_in
 from reviewloom.jobs.warehouse import Warehouse
+from reviewloom.operators.joins import lookup_join, measure
 from reviewloom.plans.cleaning import PROVENANCE, has_product_id, typed_reviews
-from reviewloom.plans.products import LEADERBOARD_SIZE, MIN_PRODUCT_REVIEWS, leaderboard
+from reviewloom.plans.products import LEADERBOARD_SIZE, MIN_PRODUCT_REVIEWS, PRODUCT, leaderboard
 from reviewloom.plans.segments import FEEDBACK_SUMS, MIN_SEGMENT_REVIEWS, SEGMENT, segment_figures, segment_sums
-from reviewloom.plans.staging import REVIEW_SHARDS, stage_reviews
-from reviewloom.plans.sums import OUTCOME_SUMS, add_sums, review_sums
+from reviewloom.plans.staging import Renames, stage_reviews
+from reviewloom.plans.sums import OUTCOME_SUMS, add_sums, review_sums, sums_by
 from reviewloom.schemas import DOUBLE, INT, LONG, REVIEW_DETAILS, TEXT, schema_of
+from reviewloom.sources.deliveries import REVIEW_SHARDS
 from reviewloom.sources.inputs import ANY_FILE_AGE
 from reviewloom.sources.lines import read_lines
-from reviewloom.sources.store import Store, Table
+from reviewloom.sources.store import KeyedTable, Store, Table
 from reviewloom.streaming.batches import start_stream, unseen_rows
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -40,14 +45,20 @@ def segment_profile(store: Store) -> Table:
     return store.table("live/segment_profile", schema)
 
 
+def product_sums(store: Store) -> KeyedTable:
+    """The sums that `keep_top_products` holds for every reviewed product. Those of more reviews are the newer."""
+    schema = schema_of(**dict.fromkeys(PRODUCT, TEXT), **dict.fromkeys(OUTCOME_SUMS, LONG))
+    return store.keyed_table("live/product_sums", schema, PRODUCT, ["review_count"])
+
+
 def top_products(store: Store) -> Table:
     """The leaderboard that `keep_top_products` maintains."""
-    product = dict.fromkeys(["product_id", "product_name", "brand_name", "secondary_category"], TEXT)
+    product = dict.fromkeys(PRODUCT, TEXT)
     return store.table("live/top_products", schema_of(rank=INT, **product, **_OUTCOMES, reliability_score=DOUBLE))
 
 
 def keep_staging(
-    folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 1000
+    folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 1000, renames: Renames = None
 ) -> StreamingQuery:
     """Watch a folder and add the records of each review shard to the staging table, once.
 
@@ -68,11 +79,23 @@ def keep_staging(
     def stage(batch: DataFrame, tag: str) -> None:
         paths = [row.path for row in batch.collect()]
         if paths:
-            warehouse.raw_reviews.append(stage_reviews(read_lines(spark, folder, paths=paths)), tag)
+            _stage_shards(read_lines(spark, folder, paths=paths), tag, warehouse, renames)
 
     return start_stream(arrivals.select("path"), warehouse, "staging", stage, every)
 
 
+def keep_staging_lines(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, renames: Renames = None
+) -> StreamingQuery:
+    """Like `keep_staging`, for shards that land as a line table. All lines of a shard must come in one batch."""
+    stage = partial(_stage_shards, warehouse=warehouse, renames=renames)
+    return start_stream(lines, warehouse, "staging_lines", stage, every)
+
+
+def _stage_shards(lines: DataFrame, tag: str, warehouse: Warehouse, renames: Renames) -> None:
+    warehouse.raw_reviews.append(stage_reviews(lines, renames, kept_in(warehouse.broken_review_files)), tag)
+
+
 def keep_cleaning(raw_reviews: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Clean a stream of staged reviews and store each source record once, however often and late it comes."""
     records, counts = cleaned_records(store), cleaning_counts(store)
@@ -113,11 +136,16 @@ def keep_top_products(
     min_reviews: int = MIN_PRODUCT_REVIEWS,
     k: int = LEADERBOARD_SIZE,
 ) -> StreamingQuery:
-    """Replace the stored leaderboard after each batch. The state is one row of sums per product, ranked or not."""
-    board = top_products(store)
+    """Replace the stored leaderboard after each batch, which writes sums only for the products that it reviews."""
+    sums, board = product_sums(store), top_products(store)
 
-    def publish(sums: DataFrame, tag: str) -> None:
-        board.publish(leaderboard(sums, products, min_reviews, k), tag)
-
-    sums = review_sums(typed_reviews(raw_reviews), "product_id")
-    return start_stream(sums, store, "top_products", publish, every, "complete")
+    def update(batch: DataFrame, tag: str) -> None:
+        arrived = measure(review_sums(batch, "product_id"))
+        listed, earlier = (
+            lookup_join(rows, arrived.select("product_id"), ["product_id"], "semi") for rows in (products, sums.read())
+        )
+        sums.merge(add_sums(sums_by(arrived.frame, listed, PRODUCT).unionByName(earlier), PRODUCT), tag)
+        board.publish(leaderboard(sums.read(), min_reviews, k), tag)
+
+    reviews = typed_reviews(raw_reviews).select("product_id", "rating", "is_recommended")
+    return start_stream(reviews, store, "top_products", update, every)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reviewloom import files
 from reviewloom.schemas import FEEDBACK_COUNTERS, LINES
 from reviewloom.session import literal_table
 from reviewloom.sources.inputs import INPUT_SCHEMAS, table_path
@@ -100,3 +103,29 @@ def assert_matches_sql(df, database, statement):
     kinds = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert df.dtypes == list(zip(expected.columns, kinds))
     assert_rows(df, expected.fetchall())
+
+
+def stops(monkeypatch):
+    """One context after another that stops its block before, then after, each rename in turn, until a block finishes.
+
+    Every marker appears by a rename, so this stops a job on both sides of each of its commit points.
+    """
+    move, finished = files.move, []
+
+    @contextmanager
+    def stopping(point):
+        points = itertools.count()
+
+        def interrupted(*arguments):
+            if next(points) == point:
+                raise InterruptedError
+            move(*arguments)
+            if next(points) == point:
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(files, "move", interrupted)
+            yield
+            finished.append(point)
+
+    return map(stopping, itertools.takewhile(lambda _: not finished, itertools.count()))

@@ -33,12 +33,13 @@ def test_a_missing_folder_gives_a_message_and_a_failing_status(spark, tmp_path,
 def test_step_by_step_from_files_to_a_search(spark, warehouse, tmp_path, capsys):
     delivery = tmp_path / "delivery"
     delivery.mkdir()
-    (delivery / "reviews_1_masked.csv").write_text("product_id,rating,review_text\nP1,2,It stings\nP1,5,Lovely\n")
-    (delivery / "product_info.csv").write_text("product_id,product_name\nP1,Night Cream\n")
+    (delivery / "reviews_1_masked.csv").write_text("product_id,stars,review_text\nP1,2,It stings\nP1,5,Lovely\n")
+    (delivery / "product_info.csv").write_text("product_id,title\nP1,Night Cream\n")
     for command in (
-        ["append", str(delivery)],
+        ["append", "--review-header", "stars=rating", str(delivery)],
         ["clean"],
-        ["catalogue", str(delivery)],
+        ["catalogue", "--product-header", "title=product_name", str(delivery)],
+        ["drift", str(delivery)],
         ["export"],
         ["bulk", warehouse.export_files],
         ["load", "--strict", warehouse.bulk_files],
@@ -65,3 +66,10 @@ def test_saved_searches_see_an_update(spark, warehouse, tmp_path, capsys):
     for command in (["index"], ["update", changes], ["--save", answers, "answer", requests]):
         assert main([*command, warehouse.root]) == 0
     assert_rows(spark.read.parquet(answers).drop("score"), [(7, 2, 1)])
+
+    warehouse.collection.merge(table(spark, DOCUMENT_UPDATES, [document(3, update_seq=3, review_text="oil")]))
+    assert main(["answer", requests, warehouse.root]) == 1
+    assert "changed since it was indexed" in capsys.readouterr().err
+    for command in (["update", changes], ["--save", f"{answers}-again", "answer", requests]):
+        assert main([*command, warehouse.root]) == 0
+    assert_rows(spark.read.parquet(f"{answers}-again").drop("score"), [(7, 2, 1), (7, 3, 2)])

@@ -9,15 +9,16 @@ from datetime import date
 import pytest
 
 from reviewloom.jobs import export, load, reports, staging, updates
-from reviewloom.jobs.checks import LoadError
+from reviewloom.jobs.checks import FAULTY_CHUNKS, LoadError
+from reviewloom.jobs.deliveries import apply_delivery
 from reviewloom.jobs.indexing import StoredIndex
 from reviewloom.jobs.refresh import full_refresh
-from reviewloom.jobs.warehouse import rebuild_tables
+from reviewloom.jobs.warehouse import Warehouse, rebuild_tables
 from reviewloom.plans.text_index import index_documents
 from reviewloom.schemas import DOCUMENT_UPDATES, DOCUMENTS, PRODUCTS, RAW_PRODUCTS, RAW_REVIEWS, REVIEWS
 from reviewloom.sources.delimited import write_delimited
-from reviewloom.sources.lines import read_lines
-from tests.helpers import assert_rows, document, line_table, rows, table, written_files, written_lines
+from reviewloom.sources.lines import read_all_lines, read_lines
+from tests.helpers import assert_rows, document, line_table, rows, stops, table, written_files, written_lines
 
 SHARD = "product_id,rating,submission_time\nP1,5,2020-01-01\nP1,1,2020-02-30\n ,3,\nP2,4,\nP9,2,\n"
 CATALOGUE = 'product_id,primary_category,ingredients\nP1,Skincare,"Water, Oil"\nP2,Hair,Water\nP2,Hair,Water\n'
@@ -39,19 +40,79 @@ def test_a_delivery_is_appended_once_whatever_its_name(spark, warehouse):
         assert_rows(staging.append_staged_reviews(warehouse), [(name, *expected, 2)])
 
 
-def test_a_stopped_or_grown_delivery_adds_only_what_is_missing(spark, warehouse, monkeypatch):
-    def deliver(*numbers):
+def test_a_stopped_and_then_grown_delivery_adds_only_what_is_missing(spark, warehouse, monkeypatch):
+    def stage(*numbers):
         shards = [{"source_file": f"reviews_{number}_masked.csv", "source_row_number": "1"} for number in numbers]
         write_delimited(table(spark, RAW_REVIEWS, shards), warehouse.review_staging_files)
-        return [(row[2], row[3]) for row in rows(staging.append_staged_reviews(warehouse))]
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse.appended_shards, "append", stop)
-        deliver(1)
-    assert deliver(1) == [(0, 1)]
-    assert deliver(1, 2) == [(0, 1), (1, 1)]
-    warehouse.raw_reviews.overwrite(table(spark, RAW_REVIEWS, []))
-    assert deliver(2) == [(1, 1)]
+    for stopping in stops(monkeypatch):
+        rebuild_tables(table(spark, RAW_REVIEWS, []), table(spark, RAW_PRODUCTS, []), warehouse)
+        stage(1)
+        with stopping:
+            staging.append_staged_reviews(warehouse)
+        stage(1, 2)
+        assert [row.rows_after for row in staging.append_staged_reviews(warehouse).collect()] == [1, 1]
+
+
+def test_shards_with_an_unclosed_quote_are_quarantined_and_the_others_staged(spark, warehouse):
+    shards = {
+        "reviews_small_masked.csv": ["product_id", '"P1', "", "P2"],
+        "reviews_large_masked.csv": ["product_id,rating", '"P1,5', *["P2,4"] * 20_000, '"P3",1'],
+    }
+    lines = line_table(spark, shards | {"reviews_sound_masked.csv": ["item", '"P', '4"']})
+    for _ in range(2):
+        assert staging.stage_review_files(lines, warehouse, {"item": "product_id"}) == 1
+    assert rows(staging.staged_reviews(warehouse).select("product_id_raw")) == [("P 4",)]
+    assert rows(warehouse.broken_review_files.read()) == rows(line_table(spark, shards))
+
+
+def test_a_delivery_is_folded_in_once_wherever_it_stops(spark, warehouse, tmp_path, monkeypatch):
+    stored = [{"source_file": "z", "source_row_number": str(n), "product_id_raw": f"P{n}"} for n in (1, 2, 3, 4)]
+    listed = [{"product_id_raw": name, "brand_name_raw": "Old"} for name in ("P1", "P2", "P2", "P4", "P4")]
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "reviews_1_masked.csv").write_text("item\nP4\nP9\n")
+    (folder / "product_info.csv").write_text("product_id,maker\nP1,Old\nP2,Old\nP3,New\n")
+
+    def deliver():
+        changed = apply_delivery(str(folder), warehouse, {"item": "product_id"}, {"maker": "brand_name"})
+        return rows(changed.select("review_id", "brand_name", "outcome"))
+
+    rebuild_tables(table(spark, RAW_REVIEWS, stored), table(spark, RAW_PRODUCTS, listed), warehouse)
+    for stopping in stops(monkeypatch):
+        with stopping:
+            deliver()
+        assert (warehouse.reviews.read().count(), warehouse.products.read().distinct().count()) in [(4, 3), (6, 4)]
+    # P1 is delivered unchanged, P2 loses its repeat, P3 arrives for a stored review, and P4 stays listed twice.
+    assert deliver() == [(2, "Old", "replaced"), (3, "New", "inserted"), *[(5, "Old", "inserted")] * 2]
+
+    (folder / "reviews_0_masked.csv").write_text("product_id\nP1\n")
+    assert deliver() == [(7, "Old", "inserted")]
+    assert sorted(line[0] for line in written_lines(warehouse.delivery_exports)) == list("23557")
+
+
+def test_a_published_database_stays_current_for_any_reader(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/shop'")
+    for name in ("other", "product_info"):
+        spark.range(3).write.saveAsTable(f"shop.{name}")
+    warehouse.collection.overwrite(table(spark, DOCUMENTS, [document(1, rating=1), document(2, rating=2)]))
+    warehouse.publish_as("shop")
+
+    later = Warehouse(spark, warehouse.root)
+    later.collection.merge(table(spark, DOCUMENT_UPDATES, [document(1, rating=5, update_seq=1)]))
+    for name in "ab":
+        later.raw_reviews.append(table(spark, RAW_REVIEWS, [{"source_file": name}]))
+    for name, column, values in [("skincare_reviews", "rating", [2, 5]), ("raw_reviews_staging", "source_file", "ab")]:
+        location = spark.sql(f"DESCRIBE EXTENDED shop.{name}").where("col_name = 'Location'").first()[1]
+        for reader in (spark.table(f"shop.{name}"), spark.read.parquet(location)):
+            assert rows(reader.select(column)) == [(value,) for value in values]
+
+    spark.sql("DROP TABLE shop.skincare_reviews")
+    stamp = later.collection.stamp()
+    Warehouse(spark, warehouse.root).publish_as("shop")
+    assert spark.table("shop.skincare_reviews").columns == DOCUMENTS.names and later.collection.stamp() == stamp
+    foreign = [entry.name for entry in spark.catalog.listTables("shop") if entry.tableType == "MANAGED"]
+    assert [spark.table(f"shop.{name}").count() for name in foreign] == [3, 3]
 
 
 def test_rebuilding_twice_doubles_nothing(spark, warehouse):
@@ -78,6 +139,15 @@ def test_export_to_bulk_counts_documents_and_keeps_rejects(spark, warehouse):
     assert_rows(warehouse.table("quarantine/export_lines").read(), [("part", 2, 1, "field_count", "cut off")])
 
 
+def test_hidden_export_files_are_loaded_or_rejected(spark, warehouse, tmp_path):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    for name, line in {"part": "1" + "\t" * 20, ".part": "2" + "\t" * 20, ".junk": "?", "_tmp": "?"}.items():
+        (folder / name).write_text(f"{line}\n")
+    assert export.export_to_bulk(read_all_lines(spark, str(folder)), warehouse) == 2
+    assert_rows(warehouse.table("quarantine/export_lines").read(), [(".junk", 1, 1, "field_count", "?")])
+
+
 def test_chunks_are_full_ordered_and_load_back_exactly(spark, warehouse, as_if_large):
     ids = [(-1) ** i * i**5 for i in range(47)]
     details = {"review_text": 'a\n"b"\t😀', "price_usd": 1 / 3, "submission_time": date(2020, 2, 29)}
@@ -106,12 +176,19 @@ def test_a_strict_load_names_faulty_chunks_and_spares_the_collection(spark, ware
     lines = line_table(spark, {"sound": pair(1), "mistyped": pair(2, rating="x"), "cut": pair(3)[:1]})
     warehouse.collection.overwrite(table(spark, DOCUMENTS, [document(99)]))
     with pytest.raises(LoadError, match="2 chunk.*: cut, mistyped$"):
-        load.check_chunks(lines, strict=True)
+        load.check_chunks(lines, warehouse, strict=True)
     with pytest.raises(LoadError, match="cut, mistyped"):
         load.load_collection(lines, warehouse, strict=True)
     assert rows(warehouse.collection.read().select("review_id")) == [(99,)]
 
 
+def test_a_strict_audit_names_and_stores_every_faulty_chunk(spark, warehouse):
+    names = [f"chunk_{number:03d}" for number in range(130)]
+    with pytest.raises(LoadError, match=f"130 chunk.*{FAULTY_CHUNKS}: {', '.join(names)}$"):
+        load.check_chunks(line_table(spark, dict.fromkeys(names, ["{}"]) | {"sound": pair(1)}), warehouse, strict=True)
+    assert [row[0] for row in rows(warehouse.table(FAULTY_CHUNKS).read())] == names
+
+
 def test_a_strict_load_states_both_counts(spark, warehouse):
     with pytest.raises(LoadError, match="holds 1 documents, not 5"):
         load.load_collection(line_table(spark, {"a": pair(1)}), warehouse, expected_count=5, strict=True)
@@ -144,27 +221,23 @@ def test_a_new_catalogue_can_be_applied_twice(spark, warehouse):
         assert_rows(warehouse.collection.read().select(*details), [*merged, (None, None, None)])
 
 
-@pytest.mark.parametrize("stopped_at", ["postings", "retired"])
-def test_a_refreshed_index_equals_a_fresh_one_even_after_a_stop(spark, warehouse, monkeypatch, stopped_at):
+def test_a_refreshed_index_equals_a_fresh_one_even_after_a_stop(spark, warehouse, monkeypatch):
     def documents(*versions):
         records = [document(review_id, update_seq=seq, review_text=text) for review_id, seq, text in versions]
         return table(spark, DOCUMENT_UPDATES, records)
 
     fields = ["review_text"]
-    index = StoredIndex(warehouse)
-    index.build(documents((1, None, "oil oil gel"), (2, None, "gel mask"), (3, None, "mask")), fields)
-    first = documents((1, 5, "superseded"), (1, 6, "gel clay"), (2, 7, None), (4, 8, "clay clay"))
-    monkeypatch.setattr(getattr(index, stopped_at), "append", stop)
-    with pytest.raises(InterruptedError):
-        index.refresh(first)
-
-    index = StoredIndex(warehouse)
-    index.refresh(first)
-    index.refresh(documents((1, 2, "too late"), (2, 7, None), (4, 9, "mask")))
+    first = [(1, 5, "superseded"), (1, 6, "gel clay"), (2, 7, None), (4, 8, "clay clay")]
     fresh = index_documents(documents((1, 6, "gel clay"), (2, 7, None), (3, None, "mask"), (4, 9, "mask")), fields)
-    stored = index.read()
-    for part in ("postings", "lengths", "frequencies"):
-        assert_rows(getattr(stored, part), rows(getattr(fresh, part)))
+    for stopping in stops(monkeypatch):
+        index = StoredIndex(warehouse)
+        index.build(documents((1, None, "oil oil gel"), (2, None, "gel mask"), (3, None, "mask")), fields)
+        with stopping:
+            index.refresh(documents(*first))
+        StoredIndex(warehouse).refresh(documents(*first, (1, 2, "too late"), (4, 9, "mask")))
+        stored = index.read()
+        for part in ("postings", "lengths", "frequencies"):
+            assert_rows(getattr(stored, part), rows(getattr(fresh, part)))
 
 
 def test_full_refresh_needs_its_input_folder(spark, tmp_path):

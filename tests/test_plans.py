@@ -7,12 +7,15 @@ import re
 import pytest
 
 from reviewloom.jobs.indexing import StoredIndex
-from reviewloom.operators.upsert import upsert
+from reviewloom.operators.numbering import number_batches
+from reviewloom.operators.passages import mask_repeats
+from reviewloom.operators.upsert import drop_superseded, upsert
 from reviewloom.plans import analysis, cleaning, cohorts, documents, facets, quality
 from reviewloom.plans.text_index import index_documents
 from reviewloom.queries import statistics
-from reviewloom.queries.common import read_documents, read_reviews
+from reviewloom.queries.common import read_documents, read_products, read_reviews
 from reviewloom.sources.inputs import read_table
+from tests.helpers import rows
 
 
 def plan(df):
@@ -87,6 +90,33 @@ def test_untouched_documents_pass_an_upsert_unshuffled(docs):
     assert "Exchange" not in text[: text.index("FileScan")]
 
 
+def test_runs_are_hash_aggregated_on_a_fixed_width_key(docs):
+    text = plan(mask_repeats(docs.selectExpr("review_id", "split(review_text, ' ') AS terms"), "review_id"))
+    assert re.search(r"Exchange hashpartitioning\(run_high#\d+L, run_low#\d+L, \d+\)", text)
+    assert "SortAggregate" not in text
+
+
+def test_only_the_reviews_of_unpopular_products_are_shuffled_for_the_export(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    reviews, products = read_reviews(spark, data_dir).selectExpr("*", "0L AS review_id"), read_products(spark, data_dir)
+    joined = documents.review_documents(reviews, products)
+    text = plan(joined)
+    assert "Exchange hash" not in text[: text.index("FileScan")]
+    assert re.search(r"Exchange hashpartitioning\(product_id[^\n]*\n[^\n]*\n?[^\n]*BroadcastHashJoin.*LeftAnti", text)
+    assert rows(joined) == rows(reviews.join(products, "product_id").select(joined.columns))
+
+
+def test_chunks_are_numbered_without_moving_the_documents(docs):
+    numbered = number_batches(docs, "review_id", 100, "chunk")
+    assert "Exchange" not in plan(numbered)
+    assert rows(numbered) == rows(number_batches(docs, "review_id", 100, "chunk", max_bounds=0))
+
+
+def test_documents_with_a_unique_id_pass_a_load_unshuffled(docs):
+    text = plan(drop_superseded(docs, ["review_id"], ["rating"]))
+    assert "Exchange" not in text[: text.index("FileScan")]
+
+
 def test_search_terms_reach_the_scan_of_a_stored_index(docs, warehouse):
     index = StoredIndex(warehouse)
     index.build(docs, ["review_title"])

@@ -13,10 +13,10 @@ from datetime import date
 import pytest
 
 from reviewloom.plans.documents import check_bulk_lines, decode_export_lines
-from reviewloom.plans.staging import stage_reviews
+from reviewloom.plans.staging import audit_csv_files, stage_reviews
 from reviewloom.schemas import DOCUMENTS, LINES
 from reviewloom.sources import bulk
-from reviewloom.sources.csv_records import BYTE_ORDER_MARK, MAX_RECORD_BLOCKS, read_records, split_records
+from reviewloom.sources.csv_records import BYTE_ORDER_MARK, read_records, split_records
 from reviewloom.sources.delimited import NULL_MARKER, read_delimited, write_delimited
 from reviewloom.sources.lines import read_lines
 from tests.helpers import assert_rows, document, line_table, rows, table, written_files, written_lines
@@ -54,7 +54,7 @@ def test_csv_records_equal_those_of_pythons_parser(spark, as_if_large, block_lin
         files[f"f{number}"] = (chance.choice(["", BYTE_ORDER_MARK]) + content).split("\n")[:-1]
         parsed = filter(None, csv.reader(io.StringIO(content, newline="")))
         expected += [(f"f{number}", place, record) for place, record in enumerate(parsed)]
-    assert_rows(split_records(line_table(spark, files), block_lines), expected)
+    assert_rows(split_records(line_table(spark, files), block_lines).records, expected)
 
 
 def test_each_file_is_bound_by_its_own_header(spark):
@@ -69,10 +69,22 @@ def test_a_huge_field_is_read_whole(spark):
     assert rows(records) == [("a", 1, f"{text}\n{text}".replace('""', '"'), "end")]
 
 
-def test_a_quote_that_never_closes_stops_the_job(spark):
-    lines = line_table(spark, {"runaway.csv": ["x", '"open', *["more"] * (2 * MAX_RECORD_BLOCKS)]})
-    with pytest.raises(Exception, match="never closes in runaway.csv"):
-        split_records(lines, block_lines=1)
+@pytest.mark.parametrize("block_lines", [1, 4096])
+def test_a_quote_that_never_closes_sets_only_its_file_aside(spark, block_lines):
+    broken = {"runaway": ["x", '"open', "", *["more"] * 600], "closed by another": ["x", '"open', "more", '"next"']}
+    parsed = split_records(line_table(spark, broken | {"sound": ['"x', '",y\r', '"a', 'b"\r']}), block_lines)
+    assert_rows(parsed.records, [("sound", 0, ["x\n", "y"]), ("sound", 1, ["a\nb"])])
+    assert_rows(parsed.broken_lines, rows(line_table(spark, broken)))
+
+
+def test_the_audit_has_a_row_for_blank_and_unreadable_files(spark):
+    lines = line_table(spark, {"blank": ["", "\r"], "open": ["x", '"1'], "ragged": ["x,z", "1", "1,2,3"]})
+    expected = [
+        ("blank", True, 0, 0, 0, '["x"]', "[]", False),
+        ("open", False, 0, 0, 0, '["x"]', "[]", True),
+        ("ragged", True, 2, 1, 1, "[]", '["z"]', False),
+    ]
+    assert_rows(audit_csv_files(lines, {"x": "x"}), expected)
 
 
 def test_staging_sanitises_values_and_skips_other_files(spark):
@@ -141,11 +153,47 @@ def test_pairs_are_checked_against_the_schema(spark):
         '{"price_usd": "NaN"}': "bad_field: price_usd",
         '{"brand_name": 5, "skin_type": ["dry"]}': "bad_field: brand_name, skin_type",
         '{"submission_time": "2023-2-3"}': "bad_field: submission_time",
+        r'{"review\u005ftext":5}': "bad_field: review_text",
+        '{"review_text":5,"x":1,"x":2}': "bad_field: review_text",
     }
     unreadable = ['{"rating": 4', '{"price_usd": NaN}', "{'rating': 4}", "{}{}", "{}}", "[{}]", "null", ""]
+    unreadable += ['{"rating":4},"review_text":"lost"', '{"rating":1},"value":{"rating":5}', '{},{"_end":1}]}', "{},{}"]
+    actions = ['{"index": {"_id": "7"}}', '{"index": {}}', action[:-1], "7", '{"index":{"_id":1}},"x":2']
     cases = [(action, body, reason) for body, reason in bodies.items()]
     cases += [(action, body, "bad_body") for body in unreadable]
-    cases += [(broken, "{}", "bad_action") for broken in ['{"index": {"_id": "7"}}', '{"index": {}}', action[:-1], "7"]]
+    cases += [(broken, "{}", "bad_action") for broken in actions]
     checked = check_bulk_lines(line_table(spark, {"chunk": [line for case in cases for line in case[:2]]}))
     assert_rows(checked.select("action", "body", "reason"), cases)
     assert {row.review_id for row in checked.collect() if row.reason is None} == {7}
+
+
+def plainly_parsed(body):
+    """The three fields of a body by Python's parser and the rules for their types, or None if it is to be rejected."""
+    try:
+        fields = json.loads(body, parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(fields, dict):
+        return None
+    text, rating, price = map(fields.get, ("review_text", "rating", "price_usd"))
+    fits = (type(text) is str, type(rating) is int and -(2**31) <= rating < 2**31, type(price) in (int, float))
+    if all(fit or value is None for fit, value in zip(fits, (text, rating, price))):
+        return text, rating, price if price is None else float(price)
+
+
+def test_mutated_bodies_are_judged_as_by_pythons_parser(spark):
+    chance = random.Random(6)
+    sound = '{ "review_text" : "a b" , "rating" : 4 , "x" : { "y" : [ 1 , null ] } , "price_usd" : 2.5 }'.split(" ")
+    tokens = [*sound, "true", "-", "0", "1e3", ".", "99999999999999999999", "NaN", '"', "'", "\\", "\t", "/**/", "é"]
+    tokens += [',"rating":"5"', ',"rating":3', r',"review\u005ftext":7', r"\u00e9", r"\x", '""', "{}", "]}"]
+    bodies = []
+    for _ in range(6000):
+        body = list(sound)
+        for _ in range(chance.choice([1, 1, 2, 3])):
+            at = chance.randrange(len(body) + 1)
+            body[at : at + chance.randrange(2)] = chance.choices(tokens, k=chance.choice([0, 1, 1, 1]))
+        bodies.append("".join(body))
+    lines = line_table(spark, {"chunk": [line for body in bodies for line in ('{"index":{"_id":1}}', body)]})
+    checked = check_bulk_lines(lines).select("body", "reason", "review_text", "rating", "price_usd").collect()
+    assert [row for row in checked if (None if row.reason else row[2:]) != plainly_parsed(row.body)][:3] == []
+    assert len(checked) == 6000 and 300 < sum(row.reason is None for row in checked) < 3000

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reviewloom import files, scratch
 from reviewloom.schemas import LONG, schema_of
+from reviewloom.sources import store
 from reviewloom.sources.store import KeyedTable
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, stops, table
 
 
 def ids(df):
@@ -28,7 +29,7 @@ def test_overwrite_takes_the_place_of_files_and_commits(spark, warehouse):
     numbers.overwrite(spark.range(3))
     numbers.append(spark.range(3, 5), "delivery")
     assert numbers.overwrite(spark.range(10, 12)) == 2
-    assert ids(numbers.read()) == ids(spark.read.parquet(numbers.path)) == [10, 11]
+    assert ids(numbers.read()) == ids(spark.read.parquet(numbers.plain_folder())) == [10, 11]
     assert not numbers.has("delivery")
 
 
@@ -60,15 +61,50 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, change):
     assert ids(numbers.read())[-3:] == [10, 11, 12]
 
 
-def test_only_superseded_versions_of_the_same_run_are_removed(spark, warehouse):
-    warehouse.table("numbers").publish(spark.range(1), "earlier_run")
+@pytest.mark.parametrize("kind", ["table", "result"])
+def test_a_stop_at_any_point_of_a_rebuild_leaves_the_old_rows_or_the_new(spark, warehouse, monkeypatch, kind):
+    def rebuild(size):
+        rows = spark.range(size)
+        warehouse.table("numbers").overwrite(rows) if kind == "table" else warehouse.save("numbers", rows)
+
+    seen = []
+    for stop in stops(monkeypatch):
+        rebuild(2)
+        with stop:
+            rebuild(3)
+        seen.append(warehouse.table("numbers").read().count())
+    assert seen[0] == 2 and set(seen[1:]) == {3}
+
+
+def test_only_superseded_versions_of_the_same_run_are_removed(spark, warehouse, caplog):
+    def kept_sizes():
+        return sorted(spark.read.parquet(str(path)).count() for path in Path(numbers.path, "_versions").iterdir())
+
     numbers = warehouse.table("numbers")
+    numbers.publish(spark.range(1))
+    earlier_run = numbers.plain_folder()
+    store._own_folders.pop(numbers.path)
     for size in range(2, 6):
         numbers.publish(spark.range(size), f"size{size}")
-    kept = sorted(path.name.split("-")[-1] for path in Path(numbers.path, "_commits").iterdir() if path.is_dir())
-    assert kept == ["earlier_run", "size4", "size5"]
+    assert kept_sizes() == [1, 4, 5]
     assert numbers.has("size2")
 
+    warehouse.table("numbers").overwrite(spark.range(6))
+    assert kept_sizes() == [1, 6]
+    assert [message for message in caplog.messages if earlier_run in message and message.endswith("bytes)")]
+
+
+def test_two_hundred_batches_leave_few_folders_and_list_no_markers(spark, warehouse, monkeypatch):
+    numbers, written = warehouse.table("numbers", schema_of(id=LONG)), []
+    write = store.write_counted
+    monkeypatch.setattr(store, "write_counted", lambda *given: written.append(write(*given)) or written[-1])
+    monkeypatch.setattr(files, "list_names", None)
+    for batch in range(200):
+        numbers.append(spark.range(batch, batch + 1, numPartitions=1), str(batch))
+    assert ids(numbers.read()) == list(range(200))
+    assert len({Path(name).parent for name in numbers.read().inputFiles()}) <= store.PARTS_BEFORE_COMPACTION
+    assert sum(written) <= 4 * 200
+
 
 def test_keyed_table_resolves_versions_before_and_after_compaction(spark, warehouse):
     schema = schema_of(id=LONG, version=LONG)

@@ -20,7 +20,7 @@ from tests.test_queries import STATEMENTS
 STOPS = [
     (streams.stream_clean_reviews, "raw_reviews", "cleaned_records"),
     (streams.stream_segment_profile, "raw_reviews", "segment_sums"),
-    (streams.stream_top_products, "raw_reviews", "top_products"),
+    (streams.stream_top_products, "raw_reviews", "product_sums"),
     (streams.stream_export_load, "export_lines", "streamed_export_lines"),
     (streams.stream_document_upsert, "doc_updates", "review_docs"),
     (streams.stream_brand_facet, "doc_updates", "brand_totals"),
@@ -90,3 +90,14 @@ def test_shards_are_staged_once_as_they_land(spark, warehouse, tmp_path, monkeyp
     os.utime(late, (86_400, 86_400))
     first = [("reviews_1_masked.csv", "1", "P 1", "5"), ("reviews_1_masked.csv", "2", "P2", "4")]
     assert_rows(catch_up(), [*first, (late.name, "1", "P3", None)])
+
+
+def test_the_leaderboard_writes_sums_only_for_the_products_of_a_batch(spark, warehouse, tmp_path):
+    folder = str(tmp_path / "data")
+    listed = [{"product_id_raw": f"P{number}", "rating_raw": "4"} for number in range(9)]
+    write_parquet(table_path(folder, "raw_products"), INPUT_SCHEMAS["raw_products"], listed)
+    for number, batch in enumerate([listed * 49, listed[:1]]):
+        write_parquet(f"{table_path(folder, 'raw_reviews')}/{number}.parquet", INPUT_SCHEMAS["raw_reviews"], batch)
+        board = streams.stream_top_products(spark, folder, warehouse.root)
+    assert rows(board.select("product_id", "review_count")) == [("P0", 50)]
+    assert list(reviews.product_sums(warehouse).journal.current().folders["product_sums"].values()) == [9, 1]

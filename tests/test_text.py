@@ -86,11 +86,15 @@ def test_match_filter(spark, query, matched):
     assert [row[0] for row in rows(cohorts.match_filter(docs, query))] == matched
 
 
-def test_a_negation_reaches_to_the_end_of_its_clause(spark):
-    denied = ["No stinging or redness.", "Didn’t irritate", "Lovely (zero irritation)"]
+def test_a_negation_reaches_a_few_words_within_its_clause(spark):
+    denied = ["No stinging or redness.", "Didn’t irritate", "Lovely (zero irritation)", "Non-irritating"]
+    denied += ["Irritation-free formula", "It did not cause any stinging or redness", "Cheap but no redness"]
     reported = ["Not gentle, irritating", "No redness at first. Then redness!", "Casino redness", "Nothing but redness"]
-    split = cohorts.cohort_negations(documents(spark, *denied, *reported, "No scent", None))
-    assert [row[:3] for row in rows(split)] == [("sensitive_reviews", False, 4), ("sensitive_reviews", True, 3)]
+    reported += ["No scent but it gave me terrible redness", "I can't use it because it caused irritation"]
+    reported += ["I have never had such bad irritation", "Not only redness", "No idea why my face got this redness"]
+    for texts, is_denied in ((denied, True), (reported, False)):
+        split = cohorts.cohort_negations(documents(spark, *texts, "No scent", None))
+        assert [row[:3] for row in rows(split)] == [("sensitive_reviews", is_denied, len(texts))]
 
 
 @pytest.mark.parametrize("common_terms", [1, 100])
@@ -144,3 +148,20 @@ def test_masking_of_repeated_runs(spark):
     records = [(place, bucket, list(terms)) for place, (bucket, terms, _) in enumerate(cases)]
     masked = mask_repeats(table(spark, "id long, bucket string, terms array<string>", records), "id", ["bucket"])
     assert ["".join(row.kept) for row in masked.orderBy("id").collect()] == [kept for _, _, kept in cases]
+
+
+def test_one_huge_request_leaves_the_others_pruned(spark, as_if_large):
+    docs = documents(spark, *(f"oil {'gel ' * count}" for count in range(30)))
+    asked = {"search_field": "review_text", "query_text": "oil"}
+    requests = [{"request_id": size, "result_size": size, **asked} for size in (2, 10**9, 10**9 + 1)]
+    hits = search.SavedSearches(table(spark, SEARCH_REQUESTS, requests)).search(docs)
+    assert "row_number(), 2, Partial" in hits._jdf.queryExecution().executedPlan().toString()
+    expected = [(size, rank, rank) for size in (2, 10**9, 10**9 + 1) for rank in range(1, min(size, 30) + 1)]
+    assert_rows(hits.drop("score"), expected)
+
+
+def test_the_first_of_a_passage_is_found_among_all_64_bit_ids(spark):
+    ids = [2**63 - 1, 0, -1, -(2**63) + 1, -(2**63)]
+    docs = table(spark, "id long, terms array<string>", [(number, [str(number), *"abab"]) for number in ids])
+    expected = [(number, [str(number)]) for number in ids[:-1]] + [(ids[-1], [str(ids[-1]), "a", "b"])]
+    assert_rows(mask_repeats(docs, "id", run_length=2).drop("terms"), expected)
