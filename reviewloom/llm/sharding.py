@@ -14,11 +14,12 @@ from itertools import accumulate
 from os.path import commonprefix
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.llm.tables import free_name, stored
 from reviewloom.operators.layout import shuffle_partitions
+from reviewloom.operators.numbering import last_not_above
 from reviewloom.session import literal_array
 
 ROW_OVERHEAD = 16
@@ -73,13 +74,6 @@ def _splitters(keys: DataFrame, shards: int, pieces: int, tolerance: float) -> t
         ranges = sorted([*set(ranges) - coarse, *finer])
 
 
-def _last_not_above(key: Column, splitters: list[str]) -> Column:
-    """The position of the last splitter that is not above the key, by binary search."""
-    listed = literal_array(splitters, "string")
-    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(listed, at + by) <= key, at + by).otherwise(at))
-
-
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, seed: int = 0) -> DataFrame:
     """Add `size` (the text's bytes in UTF-8 plus 16), `shard` (from 0) and `slot` (from 0 in each shard, no gaps).
 
@@ -100,7 +94,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, se
     first_slots = [before - rows_before[at - at % pieces] for at, before in enumerate(rows_before)]
 
     key, piece = free_name(docs, "key"), free_name(docs, "piece")
-    placed = docs.withColumns({"size": size, key: order}).withColumn(piece, _last_not_above(F.col(key), splitters))
+    placed = docs.withColumns({"size": size, key: order})
+    placed = placed.withColumn(piece, last_not_above(literal_array(splitters, "string"), F.col(key), len(splitters)))
     within_piece = F.row_number().over(Window.partitionBy(piece).orderBy(key)) - 1
     slot = F.get(literal_array(first_slots, "long"), piece) + within_piece
     exchanged = placed.repartitionById(shards * pieces, piece)
