@@ -148,10 +148,10 @@ def _arcs() -> list[list[tuple[int, int | None]]]:
     return arcs
 
 
-def match_clause(words: Iterable[int]) -> Iterator[int]:
-    """The positions in `PATTERNS` of what the grammar puts out for a clause."""
+def match_clause(words: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """What the grammar puts out for a clause: the place of each word that completes one of `PATTERNS`, and which."""
     arcs, state = _arcs(), 0
-    for word in words:
+    for place, word in enumerate(words):
         state, pattern = arcs[state][word]
         if pattern is not None:
-            yield pattern
+            yield place, pattern

@@ -7,6 +7,7 @@ insulting words and stems, in any language, and the weights.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from reviewloom.llm.arrays import SortedKeys
 from reviewloom.llm.clause_grammar import ENGLISH, PATTERNS, Mark, Word, match_clause
 from reviewloom.llm.samples import balanced_texts, labelled_documents
+from reviewloom.llm.tables import stored, words
 from reviewloom.llm.texts import SpeltWords, as_strings, code_points, hash_strings, map_chunks
 from reviewloom.operators.layout import fan_out
 
@@ -33,60 +35,75 @@ _QUOTES = code_points('"“”„«»')
 _STEM = "*"
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 
-# An insult is this much likelier in toxic than in clean texts, and accounts for a number of otherwise unexplained hits.
-_MIN_LIFT = 10
-_MIN_GAIN = 5
-_HITS_TO_EXPLAIN = 3
+# An insult is this much more frequent in toxic than in clean texts, and its hits carry this many nats of evidence.
+_MIN_LIFT = 6
+_MIN_EVIDENCE = 9
+
+# One text gives an entry at most this many hits. Once a text has the second number, further ones count for ever less.
+_HITS_PER_TEXT = 3
+_HITS_TO_EXPLAIN = 4
+
+# Innocent uses gather in one language or topic, so a text is allowed this many times their overall rate.
+_DOUBT = 20
 
 _PRIOR_STRENGTH = 0.3
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The class of lower-case words. An entry that ends in `*` is a stem, and matches every word it begins."""
+    """The class of lower-case words. An entry that ends in `*` is a stem, and matches every word it begins.
+
+    `innocent` says for some entries how often per character clean texts use them. A match on such an entry weighs
+    less, the likelier it is that a text of that length has one by chance.
+    """
 
     entries: Mapping[str, Word] = field(
         default_factory=lambda: {word: kind for kind, listed in ENGLISH.items() for word in listed.split()}
     )
+    innocent: Mapping[str, float] = field(default_factory=dict)
 
     @cached_property
     def _tables(self) -> list[tuple[int, SortedKeys, np.ndarray]]:
-        """The stems of each length, then under length 0 the whole words, which overrule them."""
+        """The entries' numbers for the stems of each length, then as length 0 for whole words, which overrule them."""
         by_length = defaultdict(dict)
-        for entry, kind in self.entries.items():
-            by_length[(len(entry) - 1) * entry.endswith(_STEM)][entry.removesuffix(_STEM)] = kind
+        for number, entry in enumerate(self.entries):
+            by_length[(len(entry) - 1) * entry.endswith(_STEM)][entry.removesuffix(_STEM)] = number
         tables = []
         for length in sorted(by_length, key=lambda length: length or np.inf):
-            keys, kinds = hash_strings(list(by_length[length])), np.array(list(by_length[length].values()))
-            tables.append((length, SortedKeys(np.sort(keys)), kinds[np.argsort(keys)]))
+            keys, numbers = hash_strings(list(by_length[length])), np.array(list(by_length[length].values()))
+            tables.append((length, SortedKeys(np.sort(keys)), numbers[np.argsort(keys)]))
         return tables
 
-    def classify(self, words: SpeltWords) -> np.ndarray:
-        """The class of each word."""
-        classes = np.full(len(words.starts), Word.OTHER, np.int8)
-        for length, keys, kinds in self._tables:
-            fit = np.flatnonzero(words.stops - words.starts >= length)
-            at = keys.find(words.hashes(words.starts[fit], words.starts[fit] + length if length else words.stops[fit]))
-            classes[fit[at >= 0]] = kinds[at[at >= 0]]
-        return classes
+    def classify(self, spelt: SpeltWords) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each word, and its rate of innocent use."""
+        found = np.full(len(spelt.starts), -1)
+        for length, keys, numbers in self._tables:
+            fit = np.flatnonzero(spelt.stops - spelt.starts >= length)
+            at = keys.find(spelt.hashes(spelt.starts[fit], spelt.starts[fit] + length if length else spelt.stops[fit]))
+            found[fit[at >= 0]] = numbers[at[at >= 0]]
+        rates = np.array([*(self.innocent.get(entry, 0.0) for entry in self.entries), 0.0])
+        return np.array([*self.entries.values(), Word.OTHER], np.int8)[found], rates[found]
 
 
 def _features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
-    """Per text: the number of matches of each pattern, a one for the bias, and a measure of length."""
-    words = SpeltWords(as_strings(texts))
-    classes = lexicon.classify(words)
+    """Per text: the weighted matches of each pattern, up to as many as settle the matter, and a one for the bias."""
+    strings = as_strings(texts)
+    spelt = SpeltWords(strings)
+    classes, rates = lexicon.classify(spelt)
     matches = np.zeros((len(texts), len(PATTERNS)))
     # No clause can match without one of these classes, so only the clauses that have one are run.
     triggers = np.flatnonzero((classes == Word.INSULT) | (classes == Word.VIOLENCE))
-    ends, quotes = (np.flatnonzero(np.isin(words.codes, marks, kind="sort")) for marks in (_CLAUSE_ENDS, _QUOTES))
-    clauses, firsts = np.unique(np.searchsorted(ends, words.starts[triggers]), return_index=True)
-    among_words = np.searchsorted(words.starts, quotes)
-    positions, classes = np.insert(words.starts, among_words, quotes), np.insert(classes, among_words, Word.QUOTE)
+    ends, quotes = (np.flatnonzero(np.isin(spelt.codes, marks, kind="sort")) for marks in (_CLAUSE_ENDS, _QUOTES))
+    clauses, firsts = np.unique(np.searchsorted(ends, spelt.starts[triggers]), return_index=True)
+    positions, classes, rates = (
+        np.insert(of_words, np.searchsorted(spelt.starts, quotes), of_quotes)
+        for of_words, of_quotes in ((spelt.starts, quotes), (classes, Word.QUOTE), (rates, 0.0))
+    )
     starts, stops = np.searchsorted(positions, ends[clauses - 1]), np.searchsorted(positions, ends[clauses])
-    for owner, start, stop in zip(words.owners[triggers[firsts]], starts, stops):
-        for pattern in match_clause(classes[start:stop].tolist()):
-            matches[owner, pattern] += 1
-    return np.column_stack((matches, np.ones(len(texts)), np.log1p(words.counts / 1000)))
+    for owner, start, stop in zip(spelt.owners[triggers[firsts]], starts, stops):
+        for place, pattern in match_clause(classes[start:stop].tolist()):
+            matches[owner, pattern] += 1 / (1 + _DOUBT * rates[start + place] * len(strings[owner]))
+    return np.column_stack((np.minimum(matches, _HITS_TO_EXPLAIN), np.ones(len(texts))))
 
 
 def _prior_weights() -> np.ndarray:
@@ -96,12 +113,12 @@ def _prior_weights() -> np.ndarray:
         severity = 7.0 if Mark.THREAT in pattern else 6.0 if Mark.AIMED in pattern else 3.0
         return severity * (0.1 if Mark.NEGATED in pattern else 1) * (0.3 if Mark.REPORTED in pattern else 1)
 
-    return np.array([*map(weight, PATTERNS), -4.0, 0.0])
+    return np.array([*map(weight, PATTERNS), -4.0])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and weights for the patterns, the bias and the length. The defaults need no labels."""
+    """A lexicon, and weights for the patterns and the bias. The defaults need no labels."""
 
     lexicon: Lexicon = field(default_factory=Lexicon)
     weights: np.ndarray = field(default_factory=_prior_weights)
@@ -115,30 +132,37 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _independent(examples: DataFrame) -> DataFrame:
+    """One example per label and least hash of a word triple, since near copies of a text are no further evidence."""
+    shifted = [F.slice("words", first, F.size("words")) for first in (1, 2, 3)]
+    least = F.array_min(F.transform(F.arrays_zip(*shifted), lambda triple: F.xxhash64(triple)))
+    hashed = examples.withColumn("words", words("text")).withColumn("least", least)
+    return stored(fan_out(hashed, "least").groupBy("label", "least").agg(F.min("text").alias("text")).drop("least"))
+
+
 def _entry_hits(examples: DataFrame) -> DataFrame:
     """How often each example has each word and each stem."""
     spelt = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    words = fan_out(examples.withColumn("example", F.xxhash64("label", "text")), "example")
-    words = words.select("label", "example", F.explode(spelt).alias("word")).groupBy("label", "example", "word").count()
+    numbered = examples.withColumn("example", F.xxhash64("label", "text"))
+    counts = numbered.withColumn("word", F.explode(spelt)).groupBy("label", "example", "word").count()
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(_STEM))) for n in _STEM_LENGTHS]
-    entries = words.withColumn("entry", F.explode(F.array("word", *stems))).dropna()
-    return entries.groupBy("label", "example", "entry").agg(F.sum("count").alias("hits"))
+    entries = counts.withColumn("entry", F.explode(F.array("word", *stems))).dropna()
+    return entries.groupBy("label", "example", "entry").agg(F.expr(f"least(sum(count), {_HITS_PER_TEXT}) AS hits"))
 
 
-def _cover(hits: Mapping[str, Counter], costs: Mapping[str, float], known: Sequence[str]) -> list[str]:
-    """Greedily pick the entries that explain the most toxic examples that are not explained yet.
+def _cover(hits: Mapping[str, Counter], costs: Mapping[str, float], known: Sequence[str], least: float) -> list[str]:
+    """Greedily pick the entries whose hits explain the most in toxic examples, as long as one gains `least`.
 
-    Words that merely keep company with insults, as those of a much copied toxic text do, have nothing left to explain.
+    Words that merely keep company with insults have little left to explain.
     """
     explained = sum((hits.get(entry, Counter()) for entry in known), Counter())
 
     def gain(entry: str) -> float:
-        news = [min(count, _HITS_TO_EXPLAIN - explained[example]) for example, count in hits[entry].items()]
-        news = [count for count in news if count > 0]
-        return sum(news) - costs[entry] if len(news) > 1 else 0
+        ranks = (explained[example] + n for example, count in hits[entry].items() for n in range(1, count + 1))
+        return math.fsum(min(_HITS_TO_EXPLAIN / rank, 1) ** 2 for rank in ranks) - costs[entry]
 
     chosen, candidates = [], list(costs)
-    while gains := {entry: value for entry in candidates if (value := gain(entry)) >= _MIN_GAIN}:
+    while gains := {entry: value for entry in candidates if (value := gain(entry)) >= least}:
         chosen.append(max(gains, key=lambda entry: (gains[entry], not entry.endswith(_STEM), len(entry), entry)))
         explained += hits[chosen[-1]]
         root = chosen[-1].removesuffix(_STEM)
@@ -147,22 +171,26 @@ def _cover(hits: Mapping[str, Counter], costs: Mapping[str, float], known: Seque
 
 
 def _learn_insults(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
-    sizes = Counter(dict(examples.groupBy("label").count().collect()))
-    if not (sizes[0] and sizes[1]):
+    sizes = ["count_if(label = 1)", "count_if(label = 0)", "sum(length(text) * (1 - label))"]
+    toxic_texts, clean_texts, clean_characters = examples.selectExpr(*sizes).first()
+    if not (toxic_texts and clean_characters):
         return lexicon
-    usage = _entry_hits(examples).groupBy("entry").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    # The toxic examples that an entry must have to make up for its clean ones.
-    per_clean = _MIN_LIFT * sizes[1] / sizes[0]
-    usage = usage.withColumn("cost", (F.col("all") - F.col("toxic")) * per_clean)
-    telling = usage.where((F.col("toxic") > 1) & (F.col("toxic") >= F.col("cost") + per_clean / 2))
-    costs = dict(telling.select("entry", "cost").collect())
+    usage = _entry_hits(examples).groupBy("entry").agg(
+        F.expr("sum(hits * label) AS toxic"), F.expr("sum(hits * (1 - label)) AS clean"), F.expr("sum(label) AS texts")
+    )
+    odds = toxic_texts / clean_texts
+    telling = usage.where((F.col("texts") > 2) & (F.col("toxic") >= _MIN_LIFT * odds * (F.col("clean") + 0.5)))
+    clean = dict(telling.select("entry", "clean").collect())
 
     known = [entry for entry, kind in lexicon.entries.items() if kind == Word.INSULT]
     hits = defaultdict(Counter)
-    for row in _entry_hits(examples.where("label = 1")).where(F.col("entry").isin([*costs, *known])).collect():
+    for row in _entry_hits(examples.where("label = 1")).where(F.col("entry").isin([*clean, *known])).collect():
         hits[row.entry][row.example] = row.hits
-    fresh = {entry: cost for entry, cost in costs.items() if not any(k.startswith(entry.rstrip(_STEM)) for k in known)}
-    return Lexicon(dict.fromkeys(_cover(hits, fresh, known), Word.INSULT) | dict(lexicon.entries))
+    fresh = [entry for entry in clean if not any(word.startswith(entry.rstrip(_STEM)) for word in known)]
+    costs = {entry: _MIN_LIFT / 2 * odds * clean[entry] for entry in fresh}
+    learned = _cover(hits, costs, known, _MIN_EVIDENCE / math.log1p(1 / odds))
+    innocent = {entry: clean[entry] / clean_characters for entry in learned}
+    return Lexicon({**dict.fromkeys(learned, Word.INSULT), **lexicon.entries}, {**innocent, **lexicon.innocent})
 
 
 def _fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -202,10 +230,11 @@ def learn_toxicity(
     """Extend `lexicon` (by default the English one) and fit the weights, from a table of `doc_id` and a 0 or 1 `label`.
 
     The classifier is fitted on a sample: at most `max_labelled_rows` labels, and of their documents whole ones of at
-    most `max_training_bytes` in all, half per class. Null ids, labels and texts are ignored, and equal texts count
+    most `max_training_bytes` in all, half per class. Null ids, labels and texts are ignored, and near copies count
     once. With no examples the model is the default one.
     """
-    examples = balanced_texts(labelled_documents(docs, labels, label, max_labelled_rows), max_training_bytes)
+    labelled = labelled_documents(docs, labels, label, max_labelled_rows)
+    examples = _independent(balanced_texts(labelled, max_training_bytes))
     lexicon = _learn_insults(examples, lexicon or Lexicon())
 
     @F.arrow_udf("array<double>")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from reviewloom.llm.clause_grammar import PATTERNS, Mark, Word, match_clause
-from reviewloom.llm.toxicity import THRESHOLD, ToxicityModel, learn_toxicity, score_toxicity
+from reviewloom.llm.toxicity import THRESHOLD, Lexicon, ToxicityModel, learn_toxicity, score_toxicity
 from tests.helpers import table
 from tests.llm.corpora import assert_working_names_survive, corpus, odd_texts, with_working_names
 
@@ -41,7 +41,7 @@ def test_clauses_are_judged_and_not_words(text, toxic):
 def test_the_composed_grammar_puts_out_every_pattern_of_a_clause():
     clause = [Word[name] for name in "INSULT NEGATION INTENT VIOLENCE TARGET CONTRAST REPORT INSULT".split()]
     expected = [Mark.INSULT, Mark.THREAT | Mark.AIMED | Mark.NEGATED, Mark.INSULT | Mark.AIMED | Mark.REPORTED]
-    assert [PATTERNS[number] for number in match_clause(clause)] == expected
+    assert [PATTERNS[number] for _, number in match_clause(clause)] == expected
 
 
 def test_an_insulting_stem_is_learned_and_its_bystanders_are_not(spark):
@@ -67,3 +67,9 @@ def test_odd_rows_and_no_labels(spark):
     assert len(rows) == len(texts) and all(0 < row.toxicity < 1 for row in rows)
     assert_working_names_survive(rows)
     assert score_toxicity(corpus(spark, []), model).collect() == []
+
+
+def test_a_word_with_innocent_uses_weighs_less_in_a_long_text():
+    model = ToxicityModel(Lexicon({"grolk": Word.INSULT, "snarg": Word.INSULT}, innocent={"snarg": 1e-5}))
+    texts = [f"{word} {word}{padding}" for padding in ("", " calm" * 10_000) for word in ("grolk", "snarg")]
+    assert [score >= THRESHOLD for score in model.score(pa.array(texts)).to_pylist()] == [True, True, True, False]
