@@ -153,11 +153,13 @@ def _entry_hits(examples: DataFrame) -> DataFrame:
 def _cover(hits: Mapping[str, Counter], costs: Mapping[str, float], known: Sequence[str], least: float) -> list[str]:
     """Greedily pick the entries whose hits explain the most in toxic examples, as long as one gains `least`.
 
-    Words that merely keep company with insults have little left to explain.
+    A word that merely keeps company with insults is needed by no example, and gains nothing.
     """
     explained = sum((hits.get(entry, Counter()) for entry in known), Counter())
 
     def gain(entry: str) -> float:
+        if all(explained[example] >= _HITS_PER_TEXT for example in hits[entry]):
+            return 0.0
         ranks = (explained[example] + n for example, count in hits[entry].items() for n in range(1, count + 1))
         return math.fsum(min(_HITS_TO_EXPLAIN / rank, 1) ** 2 for rank in ranks) - costs[entry]
 
