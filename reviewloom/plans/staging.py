@@ -45,7 +45,7 @@ def audit_csv_files(lines: DataFrame, headers: Mapping[str, str], pattern: str =
 
     A file of blank lines, or one with an unclosed quote, has no records and lacks every column.
     """
-    records, broken_lines = split_records(lines)
+    records, broken_lines, _ = split_records(lines)
     file_headers = measure(read_headers(records))
     surplus = F.size("fields") - F.col("width")
     shapes = (

@@ -18,7 +18,7 @@ import logging
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import lookup_join
@@ -39,10 +39,11 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 class ParsedFiles(NamedTuple):
-    """The `records` of the sound files, and the `broken_lines` of those with an unclosed quote."""
+    """The `records` of the sound files, the `broken_lines` of those with an unclosed quote, and the first of those."""
 
     records: DataFrame
     broken_lines: DataFrame
+    first_broken: str | None
 
 
 def read_records(
@@ -59,9 +60,9 @@ def read_records(
     are ignored. Every value passes through `clean`, and is null if it is then empty or if its file or record lacks the
     field. Files with an unclosed quote give no records: they are logged, and their lines are handed to `quarantine`.
     """
-    records, broken_lines = split_records(lines, block_lines)
-    if example := broken_lines.select("file_name").first():
-        log.warning("Files with an unclosed quote are set aside, among them %s", example.file_name)
+    records, broken_lines, first_broken = split_records(lines, block_lines)
+    if first_broken is not None:
+        log.warning("Files with an unclosed quote are set aside, the first being %s", first_broken)
         if quarantine:
             quarantine(broken_lines)
     header = F.col("header")
@@ -86,7 +87,9 @@ def read_headers(records: DataFrame) -> DataFrame:
 
 def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> ParsedFiles:
     """Parse a line table. A record has `file_name`, `record_number` (0 for the header) and its unquoted `fields`."""
-    stored = as_table(_number_records(lines, block_lines))
+    seen = Observation()
+    first_broken = F.expr("min(IF(is_broken, file_name, NULL)) AS first_broken")
+    stored = as_table(_number_records(lines, block_lines).observe(seen, first_broken))
     numbered = stored.where("NOT is_broken")
     whole = numbered.where("is_whole").select("file_name", "record_number", "line_text")
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "line_text")))["line_text"]
@@ -96,7 +99,7 @@ def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> ParsedFil
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
     records = whole.union(joined).select("file_name", "record_number", F.transform(quoted, _unquote).alias("fields"))
-    return ParsedFiles(records, stored.where("is_broken").select(*LINES.names))
+    return ParsedFiles(records, stored.where("is_broken").select(*LINES.names), seen.get["first_broken"])
 
 
 def _unquote(field: Column) -> Column:
