@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators.layout import fan_out, shuffle_partitions
 from reviewloom.scratch import checkpoint_with
+from reviewloom.session import size_setting
 
 ROWS_PER_SALT = 100_000
 
@@ -20,9 +20,7 @@ MAX_HOT_KEYS = 10_000
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit on broadcast tables in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import lru_cache, wraps
 from typing import TypeVar
@@ -38,6 +39,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session that is a size, such as '10m', in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember the Columns that a function builds. They are slow to build, and good for as long as Spark runs."""
     remembered = lru_cache(256)(lambda _context, *arguments: build(*arguments))
