@@ -78,7 +78,8 @@ def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int
     """Each query's `k` best distinct ids, ranked."""
     order = np.lexsort((vec_ids, query_ids))
     firsts = run_bounds(query_ids[order], vec_ids[order])[:-1]
-    query_ids, vec_ids, scores = query_ids[order[firsts]], vec_ids[order[firsts]], np.fmax.reduceat(scores[order], firsts)
+    query_ids, vec_ids = query_ids[order[firsts]], vec_ids[order[firsts]]
+    scores = np.fmax.reduceat(scores[order], firsts)
     order = np.lexsort((-scores, query_ids))
     sizes = np.diff(run_bounds(query_ids))
     ranks = ranges(np.ones_like(sizes), sizes).astype(np.int32)
@@ -166,7 +167,7 @@ def _calibrate(
     """The number of candidates, `least` or more, at which the queries find that share of their true neighbours."""
     width = forest.directions.shape[2] - 1
     homes, owners = forest.leaves_of(_matrix(truth, width)), truth["query_id"].to_numpy()
-    sought = [(query, homes[owners == own]) for query, own in zip(_matrix(queries, width), queries["vec_id"].to_numpy())]
+    sought = list(zip(_matrix(queries, width), (homes[owners == own] for own in queries["vec_id"].to_numpy())))
     candidates = least
     while True:
         found = sum(
