@@ -30,14 +30,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def holds_parquet(spark: SparkSession, folder: str) -> bool:
-    """Whether there are Parquet files directly inside a folder."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return False
-    return any(status.getPath().getName().endswith(".parquet") for status in system.listStatus(location))
-
-
 def require_folder(spark: SparkSession, folder: str) -> None:
     """Fail if an input folder is missing, which must not be taken for an empty delivery."""
     finish_replacing(spark, folder)

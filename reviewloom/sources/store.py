@@ -141,9 +141,11 @@ class Table:
         if self.schema is None:
             files.require_folder(self.spark, self.path)
             return self.spark.read.parquet(*(paths or [self.path]))
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        if set(files.list_names(self.spark, self.path)) - {"_versions", "_journal"}:
+            raise FileNotFoundError(f"{self.path} holds files that no journal accounts for; rebuild the table")
+        return literal_table(self.spark, [], self.schema)
 
     def _write(self, df: DataFrame) -> dict[str, int]:
         name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

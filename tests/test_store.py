@@ -42,6 +42,12 @@ def test_what_was_replaced_can_be_recovered(spark, warehouse):
     assert [path.read_text() for path in Path(warehouse.root, files.REPLACED_FOLDER).rglob("notes.txt")] == ["keep me"]
 
 
+def test_files_without_a_journal_are_not_an_empty_table(spark, warehouse):
+    spark.range(2).write.parquet(warehouse.path("numbers"))
+    with pytest.raises(FileNotFoundError, match="no journal"):
+        warehouse.table("numbers", schema_of(id=LONG)).read()
+
+
 def test_a_tag_is_applied_once_even_by_a_later_run(spark, warehouse):
     assert warehouse.table("numbers").append(spark.range(2), "2024-01-01") == 2
     assert warehouse.table("numbers").append(spark.range(2), "2024-01-01") == 0
