@@ -45,6 +45,16 @@ def term_vectors(texts: DataFrame, vocabulary: DataFrame, window: int) -> DataFr
     return lookup_join(vectors, lengths, ["term"]).selectExpr("term", "context", "weight / length AS weight")
 
 
+def _cohort_lifts(texts: DataFrame, queries: Mapping[str, list[str]]) -> DataFrame:
+    """For each `cohort` and `term`, how many times more of the cohort's reviews hold it than chance would have it."""
+    joins = [F.arrays_overlap("terms", F.lit(terms).cast("array<string>")).cast("int") for terms in queries.values()]
+    marked = texts.select(F.array_distinct("terms").alias("terms"), F.array(*joins).alias("joins"))
+    shares = marked.agg(*(F.avg(F.col("joins")[at]) for at in range(len(queries)))).first()
+    lifts = [(F.sum(F.col("joins")[at]) + 1) / (F.count("*") * share + 1) for at, share in enumerate(shares)]
+    per_term = marked.withColumn("term", F.explode("terms")).groupBy("term").agg(F.array(*lifts).alias("lifts"))
+    return per_term.select("term", F.explode(F.map_from_arrays(F.lit(list(queries)), "lifts")).alias("cohort", "lift"))
+
+
 def suggest_cohort_terms(
     docs: DataFrame,
     cohorts: Mapping[str, str] = SKIN_CONCERNS,
@@ -54,9 +64,12 @@ def suggest_cohort_terms(
 ) -> DataFrame:
     """For each cohort, the `size` terms that are closest in meaning to its query and not to the others'.
 
-    No cohort's query terms are suggested, and no term for two cohorts, since taking them would merge the cohorts.
+    The names of all skin concerns stand in the same phrases, so similarity alone cannot tell them apart. It is
+    multiplied by the term's `lift` in the cohort's reviews, where that is above 1. No cohort's query terms are
+    suggested, and no term for two cohorts, since taking them would merge the cohorts.
+
     Returns `cohort`, `term`, the `word` most often written for it, the query's `nearest_term`, their cosine
-    `similarity`, its `margin` over that with any other cohort, the term's `occurrences`, and `rank` by margin.
+    `similarity`, `lift`, the `margin` of their product over any other cohort's, `occurrences`, and `rank` by margin.
     """
     spark = docs.sparkSession
     words = docs.select(ENGLISH.words(F.col(COHORT_FIELD)).alias("words"))
@@ -72,10 +85,12 @@ def suggest_cohort_terms(
     )
     vectors = term_vectors(texts, vocabulary, window)
 
-    asked = sorted({(cohort, term) for cohort, terms in cohort_terms(spark, cohorts).items() for term in terms})
+    analysed = cohort_terms(spark, cohorts)
+    asked = sorted({(cohort, term) for cohort, terms in analysed.items() for term in terms})
     queries = F.broadcast(literal_table(spark, asked, schema_of(cohort=TEXT, term=TEXT)))
     seeds = vectors.join(queries, "term").selectExpr("cohort", "term AS seed", "context", "weight AS seed_weight")
-    nearest_first = Window.partitionBy("term").orderBy(F.desc("similarity"))
+    relevance = F.col("similarity") * F.greatest("lift", F.lit(1.0))
+    nearest_first = Window.partitionBy("term").orderBy(relevance.desc())
     closest = (
         lookup_join(vectors, seeds, ["context"])
         .groupBy("cohort", "term", "seed")
@@ -83,10 +98,11 @@ def suggest_cohort_terms(
         .groupBy("cohort", "term")
         .agg(F.max_by("seed", F.struct("cosine", "seed")).alias("nearest_term"), F.max("cosine").alias("similarity"))
         .join(queries, "term", "anti")
-        .withColumn("margin", F.col("similarity") - F.lead("similarity", 1, 0.0).over(nearest_first))
+        .join(_cohort_lifts(texts, analysed), ["cohort", "term"])
+        .withColumn("margin", relevance - F.lead(relevance, 1, 0.0).over(nearest_first))
         .withColumn("is_nearest", F.row_number().over(nearest_first) == 1)
         .where("is_nearest AND margin > 0")
         .join(vocabulary, "term")
-        .select("cohort", "term", "word", "nearest_term", "similarity", "margin", "occurrences")
+        .select("cohort", "term", "word", "nearest_term", "similarity", "lift", "margin", "occurrences")
     )
     return top_k(closest, [best_first("margin"), "term"], size, ["cohort"])

@@ -190,4 +190,4 @@ def test_suggestions_are_words_used_like_the_query(spark):
     texts += ["lovely scent lingers", "pump broke again", None]
     docs = table(spark, DOCUMENTS, [document(i, review_text=text) for i, text in enumerate(texts * 5)])
     found = suggest_cohort_terms(docs, {"spots": "acne", "unheard": "zzz"}, size=1)
-    assert rows(found.drop("similarity", "margin")) == [("spots", "pimpl", "pimples", "acn", 45, 1)]
+    assert rows(found.drop("similarity", "lift", "margin")) == [("spots", "pimpl", "pimples", "acn", 45, 1)]
