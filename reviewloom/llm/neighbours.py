@@ -43,8 +43,8 @@ class SearchSettings:
     """
 
     trees: int = 8
-    leaf_rows: int = 512
-    recall: float = 0.96
+    leaf_rows: int = 256
+    recall: float = 0.94
     sample_rows: int = 1 << 15
     sample_queries: int = 256
     tile_rows: int = 1024
