@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import SortedKeys, group, ranges
 from reviewloom.llm.samples import balanced_texts
-from reviewloom.llm.tables import with_derived
+from reviewloom.llm.tables import use_small_batches, with_derived
 from reviewloom.llm.texts import SpeltWords, as_strings, chunks, map_chunks
 
 UNDETERMINED = "und"
@@ -142,6 +142,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     goes to the first language by name, which is also what a text in an unknown script gets, with the least possible
     confidence. Repeated rows get the same answer, and no documents give no rows.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     @F.arrow_udf("language string, confidence double")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import combine, group, offsets, ranges, run_bounds
 from reviewloom.llm.piece_model import SPACE, PieceModel
+from reviewloom.llm.tables import use_small_batches
 from reviewloom.llm.texts import SubstringHashes, as_strings, code_points, map_chunks
 
 _LONG_WORD = 48
@@ -143,6 +144,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, into: str = "piece_ids") -
     unknown piece if the model has none for bytes. A null text gives null and an empty one no ids. Rows are encoded
     by themselves, so repeated rows get the same ids, and no documents give no rows.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<int>")
@@ -159,6 +161,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids", in
     U+2581, which stands for a space in pieces, comes back as a space. Null gives null and no ids an empty text.
     Control pieces spell nothing, null and invalid ids the unknown piece, and malformed bytes U+FFFD.
     """
+    use_small_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from reviewloom.llm.arrays import run_bounds
 from reviewloom.llm.bit_slices import link_within_buckets
-from reviewloom.llm.tables import free_name, stored, with_looked_up
+from reviewloom.llm.tables import free_name, stored, use_small_batches, with_looked_up
 from reviewloom.llm.texts import as_bytes
 from reviewloom.operators.components import connected_components
 from reviewloom.operators.joins import lookup_join, measure
@@ -115,6 +115,7 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, bucket_rows: int
 def _components(docs: DataFrame, shingle_words: int, radius: int, *carried: Column) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
+    use_small_batches(docs.sparkSession)
     marked = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"), *carried))
     prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(link_fingerprints(prints.select("fingerprint"), radius)).toDF("fingerprint", "root")

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from reviewloom.llm.arrays import offsets, ranges, run_bounds
 from reviewloom.llm.recompression import anchors
-from reviewloom.llm.tables import free_name, stored, with_derived, with_looked_up
+from reviewloom.llm.tables import free_name, stored, use_small_batches, with_derived, with_looked_up
 from reviewloom.llm.texts import as_bytes, chunks, hash_words
 from reviewloom.operators.joins import salted_join
 
@@ -97,6 +97,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be at least one word")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").dropna()
     stretches = stored(texts.mapInArrow(lambda batches: _stretches(batches, window), f"{_SPANS}, anchor long"))
     earliest = [f"min_by({half}, doc_id) AS first_{half}" for half in _FINGERPRINT]

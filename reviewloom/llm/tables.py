@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom.scratch import as_table
+from reviewloom.session import size_setting
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTES_PER_BATCH = 4 << 20
 
 # Rows may hold megabytes. Small row groups bound what a writer buffers and what a reader decodes at once.
 _LAYOUT = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
@@ -39,6 +42,15 @@ def stored(df: DataFrame) -> DataFrame:
         return as_table(df, _LAYOUT)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to 4 MB, for good, since results are computed after an operator returns.
+
+    A batch of texts and its answers are each held several times outside the heap, by the JVM and by Python.
+    """
+    if size_setting(spark, _BATCH_SETTING) > _BYTES_PER_BATCH:
+        spark.conf.set(_BATCH_SETTING, str(_BYTES_PER_BATCH))
+
+
 def free_name(df: DataFrame, hint: str) -> str:
     """A column name that `df` does not use."""
     taken = {name.lower() for name in df.columns}

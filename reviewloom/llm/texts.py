@@ -15,13 +15,15 @@ from xxhash import xxh3_64_intdigest
 
 from reviewloom.llm.arrays import GOLDEN, offsets, run_bounds
 
-BYTES_PER_CHUNK = 2 << 20
+BYTES_PER_CHUNK = 2_500_000
 _BYTES_PER_ROW = 64
 
 
 def _cuts(texts: pa.Array, limit: int) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW
-    return (slice(start, stop) for start, stop in pairwise(run_bounds(offsets(sizes)[:-1] // limit)))
+    bounds = offsets(sizes)
+    parts = bounds[:-1] * -(-bounds[-1] // limit) // max(bounds[-1], 1)
+    return (slice(start, stop) for start, stop in pairwise(run_bounds(parts)))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = BYTES_PER_CHUNK) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reviewloom.llm.arrays import SortedKeys
 from reviewloom.llm.clause_grammar import ENGLISH, PATTERNS, Mark, Word, match_clause
 from reviewloom.llm.samples import balanced_texts, labelled_documents
-from reviewloom.llm.tables import stored, words
+from reviewloom.llm.tables import stored, use_small_batches, words
 from reviewloom.llm.texts import SpeltWords, as_strings, code_points, hash_strings, map_chunks
 from reviewloom.operators.layout import fan_out
 
@@ -254,6 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text matches nothing and gets the low score of any short, clean text. The score depends on the text
     alone, so repeated rows score alike. No documents give no rows.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
