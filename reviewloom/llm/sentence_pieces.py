@@ -151,7 +151,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, into: str = "piece_ids") -
     def encode(texts: pa.Array) -> pa.Array:
         return map_chunks(texts, lambda chunk: encode_texts(shared.value, chunk))
 
-    return docs.withColumn(into, encode("text"))
+    # The generator keeps Spark from encoding again for each further Python function that reads the ids.
+    return docs.withColumn(into, F.explode(F.array(encode("text"))))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids", into: str = "text") -> DataFrame:
