@@ -80,6 +80,8 @@ def with_looked_up(
     """
     key, found = free_name(df, "key"), free_name(df, "found")
     keyed = df.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
+    # With all its fields nullable, the key needs no cast in the join, which would cost a shuffle of its own.
+    keyed = keyed.withColumn(key, F.col(key).cast(keyed.schema[key].dataType.toNullable()))
     described = table.select(F.struct(*keys).alias(key), F.struct("*").alias(found))
     joined = (keyed.dropDuplicates([key]) if once else keyed).join(described, key, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
