@@ -81,7 +81,8 @@ class LanguageProfiles:
         totals = np.zeros((max(len(self.languages), 1), len(strings)))
         for language, total in enumerate(totals):
             own = languages == language
-            total += np.bincount(words.owners, np.bincount(owners[own], gains[own], len(groups.keys))[kinds], len(total))
+            per_word = np.bincount(owners[own], gains[own], len(groups.keys))
+            total += np.bincount(words.owners, per_word[kinds], len(total))
         # Words of one text are far from independent, so their evidence grows with the root of their number.
         odds = 10 ** ((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
         decided = np.array([any(map(str.isalpha, string)) for string in strings], bool) & bool(self.languages)
