@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import combine, group, offsets, ranges, run_bounds
 from reviewloom.llm.piece_model import SPACE, PieceModel
-from reviewloom.llm.tables import use_small_batches
+from reviewloom.llm.tables import computed_once, use_small_batches
 from reviewloom.llm.texts import SubstringHashes, as_strings, code_points, map_chunks
 
 _LONG_WORD = 48
@@ -151,8 +151,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, into: str = "piece_ids") -
     def encode(texts: pa.Array) -> pa.Array:
         return map_chunks(texts, lambda chunk: encode_texts(shared.value, chunk))
 
-    # The generator keeps Spark from encoding again for each further Python function that reads the ids.
-    return docs.withColumn(into, F.explode(F.array(encode("text"))))
+    return docs.withColumn(into, computed_once(encode("text")))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids", into: str = "text") -> DataFrame:

@@ -59,10 +59,19 @@ def free_name(df: DataFrame, hint: str) -> str:
     return hint
 
 
+def computed_once(value: Column) -> Column:
+    """A costly `value`, for use as a column of its own.
+
+    Spark copies a plain column's expression into every later filter or Python function that reads it, and computes
+    each copy. It cannot do so through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def with_derived(df: DataFrame, value: Column, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
-    """Add the `columns` that derive from a costly `value`, which is computed once per row."""
+    """Add the `columns` that derive from a costly `value`, which is computed once per row however they are used."""
     name = free_name(df, "value")
-    return df.withColumn(name, value).withColumns(dict(columns(F.col(name)))).drop(name)
+    return df.withColumn(name, computed_once(value)).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
 def with_looked_up(
