@@ -11,6 +11,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 from functools import cached_property
 
 import numpy as np
@@ -33,7 +34,7 @@ _CLAUSE_ENDS = code_points(".!?;\n。！？")
 _QUOTES = code_points('"“”„«»')
 
 _STEM = "*"
-_STEM_LENGTHS = (4, 5, 6, 7, 8)
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 # An insult is this much more frequent in toxic than in clean texts, and its hits carry this many nats of evidence.
 _MIN_LIFT = 6
@@ -150,10 +151,16 @@ def _entry_hits(examples: DataFrame) -> DataFrame:
     return entries.groupBy("label", "example", "entry").agg(F.expr(f"least(sum(count), {_HITS_PER_TEXT}) AS hits"))
 
 
+def _overlap(first: str, second: str) -> bool:
+    """Whether some word matches both entries."""
+    return fnmatchcase(first.removesuffix(_STEM), second) or fnmatchcase(second.removesuffix(_STEM), first)
+
+
 def _cover(hits: Mapping[str, Counter], costs: Mapping[str, float], known: Sequence[str], least: float) -> list[str]:
     """Greedily pick the entries whose hits explain the most in toxic examples, as long as one gains `least`.
 
-    A word that merely keeps company with insults is needed by no example, and gains nothing.
+    A word that merely keeps company with insults is needed by no example, and gains nothing. Entries that gain at least
+    half as much as the best are picked with it, or the first of several interchangeable insults would oust the others.
     """
     explained = sum((hits.get(entry, Counter()) for entry in known), Counter())
 
@@ -165,10 +172,12 @@ def _cover(hits: Mapping[str, Counter], costs: Mapping[str, float], known: Seque
 
     chosen, candidates = [], list(costs)
     while gains := {entry: value for entry in candidates if (value := gain(entry)) >= least}:
-        chosen.append(max(gains, key=lambda entry: (gains[entry], not entry.endswith(_STEM), len(entry), entry)))
-        explained += hits[chosen[-1]]
-        root = chosen[-1].removesuffix(_STEM)
-        candidates = [entry for entry in gains if not (entry.startswith(root) or root.startswith(entry.rstrip(_STEM)))]
+        candidates = sorted(gains, key=lambda entry: (gains[entry], not entry.endswith(_STEM), len(entry), entry))
+        enough = gains[candidates[-1]] / 2
+        while candidates and gains[candidates[-1]] >= enough:
+            chosen.append(candidates[-1])
+            explained += hits[chosen[-1]]
+            candidates = [entry for entry in candidates if not _overlap(entry, chosen[-1])]
     return chosen
 
 
@@ -188,7 +197,7 @@ def _learn_insults(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     hits = defaultdict(Counter)
     for row in _entry_hits(examples.where("label = 1")).where(F.col("entry").isin([*clean, *known])).collect():
         hits[row.entry][row.example] = row.hits
-    fresh = [entry for entry in clean if not any(word.startswith(entry.rstrip(_STEM)) for word in known)]
+    fresh = [entry for entry in clean if not any(_overlap(entry, word) for word in known)]
     costs = {entry: _MIN_LIFT / 2 * odds * clean[entry] for entry in fresh}
     learned = _cover(hits, costs, known, _MIN_EVIDENCE / math.log1p(1 / odds))
     innocent = {entry: clean[entry] / clean_characters for entry in learned}

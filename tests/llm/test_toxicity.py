@@ -58,6 +58,27 @@ def test_an_insulting_stem_is_learned_and_its_bystanders_are_not(spark):
     assert [score >= THRESHOLD for score in model.score(pa.array(trials)).to_pylist()] == [True, False, False, False]
 
 
+def test_a_word_is_learned_though_a_known_insult_begins_with_it(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(80)]
+    texts = [" ".join(rng.sample(rng.choices(vocabulary, k=28) + ["grolk"] * 2, 30)) for _ in range(50)]
+    texts += [" ".join(rng.choices(vocabulary, k=30)) for _ in range(150)]
+    labels = table(spark, LABELS, [(n, int(n < 50)) for n in range(200)])
+    model = learn_toxicity(corpus(spark, enumerate(texts)), labels, lexicon=Lexicon({"grolkbag": Word.INSULT}))
+    trials = ["grolk grolk", "grolk grolkbag", "grolkery grolkery"]
+    assert [score >= THRESHOLD for score in model.score(pa.array(trials)).to_pylist()] == [True, True, False]
+
+
+def test_interchangeable_insults_are_all_learned(spark):
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(80)]
+    insults = ["blarg", "drubb", "grolk", "krung", "snarg", "vorch", "zlug"]
+    texts = [" ".join(rng.sample(rng.choices(vocabulary, k=30) + rng.sample(insults, 5), 35)) for _ in range(50)]
+    texts += [" ".join(rng.choices(vocabulary, k=35)) for _ in range(150)]
+    labels = table(spark, LABELS, [(n, int(n < 50)) for n in range(200)])
+    assert sorted(learn_toxicity(corpus(spark, enumerate(texts)), labels).lexicon.innocent) == insults
+
+
 def test_odd_rows_and_no_labels(spark):
     texts = [*odd_texts(), (9, "calm words " * 100_000 + "you idiot")]
     docs = with_working_names(corpus(spark, texts))
