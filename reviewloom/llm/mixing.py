@@ -5,6 +5,9 @@ a coin for each would miss the target by chance. Here documents meet in pairs an
 to the other, at random, until one has all of its own or none; the other meets the next document. Every document keeps
 its probability and the sum never changes. Undecided documents rise through a tree of small groups, so a source of any
 size is rounded in parallel. Only built-in functions run on the executors.
+
+The document that is still undecided at the root tends to be one of the longest, and rounding it can put a small source
+far off its target. So a source's few heavy documents meet first, and the light ones make up for what that leaves over.
 """
 
 from __future__ import annotations
@@ -20,6 +23,11 @@ from reviewloom.operators.numbering import number_rows
 
 FAN_IN = 64
 
+# A heavy document is above its source's mean and holds over one part in so many of its words, so there are fewer.
+_HEAVY_PARTS = 256
+
+_ROOT_ROUNDS_UP = "nodes = 1 AND 2 * undecided.mass >= undecided.words"
+
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each `source` and its `weight`: the repeating `pattern`, dealt out in the order of code points, null last."""
@@ -58,30 +66,55 @@ def _duel(state: Column, rival: Column) -> Column:
     return F.when(draw * (most - least) < holder["mass"] - least, fill(holder, rival)).otherwise(fill(rival, holder))
 
 
+def _entrants(units: DataFrame, sources: DataFrame, heavy: bool, leaves: Column) -> DataFrame:
+    """Deal each source's heavy or light units to so many `leaves`, with the words that its `chance` gives them."""
+    described = ("source_size", "units", "chance")
+    rated = with_looked_up(units, sources, {"source": F.col("source")}, lambda row: {c: row[c] for c in described})
+    is_heavy = F.col("words") * F.least("units", F.lit(_HEAVY_PARTS)) > F.col("source_size")
+    undecided = F.struct("unit", F.col("words").cast("double").alias("words"), F.expr("chance * words AS mass"))
+    return rated.where(F.expr("chance > 0 AND words > 0") & (is_heavy == heavy)).select(
+        "source", F.pmod("unit", leaves).alias("node"), leaves.alias("nodes"), undecided.alias("undecided")
+    )
+
+
 def _settle(entrants: DataFrame) -> DataFrame:
-    """Per node of the tree, the units that `won` a copy and the one that is still `undecided`."""
-    nodes = entrants.groupBy("source", "node", "nodes").agg(F.sort_array(F.collect_list("undecided")).alias("queue"))
+    """Per node of the tree, the words that `entered`, the units that `won` a copy and the one still `undecided`."""
+    nodes = entrants.groupBy("source", "node", "nodes").agg(
+        F.sort_array(F.collect_list("undecided")).alias("queue"), F.sum("undecided.words").alias("entered")
+    )
     start = F.struct(F.get("queue", 0).alias("undecided"), F.array().cast("array<long>").alias("won"))
     outcome = F.aggregate(F.slice("queue", 2, F.size("queue")), start, _duel)
-    return stored(nodes.withColumn("outcome", outcome).select("source", "node", "nodes", "outcome.*"))
+    return stored(nodes.withColumn("outcome", outcome).select("source", "node", "nodes", "entered", "outcome.*"))
 
 
-def _round_up(units: DataFrame, fan_in: int) -> DataFrame:
+def _winners(settled: DataFrame) -> DataFrame:
+    """The units that won, and at a root the undecided one if it is nearer to a copy than to none."""
+    won = F.expr(f"if({_ROOT_ROUNDS_UP}, array_append(won, undecided.unit), won)")
+    return settled.select("source", F.explode(won).alias("unit"))
+
+
+def _making_up(sources: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Shift each source's `chance`, so that its light units take up what rounding the `heavy` ones left over."""
+    left = heavy.withColumn("over", F.expr(f"undecided.mass - if({_ROOT_ROUNDS_UP}, undecided.words, 0)"))
+
+    def shifted(root: Column) -> dict[str, Column]:
+        shift = F.zeroifnull(F.try_divide(root["over"], F.col("source_size") - root["entered"]))
+        return {"chance": F.least(F.col("chance") + shift, F.lit(1.0))}
+
+    return stored(with_looked_up(sources, left, {"source": F.col("source")}, shifted))
+
+
+def _round_up(units: DataFrame, sources: DataFrame, fan_in: int) -> DataFrame:
     """The `source` and `unit` of those that get one copy more than the whole part of their source's `rate`."""
-    leaves = F.ceil(F.col("units") / fan_in)
-    undecided = F.struct("unit", F.col("words").cast("double").alias("words"), F.expr("rate % 1 * words AS mass"))
-    entrants = units.where("rate % 1 > 0 AND words > 0").select(
-        "source", F.pmod("unit", leaves).alias("node"), leaves.alias("nodes"), undecided.alias("undecided")
-    )
-    winners = []
+    sources = sources.withColumn("chance", F.col("rate") % 1)
+    levels = [_settle(_entrants(units, sources, heavy=True, leaves=F.lit(1)))]
+    entrants = _entrants(units, _making_up(sources, levels[0]), heavy=False, leaves=F.ceil(F.col("units") / fan_in))
+    parents = [f"node DIV {fan_in} AS node", f"ceil(nodes / {fan_in}) AS nodes"]
     while True:
-        settled = _settle(entrants)
-        last = settled.where("nodes = 1 AND 2 * undecided.mass >= undecided.words")
-        winners += [settled.select("source", F.explode("won").alias("unit")), last.select("source", "undecided.unit")]
-        parents = [f"node DIV {fan_in} AS node", f"ceil(nodes / {fan_in}) AS nodes"]
-        entrants = settled.where("nodes > 1").selectExpr("source", *parents, "undecided")
+        levels.append(_settle(entrants))
+        entrants = levels[-1].where("nodes > 1").selectExpr("source", *parents, "undecided")
         if entrants.isEmpty():
-            return reduce(DataFrame.union, winners)
+            return reduce(DataFrame.union, map(_winners, levels))
 
 
 def plan_mix(
@@ -91,7 +124,8 @@ def plan_mix(
 
     The sources share `share` times the words of the corpus, but none gives more than `max_copies` times its own. Adds
     `size` (words), `source_size`, the source's `target` and `copies`. A source's words in the mix are within half of
-    one of its documents of the target. The outcome depends on the rows and `seed`, not on how they are partitioned.
+    one of its documents of the target: of a light one, if those have the words to make up for the heavy ones. The
+    outcome depends on the rows and `seed`, not on how they are partitioned.
 
     Null is a source like any other. A source without a positive weight gets nothing, and one listed twice gets the sum.
     A null or empty text has size 0 and no copies. Ids may be null. Rows equal in source, id and text are rounded as one
@@ -110,7 +144,6 @@ def plan_mix(
     sources = _with_targets(stored(sources), share, max_copies)
     sources = sources.withColumn("rate", F.try_divide("target", "source_size"))
 
-    rated = with_looked_up(units, sources, by_source, lambda row: {"rate": row["rate"], "units": row["units"]})
     planned = with_looked_up(
         docs.withColumn("size", size),
         sources,
@@ -122,7 +155,7 @@ def plan_mix(
         rounded = F.col("copies") + winner.isNotNull().cast("int")
         return {"copies": F.when(F.col("size") > 0, rounded).otherwise(0).cast("int")}
 
-    return with_looked_up(planned, _round_up(rated, fan_in), {"unit": unit, **by_source}, copies)
+    return with_looked_up(planned, _round_up(units, sources, fan_in), {"unit": unit, **by_source}, copies)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:

@@ -50,6 +50,21 @@ def test_rounding_meets_targets_without_bias_whatever_the_partitions(spark, as_i
     assert Counter(row.doc_id for row in again) == +Counter({row.doc_id: row.copies for row in rows})
 
 
+@pytest.mark.parametrize(("share", "long_copies"), [(1.4, 1), (1.6, 2)])
+def test_short_documents_make_up_for_the_rounding_of_a_long_one(spark, share, long_copies):
+    docs = table(spark, SOURCED, [(0, "w " * 3000, "s"), *((n, "w " * 100, "s") for n in range(1, 51))])
+    rows = plan_mix(docs, table(spark, WEIGHTS, [("s", 1.0)]), share).collect()
+    assert [row.copies for row in rows if row.doc_id == 0] == [long_copies]
+    assert abs(sum(row.size * row.copies for row in rows) - share * 8000) <= 50
+
+
+@pytest.mark.parametrize(("share", "expected"), [(1.4, [1, 2, 2]), (1.6, [2, 1, 1])])
+def test_too_few_short_documents_come_as_near_as_they_can(spark, share, expected):
+    docs = table(spark, SOURCED, [(0, "w " * 3000, "s"), (1, "w " * 10, "s"), (2, "w " * 20, "s")])
+    plan = plan_mix(docs, table(spark, WEIGHTS, [("s", 1.0)]), share)
+    assert_rows(plan.select("doc_id", "copies"), list(enumerate(expected)))
+
+
 def test_odd_rows(spark):
     records = [(*row, None if row[0] == 4 else "s" if row[1] else "wordless") for row in odd_texts()]
     docs = with_working_names(table(spark, SOURCED, records)).selectExpr("*", "'stale' AS size", "'stale' AS copies")
