@@ -5,8 +5,8 @@ depend on a bucket: the longest context that was seen in training, and the binar
 learned by expectation-maximisation on held-out counts, each training document in turn being deleted from the counts.
 
 The n-gram table is as large as the corpus, so it is never gathered or broadcast. The corpus is cut into chunks; each
-chunk sends its distinct n-grams and their counts to the shards that own them, and gets back the corpus-wide totals.
-A frequent n-gram thus costs one entry per chunk, however often it occurs. N-grams are known by 64-bit hashes.
+chunk sends its distinct n-grams and their counts up a tree of shards, and gets back the corpus-wide totals. No task
+sees more than some thousand entries of one n-gram, however often it occurs. N-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import Groups, combine, group, offsets, run_bounds
+from reviewloom.llm.key_totals import read_totals, total_counts
 from reviewloom.llm.tables import stored
 from reviewloom.llm.texts import as_bytes, chunks, hash_words
 from reviewloom.operators.layout import shuffle_partitions
@@ -35,8 +36,6 @@ _LEVELS = 64
 _EM_TOLERANCE = 1e-7
 
 _CHUNKS = "ids array<long>, trained array<boolean>, lengths array<long>, vocabulary binary, codes binary, learned long"
-_REQUESTS = "chunk long, shard long, keys binary, counts binary"
-_REPLIES = "chunk long, shard long, totals binary, distinct_keys long"
 _CELLS = "cell long, bucket long, tokens long, shares array<double>"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -50,16 +49,6 @@ class _Totals:
     vocabulary: int
 
 
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The stretches of `values` between `bounds`, each as one binary value."""
-    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpack(blocks: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks.to_pylist()), dtype)
-
-
 def _encode(batches: Iterable[pa.RecordBatch], bytes_per_chunk: int) -> Iterator[pa.RecordBatch]:
     """One row per chunk, with its tokens as positions in its own vocabulary, compressed byte plane by byte plane."""
     for docs in chunks(batches, bytes_per_chunk):
@@ -111,8 +100,8 @@ class _Chunk:
         counts = []
         for order in range(1, pc.max(replies["order"]).as_py() + 1):
             groups = self.ngrams(order)
-            answers = replies.filter(pc.field("order") == order).sort_by("shard")["totals"]
-            found = groups.spread(_unpack(answers, np.min_scalar_type(totals.tokens)).astype(np.int64))
+            answers = read_totals(replies.filter(pc.field("order") == order), np.min_scalar_type(totals.tokens))
+            found = groups.spread(answers.astype(np.int64))
             if delete_own:
                 owners = np.repeat(self.starts, self.lengths)[groups.order]
                 repeats = np.diff(run_bounds(np.repeat(groups.keys, np.diff(groups.bounds)), owners))
@@ -135,32 +124,12 @@ class _Chunk:
 def _count_ngrams(encoded: DataFrame, order: int, shards: int, count_type: np.dtype) -> DataFrame:
     """For each chunk and shard, the training counts of the chunk's distinct n-grams in the order of their keys."""
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            chunk = _Chunk(row)
-            groups = chunk.ngrams(order)
-            owners = ((groups.keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
-            bounds = run_bounds(owners)
-            yield pa.record_batch(
-                {
-                    "chunk": pa.repeat(row["chunk"][0], len(bounds) - 1),
-                    "shard": owners[bounds[:-1]],
-                    "keys": _pack(groups.keys, bounds),
-                    "counts": _pack(groups.sum(chunk.in_training).astype(np.uint32), bounds),
-                }
-            )
-
-    def answer(requests: pa.Table) -> pa.Table:
-        groups = group(combine(_unpack(requests["keys"], np.uint64), 0))
-        totals = groups.sum(_unpack(requests["counts"], np.uint32)).astype(count_type)
-        bounds = offsets(pc.binary_length(requests["keys"]).to_numpy() // 8)
-        distinct = np.zeros(len(requests), np.int64)
-        distinct[0] = np.count_nonzero(totals)
-        replies = requests.select(["chunk", "shard"]).append_column("totals", _pack(groups.spread(totals), bounds))
-        return replies.append_column("distinct_keys", pa.array(distinct))
-
-    replies = encoded.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(answer, _REPLIES)
-    return stored(replies).withColumn("order", F.lit(order))
+    def count(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        chunk = _Chunk(row)
+        groups = chunk.ngrams(order)
+        return groups.keys, groups.sum(chunk.in_training)
+
+    return total_counts(encoded, count, shards, count_type).withColumn("order", F.lit(order))
 
 
 def _held_out_cells(row: pa.Table, replies: pa.Table, totals: _Totals) -> pa.Table:
@@ -256,7 +225,7 @@ def score_documents(
     replies = [_count_ngrams(encoded, n, shards, np.min_scalar_type(tokens)) for n in range(1, order + 1)]
     totals = _Totals(documents, tokens, replies[0].agg(F.sum("distinct_keys")).first()[0] or 0)
 
-    counted = encoded.groupBy("chunk").cogroup(reduce(DataFrame.union, replies).groupBy("chunk"))
+    counted = encoded.groupBy("chunk").cogroup(reduce(DataFrame.union, replies).groupBy("sender"))
     weights = _learn_weights(counted.applyInArrow(lambda row, got: _held_out_cells(row, got, totals), _CELLS), order)
     return counted.applyInArrow(lambda row, got: _score(row, got, totals, weights), _SCORES).select(
         "doc_id",
