@@ -28,7 +28,9 @@ class Word(IntEnum):
     NEGATION = auto()
     CONTRAST = auto()
     REPORT = auto()
+    SPEAKER = auto()
     QUOTE = auto()
+    PAUSE = auto()
 
 
 class Mark(Flag):
@@ -51,7 +53,7 @@ PATTERNS = [
     )
 ]
 
-# English words by class. An apostrophe splits a word, which leaves the "t" of "isn't" and the "ll" of "I'll".
+# English words by class. An apostrophe splits a word, which leaves the ends of "isn't", "I'll" and "I've".
 ENGLISH = {
     Word.INSULT: "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons scumbag",
     Word.VIOLENCE: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle torture",
@@ -60,6 +62,7 @@ ENGLISH = {
     Word.NEGATION: "cannot hardly neither never no nobody nor not t",
     Word.CONTRAST: "although because but however though yet",
     Word.REPORT: "alleged called claimed quoted reported said says shouted told wrote yelled",
+    Word.SPEAKER: "i ve we",
 }
 
 
@@ -88,17 +91,23 @@ def _target(seen: bool, word: Word, marks: Mark) -> tuple[bool, Mark]:
 
 
 def _negation(reach: int, word: Word, marks: Mark) -> tuple[int, Mark]:
-    """A negation covers the next few words, up to a conjunction."""
-    if word in (Word.NEGATION, Word.CONTRAST):
+    """A negation covers the next few words, up to a conjunction or a pause."""
+    if word in (Word.NEGATION, Word.CONTRAST, Word.PAUSE):
         return NEGATION_REACH if word == Word.NEGATION else 0, marks
     return max(reach - 1, 0), marks | Mark.NEGATED if reach else marks
 
 
-def _reported_speech(state: tuple[bool, bool], word: Word, marks: Mark) -> tuple[tuple[bool, bool], Mark]:
-    """What follows a verb of saying, or stands between quotation marks, is someone else's."""
-    introduced = word == Word.REPORT or (state[0] and word != Word.CONTRAST)
-    quoted = state[1] != (word == Word.QUOTE)
-    return (introduced, quoted), marks | Mark.REPORTED if introduced or quoted else marks
+class _Speech(NamedTuple):
+    introduced: bool = False
+    quoted: bool = False
+    after_speaker: bool = False
+
+
+def _reported_speech(state: _Speech, word: Word, marks: Mark) -> tuple[_Speech, Mark]:
+    """What stands between quotation marks is reported, as is what follows anyone's verb of saying but the speaker's."""
+    introduced = (word == Word.REPORT and not state.after_speaker) or (state.introduced and word != Word.CONTRAST)
+    quoted = state.quoted != (word == Word.QUOTE)
+    return _Speech(introduced, quoted, word == Word.SPEAKER), marks | Mark.REPORTED if introduced or quoted else marks
 
 
 def _insult(state: None, word: Word, marks: Mark) -> tuple[None, Mark]:
@@ -126,7 +135,7 @@ GRAMMAR = reduce(
     [
         Transducer(False, _target),
         Transducer(0, _negation),
-        Transducer((False, False), _reported_speech),
+        Transducer(_Speech(), _reported_speech),
         Transducer(None, _insult),
         Transducer(_NO_THREAT, _threat),
     ],

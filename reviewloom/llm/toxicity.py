@@ -32,6 +32,7 @@ MAX_TRAINING_BYTES = 12 << 20
 
 _CLAUSE_ENDS = code_points(".!?;\n。！？")
 _QUOTES = code_points('"“”„«»')
+_SIGNS = np.concatenate((_QUOTES, code_points(",:–—，")))
 
 _STEM = "*"
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -94,11 +95,12 @@ def _features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     matches = np.zeros((len(texts), len(PATTERNS)))
     # No clause can match without one of these classes, so only the clauses that have one are run.
     triggers = np.flatnonzero((classes == Word.INSULT) | (classes == Word.VIOLENCE))
-    ends, quotes = (np.flatnonzero(np.isin(spelt.codes, marks, kind="sort")) for marks in (_CLAUSE_ENDS, _QUOTES))
+    ends, signs = (np.flatnonzero(np.isin(spelt.codes, marks, kind="sort")) for marks in (_CLAUSE_ENDS, _SIGNS))
+    sign_classes = np.where(np.isin(spelt.codes[signs], _QUOTES), Word.QUOTE, Word.PAUSE)
     clauses, firsts = np.unique(np.searchsorted(ends, spelt.starts[triggers]), return_index=True)
     positions, classes, rates = (
-        np.insert(of_words, np.searchsorted(spelt.starts, quotes), of_quotes)
-        for of_words, of_quotes in ((spelt.starts, quotes), (classes, Word.QUOTE), (rates, 0.0))
+        np.insert(of_words, np.searchsorted(spelt.starts, signs), of_signs)
+        for of_words, of_signs in ((spelt.starts, signs), (classes, sign_classes), (rates, 0.0))
     )
     starts, stops = np.searchsorted(positions, ends[clauses - 1]), np.searchsorted(positions, ends[clauses])
     for owner, start, stop in zip(spelt.owners[triggers[firsts]], starts, stops):

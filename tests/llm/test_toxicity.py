@@ -25,6 +25,12 @@ LABELS = "doc_id long, toxic int"
         ("I'm going to hurt your family", True),
         ("I am not angry but you are a moron", True),
         ("She said so. You are an idiot.", True),
+        ("No, you idiot!", True),
+        ("If not — I will hurt you", True),
+        ("I said you are an idiot", True),
+        ("I've told you I will kill you", True),
+        ("She claimed I said you are an idiot", False),
+        ("No, you are not an idiot", False),
         ("You are not an idiot.", False),
         ("You aren't a loser", False),
         ("I will never hurt you", False),
