@@ -1,24 +1,28 @@
 """Approximate nearest neighbours by inner product, through a forest of random-projection trees.
 
-The forest is small and is broadcast; the rows are not. Every row goes to its leaf in each tree, every query to the
-leaves that the shared priority queue names, and the two meet in tiles of bounded size where the candidates are scored
-exactly. How many candidates a query needs depends on the data, so that is measured: a sample of the queries is answered
-by brute force, and the search is widened until it finds enough of their true neighbours.
+The forest is small and is broadcast; the rows are not. Every row goes to its leaf in each tree, and the shared priority
+queue names the leaves that a query searches. The two meet subtree by subtree, in tiles of bounded size, so a query
+travels once for all its leaves in a subtree and brings back one list of exactly scored matches. How many candidates a
+query needs depends on the data, so that is measured: a sample of the queries is answered by brute force, and the search
+is widened until it finds enough of their true neighbours.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from reviewloom.llm.arrays import ranges, run_bounds
+from reviewloom.llm.arrays import run_bounds
 from reviewloom.llm.projection_forest import Forest
+from reviewloom.llm.reranking import as_matrix, best_matches, rerank
 from reviewloom.llm.tables import stored
 from reviewloom.operators.layout import shuffle_partitions, use_all_cores
 from reviewloom.operators.ranking import top_k
@@ -26,7 +30,7 @@ from reviewloom.session import literal_array
 
 MAX_LEAVES = 1 << 21
 
-_MAX_SAMPLE_VALUES = 1 << 22
+_MAX_MATRIX_VALUES = 1 << 22
 _MATCHES_PER_MERGE = 1 << 19
 _WIDENING = 1.1
 
@@ -38,8 +42,8 @@ _RANKED = "query_id long, rank int, vec_id long, score double"
 class SearchSettings:
     """How the forest is built and searched.
 
-    The splits are fitted on at most `sample_rows` rows (fewer if they hold over four million numbers), and recall is
-    measured on at most `sample_queries` queries. A task compares about `tile_rows` rows with as many queries at a time.
+    The splits are fitted on at most `sample_rows` rows, and a tile holds about `tile_rows` rows and as many queries;
+    both are fewer if they hold over four million numbers. Recall is measured on at most `sample_queries` queries.
     """
 
     trees: int = 8
@@ -47,7 +51,7 @@ class SearchSettings:
     recall: float = 0.94
     sample_rows: int = 1 << 15
     sample_queries: int = 256
-    tile_rows: int = 1024
+    tile_rows: int = 1 << 14
     seed: int = 0
 
 
@@ -66,48 +70,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    """The embeddings in double precision, padded with zeros."""
-    lists = pa.chunked_array(rows["embedding"]).combine_chunks()
-    matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-    return matrix
-
-
-def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
-    """Each query's `k` best distinct ids, ranked."""
-    order = np.lexsort((vec_ids, query_ids))
-    firsts = run_bounds(query_ids[order], vec_ids[order])[:-1]
-    query_ids, vec_ids = query_ids[order[firsts]], vec_ids[order[firsts]]
-    scores = np.fmax.reduceat(scores[order], firsts)
-    order = np.lexsort((-scores, query_ids))
-    sizes = np.diff(run_bounds(query_ids))
-    ranks = ranges(np.ones_like(sizes), sizes).astype(np.int32)
-    order, ranks = order[ranks <= k], ranks[ranks <= k]
-    return pa.table({"query_id": query_ids[order], "rank": ranks, "vec_id": vec_ids[order], "score": scores[order]})
-
-
-def _rerank(queries: pa.Table, rows: pa.Table | pa.RecordBatch, width: int, k: int) -> pa.Table:
-    """Each query's `k` best of the rows, as lists."""
-    queries, rows = queries.sort_by("vec_id"), rows.sort_by("vec_id")
-    query_ids, vec_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    left, right = _matrix(queries, width), _matrix(rows, width)
-    others = query_ids[:, None] != vec_ids
-    ids = run_bounds(vec_ids)[:-1]
-    if len(ids) > k:
-        # A matrix product rounds a pair by its place, so it only shortlists, with room for that error.
-        rough = np.where(others, left @ right.T, -np.inf)
-        per_id = rough if len(ids) == len(rows) else np.fmax.reduceat(rough, ids, axis=1)
-        slack = 1e-9 * np.abs(left).sum(axis=1) * np.abs(right).max()
-        others &= ~(rough < (np.partition(per_id, -k, axis=1)[:, -k] - slack)[:, None])
-    query, row = np.nonzero(others)
-    scores = np.zeros(len(query))
-    for ours, theirs in zip(left.T.copy(), right.T.copy()):
-        scores += ours[query] * theirs[row]
-    best = _best(query_ids[query], vec_ids[row], scores, k)
-    bounds = run_bounds(best["query_id"].to_numpy()).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(bounds, best[name].combine_chunks()) for name in ("vec_id", "score")]
-    return pa.table([best["query_id"].take(bounds[:-1]), *lists], ["query_id", "vec_ids", "scores"])
+def _search_tile(queries: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
+    """Each query's `k` best among the rows whose `leaf` is one of its `leaves`."""
+    rows, wanted = rows.sort_by("leaf"), queries["leaves"].combine_chunks()
+    homes, leaves = rows["leaf"].to_numpy(), wanted.flatten().to_numpy()
+    order = np.argsort(leaves)
+    visitors, leaves = np.repeat(np.arange(len(queries)), wanted.value_lengths())[order], leaves[order]
+    meetings = (
+        (visitors[slice(*np.searchsorted(leaves, (homes[start], homes[start] + 1)))], np.arange(start, stop))
+        for start, stop in pairwise(run_bounds(homes))
+    )
+    return rerank(queries, rows, meetings, width, k)
 
 
 def _merge(matches: DataFrame, lists: int, k: int) -> DataFrame:
@@ -116,38 +89,37 @@ def _merge(matches: DataFrame, lists: int, k: int) -> DataFrame:
     def merge(found: pa.Table) -> pa.Table:
         vec_ids, scores = found["vec_ids"].combine_chunks(), found["scores"].combine_chunks()
         query_ids = np.repeat(found["query_id"].to_numpy(), vec_ids.value_lengths())
-        return _best(query_ids, vec_ids.flatten().to_numpy(), scores.flatten().to_numpy(), k)
+        return best_matches(query_ids, vec_ids.flatten().to_numpy(), scores.flatten().to_numpy(), k)
 
     batches = max(shuffle_partitions(matches), lists * k // _MATCHES_PER_MERGE)
     batched = matches.withColumn("batch", F.pmod(F.xxhash64("query_id"), batches))
     return batched.groupBy("batch").applyInArrow(merge, _RANKED)
 
 
-def _brute_force(queries: pa.Table, rows: DataFrame, width: int, k: int, tile_rows: int) -> DataFrame:
+def _brute_force(queries: pa.Table, rows: DataFrame, width: int, k: int) -> DataFrame:
     """The true neighbours of a few queries, from one pass over all rows in blocks."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), tile_rows):
-                yield from _rerank(queries, batch.slice(start, tile_rows), width, k).to_batches()
+            yield from rerank(queries, batch, [(np.arange(len(queries)), np.arange(len(batch)))], width, k).to_batches()
 
     found = rows.mapInArrow(scan, _MATCHES).select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")))
     return top_k(found.toDF("query_id", "vec_id", "score"), [F.desc("score"), "vec_id"], k, ["query_id"])
 
 
-def _with_leaves(vectors: DataFrame, width: int, leaves: Callable[[np.ndarray], Iterable]) -> DataFrame:
-    """A row for each vector and each of its leaves."""
+def _routes(width: int, places: Callable[[np.ndarray], Iterable], place_type: pa.DataType) -> Column:
+    """A generator of the places that a function of their matrix gives each vector."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(from_arrow_type(pa.list_(place_type)))
     def route(embeddings: pa.Array) -> pa.Array:
-        return pa.array(list(leaves(_matrix(pa.table({"embedding": embeddings}), width))), pa.list_(pa.int32()))
+        return pa.array(list(places(as_matrix(pa.table({"embedding": embeddings}), width))), pa.list_(place_type))
 
-    return vectors.withColumn("leaf", F.explode_outer(route("embedding")))
+    return F.explode_outer(route("embedding"))
 
 
-def _leaf_counts(placed: DataFrame, forest: Forest) -> np.ndarray:
-    counts, counted = np.zeros(forest.thresholds.size, np.int64), placed.groupBy("leaf").count().toArrow()
-    counts[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
+def _counts(placed: DataFrame, place: str, places: int) -> np.ndarray:
+    counts, counted = np.zeros(places, np.int64), placed.groupBy(place).count().toArrow()
+    counts[counted[place].to_numpy()] = counted["count"].to_numpy()
     return counts
 
 
@@ -166,8 +138,8 @@ def _calibrate(
 ) -> tuple[int, float]:
     """The number of candidates, `least` or more, at which the queries find that share of their true neighbours."""
     width = forest.directions.shape[2] - 1
-    homes, owners = forest.leaves_of(_matrix(truth, width)), truth["query_id"].to_numpy()
-    sought = list(zip(_matrix(queries, width), (homes[owners == own] for own in queries["vec_id"].to_numpy())))
+    homes, owners = forest.leaves_of(as_matrix(truth, width)), truth["query_id"].to_numpy()
+    sought = list(zip(as_matrix(queries, width), (homes[owners == own] for own in queries["vec_id"].to_numpy())))
     candidates = least
     while True:
         found = sum(
@@ -179,11 +151,16 @@ def _calibrate(
         candidates = math.ceil(candidates * min(max(recall * len(truth) / max(found, 1), _WIDENING), 4))
 
 
-def _tiles(side: DataFrame, own: str, own_parts: np.ndarray, other: str, other_parts: np.ndarray) -> DataFrame:
-    """Deal one side of each leaf into its parts, and copy it to every part of the other side."""
-    own_count, other_count = (F.get(literal_array(parts.tolist(), "int"), "leaf") for parts in (own_parts, other_parts))
+def _parts(rows: np.ndarray, tile_rows: int) -> np.ndarray:
+    """Rounded, since every part costs a copy of the other side and subtrees vary a little around the intended size."""
+    return np.maximum((rows + tile_rows // 2) // tile_rows, 1)
+
+
+def _tiles(side: DataFrame, own: str, other: str, parts: Mapping[str, np.ndarray]) -> GroupedData:
+    """Deal one side of each subtree into its parts, and copy it to every part of the other side."""
+    own_count, other_count = (F.get(literal_array(parts[name].tolist(), "int"), "subtree") for name in (own, other))
     dealt = side.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), own_count))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1))).groupBy("subtree", *parts)
 
 
 def nearest_neighbours(
@@ -210,33 +187,40 @@ def nearest_neighbours(
     if not (row_count and query_width):
         return Neighbours(spark.createDataFrame([], _RANKED), 0, 1.0)
     width = max(row_width, query_width)
+    most_rows = _MAX_MATRIX_VALUES // width + 1
+    tile_rows = min(settings.tile_rows, most_rows)
 
     draw = F.xxhash64(F.lit(settings.seed), "vec_id", "embedding")
-    sample = rows.orderBy(draw).limit(min(settings.sample_rows, _MAX_SAMPLE_VALUES // width + 1)).toArrow()
+    sample = rows.orderBy(draw).limit(min(settings.sample_rows, most_rows)).toArrow()
     depth = min(((row_count - 1) // settings.leaf_rows).bit_length(), (MAX_LEAVES // settings.trees).bit_length() - 1)
-    forest = Forest.fit(_matrix(sample, width), radius, settings.trees, depth, settings.seed)
+    forest = Forest.fit(as_matrix(sample, width), radius, settings.trees, depth, settings.seed)
     shared_forest = spark.sparkContext.broadcast(forest)
-    indexed = _with_leaves(use_all_cores(rows, "vec_id"), width, lambda matrix: shared_forest.value.leaves_of(matrix))
-    sizes = _leaf_counts(indexed, forest)
+    homes = _routes(width, lambda matrix: shared_forest.value.leaves_of(matrix), pa.int32())
+    indexed = use_all_cores(rows, "vec_id").withColumn("leaf", homes)
+    sizes = _counts(indexed, "leaf", forest.thresholds.size)
 
     # Copies of one easy query must not stand in for the others.
     trial = queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     trial = trial.orderBy(draw).limit(settings.sample_queries).toArrow()
     trial = trial.take(np.unique(trial["vec_id"].to_numpy(), return_index=True)[1])
-    truth = rows.join(F.broadcast(_brute_force(trial, rows, width, k, settings.tile_rows)), "vec_id")
+    truth = rows.join(F.broadcast(_brute_force(trial, rows, width, k)), "vec_id")
     truth = truth.groupBy("query_id", "vec_id").agg(F.max("embedding").alias("embedding")).toArrow()
     candidates, recall = _calibrate(forest, sizes, trial, truth, settings.trees * (k + 1), settings.recall)
 
     shared_sizes = spark.sparkContext.broadcast(sizes)
-
-    def search(matrix: np.ndarray) -> list[list[int]]:
-        return [_leaves_to_search(shared_forest.value, shared_sizes.value, query, candidates) for query in matrix]
-
-    visits = stored(_with_leaves(use_all_cores(queries, "vec_id"), width, search))
-    demand = _leaf_counts(visits, forest)
-    row_parts, query_parts = sizes // settings.tile_rows + 1, demand // settings.tile_rows + 1
-    tile = ["leaf", "row_part", "query_part"]
-    asking = _tiles(visits, "query_part", query_parts, "row_part", row_parts).groupBy(*tile)
-    holding = _tiles(indexed, "row_part", row_parts, "query_part", query_parts).groupBy(*tile)
-    found = asking.cogroup(holding).applyInArrow(lambda asked, held: _rerank(asked, held, width, k), _MATCHES)
-    return Neighbours(_merge(found, int(demand @ row_parts), k), candidates, recall)
+    height = max(depth - ((row_count - 1) // tile_rows).bit_length(), 0)
+
+    def search(query: np.ndarray) -> list[list[int]]:
+        leaves = _leaves_to_search(shared_forest.value, shared_sizes.value, query, candidates)
+        return [list(own) for _, own in groupby(sorted(leaves), lambda leaf: leaf >> height)]
+
+    routes = _routes(width, lambda matrix: map(search, matrix), pa.list_(pa.int32()))
+    visits = use_all_cores(queries, "vec_id").withColumn("leaves", routes)
+    visits = stored(visits.withColumn("subtree", F.shiftright(F.get("leaves", 0), height)))
+    supply = sizes.reshape(-1, 1 << height).sum(axis=1)
+    demand = _counts(visits, "subtree", len(supply))
+    parts = {"row_part": _parts(supply, tile_rows), "query_part": _parts(demand, tile_rows)}
+    asking = _tiles(visits, "query_part", "row_part", parts)
+    holding = _tiles(indexed.withColumn("subtree", F.shiftright("leaf", height)), "row_part", "query_part", parts)
+    found = asking.cogroup(holding).applyInArrow(lambda asked, held: _search_tile(asked, held, width, k), _MATCHES)
+    return Neighbours(_merge(found, int(demand @ parts["row_part"]), k), candidates, recall)

@@ -6,10 +6,12 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewloom.llm.neighbours import SearchSettings, nearest_neighbours
 from reviewloom.llm.projection_forest import Forest
+from reviewloom.llm.reranking import rerank
 from tests.helpers import assert_rows, table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -44,13 +46,29 @@ def test_the_queue_visits_every_leaf_once_and_the_querys_own_first():
     assert set(np.bincount(forest.leaves_of(rows).ravel())) == {31, 32}
 
 
-def test_recall_with_uneven_norms_a_hot_vector_and_split_tiles(spark, as_if_large):
+def test_reranking_is_exact_over_just_the_rows_met_despite_ties_and_shared_ids():
+    random = np.random.default_rng(1)
+    ids, matrix = random.integers(0, 900, 2000), random.integers(-2, 3, (2000, 4)).astype(float)
+    rows = pa.table({"vec_id": ids, "embedding": matrix.tolist()})
+    cuts = np.split(np.arange(2000), [3, 10, 700, 760, 1500])
+    meetings = [(np.flatnonzero(random.random(30) < 0.6), hosts) for hosts in cuts]
+    expected = []
+    for query in range(30):
+        met = [row for visitors, hosts in meetings if query in visitors for row in hosts if ids[row] != ids[query]]
+        scores = dict(sorted((ids[row], matrix[query] @ matrix[row]) for row in met))
+        if best := sorted(scores, key=lambda other: (-scores[other], other))[:5]:
+            expected.append({"query_id": ids[query], "vec_ids": best, "scores": [scores[other] for other in best]})
+    assert rerank(rows[:30], rows, meetings, 4, 5).to_pylist() == expected
+
+
+@pytest.mark.parametrize("tile_rows", [30, 1000])
+def test_recall_with_uneven_norms_and_a_hot_vector_in_tiles_below_and_above_a_leaf(spark, as_if_large, tile_rows):
     random = np.random.default_rng(14)
     matrix = random.standard_normal((40, 16))[random.integers(0, 40, 6000)] + 0.3 * random.standard_normal((6000, 16))
     matrix *= random.uniform(0.8, 1.2, (6000, 1))
     matrix[::3] = matrix[0]
     docs = table(spark, VECTORS, list(enumerate(matrix.tolist())))
-    settings = SearchSettings(trees=4, leaf_rows=64, sample_rows=1500, sample_queries=100, tile_rows=60)
+    settings = SearchSettings(trees=4, leaf_rows=64, sample_rows=1500, sample_queries=100, tile_rows=tile_rows)
     found = nearest_neighbours(docs, docs.where("vec_id % 20 = 0"), 10, settings)
     assert measured_recall(found.matches.collect(), dict(enumerate(matrix)), range(0, 6000, 20), 10) >= 0.9
     assert found.recall >= settings.recall and found.candidates < 2000
