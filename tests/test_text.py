@@ -89,6 +89,7 @@ def test_match_filter(spark, query, matched):
 def test_a_negation_reaches_a_few_words_within_its_clause(spark):
     denied = ["No stinging or redness.", "Didn’t irritate", "Lovely (zero irritation)", "Non-irritating"]
     denied += ["Irritation-free formula", "It did not cause any stinging or redness", "Cheap but no redness"]
+    denied += [f"{'m' * 300_000}, redness-free"]
     reported = ["Not gentle, irritating", "No redness at first. Then redness!", "Casino redness", "Nothing but redness"]
     reported += ["No scent but it gave me terrible redness", "I can't use it because it caused irritation"]
     reported += ["I have never had such bad irritation", "Not only redness", "No idea why my face got this redness"]
