@@ -30,7 +30,7 @@ _NEXT_WORD = r" +[^ .,;:!?…]+"
 DENIAL_REWRITES = (
     (rf"{_NOT_A_LETTER}(?:not (?:only|just)|never(?:{_NEXT_WORD}){{0,3}} (?:such|so|this much|worse)) ", " "),
     (rf"{_NOT_A_LETTER}(?:and|but|because|since|so that|although|though|however|yet|until|except|just|only) ", ", "),
-    (rf"{_NOT_A_LETTER}non[- ]\pL+|(?<!\pL)\pL++-free|{_NOT_A_LETTER}free (?:of|from){_NEXT_WORD}", " "),
+    (rf"{_NOT_A_LETTER}(?:non[- ]\pL+|\pL+-free|free (?:of|from){_NEXT_WORD})", " "),
     (rf"(?:{_NOT_A_LETTER}(?:no|not|never|neither|without|zero)|n['’]t)(?:{_NEXT_WORD}){{1,5}}", " "),
 )
 
