@@ -10,7 +10,7 @@ import logging
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewloom import files
 from reviewloom.functions.text import tokenize
+from reviewloom.models import linear
 from reviewloom.schemas import DOUBLE, schema_of
 from reviewloom.scratch import checkpoint
 from reviewloom.session import literal_table
@@ -100,9 +101,8 @@ class WordingModel(ABC):
         # The penalty fades as the evidence grows. It is not standardised, so rare words are trusted least.
         penalty = 0.5 / math.sqrt(example_count)
         learner = self.estimator(regParam=penalty, standardization=False, tol=tolerance, maxIter=_UNLIMITED)
-        # Every task sends a whole gradient in every iteration, so there should be no more than the examples need.
-        fitted = learner.fit(examples.coalesce(example_count // _EXAMPLES_PER_TASK + 1))
-        log.info("Fitted %s to %d examples in %d iterations", self.name, example_count, fitted.summary.totalIterations)
+        fitted, iterations = _fit(learner, examples, example_count, slots)
+        log.info("Fitted %s to %d examples in %d iterations", self.name, example_count, iterations)
         with files.replacing(spark, self._model_path()) as target:
             PipelineModel([vectorizer, fitted]).save(target)
 
@@ -140,6 +140,16 @@ def _is_held_out() -> Column:
     return F.col("review_id") % HELD_OUT_ONE_IN == 0
 
 
+def _fit(learner: Estimator, examples: DataFrame, count: int, slots: int) -> tuple[Model, int]:
+    """The fitted model and its number of iterations. MLlib's solver is cheap only while one task is enough."""
+    if count < _EXAMPLES_PER_TASK:
+        fitted = learner.fit(examples.coalesce(1))
+        return fitted, fitted.summary.totalIterations
+    # Every task shuffles a whole gradient in every pass, so there should be no more than examples and cores call for.
+    tasks = min(count // _EXAMPLES_PER_TASK + 1, examples.sparkSession.sparkContext.defaultParallelism)
+    return linear.fit(learner, examples, slots, tasks)
+
+
 def _bounded(docs: DataFrame, wanted: Column, most: int) -> tuple[Column, int]:
     """A condition that at most `most` of the `wanted` documents meet, all of them if it can, and how many do."""
     draw = F.shiftrightunsigned(F.xxhash64("review_id"), 11) / 2.0**53

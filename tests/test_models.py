@@ -191,3 +191,36 @@ def test_suggestions_are_words_used_like_the_query(spark):
     docs = table(spark, DOCUMENTS, [document(i, review_text=text) for i, text in enumerate(texts * 5)])
     found = suggest_cohort_terms(docs, {"spots": "acne", "unheard": "zzz"}, size=1)
     assert rows(found.drop("similarity", "lift", "margin")) == [("spots", "pimpl", "pimples", "acn", 45, 1)]
+
+
+@pytest.fixture
+def fitted_both_ways(spark, warehouse, monkeypatch, caplog):
+    """Train a model on too many examples for one task, then on the same ones with MLlib's solver in one task."""
+    caplog.set_level("INFO", "reviewloom")
+    # Reviews made up for the test: most words are rare, and the first one hints at the labels.
+    docs = spark.range(26_000).selectExpr(
+        "id AS review_id",
+        "transform(sequence(1, 6), n -> int(pow(300, pmod(xxhash64(id, n), 1000) / 1000))) AS words",
+        "int(IF(id % 3 = 0, pmod(xxhash64(id), 4), words[0] % 4)) AS kind",
+        "array_join(words, ' ') AS review_text",
+        "string(words[0]) AS review_title",
+        "1 + kind AS rating",
+        "int(kind > 0) AS is_recommended",
+        "array('combination', 'dry', 'normal', 'oily')[kind] AS skin_type",
+    )
+
+    def fitted(kind, column):
+        predicted = kind(warehouse).train(docs).orderBy("review_id").toPandas()
+        assert kind(warehouse).score(docs).orderBy("review_id").toPandas().equals(predicted)
+        monkeypatch.setattr(wording, "_EXAMPLES_PER_TASK", 30_000)
+        expected = kind(warehouse).train(docs).orderBy("review_id").toPandas()
+        iterations = [record.args[2] for record in caplog.records if record.msg.startswith("Fitted")]
+        return (predicted[column] - expected[column]).abs(), *iterations
+
+    return fitted
+
+
+def test_skin_types_of_many_reviews_are_learned_in_few_passes(fitted_both_ways):
+    differences, iterations, mllib_iterations = fitted_both_ways(wording.SkinTypeModel, "confidence")
+    assert (differences < 0.01).all()
+    assert iterations < mllib_iterations / 2
