@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.itemsets import frequent_itemsets, pick_first_item, pick_item
-from reviewloom.operators.joins import lookup_join, measure
+from reviewloom.operators.joins import lookup_join, measure, never_broadcast
 from reviewloom.operators.ranking import top_k
 from reviewloom.operators.similarity import similar_pairs, similarity_clusters
 from reviewloom.plans.segments import outcomes_by_skin_type
@@ -49,7 +49,7 @@ def ingredient_outcomes(
     """
     products = F.count("*").alias("reviewed_product_count")
     sums = review_sums(reviews, "product_id", also=["high_count", "low_count"])
-    figures = sums_by(sums, terms, ["ingredient"], products).select(
+    figures = sums_by(sums, never_broadcast(terms), ["ingredient"], products).select(
         "ingredient",
         "reviewed_product_count",
         "review_count",
@@ -82,9 +82,9 @@ def ingredient_pair_outcomes(
 
     sums = checkpoint(review_sums(reviews, "product_id"))
     held = contents(terms)
-    common = add_sums(held.join(sums, "product_id"), ["ingredient"], product_count).where(enough)
+    common = add_sums(never_broadcast(held).join(sums, "product_id"), ["ingredient"], product_count).where(enough)
     baskets = formulas(lookup_join(held, common.select("ingredient"), ["ingredient"], "semi"))
-    reviewed = baskets.withColumnRenamed("id", "product_id").join(sums, "product_id")
+    reviewed = never_broadcast(baskets).withColumnRenamed("id", "product_id").join(sums, "product_id")
     pairs = pick_item(pick_first_item(reviewed, pair[0]), pair[1])
     return add_sums(pairs, pair, product_count).where(enough).select(*pair, "product_count", *outcomes())
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.scores import best_first, percent_label
 from reviewloom.operators import matrix
-from reviewloom.operators.joins import lookup_join
+from reviewloom.operators.joins import lookup_join, never_broadcast
 from reviewloom.operators.ranking import rank_within, top_k
 from reviewloom.plans.sums import add_sums, mean_rating, outcomes, reliability, review_sums, sums_by
 from reviewloom.scratch import checkpoint
@@ -62,7 +62,7 @@ def outcomes_by_skin_type(
     """
     keys = [trait, "skin_type"]
     sums = checkpoint(review_sums(reviews, "product_id", "skin_type"))
-    figures = add_sums(sums.join(traits, "product_id"), keys, F.count("*").alias("product_count"))
+    figures = add_sums(sums.join(never_broadcast(traits), "product_id"), keys, F.count("*").alias("product_count"))
     figures = figures.where(F.col("review_count") >= min_reviews).select(*keys, "product_count", *outcomes())
     overall = add_sums(sums, ["skin_type"]).select("skin_type", mean_rating("skin_type_mean_rating"))
     return lookup_join(figures, overall, ["skin_type"]).select(*figures.columns, "skin_type_mean_rating")

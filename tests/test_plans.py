@@ -10,12 +10,13 @@ from reviewloom.jobs.indexing import StoredIndex
 from reviewloom.operators.numbering import number_batches
 from reviewloom.operators.passages import mask_repeats
 from reviewloom.operators.upsert import drop_superseded, upsert
-from reviewloom.plans import analysis, cleaning, cohorts, documents, facets, quality
+from reviewloom.plans import analysis, cleaning, cohorts, documents, facets, ingredients, quality
 from reviewloom.plans.text_index import index_documents
 from reviewloom.queries import statistics
 from reviewloom.queries.common import read_documents, read_products, read_reviews
+from reviewloom.schemas import PRODUCTS
 from reviewloom.sources.inputs import read_table
-from tests.helpers import rows
+from tests.helpers import rows, write_parquet
 
 
 def plan(df):
@@ -121,3 +122,42 @@ def test_search_terms_reach_the_scan_of_a_stored_index(docs, warehouse):
     index = StoredIndex(warehouse)
     index.build(docs, ["review_title"])
     assert "PushedFilters: [In(term, [gel,oil])]" in plan(index.read().restricted_to(["gel", "oil"]).postings)
+
+
+@pytest.fixture
+def long_lists(spark, tmp_path, configure):
+    """Mentions that take far more than the broadcast limit, from a made-up catalogue whose file takes far less."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    listed = ", ".join(f"extract number {number}" for number in range(30))
+    products = [{"product_id": f"P{n}", "primary_category": "Skincare", "ingredients": listed} for n in range(500)]
+    write_parquet(tmp_path / "products.parquet", PRODUCTS, products)
+    return cleaning.ingredient_terms(spark.read.parquet(str(tmp_path / "products.parquet")))
+
+
+@pytest.fixture
+def their_reviews(spark):
+    """Made-up reviews, 100 for each product of `long_lists`."""
+    alike = ["4 AS rating", "1 AS is_recommended", "'dry' AS skin_type", "'acne' AS review_text"]
+    return spark.range(50_000).selectExpr("'P' || id % 500 AS product_id", *alike)
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan(df)) or checkpoint(df))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("report", "row_count"),
+    [
+        (ingredients.ingredient_pair_outcomes, 30 * 29 // 2),
+        (ingredients.ingredient_outcomes, 30),
+        (ingredients.ingredient_outcomes_by_skin_type, 30),
+    ],
+)
+def test_ingredient_lists_are_not_broadcast(long_lists, their_reviews, checkpointed_plans, report, row_count):
+    found = report(long_lists, their_reviews)
+    assert [(row.review_count, row.recommendation_rate) for row in found.collect()] == [(50_000, 1.0)] * row_count
+    assert "BroadcastHashJoin [product_id" not in "".join([*checkpointed_plans, plan(found)])
