@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom.operators.facets import field_stats, stack_metrics, terms_facet
+from reviewloom.operators.joins import never_broadcast
 from reviewloom.plans.analysis import ANALYZERS, terms_of
 from reviewloom.plans.ingredients import MIN_INGREDIENT_REVIEWS, contents
 from reviewloom.plans.sums import outcomes, review_sums
@@ -129,7 +130,7 @@ def ingredient_cohort_rates(
     rate = F.sum("members") / F.sum("docs")
     one_row_per_cohort = per_product.groupBy("cohort").agg(rate.alias("overall_rate"))
     rates = (
-        per_product.join(contents(terms), "product_id")
+        per_product.join(never_broadcast(contents(terms)), "product_id")
         .groupBy("ingredient", "cohort")
         .agg(F.sum("docs").alias("doc_count"), F.sum("members").alias("cohort_doc_count"), rate.alias("mention_rate"))
         .where(F.col("doc_count") >= min_docs)

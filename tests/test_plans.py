@@ -161,3 +161,9 @@ def test_ingredient_lists_are_not_broadcast(long_lists, their_reviews, checkpoin
     found = report(long_lists, their_reviews)
     assert [(row.review_count, row.recommendation_rate) for row in found.collect()] == [(50_000, 1.0)] * row_count
     assert "BroadcastHashJoin [product_id" not in "".join([*checkpointed_plans, plan(found)])
+
+
+def test_ingredient_lists_are_not_broadcast_to_cohorts(long_lists, their_reviews):
+    found = cohorts.ingredient_cohort_rates(their_reviews, long_lists, {"spots": "acne"})
+    assert [row[1:] for row in found.collect()] == [("spots", 50_000, 50_000, 1.0, 1.0)] * 30
+    assert "BroadcastHashJoin [product_id" not in plan(found)
