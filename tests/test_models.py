@@ -224,3 +224,25 @@ def test_skin_types_of_many_reviews_are_learned_in_few_passes(fitted_both_ways):
     differences, iterations, mllib_iterations = fitted_both_ways(wording.SkinTypeModel, "confidence")
     assert (differences < 0.01).all()
     assert iterations < mllib_iterations / 2
+
+
+@pytest.fixture
+def gathered(spark, monkeypatch):
+    """The bytes of each Arrow table that reaches the driver."""
+    frame, sizes = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def recording(df):
+        result = to_arrow(df)
+        sizes.append(result.nbytes)
+        return result
+
+    monkeypatch.setattr(frame, "toArrow", recording)
+    return sizes
+
+
+def test_learning_recommendations_from_many_reviews_gathers_little(fitted_both_ways, gathered):
+    differences, iterations, mllib_iterations = fitted_both_ways(wording.RecommendationModel, "probability")
+    assert (differences < 0.01).all()
+    assert iterations < len(gathered) < mllib_iterations / 2
+    assert max(gathered) < 300_000 and sum(gathered) < 4_000_000
