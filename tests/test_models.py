@@ -246,3 +246,10 @@ def test_learning_recommendations_from_many_reviews_gathers_little(fitted_both_w
     assert (differences < 0.01).all()
     assert iterations < len(gathered) < mllib_iterations / 2
     assert max(gathered) < 300_000 and sum(gathered) < 4_000_000
+
+
+def test_learning_ratings_from_many_reviews_gathers_little(fitted_both_ways, gathered):
+    differences, iterations, mllib_iterations = fitted_both_ways(wording.RatingModel, "predicted_rating")
+    assert (differences < 0.04).all()
+    assert iterations < len(gathered) < mllib_iterations / 2
+    assert max(gathered) < 300_000 and sum(gathered) < 4_000_000
