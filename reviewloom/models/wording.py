@@ -30,7 +30,6 @@ from reviewloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 HELD_OUT_ONE_IN = 5
-MAX_EXAMPLES = 5_000_000
 TOLERANCE = 1e-4
 
 # Features are hashed to this many coefficients per example, within these bounds.
@@ -80,11 +79,11 @@ class WordingModel(ABC):
     def quality(self, held_out: DataFrame, training: DataFrame) -> DataFrame:
         """One row of quality figures. Both tables hold the result columns and the `label`."""
 
-    def train(self, docs: DataFrame, max_examples: int = MAX_EXAMPLES, tolerance: float = TOLERANCE) -> DataFrame:
+    def train(self, docs: DataFrame, max_examples: int | None = None, tolerance: float = TOLERANCE) -> DataFrame:
         """Fit and store the model, its predictions for all of `docs` and its quality. Returns the predictions.
 
-        The model learns from at most `max_examples` labelled documents, picked by a hash of their id. The fit runs
-        until its loss improves by less than the share `tolerance`.
+        The model learns from every labelled document that is not held out, unless `max_examples` asks for fewer, which
+        are then picked by a hash of their id. The fit runs until its loss improves by less than the share `tolerance`.
         """
         spark = docs.sparkSession
         is_example, example_count = _bounded(docs, ~_is_held_out() & self.label().isNotNull(), max_examples)
@@ -150,8 +149,10 @@ def _fit(learner: Estimator, examples: DataFrame, count: int, slots: int) -> tup
     return linear.fit(learner, examples, slots, tasks)
 
 
-def _bounded(docs: DataFrame, wanted: Column, most: int) -> tuple[Column, int]:
+def _bounded(docs: DataFrame, wanted: Column, most: int | None) -> tuple[Column, int]:
     """A condition that at most `most` of the `wanted` documents meet, all of them if it can, and how many do."""
+    if most is None:
+        return wanted, docs.where(wanted).count()
     draw = F.shiftrightunsigned(F.xxhash64("review_id"), 11) / 2.0**53
     share = 1.0
     while (count := docs.where(wanted & (draw < share)).count()) > most:

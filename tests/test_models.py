@@ -253,3 +253,35 @@ def test_learning_ratings_from_many_reviews_gathers_little(fitted_both_ways, gat
     assert (differences < 0.04).all()
     assert iterations < len(gathered) < mllib_iterations / 2
     assert max(gathered) < 300_000 and sum(gathered) < 4_000_000
+
+
+@pytest.fixture
+def examples_among(spark, warehouse, monkeypatch):
+    """Count the examples that a model hands to its solver from so many labelled reviews, without waiting for a fit."""
+
+    class Counted(Exception):
+        pass
+
+    def count(learner, examples, *_):
+        raise Counted(examples.count())
+
+    monkeypatch.setattr(wording, "checkpoint", lambda df: df)
+    monkeypatch.setattr(wording, "_fit", count)
+
+    def counted(kind, reviews):
+        docs = spark.range(reviews).selectExpr(
+            "id AS review_id",
+            "string(id) AS review_text",
+            "string(NULL) AS review_title",
+            "int(1 + id % 4) AS rating",
+            "int(id % 2) AS is_recommended",
+        )
+        with pytest.raises(Counted) as stop:
+            kind(warehouse).train(docs)
+        return stop.value.args[0] - len(kind.prior_labels)
+
+    return counted
+
+
+def test_recommendations_are_learned_from_all_of_millions_of_reviews(examples_among):
+    assert examples_among(wording.RecommendationModel, 15_000_000) == 12_000_000
