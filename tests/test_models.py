@@ -285,3 +285,7 @@ def examples_among(spark, warehouse, monkeypatch):
 
 def test_recommendations_are_learned_from_all_of_millions_of_reviews(examples_among):
     assert examples_among(wording.RecommendationModel, 15_000_000) == 12_000_000
+
+
+def test_ratings_are_learned_from_all_of_millions_of_reviews(examples_among):
+    assert examples_among(wording.RatingModel, 15_000_000) == 12_000_000
