@@ -3,27 +3,30 @@
 MLlib's own solver scales every feature to unit variance. Under a penalty that is not standardised, rare features then
 have by far the steepest loss, and the more examples there are the more passes it needs. In each of them it moves
 vectors of the full width from every task. The solver here minimises the same loss over the same examples by L-BFGS
-(Nocedal, 1980), on a scale that allows for the penalty. Tasks work out their shares of the gradient with NumPy and
-Spark adds those up in slices, so a pass sends the driver one number per coefficient in use, whatever the examples.
+(Nocedal, 1980), on a scale that allows for the penalty.
+
+The examples stay on the executors in blocks, and the coefficients, gradients and earlier steps in slices. In a pass the
+slices send each task the weights its examples need, and get its share of the gradient back. The next step follows from
+dot products alone (Chen, Wang and Zhou, 2014), so a pass collects only those. The coefficients are collected once.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import deque
 from collections.abc import Callable, Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom.scratch import checkpoint
+from reviewloom.scratch import shared_folder
 
 # Lets executors work out gradients without having the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,10 +35,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
 
 _EXAMPLES_PER_BLOCK = 2_500
-_NUMBERS_PER_SLICE = 2**16
+_SLOTS_PER_SLICE = 2**16
 
 # The steps that L-BFGS remembers, and those over which the gain in loss is judged.
 _REMEMBERED_STEPS, _JUDGED_STEPS = 8, 4
+# A slice that is lost with its executor is worked out again from the last checkpoint.
+_STEPS_PER_CHECKPOINT = 16
 
 
 def fit(
@@ -46,14 +51,11 @@ def fit(
     Each example has a `label` and sparse `features` of this `width`, at least one of them. The labels must not all
     be equal. The examples are dealt out evenly to this many `tasks`.
     """
-    indexed = examples.select("label", F.unwrap_udt("features")["indices"].alias("slots"))
-    packed = indexed.mapInArrow(_pack, "slots binary, places binary, lengths binary, labels array<double>")
-    blocks = checkpoint(packed.repartition(tasks))
-    labels = blocks.select(F.explode("labels").alias("label"))
-    count, spread, greatest = labels.agg(F.count("*"), F.stddev("label"), F.max("label")).first()
+    count, spread, greatest = examples.agg(F.count("*"), F.stddev("label"), F.max("label")).first()
+    spark, blocks = examples.sparkSession, _deal(examples, tasks)
 
     def solve(loss: Loss, outputs: int, curvature: float, penalty: float) -> tuple[np.ndarray, np.ndarray, int]:
-        return _solve(blocks, count, (outputs, width), loss, curvature, penalty, learner.getTol())
+        return _solve(spark, blocks, count, (outputs, width), loss, curvature, penalty, learner.getTol())
 
     if isinstance(learner, LinearRegression):
         # MLlib takes this penalty relative to the spread of the labels.
@@ -100,45 +102,120 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "slots": [slots.tobytes()],
                 "places": [places.astype(np.min_scalar_type(len(slots))).tobytes()],
                 "lengths": [block["slots"].value_lengths().to_numpy().astype(np.int32).tobytes()],
-                "labels": [block["label"].to_numpy()],
+                "labels": [block["label"].to_numpy().astype(float).tobytes()],
             })
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    for batch in batches:
-        for slots, places, lengths, labels in zip(*batch.columns):
-            slots = np.frombuffer(slots.as_py(), np.int32)
-            places = np.frombuffer(places.as_py(), np.min_scalar_type(len(slots))).astype(np.intp)
-            yield slots, places, np.frombuffer(lengths.as_py(), np.int32), labels.values.to_numpy()
-
+def _unpack(block: Row) -> tuple[np.ndarray, ...]:
+    slots = np.frombuffer(block.slots, np.int32)
+    places = np.frombuffer(block.places, np.min_scalar_type(len(slots)))
+    return slots, places, np.frombuffer(block.lengths, np.int32), np.frombuffer(block.labels)
 
-def _add_up(blocks: DataFrame, shape: tuple[int, ...], add_block: Callable[..., float]) -> tuple[float, np.ndarray]:
-    """One pass. `add_block` adds a block's share to an array of this shape and returns its loss; both are summed."""
-    schema = "slice long, loss double, numbers binary"
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
-        losses = [add_block(totals, *block) for block in _unpack(batches)]
-        for start in range(0, totals.size if losses else 0, _NUMBERS_PER_SLICE):
-            numbers = totals.ravel()[start : start + _NUMBERS_PER_SLICE].astype(np.float32)
-            yield pa.record_batch({"slice": [start], "loss": [sum(losses)], "numbers": [numbers.tobytes()]})
+def _deal(examples: DataFrame, tasks: int) -> RDD:
+    """The examples in blocks, a partition per task. An RDD keeps its partitioning, so no pass shuffles them again."""
+    indexed = examples.select("label", F.unwrap_udt("features")["indices"].alias("slots"))
+    packed = indexed.mapInArrow(_pack, "slots binary, places binary, lengths binary, labels binary")
+    numbered = packed.rdd.mapPartitionsWithIndex(lambda partition, blocks: enumerate(blocks, partition))
+    dealt = numbered.partitionBy(tasks).map(lambda pair: _unpack(pair[1]), preservesPartitioning=True)
+    shared_folder(examples.sparkSession)
+    dealt.checkpoint()
+    return dealt
 
-    def merge(parts: pa.Table) -> pa.Table:
-        numbers = sum(np.frombuffer(part.as_py(), np.float32).astype(float) for part in parts["numbers"])
-        loss = parts["loss"].to_numpy().sum()
-        return pa.table({"slice": parts["slice"][:1], "loss": [loss], "numbers": [np.float32(numbers).tobytes()]})
 
-    summed = blocks.mapInArrow(shares, schema).groupBy("slice").applyInArrow(merge, schema).toArrow().sort_by("slice")
-    return summed["loss"][0].as_py(), np.frombuffer(b"".join(summed["numbers"].to_pylist()), np.float32).reshape(shape)
+def _exchange(records: RDD, partitions: int) -> RDD:
+    """Send the n-th record of each partition to partition n, which holds them as one list in the order of the senders.
 
+    A union with an RDD that is partitioned alike puts that list in front of the records of its partition n.
+    """
 
-def _count_holders(totals: np.ndarray, slots: np.ndarray, places: np.ndarray, *_: np.ndarray) -> float:
-    totals[slots] += np.bincount(places)
-    return 0.0
+    def in_order(received: Iterator[tuple[int, tuple]]) -> Iterator[list]:
+        yield [record for _, record in sorted(signed for _, signed in received)]
+
+    addressed = records.mapPartitionsWithIndex(lambda sender, sent: enumerate((sender, record) for record in sent))
+    return addressed.partitionBy(partitions).mapPartitions(in_order, preservesPartitioning=True)
+
+
+def _flags(mask: np.ndarray | bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(mask, np.uint8)).view(bool)
+
+
+def _count_holders(blocks: Iterator[tuple], slices: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice, a mask of the slots that a task's examples hold, and how many hold each of those."""
+    holders = np.zeros(slices * _SLOTS_PER_SLICE, np.int64)
+    for slots, places, *_ in blocks:
+        holders[slots] += np.bincount(places)
+    for counts in np.split(holders, slices):
+        yield np.packbits(counts > 0), counts[counts > 0]
+
+
+def _gradient_shares(sent: list[tuple], blocks: Iterator[tuple], loss: Loss) -> Iterator[tuple]:
+    """For each slice, a task's summed slopes by the weights it `sent` and by the intercepts, and the task's loss."""
+    masks, sliced_weights, intercept_shares = zip(*sent)
+    columns = np.cumsum(_flags(np.concatenate(masks)), dtype=np.int32) - 1
+    weights, intercepts = np.hstack(sliced_weights).astype(float, order="C"), sum(intercept_shares)
+    by_weight, by_intercept, total_loss = np.zeros(weights.shape), np.zeros(intercepts.shape), 0.0
+    for slots, places, lengths, labels in blocks:
+        held, places, starts = columns[slots], places.astype(np.intp), np.cumsum(lengths) - lengths
+        margins = np.array([np.add.reduceat(row[held][places], starts) for row in weights]) + intercepts
+        block_loss, slopes = loss(margins, labels)
+        for total, slope in zip(by_weight, slopes):
+            total[held] += np.bincount(places, np.repeat(slope, lengths))
+        by_intercept += slopes.sum(axis=1, keepdims=True)
+        total_loss += block_loss
+    ends = np.cumsum([part.shape[1] for part in sliced_weights])
+    for share in np.hsplit(by_weight, ends[:-1]):
+        yield share.astype(np.float32), by_intercept, total_loss
+
+
+def _step(part: SimpleNamespace, mix: np.ndarray) -> np.ndarray:
+    """A slice's part of the step that takes this much of each of its directions."""
+    return sum(np.multiply(*pair, dtype=float) for pair in zip(mix, part.directions, strict=True))
+
+
+def _coefficients(part: SimpleNamespace, point: np.ndarray) -> np.ndarray:
+    """A slice's weights per output, then its share of the intercept. The search runs on centred, scaled features."""
+    found = point * part.scale
+    found[:, -1] -= found[:, :-1] @ part.means
+    return found
+
+
+def _trial_weights(part: SimpleNamespace, mix: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each task its mask, the weights of those slots after a step, and the slice's share of the intercepts."""
+    found = _coefficients(part, part.point + _step(part, mix))
+    weights = found[:, :-1].astype(np.float32)
+    for mask in part.masks:
+        yield mask, weights.compress(_flags(mask)[part.used], axis=1), found[:, -1:]
+
+
+def _moved(
+    shares: list[tuple], part: SimpleNamespace, mix: np.ndarray, remembered: list[int], count: int, penalty: float
+) -> SimpleNamespace:
+    """A slice after a step, with its share of the `value` there and of the dot `products` of all directions."""
+    step = _step(part, mix)
+    point, gradient = part.point + step, np.zeros(step.shape)
+    for mask, (by_weight, by_intercept, _) in zip(part.masks, shares, strict=True):
+        gradient[:, np.flatnonzero(_flags(mask)[part.used])] += by_weight
+        gradient[:, -1:] += by_intercept
+    weights = _coefficients(part, point)[:, :-1]
+    gradient /= count
+    gradient[:, :-1] += penalty * weights - gradient[:, -1:] * part.means
+    gradient *= part.scale
+    value = part.is_first * sum(loss for *_, loss in shares) / count + penalty / 2 * (weights**2).sum()
+
+    fresh = [gradient, step.astype(np.float32), (gradient - part.directions[0]).astype(np.float32)]
+    earlier = [place + offset for place in remembered for offset in (0, 1)]
+    directions = fresh + [part.directions[place] for place in earlier]
+    products, rows = np.pad(part.products[np.ix_(earlier, earlier)], (3, 0)), np.reshape(fresh, (3, -1))
+    products[:, :3] = [rows @ direction.astype(float).ravel() for direction in directions]
+    products[:3] = products[:, :3].T
+    changed = {"point": point, "directions": directions, "value": float(value), "products": products}
+    return SimpleNamespace(**vars(part) | changed)
 
 
 def _solve(
-    blocks: DataFrame,
+    spark: SparkSession,
+    blocks: RDD,
     count: int,
     shape: tuple[int, int],
     loss: Loss,
@@ -151,78 +228,80 @@ def _solve(
     `curvature` is a typical second derivative of the loss. It bears on the speed only.
     """
     outputs, width = shape
-    _, holders = _add_up(blocks, (width,), _count_holders)
-    (used,) = holders.nonzero()
-    means = holders[used].astype(float) / count
-    # Half way to a unit diagonal of the Hessian. The whole way would slow down features that always come together.
-    scale = (curvature * np.append(means * (1 - means), 1) + penalty) ** -0.25
-    share = blocks.sparkSession.sparkContext.broadcast
-    columns = share(np.cumsum(holders > 0, dtype=np.int32) - 1)
-
-    def coefficients(point: np.ndarray) -> np.ndarray:
-        """A row of weights per output, then its intercept. The search itself runs on centred, scaled features."""
-        found = point.reshape(outputs, -1) * scale
-        found[:, -1] -= found[:, :-1] @ means
-        return found
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        current = coefficients(point)
-        shared = share(current)
-
-        def add_gradient(totals: np.ndarray, *block: np.ndarray) -> float:
-            slots, places, lengths, labels = block
-            held, starts = columns.value[slots], np.cumsum(lengths) - lengths
-            margins = np.array([np.add.reduceat(row[held][places], starts) + row[-1] for row in shared.value])
-            block_loss, slopes = loss(margins, labels)
-            for total, slope in zip(totals, slopes):
-                total[held] += np.bincount(places, np.repeat(slope, lengths))
-                total[-1] += slope.sum()
-            return block_loss
-
-        total_loss, sums = _add_up(blocks, current.shape, add_gradient)
-        shared.destroy()
-        weights, gradient = current[:, :-1], sums.astype(float) / count
-        gradient[:, :-1] += penalty * weights - gradient[:, -1:] * means
-        return total_loss / count + penalty / 2 * (weights**2).sum(), (gradient * scale).ravel()
-
-    point, iterations = _minimise(objective, np.zeros(outputs * len(scale)), tolerance)
-    columns.destroy()
-    best, weights = coefficients(point), np.zeros(shape)
-    weights[:, used] = best[:, :-1]
-    return weights, best[:, -1], iterations
-
-
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, int]:
-    """L-BFGS from `point`, until the last few steps together gain less than the share `tolerance` of the value."""
-    value, gradient = objective(point)
-    values, history = [value], deque(maxlen=_REMEMBERED_STEPS)
+    tasks, slice_count = blocks.getNumPartitions(), -(-width // _SLOTS_PER_SLICE)
+
+    def at_origin(number: int, received: Iterator[list]) -> Iterator[SimpleNamespace]:
+        holders, masks = np.zeros(_SLOTS_PER_SLICE), []
+        for mask, counts in next(received):
+            holders[_flags(mask)] += counts
+            masks.append(mask)
+        part = SimpleNamespace(is_first=number == 0, masks=masks, used=holders > 0, means=holders[holders > 0] / count)
+        # Half way to a unit diagonal of the Hessian. The whole way would slow down features that always come together.
+        part.scale = (curvature * np.append(part.means * (1 - part.means), 1) + penalty) ** -0.25
+        # The intercepts and the loss count once, in the first slice.
+        part.scale[-1] *= part.is_first
+        part.point = np.zeros((outputs, len(part.scale)))
+        part.directions, part.products = [np.zeros(part.point.shape)], np.zeros((1, 1))
+        yield part
+
+    def advance(slices: RDD, mix: np.ndarray, remembered: list[int], is_kept: bool) -> tuple[RDD, float, np.ndarray]:
+        weights = _exchange(slices.flatMap(lambda part: _trial_weights(part, mix)), tasks)
+        shares = weights.union(blocks).mapPartitions(lambda records: _gradient_shares(next(records), records, loss))
+        moved = _exchange(shares, slice_count).union(slices).mapPartitions(
+            lambda records: [_moved(*records, mix, remembered, count, penalty)], preservesPartitioning=True
+        )
+        moved.persist(StorageLevel.MEMORY_AND_DISK)
+        if is_kept:
+            moved.checkpoint()
+        figures = moved.map(lambda part: (part.value, part.products.tolist()))
+        found = spark.createDataFrame(figures, "value double, products array<array<double>>").toArrow().to_pydict()
+        return moved, sum(found["value"]), np.sum(found["products"], axis=0)
+
+    counted = _exchange(blocks.mapPartitions(lambda held: _count_holders(held, slice_count)), slice_count)
+    best, iterations = _minimise(advance, counted.mapPartitionsWithIndex(at_origin, True), tolerance)
+    fitted = best.map(lambda part: (np.packbits(part.used).tobytes(), _coefficients(part, part.point).tobytes()))
+    found = spark.createDataFrame(fitted, "mask binary, coefficients binary").toArrow().to_pydict()
+    best.unpersist()
+
+    weights, parts = np.zeros(shape), [np.frombuffer(part).reshape(outputs, -1) for part in found["coefficients"]]
+    weights[:, _flags(b"".join(found["mask"]))[:width]] = np.hstack([part[:, :-1] for part in parts])
+    return weights, sum(part[:, -1] for part in parts), iterations
+
+
+def _minimise(advance: Callable[..., tuple[RDD, float, np.ndarray]], slices: RDD, tolerance: float) -> tuple[RDD, int]:
+    """L-BFGS from `slices`, until the last few steps together gain less than the share `tolerance` of the value.
+
+    A step is a mix of directions: the gradient, then earlier steps, latest first, each with its change of the gradient.
+    `advance` takes one in a pass, and gives the slices there, the value and the dot products of the new directions.
+    """
+    slices, value, products = advance(slices, np.zeros(1), [], False)
+    values = [value]
     while len(values) <= _JUDGED_STEPS or values[-1 - _JUDGED_STEPS] - values[-1] > tolerance * values[-1]:
-        step = _proposed_step(gradient, history)
+        bending = [place for place in range(1, len(products), 2) if products[place, place + 1] > 0]
+        remembered = bending[:_REMEMBERED_STEPS]
+        mix = _proposed_mix(products, remembered)
         # Halve the step until it gains some of what its slope promises, or rounding would hide the gain.
-        while (enough := values[-1] + 1e-4 * (gradient @ step)) < values[-1]:
-            value, reached = objective(point + step)
+        while (enough := values[-1] + 1e-4 * (products[0] @ mix)) < values[-1]:
+            moved, value, reached = advance(slices, mix, remembered, len(values) % _STEPS_PER_CHECKPOINT == 0)
             if value <= enough:
                 break
-            step /= 2
+            moved.unpersist()
+            mix = mix / 2
         else:
             break
-        if (bend := step @ (reached - gradient)) > 0:
-            history.append((np.float32(step), np.float32(reached - gradient), bend))
-        point, gradient, values = point + step, reached, [*values, value]
-    return point, len(values) - 1
-
-
-def _proposed_step(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
-    """The Newton step, for the curvature that earlier steps and the changes they made to the gradient suggest."""
-    step, parts = -gradient, []
-    for earlier, change, bend in reversed(history):
-        parts.append(earlier @ step / bend)
-        step -= parts[-1] * change
-    if history:
-        _, change, bend = history[-1]
-        step *= bend / np.square(change, dtype=float).sum()
-    for (earlier, change, bend), part in zip(history, reversed(parts)):
-        step += (part - change @ step / bend) * earlier
-    return step
+        slices.unpersist()
+        slices, products, values = moved, reached, [*values, value]
+    return slices, len(values) - 1
+
+
+def _proposed_mix(products: np.ndarray, remembered: list[int]) -> np.ndarray:
+    """The Newton step, for the curvature that the steps at the `remembered` places among the directions suggest."""
+    mix, parts, bends = -np.eye(len(products))[0], [], products.diagonal(1)
+    for place in remembered:
+        parts.append(products[place] @ mix / bends[place])
+        mix[place + 1] -= parts[-1]
+    if remembered:
+        mix *= bends[remembered[0]] / products.diagonal()[remembered[0] + 1]
+    for place, part in zip(reversed(remembered), reversed(parts)):
+        mix[place] += part - products[place + 1] @ mix / bends[place]
+    return mix

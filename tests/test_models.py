@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from reviewloom.models import effects, wording
+from reviewloom.models import effects, linear, wording
 from reviewloom.models.meanings import suggest_cohort_terms
 from reviewloom.models.topics import review_topics
 from reviewloom.plans import profile
@@ -255,6 +257,37 @@ def test_learning_ratings_from_many_reviews_gathers_little(fitted_both_ways, gat
     assert max(gathered) < 300_000 and sum(gathered) < 4_000_000
 
 
+def test_the_coefficients_of_a_large_vocabulary_are_gathered_once(spark, warehouse, gathered):
+    # Reviews made up for the test: the title gives the stars away, and no two texts share a word.
+    docs = spark.range(45_000).selectExpr(
+        "id AS review_id",
+        "concat('a', id, ' b', id, ' c', id) AS review_text",
+        "string(id % 4) AS review_title",
+        "int(1 + id % 4) AS rating",
+    )
+    model = wording.RatingModel(warehouse)
+    model.train(docs)
+    *passes, coefficients = gathered
+    assert max(passes) < 10_000 and sum(passes) < coefficients < 1_100_000
+    assert model.stored_quality().first().rmse < 0.02
+
+
+def test_coefficients_in_several_slices_are_the_exact_minimum(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_STEPS_PER_CHECKPOINT", 3)
+    # The second slice has no slot in use, the third is cut short, and one of the three tasks gets no example.
+    chance, slots, width = random.Random(4), [0, 7, 65_535, 131_072, 135_000, 139_999], 140_000
+    held = [set(chance.sample(slots[i // 100 :], chance.randint(1, 4))) for i in range(200)]
+    labels = [sum(slot % 5 for slot in some) + chance.random() for some in held]
+    records = [(label, SparseVector(width, dict.fromkeys(some, 1.0))) for label, some in zip(labels, held)]
+    examples = spark.createDataFrame(spark.sparkContext.parallelize(records, 2), ["label", "features"])
+    model, _ = linear.fit(LinearRegression(regParam=0.1, tol=1e-10), examples, width, tasks=3)
+
+    design = [[True, *(slot in some for slot in slots)] for some in held]
+    expected = ridge(design, labels, [0] + [200 * 0.1 / np.std(labels, ddof=1)] * len(slots))
+    assert [model.intercept, *model.coefficients.toArray()[slots]] == pytest.approx(expected, abs=1e-5)
+    assert (model.numFeatures, model.coefficients.numNonzeros()) == (width, len(slots))
+
+
 @pytest.fixture
 def examples_among(spark, warehouse, monkeypatch):
     """Count the examples that a model hands to its solver from so many labelled reviews, without waiting for a fit."""
