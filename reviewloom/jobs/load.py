@@ -55,9 +55,9 @@ def load_collection(
         _require_sound(audit, warehouse)
 
     versions = accepted(pairs).selectExpr(*_POSITION, *DOCUMENTS.names)
-    warehouse.collection.overwrite(drop_superseded(versions, ["review_id"], _POSITION).drop(*_POSITION))
+    loaded = warehouse.collection.overwrite(drop_superseded(versions, ["review_id"], _POSITION).drop(*_POSITION))
 
-    outcome = warehouse.save("checks/load_counts", _reconcile(audit, warehouse.collection.read(), expected_count))
+    outcome = warehouse.save("checks/load_counts", _reconcile(audit, loaded, expected_count))
     if strict:
         counts = outcome.first()
         if not counts.count_matches:
@@ -65,7 +65,7 @@ def load_collection(
     return outcome
 
 
-def _reconcile(audit: DataFrame, collection: DataFrame, expected_count: int | None) -> DataFrame:
+def _reconcile(audit: DataFrame, loaded: int, expected_count: int | None) -> DataFrame:
     totals = audit.selectExpr(
         "sum((line_count + 1) DIV 2) AS offered",
         "sum(IF(status = 'odd', (line_count + 1) DIV 2, 0)) AS refused_count",
@@ -73,7 +73,7 @@ def _reconcile(audit: DataFrame, collection: DataFrame, expected_count: int | No
         "sum(pair_count - rejected_count) AS accepted",
     ).fillna(0)
     expected = F.coalesce(F.lit(expected_count).cast("long"), "offered")
-    counts = totals.withColumns({"expected_count": expected, "loaded_count": collection.agg(F.count("*")).scalar()})
+    counts = totals.withColumns({"expected_count": expected, "loaded_count": F.lit(loaded).cast("long")})
     return counts.selectExpr(
         "expected_count",
         "refused_count",

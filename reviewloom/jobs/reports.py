@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from reviewloom.jobs.warehouse import Warehouse
 from reviewloom.operators.matrix import long_form
+from reviewloom.operators.tallies import tally
 from reviewloom.plans import analysis, cohorts, facets, ingredients, language, profile, quality, search, segments
 from reviewloom.plans.products import top_products
-from reviewloom.scratch import as_table
+from reviewloom.plans.sums import review_sums
+from reviewloom.scratch import as_table, checkpoint
 from reviewloom.sources.store import Store, concurrently
 
 # The columns that identify a row of each result. Those not listed have a single row.
@@ -34,6 +36,9 @@ RESULT_KEYS = {
     "significant_terms": ["bucket", "term"],
 }
 
+# Fields with few values, which are all that several results of either report read.
+_TALLIED_FIELDS = ("rating", "is_recommended", "skin_type")
+
 
 def _store_all(results: Store, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     def compute(name: str) -> DataFrame:
@@ -45,19 +50,28 @@ def _store_all(results: Store, plans: Mapping[str, Callable[[], DataFrame]]) ->
 def statistics_report(
     reviews: DataFrame, products: DataFrame, terms: DataFrame, results_folder: str
 ) -> dict[str, DataFrame]:
-    """Store the profile, quality, segment, product and ingredient statistics, and return them as stored."""
+    """Store the profile, quality, segment, product and ingredient statistics, and return them as stored.
+
+    The reviews are tallied once for the distributions, and summed once for all that joins them to products.
+    """
+    needed = [*segments.FEEDBACK_SUMS, *ingredients.EXTREME_SUMS]
+    shared = {
+        "ratings": lambda: tally(reviews, *_TALLIED_FIELDS),
+        "sums": lambda: checkpoint(review_sums(reviews, "product_id", "skin_type", also=needed)),
+    }
+    ratings, sums = concurrently(reviews.sparkSession, shared).values()
     plans = {
-        "dataset_profile": lambda: profile.dataset_profile(reviews, products),
+        "dataset_profile": lambda: profile.dataset_profile(reviews, products, sums=sums),
         "duplicate_review_count": lambda: quality.duplicate_review_count(reviews),
-        "rating_distribution": lambda: profile.rating_distribution(reviews),
-        "rating_summary": lambda: profile.rating_summary(reviews),
-        "rating_noise": lambda: quality.rating_noise(reviews),
+        "rating_distribution": lambda: profile.rating_distribution(ratings),
+        "rating_summary": lambda: profile.rating_summary(reviews, ratings),
+        "rating_noise": lambda: quality.rating_noise(ratings),
         "missingness": lambda: quality.missingness(reviews),
-        "skin_type_distribution": lambda: profile.skin_type_distribution(reviews),
-        "segment_profile": lambda: segments.segment_profile(reviews, products),
-        "top_products": lambda: top_products(reviews, products),
+        "skin_type_distribution": lambda: profile.skin_type_distribution(ratings),
+        "segment_profile": lambda: segments.segment_profile(sums, products),
+        "top_products": lambda: top_products(sums, products),
         "top_ingredients": lambda: ingredients.top_ingredients(terms),
-        "ingredient_outcomes": lambda: ingredients.ingredient_outcomes(terms, reviews),
+        "ingredient_outcomes": lambda: ingredients.ingredient_outcomes(terms, sums),
     }
     return _store_all(Store(reviews.sparkSession, results_folder), plans)
 
@@ -65,21 +79,23 @@ def statistics_report(
 def search_report(docs: DataFrame, results_folder: str, query: str = search.DEFAULT_QUERY) -> dict[str, DataFrame]:
     """Store the facet, cohort, search and distinctive-term results, and return them as stored.
 
-    The texts are analysed once for all of them.
+    The texts are analysed once for all of them, and the ratings and the cohorts are each tallied once.
     """
     fields = docs.select("review_id", "rating", "secondary_category", *analysis.SEARCH_FIELDS)
     analysed = as_table(analysis.with_terms(fields).drop(*analysis.SEARCH_FIELDS))
+    shared = {"ratings": lambda: tally(docs, *_TALLIED_FIELDS), "members": lambda: cohorts.cohort_tally(analysed)}
+    ratings, members = concurrently(docs.sparkSession, shared).values()
     plans = {
-        "significant_terms": lambda: language.significant_terms(analysed),
+        "significant_terms": lambda: language.significant_terms(analysed, ratings=ratings),
         "ranked_search": lambda: search.with_fields(search.best_matches(analysed, query), docs),
         "collection_stats": lambda: analysis.collection_stats(analysed),
-        "cohort_stats": lambda: cohorts.cohort_stats(analysed),
-        "cohort_top_categories": lambda: cohorts.cohort_top_categories(analysed),
-        "rating_stats": lambda: facets.rating_stats(docs),
-        "rating_facet": lambda: facets.rating_facet(docs),
+        "cohort_stats": lambda: cohorts.cohort_stats(members),
+        "cohort_top_categories": lambda: cohorts.cohort_top_categories(members),
+        "rating_stats": lambda: facets.rating_stats(ratings),
+        "rating_facet": lambda: facets.rating_facet(ratings),
         "brand_facet": lambda: facets.brand_facet(docs),
-        "skin_type_facet": lambda: facets.skin_type_facet(docs),
-        "rating_buckets": lambda: facets.rating_buckets(docs),
+        "skin_type_facet": lambda: facets.skin_type_facet(ratings),
+        "rating_buckets": lambda: facets.rating_buckets(ratings),
     }
     return _store_all(Store(docs.sparkSession, results_folder), plans)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.operators.ranking import top_k
+from reviewloom.operators.tallies import count_of, count_rows, mean_of, sum_of
 
 
 def stack_metrics(df: DataFrame, label: str, metrics: Mapping[str, Sequence[Column]]) -> DataFrame:
@@ -25,14 +26,17 @@ def label_rows(df: DataFrame, label: str, conditions: Mapping[str, Column]) -> D
     return df.withColumn(label, F.explode(names)).where(F.col(label).isNotNull())
 
 
-def field_stats(value: Column, name: str) -> list[Column]:
-    """Aggregates for the count, least, greatest, mean and sum of non-null values. The sum of none is 0."""
+def field_stats(value: Column, name: str, df: DataFrame | None = None) -> list[Column]:
+    """Aggregates for the count, least, greatest, mean and sum of non-null values. The sum of none is 0.
+
+    If the rows to aggregate may be a tally, pass them as `df`.
+    """
     return [
-        F.count(value).alias(f"{name}_count"),
+        count_of(df, value).alias(f"{name}_count"),
         F.min(value).alias(f"min_{name}"),
         F.max(value).alias(f"max_{name}"),
-        F.avg(value).alias(f"avg_{name}"),
-        F.coalesce(F.sum(value), F.lit(0)).alias(f"sum_{name}"),
+        mean_of(df, value).alias(f"avg_{name}"),
+        F.coalesce(sum_of(df, value), F.lit(0)).alias(f"sum_{name}"),
     ]
 
 
@@ -44,7 +48,7 @@ def terms_facet(
     order: Sequence[Column | str] | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The leading `size` non-null values of a field, overall or per group.
+    """The leading `size` non-null values of a field, overall or per group. `df` may be a tally.
 
     Returns `by`, the field, `doc_count`, the `metrics`, `rank`, and `sum_other_doc_count` for the rows whose
     value is not listed. Unless `order` says otherwise, the most frequent values lead, with ties by value.
@@ -53,7 +57,7 @@ def terms_facet(
     counts = (
         df.where(value.isNotNull())
         .groupingSets([[*by, field], list(by)], *by, field)
-        .agg(F.count("*").alias("doc_count"), *metrics)
+        .agg(count_rows(df).alias("doc_count"), *metrics)
     )
     # Each group's total, whose value is null, travels with the leaders. That saves a second pass to find it.
     leaders = top_k(counts, [value.isNotNull(), *(order or [count.desc(), value])], size + 1, by)

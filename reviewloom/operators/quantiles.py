@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import lookup_join
 from reviewloom.operators.numbering import running_offset
+from reviewloom.operators.tallies import count_of
 
 
 def _histogram(df: DataFrame, field: str, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null `value` with its `count` and the number of values `below` it, earlier groups included."""
-    values = df.groupBy(*by, F.col(field).cast("double").alias("value")).agg(F.count(field).alias("count"))
+    values = df.groupBy(*by, F.col(field).cast("double").alias("value")).agg(count_of(df, F.col(field)).alias("count"))
     return running_offset(values.where(F.col("count") > 0), [*by, "value"], F.col("count"), "below")
 
 
@@ -21,7 +22,7 @@ def interpolated_quantile(df: DataFrame, field: str, share: float = 0.5) -> Data
     """One row with the `quantile` of a field, interpolated as if each value's rows rose evenly from the last.
 
     On a coarse scale this tells distributions apart that have the same plain median: ratings 1, 2, 3, 4 and
-    six times 5 give 4.17.
+    six times 5 give 4.17. `df` may be a tally.
     """
     histogram = _histogram(df, field)
     histogram = histogram.withColumn("wanted", histogram.agg(F.sum("count") * share).scalar())

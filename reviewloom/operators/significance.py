@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.scores import best_first, jlh_score
 from reviewloom.operators.joins import lookup_join
 from reviewloom.operators.ranking import top_k
+from reviewloom.operators.tallies import count_rows
 
 
 def document_frequencies(docs: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -25,19 +26,22 @@ def distinctive_terms(
     size: int,
     min_doc_count: int = 3,
     evidence: DataFrame | None = None,
+    tallies: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The `size` terms most over-represented in each group of `members`, compared with `background`.
 
     Both have a row per document with its `terms`, and the background includes the members. `evidence`, if
-    given, is the members with only the terms that should count for their group.
+    given, is the members with only the terms that should count for their group. `tallies` of the members and of the
+    background, if given, save reading either again for its size.
 
     Returns `by`, `term`, `doc_count`, `bg_count`, `score` and `rank`.
     """
+    in_groups, in_background = tallies or (members, background)
     counts = document_frequencies(members if evidence is None else evidence, "doc_count", [by])
     counts = counts.where(F.col("doc_count") >= min_doc_count)
     counts = counts.join(document_frequencies(background, "bg_count"), "term")
-    counts = lookup_join(counts, members.groupBy(by).agg(F.count("*").alias("group_size")), [by])
+    counts = lookup_join(counts, in_groups.groupBy(by).agg(count_rows(in_groups).alias("group_size")), [by])
     share = F.col("doc_count") / F.col("group_size")
-    background_share = F.col("bg_count") / background.agg(F.count("*")).scalar()
+    background_share = F.col("bg_count") / in_background.agg(count_rows(in_background)).scalar()
     scored = counts.select(by, "term", "doc_count", "bg_count", jlh_score(share, background_share).alias("score"))
     return top_k(scored.where(F.col("score") > 0), [best_first("score"), "term"], size, [by])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators.facets import field_stats, stack_metrics, terms_facet
 from reviewloom.operators.joins import never_broadcast
+from reviewloom.operators.tallies import count_rows, is_tally, tally
 from reviewloom.plans.analysis import ANALYZERS, terms_of
 from reviewloom.plans.ingredients import MIN_INGREDIENT_REVIEWS, contents
 from reviewloom.plans.sums import outcomes, review_sums
@@ -72,19 +73,27 @@ def match_filter(docs: DataFrame, query: str, field: str = COHORT_FIELD) -> Data
     return cohort_members(docs, docs.columns, {"matches": query}, field).select(*docs.columns)
 
 
+def cohort_tally(docs: DataFrame, cohorts: Mapping[str, str] = SKIN_CONCERNS) -> DataFrame:
+    """Match the texts once, and tally each cohort's members by rating and category."""
+    fields = ["rating", "secondary_category"]
+    return tally(cohort_members(docs, fields, cohorts), "cohort", *fields)
+
+
 def cohort_stats(docs: DataFrame, cohorts: Mapping[str, str] = SKIN_CONCERNS) -> DataFrame:
-    """The size and rating statistics of each cohort, even an empty one."""
+    """The size and rating statistics of each cohort, even an empty one. `docs` may be their `cohort_tally`."""
+    members = docs if is_tally(docs) else cohort_members(docs, ["rating"], cohorts)
 
     def stats(name: str) -> list[Column]:
         is_member = F.col("cohort") == name
-        return [F.count_if(is_member).alias("doc_count"), *field_stats(F.when(is_member, F.col("rating")), "rating")]
+        ratings = field_stats(F.when(is_member, F.col("rating")), "rating", members)
+        return [count_rows(members, is_member).alias("doc_count"), *ratings]
 
-    return stack_metrics(cohort_members(docs, ["rating"], cohorts), "cohort", {name: stats(name) for name in cohorts})
+    return stack_metrics(members, "cohort", {name: stats(name) for name in cohorts})
 
 
 def cohort_top_categories(docs: DataFrame, cohorts: Mapping[str, str] = SKIN_CONCERNS, size: int = 10) -> DataFrame:
-    """The `size` product categories that each cohort reviews most."""
-    members = cohort_members(docs, ["secondary_category"], cohorts)
+    """The `size` product categories that each cohort reviews most. `docs` may be their `cohort_tally`."""
+    members = docs if is_tally(docs) else cohort_members(docs, ["secondary_category"], cohorts)
     return terms_facet(members, "secondary_category", size, by=["cohort"])
 
 

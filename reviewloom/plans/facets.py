@@ -1,4 +1,7 @@
-"""Facets and statistics over the structured fields of the document collection."""
+"""Facets and statistics over the structured fields of the document collection.
+
+In the place of the documents, each also takes a `tally` of the fields that it reads.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.predicates import in_range
 from reviewloom.functions.text import MAX_KEYWORD_LENGTH, keyword_value
 from reviewloom.operators.facets import field_stats, label_rows, stack_metrics, terms_facet
+from reviewloom.operators.tallies import count_of, count_rows, mean_of
 
 Buckets = Mapping[str, tuple[int | None, int | None]]
 
@@ -29,12 +33,13 @@ def in_buckets(docs: DataFrame, buckets: Buckets = RATING_BUCKETS) -> DataFrame:
 def rating_buckets(docs: DataFrame, buckets: Buckets = RATING_BUCKETS) -> DataFrame:
     """The number of documents in each named rating range."""
     conditions = _bucket_conditions(buckets).items()
-    return stack_metrics(docs, "bucket", {name: [F.count_if(test).alias("doc_count")] for name, test in conditions})
+    counts = {name: [count_rows(docs, test).alias("doc_count")] for name, test in conditions}
+    return stack_metrics(docs, "bucket", counts)
 
 
 def rating_stats(docs: DataFrame) -> DataFrame:
     """One row with the count, least, greatest, mean and sum of the ratings."""
-    return docs.agg(*field_stats(F.col("rating"), "rating"))
+    return docs.agg(*field_stats(F.col("rating"), "rating", docs))
 
 
 def rating_facet(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -44,18 +49,21 @@ def rating_facet(docs: DataFrame, size: int = 5) -> DataFrame:
 
 def brand_facet(docs: DataFrame, size: int = 15) -> DataFrame:
     """The `size` most reviewed brands with their average rating."""
-    return terms_facet(docs, "brand_name", size, [F.avg("rating").alias("average_rating")])
+    return terms_facet(docs, "brand_name", size, [mean_of(docs, F.col("rating")).alias("average_rating")])
 
 
 def skin_type_facet(docs: DataFrame, size: int = 10) -> DataFrame:
     """The `size` most common skin types with their average rating and recommendation rate."""
-    metrics = [F.avg("rating").alias("average_rating"), F.avg("is_recommended").alias("recommendation_rate")]
+    metrics = [
+        mean_of(docs, F.col("rating")).alias("average_rating"),
+        mean_of(docs, F.col("is_recommended")).alias("recommendation_rate"),
+    ]
     return terms_facet(docs, "skin_type", size, metrics)
 
 
 def product_name_facet(docs: DataFrame, size: int = 10, max_length: int = MAX_KEYWORD_LENGTH) -> DataFrame:
     """The `size` most reviewed exact product names, and the number of documents whose name is too long to count."""
     keyword = keyword_value(F.col("product_name"), max_length)
-    ignored = docs.agg(F.count("product_name") - F.count(keyword))
-    facet = terms_facet(docs.select(keyword.alias("product_name")), "product_name", size)
+    ignored = docs.agg(count_of(docs, F.col("product_name")) - count_of(docs, keyword))
+    facet = terms_facet(docs.withColumn("product_name", keyword), "product_name", size)
     return facet.withColumn("ignored_doc_count", ignored.scalar())

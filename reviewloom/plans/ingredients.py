@@ -16,9 +16,10 @@ from reviewloom.operators.joins import lookup_join, measure, never_broadcast
 from reviewloom.operators.ranking import top_k
 from reviewloom.operators.similarity import similar_pairs, similarity_clusters
 from reviewloom.plans.segments import outcomes_by_skin_type
-from reviewloom.plans.sums import add_sums, mean_rating, outcomes, recommendation_rate, review_sums, sums_by
+from reviewloom.plans.sums import add_sums, mean_rating, outcomes, recommendation_rate, review_sums, sums_by, sums_per
 from reviewloom.scratch import checkpoint
 
+EXTREME_SUMS = ("high_count", "low_count")
 MIN_INGREDIENT_REVIEWS = 100
 SIMILARITY_THRESHOLD = 0.8
 
@@ -48,7 +49,7 @@ def ingredient_outcomes(
     Every mention counts its product's reviews. Pass `contents(terms)` to count them once per product.
     """
     products = F.count("*").alias("reviewed_product_count")
-    sums = review_sums(reviews, "product_id", also=["high_count", "low_count"])
+    sums = sums_per(reviews, "product_id", also=EXTREME_SUMS)
     figures = sums_by(sums, never_broadcast(terms), ["ingredient"], products).select(
         "ingredient",
         "reviewed_product_count",

@@ -32,17 +32,20 @@ def significant_terms(
     buckets: Buckets = RATING_BUCKETS,
     size: int = 20,
     ignore_repeats: bool = True,
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
     """The `size` terms that most set each rating bucket apart from the whole collection.
 
-    With `ignore_repeats`, a pasted passage counts for its bucket only the first time.
+    With `ignore_repeats`, a pasted passage counts for its bucket only the first time. `ratings`, a tally of the
+    documents by rating, saves counting them and their buckets again.
     """
     analysed = stored_terms(docs, field, ["review_id", "rating"])
     members = in_buckets(analysed, buckets)
     evidence = None
     if ignore_repeats:
         evidence = mask_repeats(members, "review_id", ["bucket"]).selectExpr("bucket", "kept AS terms")
-    return distinctive_terms(members, analysed, "bucket", size, evidence=evidence)
+    tallies = None if ratings is None else (in_buckets(ratings, buckets), ratings)
+    return distinctive_terms(members, analysed, "bucket", size, evidence=evidence, tallies=tallies)
 
 
 def brand_complaint_terms(docs: DataFrame, max_rating: int = LOW_RATING, size: int = 20) -> DataFrame:

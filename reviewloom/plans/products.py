@@ -19,6 +19,7 @@ from reviewloom.plans.sums import (
     reliability,
     review_sums,
     sums_by,
+    sums_per,
 )
 
 PRODUCT = ["product_id", "product_name", "brand_name", "secondary_category"]
@@ -38,7 +39,7 @@ def top_products(
     reviews: DataFrame, products: DataFrame, min_reviews: int = MIN_PRODUCT_REVIEWS, k: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The `k` best products by mean rating times log10(reviews + 1), so that a few raves cannot top the list."""
-    return leaderboard(sums_by(review_sums(reviews, "product_id"), products, PRODUCT), min_reviews, k)
+    return leaderboard(sums_by(sums_per(reviews, "product_id"), products, PRODUCT), min_reviews, k)
 
 
 def helpful_reviews(docs: DataFrame) -> DataFrame:

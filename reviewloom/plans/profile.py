@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators.quantiles import interpolated_quantile
 from reviewloom.operators.ranking import rank_all
+from reviewloom.operators.tallies import count_rows
 from reviewloom.plans.cleaning import SKINCARE, in_category
 
 QUANTILE_FIELDS = ("rating", "helpfulness", "total_feedback_count")
 PERCENTAGES = (25, 50, 75, 90, 99)
 
 
-def dataset_profile(reviews: DataFrame, products: DataFrame, category: str = SKINCARE) -> DataFrame:
-    """One row of review, product and brand counts, the range of dates as text, and gaps in ingredient lists."""
-    reviewed = reviews.groupBy("product_id").agg(F.count("*").alias("reviews"))
+def dataset_profile(
+    reviews: DataFrame, products: DataFrame, category: str = SKINCARE, sums: DataFrame | None = None
+) -> DataFrame:
+    """One row of review, product and brand counts, the range of dates as text, and gaps in ingredient lists.
+
+    `sums`, the `review_sums` by product or by finer keys, save counting each product's reviews again.
+    """
+    counted, count = (reviews, F.count("*")) if sums is None else (sums, F.sum("review_count"))
+    reviewed = counted.groupBy("product_id").agg(count.alias("reviews"))
     listed = products.groupBy("product_id").agg(
         F.count("*").alias("listings"),
         F.count_if(in_category(category)).alias("in_category"),
@@ -43,19 +50,22 @@ def dataset_profile(reviews: DataFrame, products: DataFrame, category: str = SKI
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
-    """Reviews per rating, ranked from the lowest rating up, with unrated reviews first."""
-    counts = reviews.groupBy("rating").agg(F.count("*").alias("review_count"))
+    """Reviews per rating, ranked from the lowest rating up, with unrated reviews first. `reviews` may be a tally."""
+    counts = reviews.groupBy("rating").agg(count_rows(reviews).alias("review_count"))
     return rank_all(counts, [F.asc_nulls_first("rating")])
 
 
 def skin_type_distribution(reviews: DataFrame) -> DataFrame:
-    """Reviews per skin type, ranked from the largest group down."""
-    counts = reviews.groupBy("skin_type").agg(F.count("*").alias("review_count"))
+    """Reviews per skin type, ranked from the largest group down. `reviews` may be a tally."""
+    counts = reviews.groupBy("skin_type").agg(count_rows(reviews).alias("review_count"))
     return rank_all(counts, [F.desc("review_count"), "skin_type"])
 
 
-def rating_summary(reviews: DataFrame) -> DataFrame:
-    """One row with the mean, interpolated median and population spread of ratings, and two further means."""
+def rating_summary(reviews: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+    """One row with the mean, interpolated median and population spread of ratings, and two further means.
+
+    `ratings`, a tally of the reviews by rating, saves a second pass for the median.
+    """
     summary = reviews.selectExpr(
         "count(1) AS review_count",
         "avg(rating) AS mean_rating",
@@ -64,7 +74,7 @@ def rating_summary(reviews: DataFrame) -> DataFrame:
         "avg(is_recommended) AS recommendation_rate",
         "avg(total_feedback_count) AS mean_feedback_count",
     )
-    median = interpolated_quantile(reviews, "rating").scalar().alias("median_rating")
+    median = interpolated_quantile(reviews if ratings is None else ratings, "rating").scalar().alias("median_rating")
     return summary.select(*summary.columns[:2], median, *summary.columns[2:])
 
 

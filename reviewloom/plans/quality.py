@@ -12,6 +12,7 @@ from reviewloom.functions.parsing import UNKNOWN, lenient_double, strict_date
 from reviewloom.functions.predicates import fingerprint, is_present
 from reviewloom.operators.facets import stack_metrics
 from reviewloom.operators.joins import lookup_join
+from reviewloom.operators.tallies import count_rows, sum_of
 from reviewloom.plans.cleaning import (
     PROVENANCE,
     clean_fields,
@@ -55,9 +56,9 @@ def _content() -> Column:
     return fingerprint(*REVIEWS.names[1:]).alias("content")
 
 
-def _rows_where(condition: Column) -> Column:
+def _rows_where(df: DataFrame, condition: Column) -> Column:
     """Like `count_if`, but null for an empty table, where a 0 would read as a clean bill of health."""
-    return F.sum(F.when(condition, 1).otherwise(0))
+    return sum_of(df, F.when(condition, 1).otherwise(0))
 
 
 def duplicate_review_count(reviews: DataFrame) -> DataFrame:
@@ -81,15 +82,15 @@ def duplicate_review_groups(raw_reviews: DataFrame) -> DataFrame:
 
 
 def rating_noise(reviews: DataFrame, high: int = HIGH_RATING, low: int = LOW_RATING) -> DataFrame:
-    """One row that counts extreme ratings, and ratings that contradict their own recommendation."""
+    """One row that counts extreme ratings, and those that contradict their recommendation. `reviews` may be a tally."""
     rating, recommended = F.col("rating"), F.col("is_recommended")
     return reviews.agg(
-        F.count("*").alias("review_count"),
-        _rows_where(rating == 5).alias("five_star_reviews"),
-        _rows_where(rating >= high).alias("four_or_five_star_reviews"),
-        _rows_where(rating <= low).alias("one_or_two_star_reviews"),
-        _rows_where((rating >= high) & (recommended == 0)).alias("high_rating_not_recommended_rows"),
-        _rows_where((rating <= low) & (recommended == 1)).alias("low_rating_recommended_rows"),
+        count_rows(reviews).alias("review_count"),
+        _rows_where(reviews, rating == 5).alias("five_star_reviews"),
+        _rows_where(reviews, rating >= high).alias("four_or_five_star_reviews"),
+        _rows_where(reviews, rating <= low).alias("one_or_two_star_reviews"),
+        _rows_where(reviews, (rating >= high) & (recommended == 0)).alias("high_rating_not_recommended_rows"),
+        _rows_where(reviews, (rating <= low) & (recommended == 1)).alias("low_rating_recommended_rows"),
     )
 
 
@@ -98,7 +99,7 @@ def missingness(reviews: DataFrame, fields: Sequence[str] = OPTIONAL_FIELDS) ->
 
     def counts(field: str) -> list[Column]:
         value = F.nullif(field, F.lit(UNKNOWN)) if field == "skin_type" else F.col(field)
-        return [_rows_where(value.isNull()).alias("missing_count"), F.count("*").alias("total_rows")]
+        return [_rows_where(reviews, value.isNull()).alias("missing_count"), F.count("*").alias("total_rows")]
 
     return stack_metrics(reviews, "field_name", {field: counts(field) for field in fields})
 

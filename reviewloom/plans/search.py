@@ -15,7 +15,7 @@ from reviewloom.operators.ranking import pruning_limit, rank_large_groups, top_k
 from reviewloom.plans.analysis import ANALYZERS, SEARCH_FIELDS, field_terms, terms_of
 from reviewloom.plans.sums import add_sums, mean_rating, recommendation_rate, review_sums
 from reviewloom.plans.text_index import FIELD_TERM, TextIndex, count_terms, index_documents
-from reviewloom.scratch import checkpoint
+from reviewloom.scratch import checkpoint_with
 
 # The standing search of the report: its words, its number of hits, and the fields shown for each hit.
 DEFAULT_QUERY = "sensitive skin irritation"
@@ -35,21 +35,24 @@ def best_matches(docs: DataFrame, query: str, field: str = "review_text", k: int
     wanted = Counter(analysed)
     frequencies = [f"freq_{place}" for place in range(len(wanted))]
     length = F.size("terms")
-    counts = checkpoint(
+    has_terms = F.col("length") > 0
+    counts, totals = checkpoint_with(
         docs.select("review_id", terms_of(docs, field).alias("terms")).select(
             "review_id",
             length.alias("length"),
             *((length - F.size(F.array_remove("terms", term))).alias(name) for name, term in zip(frequencies, wanted)),
-        )
-    ).where(F.col("length") > 0)
-    holders = [F.count_if(F.col(name) > 0) for name in frequencies]
-    doc_count, mean_length, *doc_freqs = map(F.lit, counts.agg(F.count("*"), F.avg("length"), *holders).first())
+        ),
+        doc_count=F.count_if(has_terms),
+        mean_length=F.avg(F.when(has_terms, F.col("length"))),
+        **{name: F.count_if(F.col(name) > 0) for name in frequencies},
+    )
+    doc_count, mean_length, *doc_freqs = (F.lit(totals[name]) for name in ("doc_count", "mean_length", *frequencies))
 
     score = F.lit(0.0)
     for name, repeats, doc_freq in zip(frequencies, wanted.values(), doc_freqs):
         weight = repeats * inverse_document_frequency(doc_freq, doc_count)
         score += weight * saturated_frequency(F.col(name), F.col("length"), mean_length)
-    hits = counts.select("review_id", score.alias("score")).where(F.col("score") > 0)
+    hits = counts.where(has_terms).select("review_id", score.alias("score")).where(F.col("score") > 0)
     return top_k(hits, [best_first("score"), "review_id"], k).select("review_id", "rank", "score")
 
 

@@ -11,7 +11,7 @@ from reviewloom.functions.scores import best_first, percent_label
 from reviewloom.operators import matrix
 from reviewloom.operators.joins import lookup_join, never_broadcast
 from reviewloom.operators.ranking import rank_within, top_k
-from reviewloom.plans.sums import add_sums, mean_rating, outcomes, reliability, review_sums, sums_by
+from reviewloom.plans.sums import add_sums, mean_rating, outcomes, reliability, review_sums, sums_by, sums_per
 from reviewloom.scratch import checkpoint
 
 SEGMENT = ["skin_type", "secondary_category"]
@@ -28,7 +28,7 @@ CATEGORY_ORDER = (
 
 def segment_sums(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The review sums of each segment. Those of separate batches of reviews can be added up."""
-    return sums_by(review_sums(reviews, "product_id", "skin_type", also=FEEDBACK_SUMS), products, SEGMENT)
+    return sums_by(sums_per(reviews, "product_id", "skin_type", also=FEEDBACK_SUMS), products, SEGMENT)
 
 
 def segment_figures(sums: DataFrame, min_reviews: int = MIN_SEGMENT_REVIEWS) -> DataFrame:

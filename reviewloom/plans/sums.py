@@ -46,6 +46,13 @@ def add_sums(sums: DataFrame, keys: Sequence[str], *extra: Column, times: str =
     return sums.groupBy(*keys).agg(*totals, *extra)
 
 
+def sums_per(reviews: DataFrame, *keys: str, also: Sequence[str] = ()) -> DataFrame:
+    """Like `review_sums`, but `reviews` may already be summed by finer keys, so that analyses can share one pass."""
+    if set(OUTCOME_SUMS) <= set(reviews.columns):
+        return add_sums(reviews.select(*keys, *OUTCOME_SUMS, *also), keys)
+    return review_sums(reviews, *keys, also=also)
+
+
 def listings(products: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of `product_id` and `columns`, with the number of `listings` that have them."""
     return products.groupBy("product_id", *columns).agg(F.count("*").alias("listings"))

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,13 @@ def table(spark, schema, records):
     return literal_table(spark, rows, schema)
 
 
+def with_read_counter(df):
+    """The same rows, and a counter that goes up whenever a task reads one of them."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+    seen = F.udf(lambda: reads.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+    return df.where(seen()), reads
+
+
 def line_records(files):
     """The line table of a mapping from file names to lists of lines."""
     return [

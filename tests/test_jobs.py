@@ -18,7 +18,17 @@ from reviewloom.plans.text_index import index_documents
 from reviewloom.schemas import DOCUMENT_UPDATES, DOCUMENTS, PRODUCTS, RAW_PRODUCTS, RAW_REVIEWS, REVIEWS
 from reviewloom.sources.delimited import write_delimited
 from reviewloom.sources.lines import read_all_lines, read_lines
-from tests.helpers import assert_rows, document, line_table, rows, stops, table, written_files, written_lines
+from tests.helpers import (
+    assert_rows,
+    document,
+    line_table,
+    rows,
+    stops,
+    table,
+    with_read_counter,
+    written_files,
+    written_lines,
+)
 
 SHARD = "product_id,rating,submission_time\nP1,5,2020-01-01\nP1,1,2020-02-30\n ,3,\nP2,4,\nP9,2,\n"
 CATALOGUE = 'product_id,primary_category,ingredients\nP1,Skincare,"Water, Oil"\nP2,Hair,Water\nP2,Hair,Water\n'
@@ -139,6 +149,14 @@ def test_export_to_bulk_counts_documents_and_keeps_rejects(spark, warehouse):
     assert_rows(warehouse.table("quarantine/export_lines").read(), [("part", 2, 1, "field_count", "cut off")])
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_sound_export_is_decoded_once_and_empties_the_quarantine(spark, warehouse, count):
+    assert export.export_to_bulk(line_table(spark, {"part": ["cut off"]}), warehouse) == 0
+    lines, reads = with_read_counter(line_table(spark, {"part": ["1" + "\t" * 20] * count}))
+    assert export.export_to_bulk(lines, warehouse) == reads.value == count
+    assert rows(warehouse.table("quarantine/export_lines").read()) == []
+
+
 def test_hidden_export_files_are_loaded_or_rejected(spark, warehouse, tmp_path):
     folder = tmp_path / "export"
     folder.mkdir()
@@ -245,6 +263,12 @@ def test_full_refresh_needs_its_input_folder(spark, tmp_path):
         full_refresh(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
 
 
+def test_full_refresh_of_an_empty_delivery_counts_nothing(spark, warehouse, tmp_path):
+    (tmp_path / "delivery").mkdir()
+    counts = full_refresh(spark, str(tmp_path / "delivery"), warehouse.root)
+    assert [row.row_count for row in counts.collect()] == [0] * 9
+
+
 def test_full_refresh_resumes_and_notices_a_new_delivery(spark, warehouse, tmp_path, monkeypatch, caplog):
     delivery = tmp_path / "delivery"
     delivery.mkdir()
