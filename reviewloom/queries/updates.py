Count publish_database's rows and nulls from Parquet footers

Symptom: publish_database decoded every column of all seven tables once more after writing them, only to count rows and nulls.
Evidence: on the ten-fold tables that last step took 3,855,472 of the 11,559,211 rows read, and 7 of the 28 Parquet scans.
Fix: Spark's aggregate pushdown adds up the exact counts in the footers at each table's registered location, in a session of its own; a table whose footers lack a count is scanned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 1182 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 5.29 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 4078 -> 3450 s, shuffle 17.82 -> 17.82 GB, spill 0.00 -> 0.00 GB, read 51.16 -> 31.74 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1179 -> 806 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.27 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -113,7 +113,7 @@ def publish_database(
     staging.stage_review_files(read_table(spark, data_dir, "review_csv_lines"), warehouse)
     staging.append_staged_reviews(warehouse)
     warehouse.collection.merge(read_table(spark, data_dir, "doc_updates"), compact=True)
-    return describe_columns(spark, database, warehouse.published_names.values())
+    return describe_columns(spark, database, warehouse.published_names.values(), from_footers=True)
 
 
 PUBLISHED_COLUMNS_SQL = " UNION ALL ".join(

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewloom.session import literal_table
+
 log = logging.getLogger(__name__)
 
+# Only the second version of Spark's Parquet source takes aggregates from footers.
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists, in which case its tables and location stay."""
@@ -37,11 +45,24 @@ def register_table(spark: SparkSession, database: str, name: str, schema: Struct
     spark.catalog.createTable(table, folder, "parquet", schema)
 
 
-def describe_columns(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
-    """Each column of the named tables, with its position and type, its nulls and its table's rows. One scan a table."""
+def describe_columns(spark: SparkSession, database: str, names: Iterable[str], from_footers: bool = False) -> DataFrame:
+    """Each column of the named tables, with its position and type, its nulls and its table's rows. One scan a table.
+
+    With `from_footers`, Spark adds up the exact counts in the footers of each table's Parquet files instead. It finds
+    them by position, so every file must begin with the table's columns in their order. Parquet omits the count of a
+    column whose least or greatest value runs to kilobytes; such a table is scanned after all.
+    """
+    tables = [(name, f"`{database}`.`{name}`") for name in names]
+    scanned = _describe((name, spark.table(table)) for name, table in tables)
+    if not from_footers:
+        return scanned
+    found = _describe_from_footers(_footer_session(spark), tables)
+    # The footers of an empty table hold no counts to add up.
+    return literal_table(spark, [(*column, rows or 0, nulls or 0) for *column, rows, nulls in found], scanned.schema)
 
-    def describe(name: str) -> DataFrame:
-        rows = spark.table(f"`{database}`.`{name}`")
+
+def _describe(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    def describe(name: str, rows: DataFrame) -> DataFrame:
         columns = [
             f"struct('{column}' AS column_name, {position} AS column_position, '{kind}' AS data_type,"
             f" count(1) AS row_count, count(1) - count(`{column}`) AS null_count)"
@@ -50,4 +71,29 @@ def describe_columns(spark: SparkSession, database: str, names: Iterable[str]) -
         described = rows.selectExpr(f"array({', '.join(columns)}) AS described")
         return described.select(F.lit(name).alias("table_name"), F.inline("described"))
 
-    return reduce(DataFrame.union, map(describe, names))
+    return reduce(DataFrame.union, (describe(name, rows) for name, rows in tables))
+
+
+def _describe_from_footers(session: SparkSession, tables: Sequence[tuple[str, str]]) -> list[Row]:
+    try:
+        return _describe((name, _read_location(session, table)) for name, table in tables).collect()
+    except (Py4JJavaError, PySparkException):
+        if len(tables) > 1:
+            return [row for entry in tables for row in _describe_from_footers(session, [entry])]
+        ((name, table),) = tables
+        log.warning("The footers of %s do not give all counts, so its rows are read", table)
+        return _describe([(name, session.table(table))]).collect()
+
+
+def _footer_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark` that answers counts over Parquet folders from their footers. `spark` stays as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _FOOTER_SETTINGS).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _read_location(session: SparkSession, table: str) -> DataFrame:
+    """A table read by its registered location, since Spark pushes no count into a table that is read by name."""
+    location = json.loads(session.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])["location"]
+    return session.read.schema(session.table(table).schema).parquet(location)
