Read the stored reviews half as often in apply_delivery

Symptom: apply_delivery read the stored reviews four times, and shuffled most of them although their products had not changed.
Evidence: on the ten-fold tables those passes took 3,995,908 of the 9,284,422 rows read, and writing the changed documents took 136 of the 378 MB shuffled.
Fix: new ids start from the row count in the table's journal, and reviews of unchanged products are dropped before the join, which then needs one pass unless a changed product is hot or most reviews match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1785 -> 851 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5841 -> 3634 s, shuffle 22.25 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 33.59 -> 33.63 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1640 -> 1791 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -66,12 +66,11 @@ def _changes(warehouse: Warehouse, name: str) -> Table:
 
 
 def _fold_in(staged: DataFrame, products: Measured, warehouse: Warehouse) -> DataFrame:
-    stored_reviews = warehouse.reviews.read()
-    touched = documents_of_changed_products(stored_reviews, warehouse.products.read(), products.frame)
+    touched = documents_of_changed_products(warehouse.reviews.read(), warehouse.products.read(), products.frame)
 
     new_shards = unknown_shards(staged, warehouse.applied_shards)
     numbered = clean_reviews(lookup_join(staged, new_shards, ["source_file"], "semi"))
-    added = as_table(numbered.withColumn("review_id", F.col("review_id") + stored_reviews.count()))
+    added = as_table(numbered.withColumn("review_id", F.col("review_id") + warehouse.reviews.stored_rows()))
     warehouse.reviews.append(added)
     warehouse.applied_shards.append(new_shards.frame)
     merge_products(products, warehouse)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ ROWS_PER_SALT = 100_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and is joined unsalted.
 MAX_HOT_KEYS = 10_000
 
+# Takes rows, a lookup and the key columns, and keeps at least the rows whose key the lookup has.
+KeyFilter = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit on broadcast tables in bytes; negative if broadcasting is switched off."""
@@ -84,17 +87,28 @@ def lookup_join(
     return salted_join(rows, lookup.frame, on, how, rows_per_salt)
 
 
-def popular_first_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def popular_first_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], prefilter: KeyFilter | None = None
+) -> DataFrame:
     """An inner `lookup_join` for wide rows, most of which belong to a small part of the keys.
 
     If the lookup is too large to broadcast, as many of the most used keys as fit are broadcast all the same, and
     only the rows of the other keys are shuffled.
+
+    For a lookup that lists only some of the keys, `prefilter` drops the other rows before any shuffle. If that is at
+    least half of them and leaves no hot key, the rest are joined in one pass instead of two.
     """
     whole = measure(lookup)
     room = whole.row_count * broadcast_limit(rows.sparkSession) // max(2 * whole.byte_count, 1)
     if whole.fits_broadcast or room < 1:
         return lookup_join(rows, whole, on)
-    most_used = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(room)
+    uses = rows.groupBy(*on).count()
+    if prefilter:
+        uses, seen = checkpoint_with(uses, rows=F.sum("count"))
+        uses, rows = prefilter(uses, whole.frame, on), prefilter(rows, whole.frame, on)
+        if _few_and_even(uses, seen["rows"] or 0):
+            return rows.join(whole.frame.hint("shuffle_hash"), list(on))
+    most_used = uses.orderBy(F.desc("count"), *on).limit(room)
     popular = measure(whole.frame.join(most_used, list(on), "semi"))
     if not popular.fits_broadcast:
         return lookup_join(rows, whole, on)
@@ -103,6 +117,12 @@ def popular_first_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
     return lookup_join(rows, popular, on).unionByName(tail)
 
 
+def _few_and_even(uses: DataFrame, all_rows: int) -> bool:
+    """Whether the counted keys hold at most half of all rows, and none of them more than one task's share."""
+    rows, most = (value or 0 for value in uses.agg(F.sum("count"), F.max("count")).first())
+    return 2 * rows <= all_rows and most <= max(ROWS_PER_SALT, all_rows / shuffle_partitions(uses))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -32,6 +32,11 @@ def _split_by_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[
     return df.join(bitmap, flagged, "semi"), df.join(bitmap, flagged, "anti")
 
 
+def possibly_changed(df: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the `changes`, and a few more that are flagged by chance. `df` is not shuffled."""
+    return _split_by_keys(df, changes, key)[0]
+
+
 def drop_superseded(stored: DataFrame, key: Sequence[str], version: Sequence[Column | str]) -> DataFrame:
     """`latest_per_key` for a stored table of wide rows whose keys are mostly unique. Those rows pass unshuffled."""
     contested, alone = _split_by_keys(stored, stored.groupBy(*key).count().where(F.col("count") > 1), key)

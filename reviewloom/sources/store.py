@@ -105,6 +105,10 @@ class Table:
         """Whether any write has been completed."""
         return bool(self._folders())
 
+    def stored_rows(self) -> int:
+        """The rows in the table's current folders, as counted when they were written. No row is read for it."""
+        return sum(self._folders().values())
+
     def start_with(self, df: DataFrame) -> None:
         """Give the table its first rows, unless it exists already."""
         if not self.exists():

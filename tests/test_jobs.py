@@ -101,6 +101,17 @@ def test_a_delivery_is_folded_in_once_wherever_it_stops(spark, warehouse, tmp_pa
     assert sorted(line[0] for line in written_lines(warehouse.delivery_exports)) == list("23557")
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_delivered_ids_follow_the_stored_ones_without_counting_those(spark, warehouse, tmp_path, monkeypatch, count):
+    stored = [{"source_file": "z", "source_row_number": "1", "product_id_raw": name} for name in ["P1", None] * count]
+    rebuild_tables(table(spark, RAW_REVIEWS, stored), table(spark, RAW_PRODUCTS, [{"product_id_raw": "P1"}]), warehouse)
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "reviews_1_masked.csv").write_text("product_id\nP1\n")
+    monkeypatch.setattr(type(spark.range(0)), "count", stop)
+    assert rows(apply_delivery(str(folder), warehouse).select("review_id")) == [(count + 1,)]
+
+
 def test_a_published_database_stays_current_for_any_reader(spark, warehouse, tmp_path):
     spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/shop'")
     for name in ("other", "product_info"):

@@ -7,9 +7,10 @@ import re
 import pytest
 
 from reviewloom.jobs.indexing import StoredIndex
+from reviewloom.operators.joins import popular_first_join
 from reviewloom.operators.numbering import number_batches
 from reviewloom.operators.passages import mask_repeats
-from reviewloom.operators.upsert import drop_superseded, upsert
+from reviewloom.operators.upsert import drop_superseded, possibly_changed, upsert
 from reviewloom.plans import analysis, cleaning, cohorts, documents, facets, ingredients, quality
 from reviewloom.plans.text_index import index_documents
 from reviewloom.queries import statistics
@@ -107,6 +108,36 @@ def test_only_the_reviews_of_unpopular_products_are_shuffled_for_the_export(spar
     assert rows(joined) == rows(reviews.join(products, "product_id").select(joined.columns))
 
 
+def test_the_reviews_of_a_few_changed_products_are_found_in_one_scan(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    reviews, products = read_reviews(spark, data_dir).selectExpr("*", "0L AS review_id"), read_products(spark, data_dir)
+    renamed = products.where("hash(product_id) % 5 = 0").selectExpr("product_id", "'New' AS product_name")
+    delivered = renamed.distinct().to(PRODUCTS)
+    changed = documents.documents_of_changed_products(reviews, products, delivered).drop("outcome")
+    text = plan(changed)
+    assert text.count("FileScan") == 1
+    assert re.search(r"Exchange hashpartitioning\(product_id.*?LeftSemi.*?FileScan", text, re.DOTALL)
+    assert rows(changed) == rows(reviews.join(delivered, "product_id").select(changed.columns)) != []
+
+
+@pytest.mark.parametrize(
+    ("count", "key", "passes"),
+    [
+        pytest.param(0, "id", 1, id="no rows"),
+        pytest.param(3000, "IF(id % 3 = 0, NULL, id % 1000)", 1, id="few match"),
+        pytest.param(3000, "IF(id % 9 = 0, NULL, id % 120)", 2, id="most match"),
+        pytest.param(330_000, "IF(id % 3 = 0, 7, id)", 2, id="a hot key"),
+    ],
+)
+def test_a_partial_lookup_broadcasts_popular_keys_only_if_they_matter(spark, configure, count, key, passes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    many = spark.range(count).selectExpr(f"{key} AS key", "id AS row")
+    lookup = spark.range(110).selectExpr("nullif(id % 100, 50) AS key", "id AS detail")
+    joined = popular_first_join(many, lookup, ["key"], prefilter=possibly_changed)
+    assert plan(joined).count("Union") == passes - 1
+    assert rows(joined) == rows(many.join(lookup, "key"))
+
+
 def test_chunks_are_numbered_without_moving_the_documents(docs):
     numbered = number_batches(docs, "review_id", 100, "chunk")
     assert "Exchange" not in plan(numbered)
